@@ -1,0 +1,152 @@
+"""Digests: consecutive events of one post, shortened without knowing the state before them.
+
+They let many tasks share the history of a very busy post. The key is that an accepted sighting
+overwrites both counts, so what is accepted after it no longer depends on anything earlier. A
+digest works out that sequel for every sighting that could be the first to be accepted. Once the
+state is known, applying the digest is a matter of picking the right one.
+"""
+
+import json
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, groupby, zip_longest
+from math import inf
+from typing import NamedTuple
+
+from gleanery.jobs.forum.rules import (
+    BLOCKED,
+    READING,
+    SIGHTING,
+    STORED,
+    Event,
+    accept,
+    advance,
+    has_risen,
+    with_keyword,
+)
+
+
+class _Sequel(NamedTuple):
+    """What rising counts alone make of the rest of a stretch, once one sighting is accepted.
+
+    Sections number the parts of a stretch that begin where a keyword first appears in it.
+    """
+
+    section: int
+    last_accepted: int
+    empty_keyword_section: float
+
+
+class _Stretch(NamedTuple):
+    """A run of sightings that neither failed nor were banned."""
+
+    # The highest views and comments so far, with the sequel if they are the first to be enough.
+    peaks: list[tuple[int, int, _Sequel]]
+    # The first sighting under each keyword, which is accepted whenever that keyword is new.
+    keywords: dict[str, _Sequel]
+    # The sightings that a sequel can end on.
+    endings: list[tuple[int, Event]]
+
+
+def make_digest(events: Sequence[Event], view_threshold: int) -> str:
+    steps = []
+    for role, group in groupby(_without_ignored(events), _role):
+        run = list(group)
+        if role == "healthy":
+            # The first sighting stands alone because it may be the one that stores the post.
+            steps += [("event", run[0]), ("stretch", _stretch(run[1:], view_threshold))]
+        elif role == READING:
+            # The first page that is saved leaves nothing pending for those after it.
+            steps.append(("event", next((e for e in run if e.status not in BLOCKED), run[-1])))
+        else:
+            storing = next((e for e in run if e.kind == SIGHTING), run[-1])
+            steps += [("event", storing), ("event", run[-1])]
+    return json.dumps(steps, ensure_ascii=False)
+
+
+def apply_digest(post: Event | None, digest: str, view_threshold: int) -> Event | None:
+    """The state that the digested events would have left, had they been applied one by one."""
+    for form, step in json.loads(digest):
+        if form == "event":
+            post = advance(post, Event(*step), view_threshold) or post
+        elif post.status not in BLOCKED:
+            post = _cross(post, _Stretch(*step), view_threshold)
+    return post
+
+
+def _role(event: Event) -> str:
+    if event.kind in (STORED, READING):
+        return event.kind
+    return "failure" if event.status in BLOCKED else "healthy"
+
+
+def _without_ignored(events: Sequence[Event]) -> Iterator[Event]:
+    """Leave out the sightings that must find the post blocked, whatever its state was before."""
+    stored = blocked = False
+    for event in events:
+        role = _role(event)
+        stored = stored or event.kind in (STORED, SIGHTING)
+        if role != "healthy":
+            blocked = stored and role == "failure"
+        elif blocked:
+            continue
+        yield event
+
+
+def _stretch(run: Sequence[Event], view_threshold: int) -> _Stretch:
+    views, comments = [e.view_count for e in run], [e.comment_count for e in run]
+    firsts: dict[str, int] = {}
+    sections = []
+    for index, event in enumerate(run):
+        if event.keyword:
+            firsts.setdefault(event.keyword, index)
+        sections.append(len(firsts))
+
+    next_accepted = list(map(min, _next_above(views, view_threshold), _next_above(comments, 0)))
+    sequels: list[_Sequel | None] = [None] * (len(run) + 1)
+    for index in reversed(range(len(run))):
+        _, last, empty = sequels[next_accepted[index]] or (None, index, inf)
+        section = sections[index]
+        sequels[index] = _Sequel(section, last, empty if run[index].keyword else section)
+
+    peaks = []
+    for peak in zip(accumulate(views, max), accumulate(comments, max), sequels):
+        if peaks and peaks[-1][2] == peak[2]:
+            peaks[-1] = peak
+        elif not peaks or peaks[-1][:2] != peak[:2]:
+            peaks.append(peak)
+    keywords = {keyword: sequels[index] for keyword, index in firsts.items()}
+    ends = {sequel.last_accepted for sequel in (*keywords.values(), *(p[2] for p in peaks))}
+    return _Stretch(peaks, keywords, [(index, run[index]) for index in ends])
+
+
+def _cross(post: Event, stretch: _Stretch, view_threshold: int) -> Event:
+    entries = [(k, _Sequel(*s)) for k, s in stretch.keywords.items() if k not in post.keywords]
+    rises = (_Sequel(*s) for *counts, s in stretch.peaks if has_risen(post, *counts, view_threshold))
+    rise = next(rises, None)
+    if rise and (not entries or rise.section < entries[0][1].section):
+        entries.insert(0, (None, rise))
+    if not entries:
+        return post
+    keywords = post.keywords
+    cut_off_at = (sequel.section for _, sequel in entries[1:])
+    for (keyword, sequel), end in zip_longest(entries, cut_off_at, fillvalue=inf):
+        if keyword:
+            keywords = with_keyword(keywords, keyword)
+        if sequel.empty_keyword_section < end:
+            keywords = with_keyword(keywords, "")
+    last = dict(stretch.endings)[entries[-1][1].last_accepted]
+    return accept(post, Event(*last), keywords)
+
+
+def _next_above(values: Sequence[int], margin: int) -> list[int]:
+    """For each value, the index of the next that exceeds it by more than the margin, or the length."""
+    found, stack = [len(values)] * len(values), []
+    for index in reversed(range(len(values))):
+        higher = bisect_left(stack, -values[index] - margin, key=lambda i: -values[i])
+        if higher:
+            found[index] = stack[higher - 1]
+        while stack and values[stack[-1]] <= values[index]:
+            stack.pop()
+        stack.append(index)
+    return found
