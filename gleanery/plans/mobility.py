@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs import taxi, transit
+from gleanery.plans.sql_parts import not_nan_sql
 from gleanery.sources.scratch import new_folder
 from gleanery.sources.tables import read_table, table_path
 from gleanery.streaming.aggregates import start_taxi_days, taxi_days
@@ -10,11 +11,10 @@ from gleanery.streaming.files import replay_table
 
 _AIRPORT = "하늘공항"
 
-# NaN is found by its text: Parquet's statistics leave it out, and DuckDB then drops ``isnan``.
-_TRIPS_SQL = """
+_TRIPS_SQL = f"""
 WITH filled AS (FROM taxi_trips WHERE COLUMNS(*) IS NOT NULL),
      complete AS (FROM filled WHERE COLUMNS('distance|amount|charge|fee')::TEXT NOT LIKE '%nan'),
-     paid AS (FROM filled WHERE total_amount > 0 AND total_amount::TEXT NOT LIKE '%nan')
+     paid AS (FROM filled WHERE {not_nan_sql("total_amount")} > 0)
 """
 
 
@@ -51,7 +51,7 @@ def taxi_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 TAXI_TRIP_TOTALS_SQL = _TRIPS_SQL + "UNION ALL".join(
     f"""
     SELECT '{basis}' AS basis, count(*) AS trip_count, sum(total_amount) AS total_revenue,
-           avg(trip_distance) FILTER (trip_distance::TEXT NOT LIKE '%nan') AS mean_distance,
+           avg({not_nan_sql("trip_distance")}) AS mean_distance,
            trip_count / 30 AS trips_per_day, total_revenue / 30 AS revenue_per_day,
            count(DISTINCT dropoff_ts::DATE) AS days_seen
     FROM {basis}

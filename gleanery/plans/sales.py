@@ -12,6 +12,7 @@ from gleanery.functions.times import month_label
 from gleanery.operators.ordered import number_rows
 from gleanery.operators.ranking import top
 from gleanery.operators.relational import compare_with_set, full_join, tag_rows
+from gleanery.plans.sql_parts import not_nan_sql
 from gleanery.sources.scratch import materialize
 from gleanery.sources.tables import read_table
 
@@ -35,11 +36,11 @@ def order_filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-ORDER_FILTER_REPORT_SQL = """
+ORDER_FILTER_REPORT_SQL = f"""
 WITH o AS (
     SELECT o_orderkey AS order_id, o_custkey AS customer_id, o_orderstatus AS status,
            o_orderpriority AS priority, o_orderdate::DATE AS day,
-           CASE WHEN NOT isnan(o_totalprice) THEN o_totalprice END AS price
+           {not_nan_sql("o_totalprice")} AS price
     FROM orders
 )
 SELECT 'large' AS filter_name, order_id, customer_id FROM o WHERE price >= 490000
@@ -138,10 +139,10 @@ def quantity_band_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-QUANTITY_BAND_TOTALS_SQL = """
+QUANTITY_BAND_TOTALS_SQL = f"""
 WITH lines AS (
-    SELECT nullif(l_quantity, 'NaN') AS quantity,
-           nullif(l_extendedprice, 'NaN') * (1 - coalesce(nullif(l_discount, 'NaN'), 0)) AS net,
+    SELECT {not_nan_sql("l_quantity")} AS quantity,
+           {not_nan_sql("l_extendedprice")} * (1 - coalesce({not_nan_sql("l_discount")}, 0)) AS net,
            CASE WHEN quantity > 30 THEN 'over_30' WHEN quantity = 30 THEN 'exactly_30'
                 ELSE 'under_30' END AS name
     FROM lineitem
@@ -172,9 +173,9 @@ def brand_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("pos", F.col("pos").cast("int"))
 
 
-BRAND_REVENUE_REPORT_SQL = """
+BRAND_REVENUE_REPORT_SQL = f"""
 SELECT p_brand AS brand, count(*) AS line_count,
-       sum(nullif(p_retailprice, 'NaN') * nullif(l_quantity, 'NaN')) AS revenue,
+       sum({not_nan_sql("p_retailprice")} * {not_nan_sql("l_quantity")}) AS revenue,
        (row_number() OVER (ORDER BY line_count DESC, brand NULLS FIRST))::INT AS pos
 FROM lineitem LEFT JOIN part ON l_partkey = p_partkey
 GROUP BY brand HAVING line_count > 5

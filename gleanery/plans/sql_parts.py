@@ -12,6 +12,11 @@ def integer_sql(text: str) -> str:
     return f"TRY_CAST(regexp_extract({trim_sql(text)}, '^[+-]?[0-9]+$') AS BIGINT)"
 
 
+def not_nan_sql(number: str) -> str:
+    """NaN is found by its text: Parquet's statistics omit it, and DuckDB then drops other tests."""
+    return f"if({number}::TEXT LIKE '%nan', NULL, {number})"
+
+
 def pieces_sql(text: str, pattern: str = f"[^{SPACE_SQL}]+") -> str:
     """One row per match of the pattern; by default, per piece between white space."""
     return f"unnest(regexp_extract_all({text}, '{pattern}'))"

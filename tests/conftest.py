@@ -7,6 +7,14 @@ from gleanery.operators.ordered import MIN_SLICE_ROWS
 from gleanery.session import build_session
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--tables",
+        default="awkward,sf0.01",
+        help="tables to run the queries on: awkward, empty, or folders in TEST_DATA_DIR",
+    )
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
