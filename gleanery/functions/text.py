@@ -1,7 +1,6 @@
 """Cleaning, matching and splitting text."""
 
 import string
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +11,11 @@ WHITESPACE = (
     "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-# The file, group, record and unit separators of ASCII.
-CONTROL_SEPARATORS = "\x1c\x1d\x1e\x1f"
+# The same set in a regular expression, where listing the characters would be ten times slower.
+_SPACE = r"\p{IsWhite_Space}"
+
+# The file, group, record and unit separators of ASCII, as a range of a character class.
+CONTROL_SEPARATORS = r"\x1c-\x1f"
 
 # Where form encoding, which Spark offers, differs from percent-encoding.
 _FORM_TO_PERCENT = {"+": "%20", "*": "%2A", "%2F": "/", "%7E": "~"}
@@ -26,7 +28,7 @@ def trim(text: Column) -> Column:
 
 def squeeze(text: Column) -> Column:
     """Trim, and turn each run of white space inside into one blank."""
-    return F.trim(F.regexp_replace(text, f"[{WHITESPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, f"{_SPACE}+", " "))
 
 
 def non_empty(text: Column) -> Column:
@@ -58,23 +60,14 @@ def percent_encode(text: Column) -> Column:
     return encoded
 
 
-def csv_fields(line: Column, names: Sequence[str]) -> dict[str, Column]:
-    """Read a line of headerless, unquoted CSV as named fields.
-
-    Short lines are padded with nulls, and the last field takes any surplus commas.
-    """
-    fields = F.split(line, ",", len(names))
-    return {name: F.get(fields, place) for place, name in enumerate(names)}
-
-
 def all_matches(text: Column, pattern: str) -> Column:
     """Every non-overlapping match of the regular expression, from the left."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def spaced_tokens(text: Column, separators: str = WHITESPACE) -> Column:
+def spaced_tokens(text: Column, more_separators: str = "") -> Column:
     """The pieces between runs of white space, with their case and punctuation."""
-    return all_matches(text, f"[^{separators}]+")
+    return all_matches(text, f"[^{_SPACE}{more_separators}]+")
 
 
 def word_tokens(text: Column) -> Column:

@@ -31,17 +31,21 @@ def first_time(text: Column) -> Column:
 
 def month_name_time(text: Column) -> Column:
     """Read a time like ``2025-February-03-13-05-06``."""
-    parts = F.split(only_if_matching(text, "[0-9]{4}-[A-Za-z]+(?:-[0-9]{2}){4}"), "-")
-    year, name, *rest = (F.get(parts, place) for place in range(6))
+    name = F.substring_index(F.substring_index(text, "-", 2), "-", -1)
     month = F.array_position(F.lit(MONTH_NAMES), name)
-    return exact_time(F.format_string("%s-%02d-%s %s:%s:%s", year, month, *rest))
+    day = F.concat_ws("-", F.substring(text, 1, 4), month, F.substring(text, -11, 2))
+    clock = F.translate(F.substring(text, -8, 8), "-", ":")
+    well_formed = text.rlike(r"\A(?!0000)[0-9]{4}-[A-Za-z]+(?:-[0-9]{2}){4}\z")
+    return F.when(well_formed, F.concat_ws(" ", day, clock).try_cast("timestamp_ntz"))
 
 
 def clock_seconds(text: Column) -> Column:
     """Read a duration written ``H:MM:SS``, with an optional fraction, as seconds."""
-    parts = F.split(only_if_matching(text, r"[0-9]+:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"), ":")
-    hours, minutes, seconds = (F.get(parts, place).cast("double") for place in range(3))
-    return hours * 3600 + minutes * 60 + seconds
+    hours, minutes, seconds = (
+        F.split_part(text, F.lit(":"), F.lit(place)).try_cast("double") for place in (1, 2, 3)
+    )
+    well_formed = text.rlike(r"\A[0-9]+:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?\z")
+    return F.when(well_formed, hours * 3600 + minutes * 60 + seconds)
 
 
 def http_date(utc: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import CONTROL_SEPARATORS, WHITESPACE, spaced_tokens, word_tokens
+from gleanery.functions.text import CONTROL_SEPARATORS, spaced_tokens, word_tokens
 from gleanery.operators.relational import tag_rows
 from gleanery.operators.terms import count_words, most_frequent
 from gleanery.sources.files import read_text, write_text
@@ -18,7 +18,7 @@ def count_text_files(
     order of their names, the files are sorted by word.
     """
     texts = read_text(spark, source, whole=whole_files)
-    counts = count_words(texts, spaced_tokens(F.col("text"), WHITESPACE + CONTROL_SEPARATORS))
+    counts = count_words(texts, spaced_tokens(F.col("text"), CONTROL_SEPARATORS))
     write_text(counts.orderBy("word"), F.concat_ws("\t", "word", "occurrences"), output)
     return read_text(spark, output).select(
         F.substring_index("text", "\t", 1).alias("word"),
@@ -37,5 +37,7 @@ def commonest_words(texts: DataFrame, stopwords: DataFrame, k: int = 10) -> Data
 def distinctive_words(texts: DataFrame, others: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words that never stand between white space in the other corpus."""
     vocabulary = others.select(F.explode(spaced_tokens(F.col("text"))).alias("word")).distinct()
-    counts = count_words(texts, word_tokens(F.col("text")))
-    return most_frequent(counts.join(vocabulary, "word", "left_anti"), k)
+    # Catalyst may move an anti join below the count, where it would shuffle every token by word.
+    known = vocabulary.withColumn("known", F.lit(True))
+    counts = count_words(texts, word_tokens(F.col("text"))).join(known, "word", "left")
+    return most_frequent(counts.where(F.col("known").isNull()).drop("known"), k)

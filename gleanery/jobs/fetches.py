@@ -26,12 +26,12 @@ def delivered(fetches: DataFrame, *kinds: str) -> DataFrame:
     return fetches.where(F.col("kind").isin(*kinds) & is_delivered())
 
 
-def current_documents(fetches: DataFrame, kind: str, per: str = "url") -> DataFrame:
-    """The latest delivered document of a kind for each url, or for each value of ``per``.
+def current_documents(delivered_fetches: DataFrame, per: str = "url") -> DataFrame:
+    """The latest delivered document for each url, or for each value of ``per``.
 
     A later 304 or failure brings no body, so the last saved document stays in use.
     """
-    latest = latest_per_key(delivered(fetches, kind), [per], _FETCH_ORDER)
+    latest = latest_per_key(delivered_fetches, [per], _FETCH_ORDER)
     return latest.select("kind", "url", "fetch_id", "body")
 
 

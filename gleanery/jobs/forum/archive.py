@@ -1,6 +1,7 @@
 """The archive of thread records: Parquet datasets of posts and of comments, and their manifest."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,15 @@ _MANIFEST_SCHEMA = """
 _POST_COUNTS = ("view_count", "like_count", "dislike_count", "comment_count")
 _NO_KEYWORD = "no_keyword"
 _FOLDER_NAME_CHARACTERS = 48
+_RECORDS_PER_TASK = 200_000
+
+
+class _Load(NamedTuple):
+    """Records that are ready to be written. Comments come first, so no post is seen without them."""
+
+    datasets: dict[str, DataFrame]
+    days: list[str]
+    tasks: int
 
 
 class Archive:
@@ -57,7 +67,8 @@ class Archive:
             raise ValueError(f"folders must be 'check_date' and then any of {MINUTE_FOLDERS[1:]}")
         self._spark = spark
         self._root = Folder(spark, path)
-        self._folders = {name: _folder_values()[name] for name in folders}
+        values = _folder_values()
+        self._folders = {name: values[name] for name in folders}
         self._manifest = GrowingTable(spark, (self._root / "manifest").path, _MANIFEST_SCHEMA)
 
     def posts(self) -> DataFrame:
@@ -76,36 +87,42 @@ class Archive:
 
     def append(self, threads: DataFrame) -> None:
         """Add the posts and comments that are not archived yet. A rerun fills in what is missing."""
-        datasets, days = self._split(threads)
-        for name, rows in datasets.items():
-            self._write(name, rows.join(self._read(name, days), _ROW_KEYS[name], "left_anti"))
-        self._enter(days)
+        load = self._prepare(threads)
+        for name, rows in load.datasets.items():
+            unseen = rows.join(self._read(name, load.days), _ROW_KEYS[name], "left_anti")
+            self._write(name, unseen, load.tasks, "append")
+        self._enter(load.days)
 
     def replace(self, threads: DataFrame) -> None:
         """Write records in place of their archived versions, rewriting only their folders.
 
         Other records in those folders are carried over.
         """
-        datasets, days = self._split(threads)
-        posts, folders = datasets["posts"], list(self._folders)
-        touched = posts.withColumns(self._folders).select(*folders).distinct()
-        for name, rows in datasets.items():
-            others = (
-                self._read(name, days)
-                .withColumns(self._folders)
-                .join(touched, folders, "left_semi")
-                .join(posts.select("record_id"), "record_id", "left_anti")
-            )
-            self._write(name, rows.union(others.select(*rows.columns)), "overwrite")
-        self._enter(days)
-
-    def _split(self, threads: DataFrame) -> tuple[dict[str, DataFrame], list[str]]:
-        """The records' rows for each dataset, comments first, and the days they were checked on."""
-        records = materialize(_typed_records(threads))
-        comments = numbered_items(records, F.col("comments"), ["record_id", "post_id", *MANIFEST_KEY])
-        datasets = {"comments": comments, "posts": records}
-        days = [day for (day,) in records.select(self._folders["check_date"]).distinct().collect()]
-        return {name: conform(rows, _SCHEMAS[name]) for name, rows in datasets.items()}, days
+        load, folders = self._prepare(threads), list(self._folders)
+        posts = load.datasets["posts"]
+        for name, rows in load.datasets.items():
+            stored = self._read(name, load.days).withColumns(self._folders)
+            touched = stored.join(posts.select(*folders).distinct(), folders, "left_semi")
+            kept = rows.unionByName(touched.join(posts, "record_id", "left_anti"))
+            # Spark rewrites only the folders that get a row, so an emptied one gets a blank row.
+            emptied = touched.select(*folders).subtract(kept.select(*folders).distinct())
+            blanked = kept.unionByName(emptied, allowMissingColumns=True)
+            self._write(name, blanked, load.tasks, "overwrite")
+        self._enter(load.days)
+
+    def _prepare(self, threads: DataFrame) -> _Load:
+        records = materialize(_typed_records(threads).withColumns(self._folders))
+        inherited = ["record_id", "post_id", *MANIFEST_KEY, *self._folders]
+        comments = numbered_items(records, F.col("comments"), inherited)
+        folder_columns = "".join(f", {name} string" for name in self._folders)
+        datasets = {
+            name: conform(rows, _SCHEMAS[name] + folder_columns)
+            for name, rows in (("comments", comments), ("posts", records))
+        }
+        per_day = dict(records.groupBy("check_date").count().collect())
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = max(min(len(per_day), cores), sum(per_day.values()) // _RECORDS_PER_TASK, 1)
+        return _Load(datasets, list(per_day), tasks)
 
     def _read(self, name: str, days: Sequence[str] | None = None) -> DataFrame:
         """A dataset, or only the folders of some days, which spares listing the others."""
@@ -114,15 +131,16 @@ class Archive:
         if not stored:
             return empty_table(self._spark, schema)
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{root.path}/{day}" for day in stored))
+        rows = reader.parquet(*(f"{root.path}/{day}" for day in stored))
+        return rows.where(F.col("record_id").isNotNull())
 
-    def _write(self, name: str, rows: DataFrame, mode: str = "append") -> None:
-        # Rebalancing gives a small folder one file, and splits a large one over many tasks.
+    def _write(self, name: str, rows: DataFrame, tasks: int, mode: str) -> None:
+        # Ranges give a small folder one file and split a large one over many tasks.
+        order = [*self._folders, *MANIFEST_KEY, *_ROW_KEYS[name]]
         (
-            rows.withColumns(self._folders)
-            .hint("rebalance", *self._folders)
-            .sortWithinPartitions(*self._folders, *MANIFEST_KEY, *_ROW_KEYS[name])
-            .write.option("partitionOverwriteMode", "dynamic" if mode == "overwrite" else "static")
+            rows.repartitionByRange(tasks, *order)
+            .sortWithinPartitions(*order)
+            .write.option("partitionOverwriteMode", "dynamic")
             .parquet((self._root / name).path, mode, list(self._folders), "snappy")
         )
 

@@ -59,8 +59,9 @@ def make_digest(events: Sequence[Event], view_threshold: int) -> str:
             # The first page that is saved leaves nothing pending for those after it.
             steps.append(("event", next((e for e in run if e.status not in BLOCKED), run[-1])))
         else:
-            storing = next((e for e in run if e.kind == SIGHTING), run[-1])
-            steps += [("event", storing), ("event", run[-1])]
+            # Of several failures the last prevails, but an earlier one may store the post.
+            storing = [e for e in run[:-1] if e.kind == SIGHTING][:1]
+            steps += [("event", event) for event in (*storing, run[-1])]
     return json.dumps(steps, ensure_ascii=False)
 
 
@@ -103,11 +104,11 @@ def _stretch(run: Sequence[Event], view_threshold: int) -> _Stretch:
         sections.append(len(firsts))
 
     next_accepted = list(map(min, _next_above(views, view_threshold), _next_above(comments, 0)))
-    sequels: list[_Sequel | None] = [None] * (len(run) + 1)
+    sequels: list[tuple | None] = [None] * (len(run) + 1)
     for index in reversed(range(len(run))):
         _, last, empty = sequels[next_accepted[index]] or (None, index, inf)
         section = sections[index]
-        sequels[index] = _Sequel(section, last, empty if run[index].keyword else section)
+        sequels[index] = (section, last, empty if run[index].keyword else section)
 
     peaks = []
     for peak in zip(accumulate(views, max), accumulate(comments, max), sequels):
@@ -116,7 +117,7 @@ def _stretch(run: Sequence[Event], view_threshold: int) -> _Stretch:
         elif not peaks or peaks[-1][:2] != peak[:2]:
             peaks.append(peak)
     keywords = {keyword: sequels[index] for keyword, index in firsts.items()}
-    ends = {sequel.last_accepted for sequel in (*keywords.values(), *(p[2] for p in peaks))}
+    ends = {last for _, last, _ in (*keywords.values(), *(peak[2] for peak in peaks))}
     return _Stretch(peaks, keywords, [(index, run[index]) for index in ends])
 
 
@@ -141,12 +142,13 @@ def _cross(post: Event, stretch: _Stretch, view_threshold: int) -> Event:
 
 def _next_above(values: Sequence[int], margin: int) -> list[int]:
     """For each value, the index of the next that exceeds it by more than the margin, or the length."""
-    found, stack = [len(values)] * len(values), []
+    found = [len(values)] * len(values)
+    # The later values that nothing before them hides, farthest first, and negated so as to ascend.
+    indexes, negated = [], []
     for index in reversed(range(len(values))):
-        higher = bisect_left(stack, -values[index] - margin, key=lambda i: -values[i])
-        if higher:
-            found[index] = stack[higher - 1]
-        while stack and values[stack[-1]] <= values[index]:
-            stack.pop()
-        stack.append(index)
+        own = -values[index]
+        if higher := bisect_left(negated, own - margin):
+            found[index] = indexes[higher - 1]
+        visible = bisect_left(negated, own)
+        indexes[visible:], negated[visible:] = [index], [own]
     return found

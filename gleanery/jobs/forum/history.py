@@ -8,16 +8,24 @@ side by side, and only their digests are chained in order.
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import batched, groupby
-from operator import attrgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.jobs.forum.digest import apply_digest, make_digest
-from gleanery.jobs.forum.rules import EVENT_SCHEMA, POSITION, STORED, Event, advance, moved
+from gleanery.jobs.forum.rules import (
+    EVENT_SCHEMA,
+    POSITION,
+    STORED,
+    Event,
+    advance,
+    make_event,
+    moved,
+)
 from gleanery.operators.apply import fold_sorted
-from gleanery.operators.ordered import slice_number
+from gleanery.operators.ordered import Slices
 from gleanery.sources.tables import conform
 
 # Bounds the memory of a task, however long a slice is.
@@ -43,21 +51,24 @@ class History:
         self._threshold = view_threshold
         states = stored.withColumn("kind", F.lit(STORED))
         both = events.unionByName(states, allowMissingColumns=True)
-        numbered = both.withColumn("slice", slice_number(events, ["url"], POSITION))
-        rows = conform(numbered, EVENT_SCHEMA)
-        self._ordinary = rows.where(F.col("slice").isNull())
+        rows = conform(both, EVENT_SCHEMA)
+        self._slices = Slices(events, ["url"], POSITION)
+        self._ordinary = rows.where(~self._slices.is_cut())
         # Copies of one event cannot be cut apart, so they are merged before the shuffle.
-        self._sliced = rows.where(F.col("slice").isNotNull()).distinct()
+        self._sliced = self._slices.numbered(rows.where(self._slices.is_cut()).distinct(), "slice")
 
     def final_states(self) -> DataFrame:
         """Each stored post's state, positioned at the last of its events."""
-        ordinary = self._fold(self._ordinary, ["url"], _final_state)
-        return ordinary.union(self._chained().where(F.col("slice").isNull()))
+        states = self._fold(self._ordinary, ["url"], _final_state)
+        if self._slices:
+            states = states.union(self._chained().where(F.col("slice").isNull()))
+        return states
 
     def changes(self) -> DataFrame:
         """The state after every event that changes one, with the change as its ``kind``."""
-        openings = self._chained().where(F.col("slice").isNotNull())
-        rows = self._ordinary.union(self._sliced).union(openings)
+        rows = self._ordinary
+        if self._slices:
+            rows = rows.union(self._sliced).union(self._chained().where(F.col("slice").isNotNull()))
         return self._fold(rows, ["url", "slice"], _changes)
 
     def _chained(self) -> DataFrame:
@@ -73,7 +84,7 @@ class History:
 
 def _events(rows: Iterable[tuple]) -> Iterator[Event]:
     """The sorted rows as events. Copies lie next to each other and count once."""
-    return (Event._make(row) for row, _ in groupby(rows))
+    return map(make_event, map(itemgetter(0), groupby(rows)))
 
 
 def _final_state(rows: Iterable[tuple], threshold: int) -> Iterator[Event]:

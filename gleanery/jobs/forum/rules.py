@@ -4,6 +4,7 @@ A sighting is compared with the last *accepted* one, not with the previous one,
 add up. That makes a post's history a fold, which no window function can express.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 CHANGED, UNCHANGED, FAILED, BANNED = STATUSES = ("CHANGED", "UNCHANGED", "FAILED", "BANNED")
@@ -17,9 +18,9 @@ STORED, SIGHTING, BARE_FAILURE, READING = "stored", "sighting", "bare_failure",
 INSERT, UPDATE, STATUS, SAVE = "insert", "update", "status", "save"
 
 EVENT_SCHEMA = """
-    url string, slice int, kind string, tick timestamp_ntz, arrival bigint, item int,
-    post_id string, status string, comment_count bigint, view_count bigint,
-    created_at timestamp_ntz, checked_at timestamp_ntz, keyword string, keywords array<string>
+    url string, slice int, tick timestamp_ntz, arrival bigint, item int, status string,
+    comment_count bigint, view_count bigint, created_at timestamp_ntz, checked_at timestamp_ntz,
+    keyword string, keywords array<string>, post_id string, kind string
 """
 
 # A post's events are applied in this order. Events that are equal in it are copies.
@@ -31,11 +32,9 @@ class Event(NamedTuple):
 
     url: str
     slice: int | None
-    kind: str
     tick: int
     arrival: int
     item: int
-    post_id: str | None
     status: str
     comment_count: int | None
     view_count: int | None
@@ -43,6 +42,12 @@ class Event(NamedTuple):
     checked_at: int | None
     keyword: str | None
     keywords: list[str] | None
+    post_id: str | None
+    kind: str
+
+
+# Several times faster than ``Event._make`` and ``_replace``, for what runs on nearly every row.
+make_event = partial(tuple.__new__, Event)
 
 
 def advance(post: Event | None, event: Event, view_threshold: int) -> Event | None:
@@ -69,7 +74,8 @@ def has_risen(post: Event, views: int, comments: int, view_threshold: int) -> bo
 
 
 def accept(post: Event, sighting: Event, keywords: list[str]) -> Event:
-    return sighting._replace(kind=UPDATE, post_id=post.post_id, keywords=keywords)
+    """The state takes everything from the sighting but its keywords and the post's id."""
+    return make_event(sighting[:-3] + (keywords, post.post_id, UPDATE))
 
 
 def with_keyword(keywords: list[str], keyword: str) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.documents import json_string, parse_document, strip_json_fence
 from gleanery.operators.ranking import latest_per_key
-from gleanery.operators.relational import numbered_items
+from gleanery.operators.relational import numbered_items, with_costly_column
 
 THREAD_SCHEMA = """
     record_id bigint, platform string, url string, post_id string, title string, content string,
@@ -55,14 +55,13 @@ def with_labels(threads: DataFrame) -> DataFrame:
         reply[COMMENTS_KEY], "$", f"array<struct<`{COMMENT_LABEL_KEY}`: variant>>"
     )
     used = F.slice(entries[COMMENT_LABEL_KEY], 1, comments_held().cast("int"))
-    labels = {
-        "sentiment": F.when(
-            F.map_contains_key(reply, POST_LABEL_KEY), json_string(reply[POST_LABEL_KEY])
-        ).when(F.size(reply) > 0, "neutral"),
-        "comment_labels": F.coalesce(F.transform(used, json_string), F.array()),
-    }
+    post_label = F.when(
+        F.map_contains_key(reply, POST_LABEL_KEY), json_string(reply[POST_LABEL_KEY])
+    ).when(F.size(reply) > 0, "neutral")
     parsed = threads.withColumn("_reply", F.try_variant_get(document, "$", "map<string, variant>"))
-    return parsed.withColumns(labels).drop("_reply")
+    labelled = parsed.withColumn("sentiment", post_label)
+    comment_labels = F.coalesce(F.transform(used, json_string), F.array())
+    return with_costly_column(labelled, "comment_labels", comment_labels).drop("_reply")
 
 
 def labelled_texts(threads: DataFrame) -> DataFrame:

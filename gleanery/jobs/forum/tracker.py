@@ -9,7 +9,9 @@ from gleanery.functions.numbers import signed_integer
 from gleanery.jobs.forum.history import History
 from gleanery.jobs.forum.rules import CHANGED, FAILED, POSITION, STATUSES, UNCHANGED
 from gleanery.jobs.forum.sightings import SIGHTING_SCHEMA, as_events, is_usable
+from gleanery.operators.apply import NARROW_ROWS
 from gleanery.operators.ranking import latest_per_key
+from gleanery.session import default_settings
 from gleanery.sources.scratch import materialize
 from gleanery.sources.stores import GrowingTable, SnapshotTable
 
@@ -48,6 +50,7 @@ class Tracker:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._table = SnapshotTable(spark, f"{path}/posts", _STORED_SCHEMA)
         self._unusable = GrowingTable(spark, f"{path}/unusable", SIGHTING_SCHEMA)
 
@@ -73,13 +76,15 @@ class Tracker:
         """Apply events and store the result. Returns the outdated ones."""
         history, outdated = self._history(events, view_threshold)
         untouched = self._table.read().join(events.select("url").distinct(), "url", "left_anti")
-        self._table.write(untouched.union(history.final_states().select(*untouched.columns)))
+        with default_settings(self._spark, NARROW_ROWS):
+            self._table.write(untouched.union(history.final_states().select(*untouched.columns)))
         return outdated
 
     def changes(self, events: DataFrame, view_threshold: int) -> DataFrame:
         """Every change that the events cause, without storing any; see ``commit``."""
         history, _ = self._history(events, view_threshold)
-        return materialize(history.changes())
+        with default_settings(self._spark, NARROW_ROWS):
+            return materialize(history.changes())
 
     def commit(self, changes: DataFrame) -> None:
         """Store the states that the changes end in, once whatever they call for has been done."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import digits, plain_decimal, to_hundredths
 from gleanery.functions.text import squeeze, strip_footnotes
-from gleanery.jobs.fetches import current_documents
+from gleanery.jobs.fetches import current_documents, delivered
 from gleanery.jobs.stage_log import StageLog
 from gleanery.jobs.web_pages import first_tables
 from gleanery.operators.relational import numbered_items
@@ -50,8 +50,9 @@ def load_gdp(fetches: DataFrame, output: str, table_class: str = TABLE_CLASS) ->
 
 def current_tables(fetches: DataFrame, table_class: str = TABLE_CLASS) -> DataFrame:
     """The table of each GDP url's current page, and of the one most recent page of regions."""
-    pages = current_documents(fetches, "gdp").union(current_documents(fetches, "regions", "kind"))
-    return first_tables(pages, "body", table_class)
+    source = F.when(F.col("kind") == "gdp", F.col("url"))
+    pages = delivered(fetches, "gdp", "regions").withColumn("source", source)
+    return first_tables(current_documents(pages, per="source"), "body", table_class)
 
 
 def country_figures(tables: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.documents import json_number, parse_document
-from gleanery.functions.text import non_empty, only_if_matching
-from gleanery.jobs.fetches import current_documents
+from gleanery.functions.text import non_empty
+from gleanery.jobs.fetches import current_documents, delivered
 from gleanery.jobs.stage_log import StageLog
 from gleanery.operators.ranking import top_per_group
+from gleanery.operators.relational import with_costly_column
 from gleanery.sources.catalog import NamedTable
 from gleanery.sources.files import read_csv, write_json
 from gleanery.sources.scratch import materialize
@@ -74,7 +75,7 @@ def read_countries(spark: SparkSession, path: str) -> DataFrame:
 
 def series_documents(fetches: DataFrame) -> DataFrame:
     """Each url's current ``document``, which is null if its body is not JSON."""
-    current = current_documents(fetches, "series")
+    current = current_documents(delivered(fetches, "series"))
     return current.select("url", "fetch_id", parse_document(F.col("body")).alias("document"))
 
 
@@ -82,14 +83,15 @@ def flatten_series(documents: DataFrame) -> DataFrame:
     """One row per number at ``values.<indicator>.<area>.<year>``. Anything else is skipped."""
     nesting = "map<string, map<string, map<string, variant>>>"
     indicators = F.try_variant_get("document", "$.values", nesting)
-    year = only_if_matching(F.col("key"), "[0-9]{4}").cast("int")
-    return (
+    leaves = (
         documents.select("url", F.explode(indicators).alias("indicator", "areas"))
         .select(*SERIES, F.explode("areas").alias("area", "years"))
-        .select(*SERIES, "area", F.explode("years").alias("key", "leaf"))
-        .select(*SERIES, "area", year.alias("year"), json_number(F.col("leaf")).alias("value"))
-        .where(F.col("year").isNotNull() & F.col("value").isNotNull())
+        .select(*SERIES, "area", F.explode("years").alias("year", "value"))
+        .where(F.col("year").rlike(r"\A[0-9]{4}\z"))
+        .withColumn("year", F.col("year").try_cast("int"))
     )
+    numbers = with_costly_column(leaves, "value", json_number(F.col("value")))
+    return numbers.where(F.col("value").isNotNull())
 
 
 def year_columns(series: DataFrame, years: Sequence[int]) -> DataFrame:

@@ -13,7 +13,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import csv_fields
 from gleanery.functions.times import (
     LOCAL_OFFSET,
     MONTH_NAMES,
@@ -23,6 +22,7 @@ from gleanery.functions.times import (
 )
 from gleanery.operators.ordered import MIN, exact_quantiles, running
 from gleanery.operators.ranking import latest_per_key
+from gleanery.operators.relational import with_costly_column
 from gleanery.sources.files import read_text
 from gleanery.sources.folders import Folder
 from gleanery.sources.scratch import materialize
@@ -62,9 +62,14 @@ class StageLog:
 
 
 def parse_log(log: DataFrame) -> DataFrame:
-    """Split the lines into ``FIELDS`` and keep those that begin with a real time."""
-    fields = log.withColumns(csv_fields(F.col("line"), FIELDS)).drop("line")
-    return fields.withColumn("time", month_name_time(F.col("time"))).dropna(subset=["time"])
+    """Read the lines as headerless, unquoted CSV, and keep those that begin with a real time.
+
+    Short lines are padded with nulls, and the url takes any surplus commas.
+    """
+    split = with_costly_column(log, "line", F.split("line", ",", len(FIELDS)))
+    fields = split.withColumns({name: F.get("line", place) for place, name in enumerate(FIELDS)})
+    timed = with_costly_column(fields.drop("line"), "time", month_name_time(F.col("time")))
+    return timed.where(F.col("time").isNotNull())
 
 
 def stage_statistics(log: DataFrame) -> DataFrame:

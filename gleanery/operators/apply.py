@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+# Settings under which to run a fold over narrow rows. Spark otherwise measures the Arrow batch
+# after every row, which costs more than the fold; the limit on rows per batch still applies.
+NARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 _OUTPUT_BATCH_ROWS = 10_000
 _CONVERSION_ERRORS = (pa.ArrowException, TypeError, ValueError, OverflowError)
 

@@ -21,13 +21,25 @@ _ENDED_BY = {
 _STEP = re.compile(r"\s*(>)?\s*(\w*)((?:[.#][\w-]+|\[[\w-]+\])*)")
 
 
+class _Tag(NamedTuple):
+    name: str
+    attrs: dict[str, str | None]
+    classes: frozenset[str]
+
+
+# A site repeats the same start tags on every page, and taking them apart is most of the work.
+_known_tags: dict[str, _Tag] = {}
+_MAX_KNOWN_TAGS, _MAX_KNOWN_LENGTH = 20_000, 200
+
+
 class Element:
     """An element, as a range of its page's elements and a range of its page's text pieces."""
 
-    __slots__ = ("page", "tag", "attrs", "parent", "start", "end", "text_start", "text_end")
+    __slots__ = "page parent tag attrs classes start end text_start text_end".split()
 
-    def __init__(self, page: "_Page", tag: str, attrs: dict, parent: "Element | None"):
-        self.page, self.tag, self.attrs, self.parent = page, tag, attrs, parent
+    def __init__(self, page: "_Page", tag: _Tag, parent: "Element | None"):
+        self.page, self.parent = page, parent
+        self.tag, self.attrs, self.classes = tag
         page.elements.append(self)
         self.start = self.end = len(page.elements)
         self.text_start = self.text_end = len(page.pieces)
@@ -62,12 +74,11 @@ class Selector(NamedTuple):
     direct: bool
 
     def matches(self, element: Element, scope: Element) -> bool:
-        attrs = element.attrs
         if (
             (self.tag and self.tag != element.tag)
-            or not self.classes.issubset((attrs.get("class") or "").split())
-            or not self.attributes <= attrs.keys()
-            or (self.element_id and self.element_id != attrs.get("id"))
+            or not self.classes <= element.classes
+            or (self.attributes and not self.attributes.issubset(element.attrs))
+            or (self.element_id and self.element_id != element.attrs.get("id"))
         ):
             return False
         if self.outer is None:
@@ -82,9 +93,11 @@ class Selector(NamedTuple):
 
     def find(self, scope: Element) -> Iterator[Element]:
         """The matching elements inside ``scope``, in document order."""
-        tag = self.tag
-        candidates = (inner for inner in scope.descendants() if not tag or inner.tag == tag)
-        return (inner for inner in candidates if self.matches(inner, scope))
+        tag, classes = self.tag, self.classes
+        for inner in scope.descendants():
+            if (inner.tag == tag or not tag) and classes <= inner.classes:
+                if self.matches(inner, scope):
+                    yield inner
 
 
 def selector(css: str) -> Selector:
@@ -115,7 +128,8 @@ class _Page(HTMLParser):
         super().__init__()
         self.elements: list[Element] = []
         self.pieces: list[str] = []
-        self._open = [Element(self, "", {}, None)]
+        self._open = [Element(self, _Tag("", {}, frozenset()), None)]
+        self._latest: _Tag | None = None
         self._in_text = False
 
     def end_from(self, depth: int) -> None:
@@ -123,24 +137,44 @@ class _Page(HTMLParser):
             element = self._open.pop()
             element.end, element.text_end = len(self.elements), len(self.pieces)
 
-    def handle_starttag(self, tag, attrs):
+    def begin(self, tag: _Tag) -> None:
         self._in_text = False
-        if ended := _ENDED_BY.get(tag):
+        if ended := _ENDED_BY.get(tag.name):
             for depth in range(len(self._open) - 1, 0, -1):
                 if self._open[depth].tag == "table":
                     break
                 if self._open[depth].tag in ended:
                     self.end_from(depth)
-        element = Element(self, tag, dict(reversed(attrs)), self._open[-1])
-        if tag not in _VOID:
+        element = Element(self, tag, self._open[-1])
+        if tag.name not in _VOID:
             self._open.append(element)
 
+    def parse_starttag(self, i):
+        text = self.rawdata[i : self.rawdata.find(">", i, i + _MAX_KNOWN_LENGTH) + 1]
+        if known := _known_tags.get(text):
+            self.begin(known)
+            return i + len(text)
+        self._latest = None
+        end = super().parse_starttag(i)
+        # Tags that close themselves or switch the parser to raw text always go the long way.
+        if self._latest and end == i + len(text) and text[-2] != "/" and not self.cdata_elem:
+            if len(_known_tags) >= _MAX_KNOWN_TAGS:
+                _known_tags.clear()
+            _known_tags[text] = self._latest
+        return end
+
+    def handle_starttag(self, tag, attrs):
+        values = dict(reversed(attrs))
+        self._latest = _Tag(tag, values, frozenset((values.get("class") or "").split()))
+        self.begin(self._latest)
+
     def handle_endtag(self, tag):
         self._in_text = False
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                self.end_from(depth)
-                break
+        depth = len(self._open) - 1
+        while depth and self._open[depth].tag != tag:
+            depth -= 1
+        if depth:
+            self.end_from(depth)
 
     def handle_data(self, data):
         if self._open[-1].tag in _UNREAD:
@@ -154,6 +188,10 @@ class _Page(HTMLParser):
     def handle_comment(self, data):
         self._in_text = False
 
+    def updatepos(self, i, j):
+        """Skip counting lines and columns, which nothing here asks for."""
+        return j
+
     def parse_marked_section(self, i, report=1):
         """Read ``<![...`` as a comment, as browsers do; the base class may raise on it."""
         return self.parse_bogus_comment(i)

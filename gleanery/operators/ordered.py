@@ -23,6 +23,7 @@ _DEFAULT_MIN_SLICE_ROWS = 10_000
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 32_768
 _PROBES_PER_SLICE = 32
+_COPIES_PER_BLOCK = 10_000
 
 
 class Accumulator(NamedTuple):
@@ -37,37 +38,54 @@ MIN = Accumulator(F.min, F.least)
 MAX = Accumulator(F.max, F.greatest)
 
 
-def slice_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: Collection[str] = ()
-) -> Column:
-    """An expression that cuts the large groups of ``rows`` into slices of about equal size.
+class Slices:
+    """Where the large groups of a table are cut into slices of about equal size; false if none is.
 
-    It is null throughout a group that is not cut. In the others it never falls along ``order``, in
-    which null is the smallest value. The cut points are found at once and become literals, so a
-    row's slice depends only on its values and is the same when a lost task runs again.
+    In ``order``, null is the smallest value. The cut points are found at once and become literals,
+    so a row's slice depends only on its values and is the same when a lost task runs again.
     """
-    group = F.xxhash64(F.lit(0), *keys)
-    points = rows.select(group.alias("_group"), *order)
-    found = _cut_points(points, _sort_order(order, descending))
-    if not found:
-        return F.lit(None).cast("int")
-    listed = ",".join(cut.point for cut in found)
-    cuts = F.from_json(F.lit(f"[{listed}]"), ArrayType(points.schema))
-
-    def reached(cut: Column) -> Column:
-        pairs = [(cut["_group"], group)]
-        pairs += [(F.col(c), cut[c]) if c in descending else (cut[c], F.col(c)) for c in order]
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        descending: Collection[str] = (),
+    ):
+        self._group = F.xxhash64(F.lit(0), *keys)
+        self._order, self._descending = order, descending
+        points = rows.select(self._group.alias("_group"), *order)
+        self._cut_type = ArrayType(points.schema)
+        self._cuts = _cut_points(points, _sort_order(order, descending))
+
+    def __bool__(self) -> bool:
+        return bool(self._cuts)
+
+    def is_cut(self) -> Column:
+        """Whether a row belongs to a group that is cut."""
+        return self._group.isin(sorted({cut["_group"] for cut in self._cuts}))
+
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice: a number that never falls along the order, or null if not cut.
+
+        This is a binary search, unrolled into one projection per step so that Spark compiles it.
+        Filter on ``is_cut`` rather than on the number, which Catalyst would inline step by step.
+        """
+        cut = F.col("_cut")
+        pairs = [(cut["_group"], self._group)]
+        for column in self._order:
+            pair = (cut[column], F.col(column))
+            pairs.append(pair[::-1] if column in self._descending else pair)
         low, high = (
             F.struct(*(part.alias(f"_{i}") for i, part in enumerate(side))) for side in zip(*pairs)
         )
-        return cut.isNotNull() & (low <= high)
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(reached(F.get(cuts, passed + step - 1)), passed + step).otherwise(passed)
-
-    steps = [2**power for power in reversed(range(len(found).bit_length()))]
-    is_cut = group.isin(sorted({cut["_group"] for cut in found}))
-    return F.when(is_cut, F.aggregate(F.lit(steps), F.lit(0), bisect))
+        narrowed = F.col(name) * 2 + (cut.isNotNull() & (low <= high)).cast("int")
+        rows = rows.withColumn(name, F.when(self.is_cut(), 0))
+        for power in reversed(range(len(self._cuts).bit_length())):
+            pivots = ",".join(cut.point for cut in self._cuts[2**power - 1 :: 2 ** (power + 1)])
+            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), self._cut_type), name)
+            rows = rows.withColumn("_cut", pivot).withColumn(name, narrowed)
+        return rows.drop("_cut")
 
 
 def running(
@@ -85,12 +103,19 @@ def running(
 
     ``rows`` is read several times, so materialize it first if it is costly to compute.
     """
-    sliced = rows.withColumn("_slice", slice_number(rows, keys, order, descending))
-    part = F.struct(*keys, "_slice")
-    start = Window.unboundedPreceding
+    start, end = Window.unboundedPreceding, 0 if include_current else -1
+
+    def accumulated(*parts: str) -> Column:
+        window = Window.partitionBy(*parts).orderBy(*_sort_order(order, descending))
+        return accumulator.aggregate(value).over(window.rowsBetween(start, end))
+
+    slices = Slices(rows, keys, order, descending)
+    if not slices:
+        return rows.withColumn(name, accumulated(*keys))
+    sliced, part = slices.numbered(rows, "_slice"), F.struct(*keys, "_slice")
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(start, -1)
     carried = (
-        sliced.where(F.col("_slice").isNotNull())
+        sliced.where(slices.is_cut())
         .groupBy(*keys, "_slice")
         .agg(accumulator.aggregate(value).alias("_total"))
         .select(
@@ -98,13 +123,8 @@ def running(
             accumulator.aggregate(F.col("_total")).over(earlier_slices).alias("_carried"),
         )
     )
-    own_slice = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*_sort_order(order, descending))
-        .rowsBetween(start, 0 if include_current else -1)
-    )
     return (
-        sliced.withColumns({name: accumulator.aggregate(value).over(own_slice), "_part": part})
+        sliced.withColumns({name: accumulated(*keys, "_slice"), "_part": part})
         # At most two rows per cut point, whose number does not grow with the data.
         .join(F.broadcast(carried), "_part", "left")
         .withColumn(name, accumulator.combine(F.col("_carried"), F.col(name)))
@@ -119,6 +139,31 @@ def number_rows(
     return running(rows, name, SUM, F.lit(1), order=order, descending=descending)
 
 
+def number_occurrences(
+    rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Number the rows of each group from 1, where any number of them may be exact copies.
+
+    Copies cannot be cut into slices. In a large group they are therefore counted before the
+    shuffle, and written out again in blocks that are dealt over all tasks.
+    """
+    slices = Slices(rows, keys, order)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+    ordinary = rows.where(~slices.is_cut()).withColumn(name, place)
+    if not slices:
+        return ordinary
+    counts = rows.where(slices.is_cut()).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    ranges = running(materialize(counts), "_last", SUM, F.col("_copies"), keys=keys, order=order)
+    starts = F.sequence(F.col("_last") - F.col("_copies") + 1, "_last", F.lit(_COPIES_PER_BLOCK))
+    numbers = F.sequence("_start", F.least(F.col("_start") + (_COPIES_PER_BLOCK - 1), "_last"))
+    large = (
+        ranges.withColumn("_start", F.explode(starts))
+        .repartition(shuffle_partitions(rows.sparkSession), *keys, "_start")
+        .select(*rows.columns, F.explode(numbers))
+    )
+    return ordinary.union(large)
+
+
 def exact_quantiles(
     rows: DataFrame, key: str, value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
@@ -158,13 +203,17 @@ def _cut_points(points: DataFrame, order: Sequence[Column]) -> list[Row]:
     spark = points.sparkSession
     slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
     smallest = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    total = points.count()
-    if total <= smallest:
-        return []
-    slice_rows = max(total // slices, smallest)
-    probes = min(_PROBES_PER_SLICE, slice_rows)
-    place = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
-    point = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    probed = points.sample(probes / slice_rows, seed=0)
-    numbered = probed.select("_group", place.alias("place"), point.alias("point"))
-    return sorted(numbered.where(F.col("place") % probes == 0).collect())
+    probes = min(_PROBES_PER_SLICE, smallest)
+    # One scan draws enough probes for the smallest slices, and so also tells the table's size.
+    drawn = points.sample(probes / smallest, seed=0).persist()
+    try:
+        count = drawn.count()
+        if count < probes:
+            return []
+        thinned = drawn.sample(min(probes * slices / count, 1.0), seed=1)
+        place = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
+        point = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+        placed = thinned.select("_group", place.alias("place"), point.alias("point"))
+        return sorted(placed.where(F.col("place") % probes == 0).collect())
+    finally:
+        drawn.unpersist()

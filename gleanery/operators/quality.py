@@ -8,13 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.ordered import SUM, running
+from gleanery.operators.ordered import number_occurrences
 from gleanery.operators.ranking import earliest_per_key
 from gleanery.operators.relational import passed_tests
-from gleanery.session import shuffle_partitions
-from gleanery.sources.scratch import materialize
-
-_COPIES_PER_BLOCK = 10_000
 
 
 class Verdict(NamedTuple):
@@ -84,17 +80,16 @@ class PrimaryKey(NamedTuple):
         """The key and order columns of all other rows, with their ``problem``.
 
         That is ``null_key``, or ``duplicate`` with the row's ``occurrence`` within its key.
-        Equal rows are counted before the shuffle and written out again at the end.
         """
         columns = [*self.keys, *self.order]
-        counts = rows.where(~self._has_null()).groupBy(*columns).agg(F.count("*").alias("_copies"))
         flags = {f"_lacks_{name}": F.col(name).isNull() for name in self.order}
         nulls_last = [name for pair in zip(flags, self.order) for name in pair]
-        counted = materialize(counts).withColumns(flags)
-        ranges = running(counted, "_last", SUM, F.col("_copies"), keys=self.keys, order=nulls_last)
-        first = F.greatest(F.col("_last") - F.col("_copies") + 1, F.lit(2))
-        repeats = _count_out(ranges.where(F.col("_last") > 1), "occurrence", first, F.col("_last"))
-        duplicates = repeats.select(*columns, F.lit("duplicate").alias("problem"), "occurrence")
+        keyed = rows.where(~self._has_null()).select(*columns).withColumns(flags)
+        duplicates = (
+            number_occurrences(keyed, "occurrence", self.keys, nulls_last)
+            .where(F.col("occurrence") > 1)
+            .select(*columns, F.lit("duplicate").alias("problem"), "occurrence")
+        )
         unkeyed = rows.where(self._has_null()).select(*columns, F.lit("null_key").alias("problem"))
         return duplicates.unionByName(unkeyed, allowMissingColumns=True)
 
@@ -111,21 +106,26 @@ class ForeignKey(NamedTuple):
     parent_key: str
 
     def missing_keys(self) -> DataFrame:
-        """Each ``missing_key`` with its ``child_rows``. Both sides shrink before they are joined."""
-        key = F.col(self.child_key)
-        used = self.children.where(key.isNotNull()).groupBy(key.alias("missing_key"))
-        known = self.parents.select(F.col(self.parent_key).alias("missing_key")).distinct()
-        return used.agg(F.count("*").alias("child_rows")).join(known, "missing_key", "left_anti")
+        """Each ``missing_key`` with its ``child_rows``.
+
+        Both sides go through one aggregation, so every task shuffles a key at most once.
+        """
+
+        def keys(rows: DataFrame, name: str, is_child: bool) -> DataFrame:
+            key = F.col(name)
+            marked = (key.alias("missing_key"), F.lit(is_child).alias("is_child"))
+            return rows.where(key.isNotNull()).select(*marked)
+
+        return (
+            keys(self.children, self.child_key, True)
+            .union(keys(self.parents, self.parent_key, False))
+            .groupBy("missing_key")
+            .agg(F.count("*").alias("child_rows"), F.every("is_child").alias("is_missing"))
+            .where("is_missing")
+            .drop("is_missing")
+        )
 
     def orphans(self) -> DataFrame:
         """The child rows that hold a missing key."""
         missing = self.missing_keys().select(F.col("missing_key").alias("_missing"))
         return self.children.join(missing, F.col(self.child_key) == F.col("_missing"), "left_semi")
-
-
-def _count_out(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """Repeat each row for the numbers from ``first`` to ``last``; long ranges go to many tasks."""
-    blocks = rows.withColumn("_from", F.explode(F.sequence(first, last, F.lit(_COPIES_PER_BLOCK))))
-    numbers = F.sequence("_from", F.least(F.col("_from") + (_COPIES_PER_BLOCK - 1), last))
-    dealt = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
-    return dealt.withColumn(name, F.explode(numbers)).drop("_from")

@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 from gleanery.operators.ordered import number_rows
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but the value is worked out only once per row.
+
+    Catalyst copies a column's expression into later filters on it, and even into a lambda that
+    runs for every element of an array, unless the column comes from a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def passed_tests(tests: Mapping[str, Column]) -> Column:
     """The names of the tests that are true for a row. Unknown is not true."""
     names = [F.when(test, F.lit(name)) for name, test in tests.items()]

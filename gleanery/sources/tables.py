@@ -1,8 +1,9 @@
 """Parquet input, and fitting rows to a declared schema."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gleanery.sources.folders import Folder
 
@@ -36,14 +37,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Give ``rows`` the columns and types of ``schema``: drop extra columns, null missing ones."""
     present = set(rows.columns)
-
-    def fitted(field: StructField) -> Column:
-        value = F.col(field.name) if field.name in present else F.lit(None)
-        return value.cast(field.dataType).alias(field.name)
-
-    return rows.select(*map(fitted, StructType.fromDDL(schema)))
+    return rows.selectExpr(
+        *(
+            f"CAST({f'`{name}`' if name in present else 'NULL'} AS {data_type}) AS `{name}`"
+            for name, data_type in _declared_columns(schema)
+        )
+    )
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows. The optimizer knows it is empty and drops joins against it."""
     return conform(spark.range(0).drop("id"), schema).limit(0)
+
+
+@cache
+def _declared_columns(schema: str) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]

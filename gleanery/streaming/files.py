@@ -1,14 +1,14 @@
 """Streams of landed Parquet files, and running a job on each of their micro-batches."""
 
 import time
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gleanery.session import default_settings
 from gleanery.sources.folders import Folder
 from gleanery.sources.scratch import materialize, scratch_scope
 
@@ -20,6 +20,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -77,18 +78,6 @@ def start_batches(
 
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode).trigger(**trigger)
-    with _defaults(spark, _STATE_SETTINGS):
+    # A stream keeps the settings that it starts with.
+    with default_settings(spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A stream keeps those it starts with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,11 +1,14 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -37,6 +40,29 @@ def stored(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def file_lines(folder, encoding="utf-8"):
+    """The lines of the files that Spark wrote below a folder, in the order of their names."""
+    paths = sorted(Path(folder).rglob("part-*"))
+    return [line for path in paths for line in path.read_text(encoding).splitlines()]
+
+
+@contextmanager
+def fail_once(monkeypatch, owner, name, *, call=1, afterwards=False):
+    """Expect the block to stop at a call of ``owner.name``, before or after that does its work."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if afterwards:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, name, stopping)
+        yield
+
+
 def run_sql(data_dir, sql):
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

@@ -1,0 +1,56 @@
+"""A digest has the effect of its events on any state, wherever the history is cut."""
+
+from functools import reduce
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from gleanery.jobs.forum.digest import apply_digest, make_digest
+from gleanery.jobs.forum.rules import BARE_FAILURE, READING, SIGHTING, Event, advance
+
+VIEWS, COMMENTS = st.integers(-1, 25), st.integers(-1, 3)
+KEYWORDS = st.sampled_from(["", "", "a", "a", "a", "b", "c"])
+FAILURES = st.sampled_from(["FAILED", "BANNED"])
+HEALTHY = st.tuples(
+    st.just(SIGHTING), st.sampled_from(["CHANGED", "UNCHANGED"]), COMMENTS, VIEWS, KEYWORDS
+)
+OTHERS = st.one_of(
+    st.tuples(st.just(SIGHTING), FAILURES, COMMENTS, VIEWS, KEYWORDS),
+    st.tuples(st.sampled_from([BARE_FAILURE, READING]), FAILURES, st.none(), st.none(), st.none()),
+    st.tuples(st.just(READING), st.just("UNCHANGED"), st.none() | COMMENTS, VIEWS, st.none()),
+)
+RUNS = st.lists(st.lists(HEALTHY, max_size=40) | st.lists(OTHERS, max_size=3), max_size=5)
+
+
+def history(rows):
+    return [
+        Event("u", 0, 0, n, 0, status, comments, views, n, n, keyword, None, str(n), kind)
+        for n, (kind, status, comments, views, keyword) in enumerate(rows)
+    ]
+
+
+def one_by_one(post, events, threshold):
+    return reduce(lambda state, event: advance(state, event, threshold) or state, events, post)
+
+
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
+@given(RUNS, st.sampled_from([0, 3, 10]))
+def test_digest_equals_applying_the_events_one_by_one(runs, threshold):
+    events = history(row for run in runs for row in run)
+    expected = one_by_one(None, events, threshold)
+    for cut in range(len(events)):
+        before = one_by_one(None, events[:cut], threshold)
+        assert apply_digest(before, make_digest(events[cut:], threshold), threshold) == expected
+
+
+def test_the_digest_of_a_pinned_post_does_not_grow_with_its_sightings():
+    def length(count):
+        rows = ((SIGHTING, "CHANGED", n // 50, 3 * n, "abc"[n % 3]) for n in range(count))
+        return len(make_digest(history(rows), 10))
+
+    assert length(50_000) < 2 * length(500)
+
+
+def test_nothing_but_the_last_failure_is_kept_of_a_blocked_post():
+    rows = [(SIGHTING, "FAILED" if n % 10 == 5 else "CHANGED", n, n, "a") for n in range(5_000)]
+    assert len(make_digest(history(rows), 10)) < 1_000
