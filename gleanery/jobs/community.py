@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import to_hundredths
 from gleanery.functions.times import epoch_date, month_label
+from gleanery.operators.joins import join_summary
 from gleanery.operators.ranking import earliest_per_key, latest_per_key, top_per_group
 from gleanery.operators.trees import branch_tops
 from gleanery.sources.stores import GrowingTable
@@ -129,10 +130,9 @@ def reply_trees(feed: DataFrame) -> DataFrame:
     """
     comments = _first_sightings(feed, "comment").select("item_id", "post_id", "parent_id")
     posts = feed.where(F.col("kind") == "post").select(F.col("item_id").alias("known_post"))
-    tops = branch_tops(comments, "item_id", "parent_id").join(
-        posts.distinct(), F.col("top_parent") == F.col("known_post"), "left"
-    )
-    return comments.join(tops, "item_id", "left").select(
+    tops = branch_tops(comments, "item_id", "parent_id")
+    answers_it = F.col("top_parent") == F.col("known_post")
+    return join_summary(tops, posts.distinct(), answers_it, "left").select(
         "item_id", "post_id", "top_id", "depth", F.col("known_post").isNotNull().alias("attached")
     )
 

@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.documents import json_number, json_string, parse_document
 from gleanery.functions.text import spaced_tokens
 from gleanery.operators.ranking import latest_per_key
 from gleanery.operators.terms import count_words, listed_words
+from gleanery.sources.files import replace_dataset
+from gleanery.sources.scratch import materialize
 
 # Korean filler words, which are dropped under every title.
 FILLER_WORDS = "너무 진짜 그냥 좀 더 이건 이게 ㅋㅋ 근데 아니 왜 이거 걍 이제 한 것".split()
@@ -19,6 +21,7 @@ PLACEHOLDER_MARK = "찜"
 
 # The leaves stay variants, so that one comment of the wrong type does not spoil its file.
 _FILE_SCHEMA = "struct<comments: array<struct<text: variant, sentiment_score: variant>>>"
+_EPISODE = ["title", "episode"]
 
 
 class PolarityWords(NamedTuple):
@@ -31,31 +34,41 @@ class PolarityWords(NamedTuple):
 def polarity_words(
     files: DataFrame,
     word_lists: DataFrame,
+    output: str,
     positive_from: float = 0.4,
     negative_up_to: float = -0.6,
     fillers: Sequence[str] = FILLER_WORDS,
 ) -> PolarityWords:
     """Count the words of clearly positive and clearly negative comments in each episode.
 
-    Only an episode's newest file counts. Its title's own stopwords are dropped with the fillers.
+    Only an episode's newest file counts; one that is not JSON is listed in
+    ``<output>/invalid_files``. The title's own stopwords are dropped along with the fillers.
     """
-    episode = ["title", "episode"]
-    newest = latest_per_key(files, episode, ["file_id"])
-    parsed = newest.select("file_id", *episode, parse_document(F.col("body")).alias("document"))
-    listed = F.try_variant_get("document", "$", _FILE_SCHEMA)["comments"]
+    parsed = materialize(_parse_files(latest_per_key(files, _EPISODE, ["file_id"])))
+    invalid = parsed.where(~F.col("is_valid")).select("file_id", *_EPISODE)
     score, text = F.col("score"), F.col("text")
     side = F.when(score >= positive_from, "positive").when(score <= negative_up_to, "negative")
-    comments = (
-        parsed.select(*episode, F.inline(listed))
-        .withColumns({"score": json_number(F.col("sentiment_score")), "text": json_string(text)})
-        .withColumn("side", side)
-    )
-    clear = F.when(F.col("side").isNotNull() & ~text.contains(PLACEHOLDER_MARK), text)
+    comments = parsed.select(*_EPISODE, F.inline("comments")).withColumn("side", side)
+    clear = comments.where(F.col("side").isNotNull() & ~text.contains(PLACEHOLDER_MARK))
     own_stopwords = listed_words(word_lists, "title_stop").toDF("title", "word")
     words = (
-        count_words(comments, spaced_tokens(clear), [*episode, "side"])
+        count_words(clear, spaced_tokens(text), [*_EPISODE, "side"])
         .where(~F.col("word").isin(*fillers))
         .join(own_stopwords, ["title", "word"], "left_anti")
-        .select(*episode, "side", "word", "occurrences")
+        .select(*_EPISODE, "side", "word", "occurrences")
+    )
+    return PolarityWords(words, replace_dataset(invalid, output, "invalid_files", "json"))
+
+
+def _parse_files(files: DataFrame) -> DataFrame:
+    def typed(comment: Column) -> Column:
+        score = json_number(comment["sentiment_score"])
+        return F.struct(json_string(comment["text"]).alias("text"), score.alias("score"))
+
+    listed = F.try_variant_get("document", "$", _FILE_SCHEMA)["comments"]
+    return files.withColumn("document", parse_document(files.sparkSession, F.col("body"))).select(
+        "file_id",
+        *_EPISODE,
+        F.col("document").isNotNull().alias("is_valid"),
+        F.transform(listed, typed).alias("comments"),
     )
-    return PolarityWords(words, parsed.where(F.col("document").isNull()).drop("document"))

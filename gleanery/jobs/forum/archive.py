@@ -19,6 +19,7 @@ from gleanery.sources.tables import conform, empty_table
 # Layouts of the folders. A folder per minute and keyword list suits a busy archive; a quiet one
 # would end up with a file per post.
 MINUTE_FOLDERS = ("check_date", "check_hour", "check_minute", "keyword_dir", "platform_dir")
+DAILY_KEYWORD_FOLDERS = ("check_date", "keyword_dir", "platform_dir")
 DAILY_FOLDERS = ("check_date", "platform_dir")
 
 MANIFEST_KEY = ["checked_at", "keyword_key", "platform"]
@@ -48,7 +49,7 @@ _RECORDS_PER_TASK = 200_000
 
 
 class _Load(NamedTuple):
-    """Records that are ready to be written. Comments come first, so no post is seen without them."""
+    """Records ready to be written. Comments come first, so no post is seen without them."""
 
     datasets: dict[str, DataFrame]
     days: list[str]
@@ -83,10 +84,11 @@ class Archive:
 
     def manifest(self) -> DataFrame:
         """What lies where: one row per check time, keyword list and platform."""
-        return latest_per_key(self._manifest.read(), MANIFEST_KEY, ["entered_at"]).drop("entered_at")
+        entries = self._manifest.read()
+        return latest_per_key(entries, MANIFEST_KEY, ["entered_at"]).drop("entered_at")
 
     def append(self, threads: DataFrame) -> None:
-        """Add the posts and comments that are not archived yet. A rerun fills in what is missing."""
+        """Add the posts and comments that are not archived yet. A rerun fills in any gap."""
         load = self._prepare(threads)
         for name, rows in load.datasets.items():
             unseen = rows.join(self._read(name, load.days), _ROW_KEYS[name], "left_anti")

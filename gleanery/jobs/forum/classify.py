@@ -1,4 +1,4 @@
-"""Getting threads labelled: by the caller's hosted classifier, or by a model of its past replies."""
+"""Getting threads labelled: by the caller's hosted classifier, or by a model of its replies."""
 
 from collections.abc import Callable
 from math import ceil
@@ -95,11 +95,11 @@ def learn_sentiment(threads: DataFrame, output: str, hold_out_every: int = 5) ->
     examples = labelled_texts(distinct_records(threads)).select(
         "record_id",
         "pos",
-        word_tokens(F.col("content")).alias("words"),
+        word_tokens(F.col("content")).alias("terms"),
         F.when(F.col("sentiment").isin(*LABELS), F.col("sentiment")).alias("known"),
         (F.col("record_id") % hold_out_every == 0).alias("held_out"),
     )
-    training = learn_labels(examples, F.col("words"), LABELS, output)
+    training = learn_labels(examples, LABELS, output)
     predictions = training.predictions.select(
         "record_id", "pos", F.col("known").alias("known_label"), "held_out", "predicted"
     )

@@ -15,6 +15,7 @@ from gleanery.jobs.forum.pages import (
 )
 from gleanery.jobs.forum.threads import comments_held
 from gleanery.operators.relational import numbered_items
+from gleanery.sources.files import replace_dataset
 from gleanery.sources.scratch import materialize
 
 
@@ -38,12 +39,8 @@ def crawl_keywords(pages: DataFrame, output: str, site: ForumSite = ForumSite())
         "keyword", "url", *ARTICLE_COLUMNS, comments_held().alias("comments_saved")
     )
     comments = numbered_items(articles, F.col("comments"), ["post_id", "url"])
-
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{output}/{name}", mode="overwrite")
-        return pages.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
-
-    return Crawl(*map(store, Crawl._fields, (posts, comments, failed_links(links, pages))))
+    datasets = Crawl(posts, comments, failed_links(links, pages))._asdict()
+    return Crawl(*(replace_dataset(rows, output, name) for name, rows in datasets.items()))
 
 
 def failed_links(links: DataFrame, pages: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ def _stretch(run: Sequence[Event], view_threshold: int) -> _Stretch:
 
 def _cross(post: Event, stretch: _Stretch, view_threshold: int) -> Event:
     entries = [(k, _Sequel(*s)) for k, s in stretch.keywords.items() if k not in post.keywords]
-    rises = (_Sequel(*s) for *counts, s in stretch.peaks if has_risen(post, *counts, view_threshold))
+    rises = (_Sequel(*s) for *peak, s in stretch.peaks if has_risen(post, *peak, view_threshold))
     rise = next(rises, None)
     if rise and (not entries or rise.section < entries[0][1].section):
         entries.insert(0, (None, rise))
@@ -141,7 +141,7 @@ def _cross(post: Event, stretch: _Stretch, view_threshold: int) -> Event:
 
 
 def _next_above(values: Sequence[int], margin: int) -> list[int]:
-    """For each value, the index of the next that exceeds it by more than the margin, or the length."""
+    """For each value, the index of the next that exceeds it by over the margin, or the length."""
     found = [len(values)] * len(values)
     # The later values that nothing before them hides, farthest first, and negated so as to ascend.
     indexes, negated = [], []

@@ -33,7 +33,6 @@ class ForumMonitor:
         self,
         spark: SparkSession,
         path: str,
-        view_threshold: int,
         max_age: timedelta = MAX_AGE,
         site: ForumSite = ForumSite(),
         folders: Sequence[str] = MINUTE_FOLDERS,
@@ -41,13 +40,12 @@ class ForumMonitor:
         self.tracker = Tracker(spark, f"{path}/tracker")
         self.archive = Archive(spark, f"{path}/archive", folders)
         self.quarantine = GrowingTable(spark, f"{path}/quarantine", _ITEM_SCHEMA)
-        self._view_threshold = view_threshold
         self._max_age = max_age
         self._site = site
 
-    def search(self, pages: DataFrame) -> None:
+    def search(self, pages: DataFrame, view_threshold: int) -> None:
         """The search step: merge the recent posts that result pages list into the tracker."""
-        self.tracker.merge(self._sightings(pages, by_time=True), self._view_threshold)
+        self.tracker.merge(self._sightings(pages, by_time=True), view_threshold)
 
     def detail(self, pages: DataFrame) -> None:
         """The detail step: archive the latest page of each pending post, then acknowledge it.
@@ -63,7 +61,7 @@ class ForumMonitor:
         counts = (F.when(succeeded, F.col(name)).alias(name) for name in _COUNTS)
         self.tracker.acknowledge(readings.select("url", "status", *counts))
 
-    def follow(self, pages: DataFrame) -> None:
+    def follow(self, pages: DataFrame, view_threshold: int) -> None:
         """Both steps at once, taking pages of either kind in the order in which they landed.
 
         A post page is saved only if its post is pending at that moment.
@@ -73,7 +71,7 @@ class ForumMonitor:
         outcomes = readings.select("url", "status", *_COUNTS, F.lit(READING).alias("kind"), *place)
         sightings = self._sightings(pages, by_time=False)
         events = sightings.unionByName(outcomes, allowMissingColumns=True)
-        changes = self.tracker.changes(events, self._view_threshold)
+        changes = self.tracker.changes(events, view_threshold)
         saves = changes.where(F.col("kind") == SAVE).select(
             F.col("arrival").alias("page_id"), F.struct("*").alias("tracked")
         )

@@ -14,7 +14,7 @@ from gleanery.jobs.forum.threads import (
     with_labels,
 )
 from gleanery.operators.terms import top_nouns
-from gleanery.sources.files import read_csv, write_csv
+from gleanery.sources.files import read_csv, replace_dataset, write_csv
 from gleanery.sources.tables import conform
 
 WINDOW_MINUTES = 5
@@ -44,11 +44,9 @@ def dashboard_series(threads: DataFrame) -> DataFrame:
 
 def export_dashboard(threads: DataFrame, output: str) -> DataFrame:
     """Replace the series in ``<output>/series`` and its CSV copy; return what the CSV holds."""
-    spark, parquet, csv = threads.sparkSession, f"{output}/series", f"{output}/series_csv"
-    conform(dashboard_series(threads), SERIES_SCHEMA).write.parquet(parquet, mode="overwrite")
-    series = spark.read.schema(SERIES_SCHEMA).parquet(parquet)
-    write_csv(series.orderBy("window_utc"), csv, mode="overwrite")
-    return read_csv(spark, csv, SERIES_SCHEMA)
+    series = replace_dataset(conform(dashboard_series(threads), SERIES_SCHEMA), output, "series")
+    write_csv(series.orderBy("window_utc"), f"{output}/series_csv", mode="overwrite")
+    return read_csv(threads.sparkSession, f"{output}/series_csv", SERIES_SCHEMA)
 
 
 def keyword_opinion(threads: DataFrame) -> DataFrame:

@@ -75,12 +75,11 @@ def keyword_reach(sightings: DataFrame) -> DataFrame:
 
     Only sketches are shuffled, and the total is the union of the daily ones.
     """
-    url = F.col("url")
     return (
-        sightings.where(url.isNotNull() & F.col("checked_at").isNotNull() & (F.col("keyword") != ""))
+        sightings.where(_all_filled(("url", "checked_at")) & (F.col("keyword") != ""))
         .groupBy("keyword", F.col("checked_at").cast("date").alias("day"))
         # The sketch would pass over an empty string, but not over its hash.
-        .agg(F.hll_sketch_agg(F.xxhash64(url), _SKETCH_BITS).alias("sketch"))
+        .agg(F.hll_sketch_agg(F.xxhash64("url"), _SKETCH_BITS).alias("sketch"))
         .withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("total"))))
         .groupBy("keyword", "period")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_posts"))

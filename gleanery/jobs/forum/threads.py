@@ -49,7 +49,7 @@ def with_labels(threads: DataFrame) -> DataFrame:
     A reply that is not a non-empty JSON object labels nothing. One that has no label for the post
     makes it neutral. Labels beyond the last comment are ignored.
     """
-    document = parse_document(strip_json_fence(F.col("classifier_reply")))
+    document = parse_document(threads.sparkSession, strip_json_fence(F.col("classifier_reply")))
     reply = F.col("_reply")
     entries = F.try_variant_get(
         reply[COMMENTS_KEY], "$", f"array<struct<`{COMMENT_LABEL_KEY}`: variant>>"
@@ -65,7 +65,7 @@ def with_labels(threads: DataFrame) -> DataFrame:
 
 
 def labelled_texts(threads: DataFrame) -> DataFrame:
-    """One row per post, at ``pos`` 0, and per comment, each with its ``sentiment`` if it has one."""
+    """One row per post, at ``pos`` 0, and per comment, with its ``sentiment`` if it has one."""
 
     def text(content: Column, created_at: Column, label: Column) -> Column:
         return F.struct(

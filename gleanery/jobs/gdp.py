@@ -11,7 +11,7 @@ from gleanery.jobs.fetches import current_documents, delivered
 from gleanery.jobs.stage_log import StageLog
 from gleanery.jobs.web_pages import first_tables
 from gleanery.operators.relational import numbered_items
-from gleanery.sources.files import write_json
+from gleanery.sources.files import replace_dataset
 from gleanery.sources.scratch import materialize
 
 TABLE_CLASS = "wikitable"
@@ -33,18 +33,15 @@ class GdpLoad(NamedTuple):
 def load_gdp(fetches: DataFrame, output: str, table_class: str = TABLE_CLASS) -> GdpLoad:
     """Turn landed fetches into JSON records in ``<output>/countries``, replacing earlier ones.
 
-    Pages without the table are listed in ``<output>/skipped_pages``; timings go to ``<output>/log``.
+    Pages without the table are listed in ``<output>/skipped_pages``, timings in ``<output>/log``.
     """
-    spark = fetches.sparkSession
-    log = StageLog(spark, f"{output}/log")
+    log = StageLog(fetches.sparkSession, f"{output}/log")
     with log.stage("extract"):
         tables = materialize(current_tables(fetches, table_class))
-        skipped = tables.where(F.col("table").isNull()).drop("table")
-        write_json(skipped, f"{output}/skipped_pages", mode="overwrite")
+        bare = tables.where(F.col("table").isNull()).drop("table")
+        skipped = replace_dataset(bare, output, "skipped_pages", "json")
     with log.stage("transform_and_load"):
-        merged = country_figures(tables)
-        write_json(merged, f"{output}/countries", mode="overwrite")
-    countries = spark.read.schema(merged.schema).json(f"{output}/countries")
+        countries = replace_dataset(country_figures(tables), output, "countries", "json")
     return GdpLoad(countries, subregion_report(countries), unmatched_names(tables), skipped)
 
 

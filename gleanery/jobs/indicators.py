@@ -18,7 +18,7 @@ from gleanery.jobs.stage_log import StageLog
 from gleanery.operators.ranking import top_per_group
 from gleanery.operators.relational import with_costly_column
 from gleanery.sources.catalog import NamedTable
-from gleanery.sources.files import read_csv, write_json
+from gleanery.sources.files import read_csv, replace_dataset
 from gleanery.sources.scratch import materialize
 
 SERIES = ["url", "indicator"]
@@ -51,21 +51,23 @@ def load_indicators(
 ) -> IndicatorLoad:
     """Replace the tables ``<table_prefix>_series`` and ``_countries``, then report on them.
 
-    Their files, the list of skipped documents and the timing log are kept under ``output``.
+    Their files, the report, the skipped documents and the timing log are kept under ``output``.
     """
     spark = fetches.sparkSession
     log = StageLog(spark, f"{output}/log")
     series = NamedTable(spark, f"{table_prefix}_series", f"{output}/series")
     countries = NamedTable(spark, f"{table_prefix}_countries", f"{output}/countries")
     with log.stage("extract"):
-        documents = materialize(series_documents(fetches))
-        skipped = documents.where(F.col("document").isNull()).drop("document")
-        write_json(skipped, f"{output}/skipped_documents", mode="overwrite")
+        saved = materialize(series_documents(fetches))
+        skipped = saved.where(parse_document(spark, F.col("body")).isNull()).drop("kind", "body")
+        skipped = replace_dataset(skipped, output, "skipped_documents", "json")
     with log.stage("load_series"):
-        series.replace(flatten_series(documents))
+        series.replace(flatten_series(saved))
     with log.stage("load_countries"):
         countries.replace(read_countries(spark, countries_csv))
-    report = top_means(series.read(), countries.read(), year, levels)
+    with log.stage("report"):
+        means = top_means(series.read(), countries.read(), year, levels)
+        report = replace_dataset(means, output, "report")
     return IndicatorLoad(series, countries, report, skipped)
 
 
@@ -74,15 +76,15 @@ def read_countries(spark: SparkSession, path: str) -> DataFrame:
 
 
 def series_documents(fetches: DataFrame) -> DataFrame:
-    """Each url's current ``document``, which is null if its body is not JSON."""
-    current = current_documents(delivered(fetches, "series"))
-    return current.select("url", "fetch_id", parse_document(F.col("body")).alias("document"))
+    """The ``body`` of each url's current document."""
+    return current_documents(delivered(fetches, "series"))
 
 
 def flatten_series(documents: DataFrame) -> DataFrame:
     """One row per number at ``values.<indicator>.<area>.<year>``. Anything else is skipped."""
     nesting = "map<string, map<string, map<string, variant>>>"
-    indicators = F.try_variant_get("document", "$.values", nesting)
+    document = parse_document(documents.sparkSession, F.col("body"))
+    indicators = F.try_variant_get(document, "$.values", nesting)
     leaves = (
         documents.select("url", F.explode(indicators).alias("indicator", "areas"))
         .select(*SERIES, F.explode("areas").alias("area", "years"))

@@ -73,7 +73,7 @@ def parse_log(log: DataFrame) -> DataFrame:
 
 
 def stage_statistics(log: DataFrame) -> DataFrame:
-    """Starts, ends and durations per stage, and the starts that their log's next line leaves open."""
+    """Starts, ends and durations per stage, and the starts that the next line does not end."""
     is_start, is_end = F.col("status") == "start", F.col("status") == "end"
     seconds = F.when(is_end, clock_seconds(F.col("taken"))).alias("seconds")
     valid = parse_log(log).where((F.col("stage") != "") & (is_start | is_end))

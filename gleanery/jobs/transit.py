@@ -32,7 +32,7 @@ def write_flows(flows: DataFrame, path: str) -> None:
 
 
 def destination_shares(flows: DataFrame, destination: str, k: int = 20) -> DataFrame:
-    """The ``k`` single flows to ``destination`` that are the largest share of their origin's riders.
+    """The ``k`` single flows to ``destination`` with the largest share of their origin's riders.
 
     One scan counts the equal flows of each origin, which gives both the totals and the candidates.
     Only the best of those are written out into single flows again.

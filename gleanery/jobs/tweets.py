@@ -96,10 +96,11 @@ def learn_polarity(tweets: DataFrame, output: str, hold_out_every: int = 5) -> T
         F.when(F.min(polarity) == F.max(polarity), F.min(polarity)).alias("known"),
         F.min("text").alias("text"),
     )
-    examples = messages.withColumn("held_out", F.col("tweet_id") % hold_out_every == 0)
     # Runs of punctuation are terms too, because emoticons carry much of the sentiment.
     terms = all_matches(F.lower("text"), r"[\p{L}\p{N}_']+|[\p{P}\p{S}]{2,}")
-    training = learn_labels(examples, terms, [NEGATIVE, POSITIVE], output)
+    held_out = F.col("tweet_id") % hold_out_every == 0
+    examples = messages.withColumns({"terms": terms, "held_out": held_out}).drop("text")
+    training = learn_labels(examples, [NEGATIVE, POSITIVE], output)
     p_positive = F.col("probabilities")[1]
     predictions = training.predictions.select(
         "tweet_id",

@@ -10,10 +10,10 @@ from typing import NamedTuple
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.sources.files import write_json
+from gleanery.sources.files import replace_dataset
 from gleanery.sources.scratch import materialize
 
 _FEATURES = 2**18
@@ -29,43 +29,41 @@ class Training(NamedTuple):
     accuracy: DataFrame
 
 
-def learn_labels(examples: DataFrame, terms: Column, labels: Sequence, output: str) -> Training:
-    """Learn ``known`` from the rows that have one and are not ``held_out``, then label all rows.
+def learn_labels(examples: DataFrame, labels: Sequence, output: str) -> Training:
+    """Learn ``known`` from the ``terms`` of rows that are not ``held_out``, then label all rows.
 
     The model is saved in ``<output>/model`` and read back for the predictions. Its accuracy per
     label is reported in ``<output>/accuracy``.
     """
-    spark = examples.sparkSession
-    rows = materialize(examples.withColumn("_terms", terms))
+    rows = materialize(examples)
     training = rows.where(F.col("known").isin(*labels) & ~F.col("held_out"))
-    train(training, F.col("_terms"), labels).write().overwrite().save(f"{output}/model")
-    labelled = predict(rows, F.col("_terms"), labels, f"{output}/model")
-    predictions = materialize(labelled.drop("_terms"))
-    accuracy = held_out_accuracy(predictions)
-    write_json(accuracy, f"{output}/accuracy", mode="overwrite")
-    return Training(predictions, spark.read.schema(accuracy.schema).json(f"{output}/accuracy"))
+    train(training, labels).write().overwrite().save(f"{output}/model")
+    labelled = predict(rows, labels, f"{output}/model")
+    predictions = materialize(labelled.drop("terms"))
+    accuracy = replace_dataset(held_out_accuracy(predictions), output, "accuracy", "json")
+    return Training(predictions, accuracy)
 
 
-def train(rows: DataFrame, terms: Column, labels: Sequence) -> NaiveBayesModel:
+def train(rows: DataFrame, labels: Sequence) -> NaiveBayesModel:
     """Fit a model to column ``known``. Each label weighs the same, however rare it is."""
     spark = rows.sparkSession
     index = F.array_position(F.lit(list(labels)), F.col("known")) - 1
     # One empty text per label keeps a label in the model that no row has.
-    blanks = spark.range(len(labels), numPartitions=1).select("id", F.lit(None).cast("array<string>"))
-    indexed = rows.select(index.alias("label"), terms.alias("terms")).union(blanks)
+    blanks = spark.range(len(labels), numPartitions=1).select("id", F.lit(None))
+    indexed = rows.select(index.alias("label"), "terms").union(blanks)
     sizes = [size for _, size in sorted(indexed.groupBy("label").count().collect())]
     weights = [max(sizes) * _WEIGHT_STEPS // size / _WEIGHT_STEPS for size in sizes]
     weighted = indexed.withColumn("weight", F.get(F.lit(weights), F.col("label").cast("int")))
     # Every task sends a dense vector per label, so there should be no more tasks than cores.
-    features = _hashed(weighted, F.col("terms"), _FEATURES)
+    features = _hashed(weighted, _FEATURES)
     compact = features.coalesce(spark.sparkContext.defaultParallelism)
     return NaiveBayes(smoothing=_SMOOTHING, weightCol="weight").fit(compact)
 
 
-def predict(rows: DataFrame, terms: Column, labels: Sequence, model_path: str) -> DataFrame:
+def predict(rows: DataFrame, labels: Sequence, model_path: str) -> DataFrame:
     """Add the saved model's ``predicted`` label, and its ``probabilities`` in the labels' order."""
     model = NaiveBayesModel.load(model_path)
-    return model.transform(_hashed(rows, terms, model.numFeatures)).select(
+    return model.transform(_hashed(rows, model.numFeatures)).select(
         *rows.columns,
         F.get(F.lit(list(labels)), F.col("prediction").cast("int")).alias("predicted"),
         vector_to_array(F.col("probability")).alias("probabilities"),
@@ -83,7 +81,7 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _hashed(rows: DataFrame, terms: Column, size: int) -> DataFrame:
-    filled = rows.withColumn("_filled", F.coalesce(terms, F.array().cast("array<string>")))
+def _hashed(rows: DataFrame, size: int) -> DataFrame:
+    filled = rows.withColumn("_filled", F.coalesce("terms", F.array().cast("array<string>")))
     hashing = HashingTF(inputCol="_filled", outputCol="features", numFeatures=size, binary=True)
     return hashing.transform(filled)

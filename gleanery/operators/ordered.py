@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from gleanery.operators.joins import join_summary
 from gleanery.session import shuffle_partitions
 from gleanery.sources.scratch import materialize
 
@@ -184,7 +185,7 @@ def exact_quantiles(
         return low + (high - low) * (index - F.floor(index))
 
     return (
-        ranked.join(sizes, key)
+        join_summary(ranked, sizes, key)
         .groupBy(key, "_size")
         .agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
         .drop("_size")

@@ -77,7 +77,7 @@ def approximate_percentiles(
     percents: Sequence[int] = (25, 50, 75),
     rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Percentiles from one pass with a sketch; each is off by at most ``rank_error`` of the rows."""
+    """Percentiles from one pass with a sketch, each off by at most ``rank_error`` of the rows."""
     fractions = [percent / 100 for percent in percents]
     sketched = (
         _stacked(rows, columns)
@@ -132,6 +132,16 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> DataF
     )
 
 
+def scatter_grid(rows: DataFrame, x: str, y: str, x_step: float, y_step: float) -> DataFrame:
+    """A scatter plot too large to draw point by point: the rows in each occupied cell of a grid."""
+    corners = (
+        (F.floor(finite(_named(name)) / step) * float(step)).alias(f"{name}_from")
+        for name, step in ((x, x_step), (y, y_step))
+    )
+    cells = rows.select(*corners)
+    return crosstab(cells, cells.columns)
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's non-null values as text, with their frequency and their place by it."""
     texts = rows.select(*(_named(name).cast("string") for name in columns))
@@ -184,17 +194,15 @@ def target_correlations(rows: DataFrame, columns: Sequence[str], target: str) ->
 def _correlations(rows: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
     """Each pair's coefficient over the rows that have both values; null if either is constant."""
     firsts, seconds = map(list, zip(*pairs))
-    clean = {name: f"_{place}" for place, name in enumerate(dict.fromkeys(firsts + seconds))}
-    cells = [
-        cell
-        for place, (a, b) in enumerate(zip(firsts, seconds))
-        for cell in (F.lit(place), F.col(clean[a]), F.col(clean[b]))
-    ]
+    names = list(dict.fromkeys(firsts + seconds))
+    places = (F.lit([names.index(name) for name in side]) for side in (firsts, seconds))
+    x, y = (F.col("values")[side[F.col("column")]] for side in places)
     varying = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     quotient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     figures = (
-        rows.select(*(finite(_named(name)).alias(alias) for name, alias in clean.items()))
-        .select(F.stack(F.lit(len(firsts)), *cells).alias("column", "x", "y"))
+        rows.select(F.array(*(finite(_named(name)) for name in names)).alias("values"))
+        .withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(len(firsts) - 1))))
+        .select("column", x.alias("x"), y.alias("y"))
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
         .groupBy("column")
         .agg(F.count("*").alias("pair_count"), F.when(varying, quotient).alias("r"))
@@ -221,7 +229,8 @@ def _stacked(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _for_every_column(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn the place in ``column`` into a ``column_name``, adding the columns without figures."""
     listed = F.posexplode(F.lit(list(columns))).alias("column", "column_name")
-    return figures.sparkSession.range(1, numPartitions=1).select(listed).join(figures, "column", "left")
+    names = figures.sparkSession.range(1, numPartitions=1).select(listed)
+    return names.join(figures, "column", "left")
 
 
 def _named(name: str) -> Column:

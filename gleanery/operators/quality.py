@@ -8,9 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.joins import join_summary
 from gleanery.operators.ordered import number_occurrences
 from gleanery.operators.ranking import earliest_per_key
 from gleanery.operators.relational import passed_tests
+from gleanery.sources.files import replace_dataset
 
 
 class Verdict(NamedTuple):
@@ -27,17 +29,12 @@ def validate(rows: DataFrame, rules: Mapping[str, Column], output: str) -> Verdi
     """
     broken = passed_tests({name: ~rule for name, rule in rules.items()})
     fails = F.coalesce(reduce(or_, (~rule for rule in rules.values()), F.lit(False)), F.lit(False))
-    verdict = Verdict(
-        clean=rows.where(~fails).distinct(),
-        failing=rows.where(fails).distinct().withColumn("broken_rules", broken),
+    clean, failing = rows.where(~fails).distinct(), rows.where(fails).distinct()
+    return Verdict(
+        replace_dataset(clean, output, "clean"),
+        replace_dataset(failing.withColumn("broken_rules", broken), output, "failing"),
     )
 
-    def store(name: str, part: DataFrame) -> DataFrame:
-        part.write.parquet(f"{output}/{name}")
-        return rows.sparkSession.read.schema(part.schema).parquet(f"{output}/{name}")
-
-    return Verdict(*map(store, Verdict._fields, verdict))
-
 
 def field_problems(
     rows: DataFrame,
@@ -128,4 +125,5 @@ class ForeignKey(NamedTuple):
     def orphans(self) -> DataFrame:
         """The child rows that hold a missing key."""
         missing = self.missing_keys().select(F.col("missing_key").alias("_missing"))
-        return self.children.join(missing, F.col(self.child_key) == F.col("_missing"), "left_semi")
+        holds_it = F.col(self.child_key) == F.col("_missing")
+        return join_summary(self.children, missing, holds_it, "left_semi")

@@ -9,8 +9,9 @@ from gleanery.session import shuffle_partitions
 
 
 def top(rows: DataFrame, k: int, order: Sequence[Column | str], name: str = "pos") -> DataFrame:
-    """The first ``k`` rows of the table, numbered from 1. Each task passes on only its own ``k``."""
-    return rows.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    """The first ``k`` rows of the table, numbered from 1. No task passes on more than ``k``."""
+    place = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(k).withColumn(name, place)
 
 
 def top_per_group(

@@ -49,7 +49,7 @@ def base_forms(word_lists: DataFrame, kind: str) -> DataFrame:
 
 
 def top_nouns(rows: DataFrame, by: str, text: Column, word_lists: DataFrame, k: int) -> DataFrame:
-    """Each group's ``k`` most frequent nouns in Korean text, found by their listed written forms."""
+    """Each group's ``k`` most frequent nouns in Korean text, found by their listed forms."""
     nouns = (
         count_words(rows, hangul_tokens(text), [by])
         .join(base_forms(word_lists, "noun"), "word")

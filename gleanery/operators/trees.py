@@ -7,47 +7,49 @@ from pyspark.sql import functions as F
 
 from gleanery.sources.scratch import materialize
 
+# Up to this many unfinished nodes, their pointers are broadcast to pick out the ancestors.
+_MAX_BROADCAST_NODES = 200_000
+_WAY = ("top_id", "top_parent", "depth")
+
 
 def branch_tops(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     """Follow ``parent`` from each node, one row per ``key``, until it names no node.
 
-    Returns ``key``, the last node on the way as ``top_id``, that node's parent as ``top_parent``
-    and the number of nodes on the way as ``depth``. Nodes whose way ends in a cycle are absent.
+    Adds the last node on the way as ``top_id``, that node's parent as ``top_parent`` and the
+    number of nodes on the way as ``depth``. They are null if the way runs into a cycle.
 
     Each pass lets the unfinished nodes skip the whole way that their next ancestor has covered, so
     a depth of d takes about log2(d) joins. Finished nodes are written once and drop out. Adaptive
     execution splits the joins where one ancestor has a large share of the descendants.
     """
-    walking = materialize(
-        nodes.select(
-            F.col(key).alias("node"),
-            F.col(key).alias("top_id"),
-            F.col(parent).alias("top_parent"),
-            F.lit(1).alias("depth"),
-            F.lit(False).alias("done"),
-        )
-    )
+    start = dict(zip(_WAY, (F.col(key), F.col(parent), F.lit(1))), _done=F.lit(False))
+    walking = ancestors = materialize(nodes.withColumns(start))
     finished: list[DataFrame] = []
     while True:
         progress = Observation()
-        counts = (F.count_if("done").alias("done"), F.count("*").alias("rows"))
-        everything = reduce(DataFrame.union, finished, walking)
-        stepped = materialize(_skip_ahead(walking, everything).observe(progress, *counts))
-        finished.append(stepped.where("done"))
-        walking = stepped.where(~F.col("done"))
+        counts = (F.count_if("_done").alias("done"), F.count_if(~F.col("_done")).alias("left"))
+        stepped = materialize(_skip_ahead(walking, ancestors, key).observe(progress, *counts))
+        finished.append(stepped.where("_done"))
+        walking = stepped.where(~F.col("_done"))
         # While any way that ends is unfinished, every pass finishes one. The rest are cycles.
-        if progress.get["done"] in (0, progress.get["rows"]):
+        if not progress.get["done"] or not progress.get["left"]:
             break
-    return reduce(DataFrame.union, finished).drop("done").withColumnRenamed("node", key)
-
-
-def _skip_ahead(walking: DataFrame, everything: DataFrame) -> DataFrame:
-    ancestors = everything.select(F.col("node").alias("next"), F.struct("*").alias("above"))
-    found = F.col("next").isNotNull()
-    return walking.join(ancestors, F.col("top_parent") == F.col("next"), "left").select(
-        "node",
-        F.coalesce("above.top_id", "top_id").alias("top_id"),
-        F.when(found, F.col("above.top_parent")).otherwise(F.col("top_parent")).alias("top_parent"),
-        (F.col("depth") + F.zeroifnull("above.depth")).alias("depth"),
-        F.coalesce("above.done", F.lit(True)).alias("done"),
-    )
+        ancestors = reduce(DataFrame.union, finished, walking)
+        if progress.get["left"] <= _MAX_BROADCAST_NODES:
+            wanted = F.broadcast(walking.select(F.col("top_parent").alias(key)))
+            ancestors = ancestors.join(wanted, key, "left_semi")
+    cycles = walking.withColumns(dict.fromkeys(_WAY, F.lit(None)))
+    return reduce(DataFrame.union, [*finished, cycles]).drop("_done")
+
+
+def _skip_ahead(walking: DataFrame, ancestors: DataFrame, key: str) -> DataFrame:
+    ways = ancestors.select(F.col(key).alias("_next"), F.struct(*_WAY, "_done").alias("_above"))
+    above, pointer = F.col("_above"), F.col("top_parent")
+    extended = {
+        "top_id": F.coalesce(above["top_id"], "top_id"),
+        "top_parent": F.when(above.isNull(), pointer).otherwise(above["top_parent"]),
+        "depth": F.col("depth") + F.zeroifnull(above["depth"]),
+        "_done": above.isNull() | above["_done"],
+    }
+    joined = walking.join(ways, pointer == F.col("_next"), "left")
+    return joined.withColumns(extended).drop("_next", "_above")

@@ -15,7 +15,7 @@ _WIDE_YEARS = range(2020, 2027)
 _SERIES_SQL = f"""
 WITH series AS (
     SELECT url, i.key AS indicator, a.key AS area, y.key::INT AS year, y.value::DOUBLE AS value
-    FROM (SELECT url, if(json_valid(body), body, NULL) -> 'values' AS v FROM {current_sql("series")}),
+    FROM (SELECT url, TRY_CAST(body AS JSON) -> 'values' AS v FROM {current_sql("series")}),
          json_each(v) AS i, json_each(i.value) AS a, json_each(a.value) AS y
     WHERE json_type(v) = 'OBJECT' AND i.type = 'OBJECT' AND a.type = 'OBJECT'
       AND y.type IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND regexp_full_match(y.key, '[0-9]{{4}}')
@@ -33,7 +33,7 @@ sign(sum(value)) * (
 
 
 def indicator_series_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load series and countries into tables; report 2024's top-five mean per group of each level."""
+    """Load series and countries into tables, then report 2024's top-five means at each level."""
     folder = new_folder(spark, "indicators")
     countries = conform(read_table(spark, data_dir, "countries"), indicators.COUNTRY_SCHEMA)
     write_csv(countries, f"{folder}/countries_csv")
@@ -104,7 +104,8 @@ def indicator_one_region_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 INDICATOR_ONE_REGION_MEAN_SQL = f"""{_SERIES_SQL},
 requests AS (SELECT DISTINCT url, indicator, unnest(['Norvara', 'Nowhere']) AS region FROM series),
 kept AS (
-    FROM this_year QUALIFY rank() OVER (PARTITION BY url, indicator, region ORDER BY value DESC) <= 5
+    FROM this_year
+    QUALIFY rank() OVER (PARTITION BY url, indicator, region ORDER BY value DESC) <= 5
 )
 SELECT url, indicator, region, count(value) AS country_count, {_EXACT_MEAN_SQL} AS mean_value
 FROM requests LEFT JOIN kept USING (url, indicator, region) GROUP BY url, indicator, region
@@ -146,13 +147,13 @@ FROM smallest GROUP BY ALL
 
 
 def gdp_page_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the fetched GDP tables, attach subregions, write them as JSON and flag large economies."""
+    """Clean the fetched GDP tables, attach subregions, flag large economies and write JSON."""
     fetches = read_table(spark, data_dir, "source_fetches")
     return gdp.load_gdp(fetches, new_folder(spark, "gdp")).countries
 
 
 def gdp_subregion_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean forecast of each subregion's first five countries, and how many reach 100 billion."""
+    """Per subregion, the first five countries' mean forecast and how many reach 100 billion."""
     tables = materialize(gdp.current_tables(read_table(spark, data_dir, "source_fetches")))
     return gdp.subregion_report(gdp.country_figures(tables))
 

@@ -74,8 +74,9 @@ valid AS (
                 THEN epoch(f[4]::INTERVAL) END AS seconds
     FROM timed WHERE stage <> '' AND status IN ('start', 'end')
 )
-SELECT stage, count(*) FILTER (status = 'start') AS starts, count(*) FILTER (status = 'end') AS ends,
-       count(*) FILTER (status = 'start' AND following IS DISTINCT FROM [stage, 'end']) AS unfinished,
+SELECT stage, count(*) FILTER (status = 'start') AS starts,
+       count(*) FILTER (status = 'end') AS ends,
+       starts - count(*) FILTER (status = 'start' AND following = [stage, 'end']) AS unfinished,
        min(seconds) AS min_seconds, median(seconds) AS median_seconds, max(seconds) AS max_seconds
 FROM valid GROUP BY stage
 """

@@ -1,11 +1,13 @@
 """A forum's landed pages: what they hold, and the monitor that follows them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.jobs.forum import pages
-from gleanery.jobs.forum.archive import DAILY_FOLDERS
-from gleanery.jobs.forum.crawl import crawl_keywords
+from gleanery.jobs.forum.archive import DAILY_FOLDERS, DAILY_KEYWORD_FOLDERS
+from gleanery.jobs.forum.crawl import crawl_keywords, failed_links
 from gleanery.jobs.forum.monitor import ForumMonitor
 from gleanery.jobs.forum.pages import ForumSite
 from gleanery.sources.scratch import new_folder
@@ -17,7 +19,7 @@ _VIEW_THRESHOLD = 10
 
 
 def search_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A crawl plan: the first two result pages for each keyword of every set, and of an unknown one."""
+    """A crawl plan: two result pages for each keyword of every set, and of an unknown set."""
     word_lists = read_table(spark, data_dir, "word_lists")
     known = word_lists.where(F.col("kind") == "keyword_set").select("list_name")
     requests = spark.sql("SELECT 'no_such_set' AS set_name").union(known)
@@ -55,17 +57,23 @@ def forum_keyword_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_keywords(_site_pages(spark, data_dir), new_folder(spark, "crawl")).posts
 
 
+def forum_crawl_failed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result links to fetch again, because their page is missing or was always refused."""
+    links = pages.result_links(_site_pages(spark, data_dir), ForumSite())
+    return failed_links(links, read_table(spark, data_dir, "site_pages"))
+
+
 def forum_search_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracker after the monitor's search step."""
     monitor = _monitor(spark)
-    monitor.search(_site_pages(spark, data_dir))
+    monitor.search(_site_pages(spark, data_dir), _VIEW_THRESHOLD)
     return monitor.tracker.posts()
 
 
 def forum_monitor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked post after both steps of the monitor, with what was archived of it."""
-    monitor, landed = _monitor(spark), _site_pages(spark, data_dir)
-    monitor.search(landed)
+    monitor, landed = _monitor(spark, DAILY_KEYWORD_FOLDERS), _site_pages(spark, data_dir)
+    monitor.search(landed, _VIEW_THRESHOLD)
     monitor.detail(landed)
     posts = monitor.posts_with_latest_save()
     return posts.drop("created_at", "checked_at", "saves", "last_saved_page")
@@ -74,8 +82,10 @@ def forum_monitor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forum_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked post, and how often it was saved, after the pages have arrived as a stream."""
     monitor, folder = _monitor(spark), new_folder(spark, "pages")
-    landing = replay_table(read_table(spark, data_dir, "site_pages"), f"{folder}/landing", "page_id")
-    start_monitor(spark, landing, monitor, f"{folder}/checkpoint").awaitTermination()
+    landed = read_table(spark, data_dir, "site_pages")
+    landing = replay_table(landed, f"{folder}/landing", "page_id")
+    stream = start_monitor(spark, landing, monitor, _VIEW_THRESHOLD, f"{folder}/checkpoint")
+    stream.awaitTermination()
     return monitor.posts_with_latest_save().drop("title", "sentiment", "comments_saved")
 
 
@@ -83,5 +93,5 @@ def _site_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "site_pages", spread=True)
 
 
-def _monitor(spark: SparkSession) -> ForumMonitor:
-    return ForumMonitor(spark, new_folder(spark, "forum"), _VIEW_THRESHOLD, folders=DAILY_FOLDERS)
+def _monitor(spark: SparkSession, folders: Sequence[str] = DAILY_FOLDERS) -> ForumMonitor:
+    return ForumMonitor(spark, new_folder(spark, "forum"), folders=folders)

@@ -32,7 +32,7 @@ stacked AS (SELECT unnest({_MEASURES}) AS column_name, unnest(measures) AS x, me
 
 
 def trip_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the trips from CSV with inferred types, and list each column's type and filled values."""
+    """Load the trips from CSV with inferred types; list each column's type and filled values."""
     path = f"{new_folder(spark, 'trips')}/csv"
     write_csv(read_table(spark, data_dir, "taxi_trips", spread=True), path)
     return TableProfile.from_csv(spark, path).columns()
@@ -123,6 +123,19 @@ FROM bins JOIN stacked USING (column_name) GROUP BY ALL
 """
 
 
+def trip_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter of tips against distance, as trips per cell of half a mile by one dollar."""
+    trips = read_table(spark, data_dir, "taxi_trips")
+    return profiling.scatter_grid(trips, "trip_distance", "tip_amount", 0.5, 1.0)
+
+
+TRIP_SCATTER_GRID_SQL = """
+SELECT floor(trip_distance * 2) / 2 AS trip_distance_from, floor(tip_amount) AS tip_amount_from,
+       count(*) AS row_count
+FROM taxi_trips WHERE (trip_distance + tip_amount)::TEXT NOT SIMILAR TO '-?(nan|inf)' GROUP BY ALL
+"""
+
+
 def trip_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's coefficient for every pair of measures, over the trips that have both."""
     trips = read_table(spark, data_dir, "taxi_trips", spread=True)

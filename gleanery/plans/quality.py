@@ -45,7 +45,9 @@ WITH tested AS (
         comment_count < 0 OR view_count < 0 AS negative_count,
         created_at > checked_at AS created_after_check,
         created_at < checked_at - INTERVAL 14 DAY AS too_old
-    FROM (SELECT *, (status IN ('FAILED', 'BANNED')) IS NOT TRUE AS needs_all FROM post_observations)
+    FROM (
+        SELECT *, (status IN ('FAILED', 'BANNED')) IS NOT TRUE AS needs_all FROM post_observations
+    )
 )
 SELECT seq, rule, url
 FROM (UNPIVOT tested ON COLUMNS(* EXCLUDE (seq, url)) INTO NAME rule VALUE broken) WHERE broken
@@ -53,7 +55,7 @@ FROM (UNPIVOT tested ON COLUMNS(* EXCLUDE (seq, url)) INTO NAME rule VALUE broke
 
 
 def thread_required_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields of scraped thread records that are missing or are not the integer they should be."""
+    """The fields of scraped thread records that are missing, and counts that are no integers."""
     required = ["title", "content", "created_at", "view_count", "comment_count"]
     counts = ["view_count", "comment_count", "like_count", "dislike_count"]
     threads = read_table(spark, data_dir, "forum_threads")
@@ -93,8 +95,20 @@ FROM lineitem WHERE l_orderkey IS NULL OR l_linenumber IS NULL
 """
 
 
+def lineitem_valid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key and ship date of the order lines that the primary key lets stand: one per key."""
+    lines = read_table(spark, data_dir, "lineitem")
+    return _LINE_KEY.valid_rows(lines.select(*_LINE_KEY.keys, *_LINE_KEY.order))
+
+
+LINEITEM_VALID_KEYS_SQL = """
+SELECT l_orderkey, l_linenumber, min(l_shipdate) AS l_shipdate
+FROM lineitem WHERE l_orderkey IS NOT NULL AND l_linenumber IS NOT NULL GROUP BY ALL
+"""
+
+
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values without a parent row under each of four foreign keys, and how many rows hold them."""
+    """The values without a parent row under four foreign keys, and how many rows hold each."""
     names = {name for declared in _FOREIGN_KEYS.values() for name in declared[::2]}
     tables = {name: read_table(spark, data_dir, name) for name in names}
     findings = (
@@ -118,3 +132,15 @@ FOREIGN_KEY_CHECK_SQL = "UNION ALL".join(
     """
     for name, (child, child_key, parent, parent_key) in _FOREIGN_KEYS.items()
 )
+
+
+def comment_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sightings of comments whose parent was never seen, as under a deleted comment."""
+    feed = read_table(spark, data_dir, "community_feed")
+    return ForeignKey(feed, "parent_id", feed, "item_id").orphans()
+
+
+COMMENT_ORPHAN_ROWS_SQL = """
+SELECT * FROM community_feed AS c
+WHERE parent_id IS NOT NULL AND NOT EXISTS (FROM community_feed AS p WHERE p.item_id = c.parent_id)
+"""

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from gleanery.functions.numbers import finite, without_nan
 from gleanery.functions.text import like_any_case
 from gleanery.functions.times import month_label
+from gleanery.operators.joins import compare_with_set, full_join, join_summary
 from gleanery.operators.ordered import number_rows
 from gleanery.operators.ranking import top
-from gleanery.operators.relational import compare_with_set, full_join, tag_rows
+from gleanery.operators.relational import tag_rows
 from gleanery.plans.sql_parts import not_nan_sql
 from gleanery.sources.scratch import materialize
 from gleanery.sources.tables import read_table
@@ -83,7 +84,7 @@ FROM orders WHERE NOT isnan(o_totalprice) QUALIFY pos <= 3
 
 
 def customer_sorted_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer with an address label, numbered by segment (else nation), then name downwards."""
+    """Every customer with an address label, numbered by segment (or nation), then name downward."""
     customers, nations = (read_table(spark, data_dir, name) for name in ("customer", "nation"))
     comma = F.lit(", ")
     entries = customers.join(nations, F.col("c_nationkey") == F.col("n_nationkey"), "left").select(
@@ -105,7 +106,7 @@ FROM customer LEFT JOIN nation ON c_nationkey = n_nationkey
 
 
 def quantity_band_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net amounts of order lines per quantity band, and for ``all`` lines even if there are none."""
+    """Net amounts of order lines per quantity band, and always for ``all`` lines together."""
     quantity, price, discount = (
         without_nan(F.col(name)) for name in ("l_quantity", "l_extendedprice", "l_discount")
     )
@@ -215,7 +216,7 @@ def same_customer_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = orders.groupBy("o_custkey", "month").agg(
         F.min("o_orderkey").alias("first_order"), (F.count("*") - 1).alias("other_orders")
     )
-    grouped = orders.join(groups.where(F.col("other_orders") > 0), ["o_custkey", "month"])
+    grouped = join_summary(orders, groups.where(F.col("other_orders") > 0), ["o_custkey", "month"])
     return grouped.select(*orders.columns, "first_order", "other_orders")
 
 

@@ -1,4 +1,4 @@
-"""Inserts, updates, deletes, schema changes, views and saved queries, on stored copies of tables."""
+"""Inserts, updates, deletes, schema changes, views and saved queries, on copies of the tables."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -92,7 +92,7 @@ FROM customer
 
 
 def customer_named_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Automobile customers through a view, which shows rows that were added after it was defined."""
+    """Automobile customers through a view, which also shows rows added after it was defined."""
     customers, in_debt = read_table(spark, data_dir, "customer"), F.col("c_acctbal") < 0
     table = NamedTable(spark, unique_name("customer"), new_folder(spark, "customer"))
     table.replace(customers.where(in_debt))

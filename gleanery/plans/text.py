@@ -21,7 +21,7 @@ _STOPWORDS_SQL = f"(SELECT word FROM {listed_sql('stop')} WHERE list_name = 'eng
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the words between white space in text files of the documents, into tab-separated files."""
+    """Count the words between white space in text files of the documents, into sorted files."""
     folder = new_folder(spark, "words")
     write_text(read_table(spark, data_dir, "documents", spread=True), F.col("text"), f"{folder}/in")
     return corpus.count_text_files(spark, f"{folder}/in", f"{folder}/out")
@@ -69,7 +69,7 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tweet_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From ISO-8859-1 CSV, the 200 most frequent normalised terms of negative and positive tweets."""
+    """From ISO-8859-1 CSV, the 200 most frequent terms of negative and of positive tweets."""
     path = f"{new_folder(spark, 'tweets')}/csv"
     tweets.write_tweets(read_table(spark, data_dir, "tweets", spread=True), path)
     word_lists = read_table(spark, data_dir, "word_lists")
@@ -97,7 +97,7 @@ GROUP BY label, term QUALIFY pos <= 200
 
 
 def text_batch_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mentions and hashtags of each tweet, from a Python tokeniser that refuses invalid ones."""
+    """Each tweet's mentions and hashtags, from a Python tokeniser that refuses invalid tweets."""
     texts = read_table(spark, data_dir, "tweets", spread=True).select("tweet_id", "text")
     return tweets.tokenize(texts, "text", tweets.mentions_and_hashtags)
 
@@ -111,7 +111,7 @@ def tweet_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def episode_polarity_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per comic episode, the words of clearly positive and of clearly negative comments."""
     files, word_lists = (read_table(spark, data_dir, n) for n in ("episode_files", "word_lists"))
-    return episodes.polarity_words(files, word_lists).words
+    return episodes.polarity_words(files, word_lists, new_folder(spark, "episodes")).words
 
 
 EPISODE_POLARITY_WORDS_SQL = f"""
@@ -137,7 +137,7 @@ WHERE word NOT IN {tuple(episodes.FILLER_WORDS)} GROUP BY ALL
 
 
 def review_scrape_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every course review on the landed pages, once and with its teacher's name, exported to CSV."""
+    """Export every course review on the landed pages to CSV, once and with its teacher's name."""
     return _exported_reviews(spark, data_dir).reviews()
 
 

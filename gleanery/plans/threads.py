@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs.forum import classify, opinion
-from gleanery.jobs.forum.archive import DAILY_FOLDERS, Archive
+from gleanery.jobs.forum.archive import DAILY_FOLDERS, MANIFEST_KEY, Archive
 from gleanery.jobs.forum.threads import LABELS, distinct_records, labelled_texts
 from gleanery.plans.sql_parts import integer_sql, listed_sql, pieces_sql, trim_sql
 from gleanery.sources.scratch import new_folder
@@ -134,9 +134,7 @@ FROM tokens JOIN nouns USING (word) GROUP BY sentiment, noun QUALIFY pos <= 200
 
 def thread_archive_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the records as posts and comments in daily folders, and read the posts back."""
-    archive = Archive(spark, new_folder(spark, "archive"), DAILY_FOLDERS)
-    archive.replace(read_table(spark, data_dir, "forum_threads"))
-    return archive.posts_with_comment_counts()
+    return _exported(spark, data_dir).posts_with_comment_counts()
 
 
 THREAD_ARCHIVE_EXPORT_SQL = f"""{_TEXTS_SQL},
@@ -154,11 +152,30 @@ FROM posts
 """
 
 
+def thread_archive_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments of the same archive as read back, with their typed counts and labels."""
+    return _exported(spark, data_dir).comments().drop(*MANIFEST_KEY)
+
+
+THREAD_ARCHIVE_COMMENTS_SQL = f"""{_TEXTS_SQL}
+SELECT record_id, post_id, pos, own_content AS content, own_created_at AS created_at,
+       {integer_sql("comments[pos].like_count")} AS like_count,
+       {integer_sql("comments[pos].dislike_count")} AS dislike_count, sentiment
+FROM texts WHERE pos > 0
+"""
+
+
 def stream_thread_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of what lies where, after a stream has archived each landed record once."""
     folder = new_folder(spark, "archive")
     archive = Archive(spark, folder, DAILY_FOLDERS)
-    threads = read_table(spark, data_dir, "forum_threads", spread=True)
+    threads = read_table(spark, data_dir, "forum_threads")
     landing = replay_table(threads, f"{folder}/landing", "record_id")
     start_archiving(spark, landing, archive, f"{folder}/checkpoint").awaitTermination()
     return archive.manifest()
+
+
+def _exported(spark: SparkSession, data_dir: str) -> Archive:
+    archive = Archive(spark, new_folder(spark, "archive"), DAILY_FOLDERS)
+    archive.replace(read_table(spark, data_dir, "forum_threads"))
+    return archive

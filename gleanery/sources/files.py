@@ -73,9 +73,16 @@ def write_csv(
     )
 
 
-def write_json(rows: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
-    """Write one JSON record per line. Null fields are spelled out, not left off."""
-    rows.write.json(path, mode=mode, ignoreNullFields=False)
+def replace_dataset(
+    rows: DataFrame, output: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Write a job's dataset ``<output>/<name>`` in place of its last run's, and read it back.
+
+    As ``json`` it has one record per line, in which null fields are spelled out.
+    """
+    path = f"{output}/{name}"
+    rows.write.option("ignoreNullFields", False).save(path, file_format, "overwrite")
+    return rows.sparkSession.read.load(path, file_format, rows.schema)
 
 
 def read_text(spark: SparkSession, path: str, *, whole: bool = False) -> DataFrame:

@@ -7,21 +7,21 @@ from pyspark.sql.types import StructType
 
 from gleanery.sources.folders import Folder
 
+# Input below this size is cheaper to shuffle than to inspect.
+_TINY_BYTES = 32 * 1024 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_parquet(spark: SparkSession, path: str, *, spread: bool = False) -> DataFrame:
     """Read Parquet from a local or distributed path.
 
-    Ask for ``spread`` ahead of costly per-row work. Input too small to give every core a row group
-    is then dealt out over the cores, after filters and column pruning. Larger input is parallel
-    already and is not shuffled.
+    Ask for ``spread`` ahead of costly per-row work. Input with too few row groups to keep the
+    cores busy is then dealt out over them, after filters and column pruning. Any other input is
+    parallel already and is not shuffled.
     """
-    rows = spark.read.parquet(path)
-    if spread:
-        folder, cores = Folder(spark, path), spark.sparkContext.defaultParallelism
-        if folder.exists() and folder.size() < cores * _ROW_GROUP_BYTES:
-            return rows.repartition(cores)
+    rows, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    if spread and _leaves_cores_idle(rows, Folder(spark, path), cores):
+        return rows.repartition(cores)
     return rows
 
 
@@ -50,6 +50,12 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return conform(spark.range(0).drop("id"), schema).limit(0)
 
 
+def _leaves_cores_idle(rows: DataFrame, folder: Folder, cores: int) -> bool:
+    if not folder.exists() or (size := folder.size()) >= cores * _ROW_GROUP_BYTES:
+        return False
+    return size < _TINY_BYTES or rows.select(F.spark_partition_id()).distinct().count() <= cores / 2
+
+
 @cache
 def _declared_columns(schema: str) -> list[tuple[str, str]]:
     return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]

@@ -6,6 +6,7 @@ from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.session import default_settings
@@ -48,7 +49,10 @@ def replay_table(rows: DataFrame, path: str, order: str | None = None, batches:
     spark = rows.sparkSession
     tasks = batches * spark.sparkContext.defaultParallelism
     if order:
-        rows = rows.repartitionByRange(tasks, order).sortWithinPartitions(order)
+        # Telling copies apart by where they come from keeps a heap of them from filling one task.
+        ranged = rows.withColumn("_origin", F.spark_partition_id())
+        rows = ranged.repartitionByRange(tasks, order, "_origin").drop("_origin")
+        rows = rows.sortWithinPartitions(order)
     rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path)
     folder = Folder(spark, path)
     names = folder.names()

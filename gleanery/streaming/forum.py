@@ -49,11 +49,15 @@ def start_tracking(
 
 
 def start_monitor(
-    spark: SparkSession, pages: Landing, monitor: ForumMonitor, checkpoint: str
+    spark: SparkSession, pages: Landing, monitor: ForumMonitor, view_threshold: int, checkpoint: str
 ) -> StreamingQuery:
     """Run the monitor on search and post pages in the order in which they land."""
+
+    def follow(batch: DataFrame, _: int) -> None:
+        monitor.follow(batch, view_threshold)
+
     stream = pages.read(spark, PAGE_SCHEMA).where(F.col("kind").isin("search", "post"))
-    return start_batches(stream, lambda batch, _: monitor.follow(batch), pages, checkpoint)
+    return start_batches(stream, follow, pages, checkpoint)
 
 
 def start_archiving(

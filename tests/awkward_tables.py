@@ -76,7 +76,8 @@ def _sales(random):
     return {
         "nation": ("n_nationkey int, n_name string", nations.items()),
         "customer": (
-            "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string",
+            """c_custkey bigint, c_name string, c_nationkey int, c_acctbal double,
+               c_mktsegment string""",
             _mixed(random, 90, names, [None, 7, *nations], money, segments),
         ),
         "supplier": (
@@ -166,7 +167,7 @@ def _fetches(random):
     odd_areas = {"c00": {"2019": 1e3, "24": 1, "2024": None}, "BLOC": [], "C01": {"2024": 3}}
     series = json.dumps({"values": {"OUT": areas, "ODD": odd_areas, "NONE": None}, "api": {}})
     countries = [s.country(code) for code in codes[:7]]
-    countries += [s.country(code, "Quill", None, country_name='Côte, "d\'Or"') for code in codes[7:9]]
+    countries += [s.country(c, "Quill", None, country_name='Côte, "d\'Or"') for c in codes[7:9]]
     countries += [s.country(codes[9], "", "South"), s.country(codes[10], "Tav", "")]
     countries += [s.country(code, None, None) for code in codes[12:]]
     gdp = s.html_table(
@@ -198,7 +199,7 @@ def _fetches(random):
 
     times = ["2025-March-09-02-30-00", "2025-March-09-11-30-00", "2024-February-29-00-00-00"] * 3
     times += ["2025-February-29-00-00-00", "2025-Mar-09-02-30-00", "2025-march-09-02-30-00"]
-    tails = ["start", "start", "start", "end", "end,0:00:02", "end,1:02:03.250000,u,v", "en", " end"]
+    tails = ["start"] * 3 + ["end", "end,0:00:02", "end,1:02:03.250000,u,v", "en", " end"]
     tails += ["end,soon,w", "end,0:00:00.5,", "start,,w"]
     lines = _mixed(random, 150, "aab", times, ["load", "load", "fetch", ""], tails)
     log = [(number, name, ",".join(fields)) for number, name, *fields in lines]
@@ -233,7 +234,8 @@ def _activity(random):
     drawn = _mixed(random, 70, ["20240506"], ["구"], places, [None], targets, [None, 0, 10, 10, 30])
     flows = [row[1:] for row in drawn] + [(None, None, "영동", None, "하늘공항", 0)]
 
-    times = [None, nan, -1.0, 0.0, 86_399.999, 86_400.0, 1.7e9, 253_402_300_799.0, 253_402_300_800.0]
+    year_10000 = 253_402_300_800.0
+    times = [None, nan, -1.0, 0.0, 86_399.999, 86_400.0, 1.7e9, year_10000 - 1, year_10000]
     feed = []
     for seq in range(120):
         row = s.feed_item(seq, f"p{pick(range(50))}", community=pick("aaab"))

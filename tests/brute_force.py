@@ -15,6 +15,7 @@ from tests import plain_tracker
 from tests.support import stored
 
 SITE = "https://forum.example"
+ANCHOR = '<a href="(.*?)">(.*?)</a>'
 STAMP = r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)"
 
 
@@ -77,6 +78,16 @@ def forum_keyword_crawl(data_dir):
     ]
 
 
+def forum_crawl_failed_links(data_dir):
+    requested = {page["url"] for page in stored(data_dir, "site_pages") if page["kind"] == "post"}
+    answered = {page["url"] for page in _pages(data_dir, "post")}
+    return [
+        {"keyword": keyword, "url": url, "problem": "refused" if url in requested else "missing"}
+        for keyword, url in _result_links(data_dir)
+        if url not in answered
+    ]
+
+
 def forum_search_ingest(data_dir):
     posts, rows = {}, search_page_observations(data_dir)
     for row in sorted(rows, key=lambda row: (row["checked_at"], row["page_id"], row["pos"])):
@@ -116,7 +127,7 @@ def page_links(data_dir):
     return [
         {"page_id": page["page_id"], "pos": pos, "href": _decode(href), "link_text": _text(inner)}
         for page in stored(data_dir, "pages")
-        for pos, (href, inner) in enumerate(_all('<a href="(.*?)">(.*?)</a>', _shown(page["html"])), 1)
+        for pos, (href, inner) in enumerate(_all(ANCHOR, _shown(page["html"])), 1)
     ]
 
 
@@ -222,7 +233,8 @@ def _latest(rows, key, *order):
 
 
 def _pages(data_dir, kind, table="site_pages"):
-    return [row for row in stored(data_dir, table) if (row["kind"], row["http_status"]) == (kind, 200)]
+    rows = stored(data_dir, table)
+    return [row for row in rows if (row["kind"], row["http_status"]) == (kind, 200)]
 
 
 def _fetches(data_dir, kind):

@@ -6,6 +6,8 @@ import pytest
 from gleanery.operators.ordered import MIN_SLICE_ROWS
 from gleanery.session import build_session
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -25,7 +27,12 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
+        # Hundreds of tiny jobs spend their time compiling code and creating checksum files.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", QUICK_START)
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -19,7 +19,8 @@ def test_posts_and_comments_lie_in_folders_by_minute_keywords_and_platform(spark
     odd_lists = [[], ["A/S 100%"], ["A/S_100%"], ["x" * 500], None]
     others = (thread(n, keywords=keywords) for n, keywords in enumerate(odd_lists, 2))
     archive.replace(threads(spark, thread(1, keywords=["a", "b"]), *others))
-    folder = "check_date=2025-03-09/check_hour=01/check_minute=51/keyword_dir=a-b/platform_dir=north"
+    minute = "check_date=2025-03-09/check_hour=01/check_minute=51"
+    folder = f"{minute}/keyword_dir=a-b/platform_dir=north"
     for dataset in ("posts", "comments"):
         (path,) = (tmp_path / dataset / folder).glob("*.parquet")
         assert pq.read_metadata(path).row_group(0).column(0).compression == "SNAPPY"
@@ -41,7 +42,8 @@ def test_records_are_fitted_to_the_declared_schemas(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     archive.append(frame(spark, schema, [(1, "north", START, 5, "x", [{"content": "c"}])]))
     assert "extra" not in archive.posts().columns + archive.comments().columns
-    assert tuples(archive.posts(), "title", "view_count", "keyword_key") == [(None, 5, "no_keyword")]
+    posts = tuples(archive.posts(), "title", "view_count", "keyword_key")
+    assert posts == [(None, 5, "no_keyword")]
     assert tuples(archive.comments(), "content", "like_count") == [("c", None)]
 
 

@@ -38,7 +38,8 @@ def test_a_failed_call_leaves_its_thread_unlabelled_until_the_next_run(spark, tm
             raise TimeoutError("no answer")
         return positive
 
-    threads = frame(spark, THREAD_SCHEMA, [thread(1), thread(1), thread(2, title="awkward"), thread(3)])
+    rows = [thread(1), thread(1), thread(2, title="awkward"), thread(3)]
+    threads = frame(spark, THREAD_SCHEMA, rows)
     columns = ("record_id", "sentiment", "comment_labels", "error")
     assert tuples(classify_threads(threads, flaky, str(tmp_path), commit_every=1), *columns) == [
         (1, "positive", ["neutral"], None),

@@ -43,7 +43,7 @@ def test_the_indicator_load_replaces_its_tables(spark, tmp_path, series_fetches,
     assert tuples(load.skipped_documents) == [("down", 3)]
     logged = stage_statistics(StageLog(spark, f"{output}/log").read())
     assert tuples(logged, "stage", "starts", "ends", "unfinished") == [
-        (stage, 2, 2, 0) for stage in ("extract", "load_countries", "load_series")
+        (stage, 2, 2, 0) for stage in ("extract", "load_countries", "load_series", "report")
     ]
 
 
@@ -96,7 +96,8 @@ def test_a_304_delivers_the_last_body_even_across_a_failure(spark):
 def test_only_unseen_matches_of_the_callers_pattern_are_stored(spark, tmp_path):
     rows = [fetch(1, "addresses", "a1 a1"), fetch(2, "addresses", "a1 b2")]
     for landed in (rows[:1], rows, rows):
-        known = fetches.collect_addresses(frame(spark, FETCH_SCHEMA, landed), str(tmp_path), r"\w\d")
+        lists = frame(spark, FETCH_SCHEMA, landed)
+        known = fetches.collect_addresses(lists, str(tmp_path), r"\w\d")
     assert tuples(known) == [("a1", 1, 2), ("b2", 2, 1)]
 
 

@@ -26,19 +26,19 @@ def pages(spark):
 
 @pytest.fixture
 def monitor(spark, tmp_path):
-    return ForumMonitor(spark, str(tmp_path), view_threshold=2, max_age=timedelta(hours=1))
+    return ForumMonitor(spark, str(tmp_path), max_age=timedelta(hours=1))
 
 
 def test_the_search_step_follows_its_parameters_and_can_be_repeated(monitor, pages):
     for _ in range(2):
-        monitor.search(pages)
+        monitor.search(pages, view_threshold=2)
         views = tuples(monitor.tracker.posts(), "post_id", "view_count")
         assert views == [("1", 103), ("2", 100), ("3", 100), ("4", 100)]
         assert tuples(monitor.quarantine.read(), "post_id", "view_count") == [("5", None)]
 
 
 def test_the_detail_step_loses_and_repeats_nothing_wherever_it_stops(monitor, pages, monkeypatch):
-    monitor.search(pages)
+    monitor.search(pages, view_threshold=2)
     for owner, step in ((Archive, "append"), (Tracker, "acknowledge")):
         with fail_once(monkeypatch, owner, step):
             monitor.detail(pages)

@@ -40,11 +40,15 @@ def test_a_table_without_a_hot_group_gets_a_plain_window(spark):
 @pytest.mark.usefixtures("tiny_slices")
 def test_running_results_carry_over_slices_also_under_a_null_key(spark):
     random = Random(1)
-    rows = [(n, random.choice([None, None, "a", str(n)]), random.randrange(-9, 99)) for n in range(200)]
+    rows = [
+        (n, random.choice([None, None, "a", str(n)]), random.randrange(-9, 99)) for n in range(200)
+    ]
     table = frame(spark, "n int, key string, value int", rows)
     group = {"keys": ["key"], "order": ["n"]}
     sums = running(table, "sum", SUM, F.col("value"), **group)
-    later = running(table, "max", MAX, F.col("value"), **group, descending=["n"], include_current=False)
+    later = running(
+        table, "max", MAX, F.col("value"), **group, descending=["n"], include_current=False
+    )
     assert tuples(sums, "n", "sum") == [
         (n, sum(v for _, k, v in rows[: n + 1] if k == key)) for n, key, _ in rows
     ]

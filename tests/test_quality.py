@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.functions.times import exact_time
+from gleanery.operators.joins import compare_with_set
 from gleanery.operators.quality import ForeignKey, PrimaryKey, field_problems, validate
-from gleanery.operators.relational import compare_with_set
 from tests.support import frame, tuples
 
 
@@ -30,7 +30,8 @@ def test_the_caller_names_required_columns_and_their_types(spark):
 
 
 def test_the_earliest_row_of_a_key_is_valid_and_all_others_are_violations(spark):
-    rows = frame(spark, "key int, day int", [(1, None), (1, 5), (1, 3), (1, 3), (2, None), (None, 1)])
+    values = [(1, None), (1, 5), (1, 3), (1, 3), (2, None), (None, 1)]
+    rows = frame(spark, "key int, day int", values)
     key = PrimaryKey(["key"], ["day"])
     assert tuples(key.valid_rows(rows)) == [(1, 3), (2, None)]
     assert tuples(key.violations(rows), "occurrence", "day", "problem") == [

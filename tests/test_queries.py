@@ -29,8 +29,8 @@ def data_dir(spark, tables, data_root, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, tables, data_dir):
     """Run the selected queries side by side; on small tables each one mostly waits for Spark."""
-    chosen = (getattr(item, "callspec", None) for item in request.session.items)
-    names = {call.params["query"] for call in chosen if call and call.params.get("tables") == tables}
+    calls = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    names = {call["query"] for call in calls if call.get("tables") == tables}
 
     def run(name):
         return QUERIES[name].run(spark, data_dir).toArrow()

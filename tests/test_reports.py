@@ -23,7 +23,8 @@ def test_the_taxi_report_has_days_in_order_and_totals(spark, tmp_path):
 def test_flows_to_the_chosen_destination_are_never_merged(spark, tmp_path):
     flows = [("가", "역", 10), ("가", "역", 30), ("가", "집", 60), ("나", "집", 5)]
     path = tmp_path / "csv"
-    transit.write_flows(frame(spark, "origin string, destination string, passengers int", flows), str(path))
+    table = frame(spark, "origin string, destination string, passengers int", flows)
+    transit.write_flows(table, str(path))
     assert file_lines(path, "euc-kr")[0] == ",".join(transit.KOREAN_HEADER)
     shares = transit.destination_shares(transit.read_flows(spark, str(path)), "역")
     assert tuples(shares) == [(1, "가", 30, 100, 0.3), (2, "가", 10, 100, 0.1)]
@@ -63,11 +64,11 @@ def test_a_tokeniser_that_fails_or_returns_nonsense_marks_only_its_row(spark):
     ]
 
 
-def test_episode_files_that_are_not_json_are_reported(spark):
+def test_episode_files_that_are_not_json_are_reported(spark, tmp_path):
     schema = "file_id bigint, title string, episode int, body string"
     bodies = ['{"comments": []}', '{"comments": [', "", None, "{}"]
     files = frame(spark, schema, [(n, "T", n, body) for n, body in enumerate(bodies)])
-    result = episodes.polarity_words(files, frame(spark, WORD_LIST_SCHEMA, []))
+    result = episodes.polarity_words(files, frame(spark, WORD_LIST_SCHEMA, []), str(tmp_path))
     assert tuples(result.invalid_files, "file_id") == [(1,), (2,), (3,)]
 
 

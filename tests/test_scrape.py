@@ -68,7 +68,8 @@ def test_unclosed_tags_end_with_their_parent_and_stray_end_tags_close_nothing():
 
 
 def test_odd_syntax_does_not_end_the_page():
-    assert texts("p", '<![odd[ x ]]><p title="a>b">1 < 2</p><p title="a>c">3', LINES) == ["1 < 2", "3"]
+    html = '<![odd[ x ]]><p title="a>b">1 < 2</p><p title="a>c">3'
+    assert texts("p", html, LINES) == ["1 < 2", "3"]
 
 
 def test_an_unclosed_anchor_ends_at_the_next_one():
@@ -76,7 +77,8 @@ def test_an_unclosed_anchor_ends_at_the_next_one():
 
 
 def test_attributes_and_badges():
-    assert texts("a", '<a href="1&amp;2" href=3><a href><a>', attribute("href")) == ["1&2", "", None]
+    html = '<a href="1&amp;2" href=3><a href><a>'
+    assert texts("a", html, attribute("href")) == ["1&2", "", None]
     html = "<p>a <span>new<span>!</span></span>b <span>c</span></p>"
     assert texts("p", html, text_without("span")) == ["a b c"]
 

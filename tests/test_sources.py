@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from gleanery.sources.files import read_csv, read_text, write_csv, write_json
+from gleanery.sources.files import read_csv, read_text, replace_dataset, write_csv
 from gleanery.sources.folders import OwnedFolder
 from gleanery.sources.scratch import materialize, new_folder, scratch_scope, shared_root
 from gleanery.sources.stores import BatchLog, GrowingTable, SnapshotTable
@@ -47,9 +47,12 @@ def test_text_is_read_by_line_or_by_file(spark, tmp_path):
     assert tuples(read_text(spark, str(tmp_path), whole=True), "text") == [("one\ntwo",)]
 
 
-def test_json_records_keep_their_null_fields(spark, tmp_path):
-    write_json(frame(spark, SCHEMA, [(1, None)]), str(tmp_path / "json"))
-    assert file_lines(tmp_path / "json") == ['{"key":1,"text":null}']
+def test_json_records_replace_earlier_ones_and_keep_their_null_fields(spark, tmp_path):
+    for key in (1, 2):
+        rows = frame(spark, SCHEMA, [(key, None)])
+        read_back = replace_dataset(rows, str(tmp_path), "out", "json")
+    assert file_lines(tmp_path / "out") == ['{"key":2,"text":null}']
+    assert tuples(read_back) == [(2, None)]
 
 
 def test_conform_drops_adds_and_casts_columns(spark):

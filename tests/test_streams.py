@@ -98,17 +98,18 @@ def test_each_change_is_logged_once(spark, landing, path, monkeypatch, afterward
     land(landing, SIGHTING_SCHEMA, *second)
     forum.start_tracking(spark, landing, path, 10).awaitTermination()
     log = forum.change_log(spark, path).read()
-    assert tuples(log, "seq", "action") == [(1, "insert"), (3, "insert"), (4, "status"), (5, "update")]
+    actions = dict(tuples(log, "seq", "action"))
+    assert actions == {1: "insert", 3: "insert", 4: "status", 5: "update"}
     assert_same_rows(records(log), plain_tracker.change_log(first + second))
 
 
 def test_the_monitor_saves_a_post_once_per_change(spark, landing, path, monkeypatch):
-    monitor, checkpoint = ForumMonitor(spark, path, 10), f"{path}/checkpoint"
+    monitor, checkpoint = ForumMonitor(spark, path), f"{path}/checkpoint"
     land(landing, PAGE_SCHEMA, post_page(1, 7), search_page(2, item(7)), post_page(3, 7))
     with fail_once(monkeypatch, Tracker, "commit"):
-        forum.start_monitor(spark, landing, monitor, checkpoint).awaitTermination()
+        forum.start_monitor(spark, landing, monitor, 10, checkpoint).awaitTermination()
     land(landing, PAGE_SCHEMA, post_page(4, 7), search_page(5, item(7, "511")), post_page(6, 7))
-    forum.start_monitor(spark, landing, monitor, checkpoint).awaitTermination()
+    forum.start_monitor(spark, landing, monitor, 10, checkpoint).awaitTermination()
     assert tuples(monitor.archive.posts(), "record_id") == [(3,), (6,)]
     assert tuples(monitor.archive.comments(), "record_id") == [(3,), (6,)]
     assert tuples(monitor.tracker.posts(), "status", "view_count") == [("UNCHANGED", 500)]

@@ -43,9 +43,9 @@ def test_small_gains_add_up_and_a_ban_freezes_the_post(tracker, load):
 
 @pytest.mark.usefixtures("tiny_slices")
 def test_successive_and_repeated_loads_equal_one_load(tracker, load):
-    random = Random(5)
+    random, keywords = Random(5), ["", *"aaab"]
     rows = [
-        sighting(n, random.randrange(20), random.randrange(3), random.choice(["", *"aaab"]), url=url)
+        sighting(n, random.randrange(20), random.randrange(3), random.choice(keywords), url=url)
         for n, url in enumerate(random.choices("hhhhhhabc", k=150))
     ]
     load(*rows[:70], threshold=4)
@@ -74,7 +74,8 @@ def test_each_batch_takes_other_posts_and_never_a_failed_one(tracker, load):
 
 def test_statuses_are_set_by_url_with_or_without_a_check_time(spark, tracker, load):
     load(sighting(1))
-    urls = frame(spark, "url string, checked_at timestamp_ntz", [("u", at(8)), ("u", at(9)), ("x",)])
+    listed = [("u", at(8)), ("u", at(9)), ("unknown", at(9))]
+    urls = frame(spark, "url string, checked_at timestamp_ntz", listed)
     tracker.set_status(urls.select("url"), "BANNED")
     assert tuples(tracker.posts(), "url", "status", "checked_at") == [("u", "BANNED", at(1))]
     tracker.set_status(urls, "CHANGED")
