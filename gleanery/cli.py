@@ -6,7 +6,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.jobs import community, corpus, gdp, indicators, reviews, taxi, transit, tweets
+from gleanery.jobs import (
+    community,
+    corpus,
+    episodes,
+    gdp,
+    indicators,
+    reviews,
+    stage_log,
+    taxi,
+    transit,
+    tweets,
+)
 from gleanery.jobs.forum.archive import DAILY_FOLDERS, MINUTE_FOLDERS, Archive
 from gleanery.jobs.forum.crawl import crawl_keywords
 from gleanery.jobs.forum.monitor import ForumMonitor
@@ -106,6 +117,12 @@ def load_indicators(
     return indicators.load_indicators(landed, countries_csv, output, year, levels).report
 
 
+@_command
+def stage_times(spark: SparkSession, log_files: str) -> DataFrame:
+    """Show the runs, unfinished runs and durations of each stage in timing logs."""
+    return stage_log.stage_statistics(stage_log.read_log_files(spark, log_files))
+
+
 @_command
 def taxi_report(spark: SparkSession, trips: str, output: str, *, paid: bool = False) -> DataFrame:
     """Store the daily figures of complete or of paid trips, and show their totals."""
@@ -147,6 +164,14 @@ def tweet_terms(spark: SparkSession, tweets_csv: str, word_lists: str, output: s
     return replace_dataset(terms, output, "terms")
 
 
+@_command
+def episode_words(spark: SparkSession, json_files: str, word_lists: str, output: str) -> DataFrame:
+    """Store the words of each episode's clearly positive and clearly negative comments."""
+    files = episodes.read_episode_files(spark, json_files)
+    words = episodes.polarity_words(files, read_parquet(spark, word_lists), output).words
+    return replace_dataset(words, output, "words")
+
+
 @_command
 def profile(spark: SparkSession, csv: str, output: str) -> DataFrame:
     """Store every report on a CSV table, and show its columns."""

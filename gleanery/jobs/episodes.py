@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.documents import json_number, json_string, parse_document
@@ -31,6 +31,19 @@ class PolarityWords(NamedTuple):
     invalid_files: DataFrame
 
 
+def read_episode_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read files named ``<title>_<episode>.json``. Of several for an episode, the newest counts."""
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    title, episode = (F.regexp_extract(name, r"\A(.+)_([0-9]+)\.json\z", group) for group in (1, 2))
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.unix_millis("_metadata.file_modification_time").alias("file_id"),
+        title.alias("title"),
+        episode.try_cast("int").alias("episode"),
+        F.col("value").alias("body"),
+    )
+    return files.where(F.col("episode").isNotNull())
+
+
 def polarity_words(
     files: DataFrame,
     word_lists: DataFrame,

@@ -72,11 +72,13 @@ class Archive:
         self._folders = {name: values[name] for name in folders}
         self._manifest = GrowingTable(spark, (self._root / "manifest").path, _MANIFEST_SCHEMA)
 
-    def posts(self) -> DataFrame:
-        return self._read("posts")
+    def posts(self, days: Sequence[str] | None = None) -> DataFrame:
+        """All posts, or those checked on the given days, written ``yyyy-MM-dd``."""
+        return self._read("posts", days)
 
-    def comments(self) -> DataFrame:
-        return self._read("comments")
+    def comments(self, days: Sequence[str] | None = None) -> DataFrame:
+        """All comments, or those checked on the given days. ``record_id`` names their post."""
+        return self._read("comments", days)
 
     def posts_with_comment_counts(self) -> DataFrame:
         counts = self.comments().groupBy("record_id").agg(F.count("*").alias("comments_saved"))

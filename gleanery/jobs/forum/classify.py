@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import word_tokens
@@ -56,17 +56,15 @@ def classify_threads(
 ) -> DataFrame:
     """Send each record without a stored reply to ``classifier``, and return all with their labels.
 
-    At most ``max_calls`` calls run at once in the whole cluster, as long as speculative execution
-    is off. Replies are added to ``store`` after about ``commit_every`` calls, so a lost executor
-    or a stopped run repeats few of them. A failed call leaves its record with an ``error`` and
-    without labels; the next run tries it again.
+    At most ``max_calls`` calls run at once in the whole cluster. Replies are added to ``store``
+    after about ``commit_every`` calls, so a lost executor or a stopped run repeats few of them.
+    A failed call leaves its record with an ``error`` and without labels; the next run retries it.
     """
     spark = threads.sparkSession
     calls = GrowingTable(spark, store, _CALL_SCHEMA)
     answered = calls.read().dropna(subset=["classifier_reply"])
     inputs = classifier_inputs(threads).select("record_id", "document")
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(n for n in range(1, min(max_calls, cores) + 1) if max_calls % n == 0)
+    tasks, calls_per_task = _share_out(spark, max_calls)
     for portion in _portions(inputs.join(answered, "record_id", "left_anti"), commit_every):
         replies = apply_to_column(
             portion.repartition(tasks, "record_id"),
@@ -74,7 +72,7 @@ def classify_threads(
             classifier,
             "string",
             name="classifier_reply",
-            threads=max_calls // tasks,
+            threads=calls_per_task,
         )
         calls.append(replies)
     reply = F.max("classifier_reply")
@@ -106,6 +104,18 @@ def learn_sentiment(threads: DataFrame, output: str, hold_out_every: int = 5) ->
     return training._replace(predictions=predictions)
 
 
+def _share_out(spark: SparkSession, max_calls: int) -> tuple[int, int]:
+    """As many tasks as the cores allow, and the threads in each that make up ``max_calls``."""
+    if spark.conf.get("spark.speculation", "false") == "true":
+        # Any task may then be running twice.
+        max_calls //= 2
+    if max_calls < 1:
+        raise ValueError("max_calls must be at least 1, and at least 2 under speculative execution")
+    most = min(max_calls, spark.sparkContext.defaultParallelism)
+    tasks = max(n for n in range(1, most + 1) if max_calls % n == 0)
+    return tasks, max_calls // tasks
+
+
 def _portions(rows: DataFrame, size: int) -> list[DataFrame]:
     """Deal all the rows into scratch tables of about ``size`` rows each."""
     spark, waiting = rows.sparkSession, materialize(rows)

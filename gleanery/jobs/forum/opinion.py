@@ -38,8 +38,10 @@ def dashboard_series(threads: DataFrame) -> DataFrame:
         (comments_held() + 1).alias("total_posts_comments"),
         *map(_label_count, LABELS),
     )
-    sums = (F.sum(name).alias(name) for name in ("total_views", "total_posts_comments", *LABELS))
-    return distinct_records(figures).groupBy("window_utc").agg(*sums)
+    # Absurd view counts make their window's total null rather than stopping a stream for good.
+    views = F.try_sum("total_views").alias("total_views")
+    counts = (F.sum(name).alias(name) for name in ("total_posts_comments", *LABELS))
+    return distinct_records(figures).groupBy("window_utc").agg(views, *counts)
 
 
 def export_dashboard(threads: DataFrame, output: str) -> DataFrame:

@@ -11,7 +11,7 @@ from gleanery.jobs.forum.rules import CHANGED, FAILED, POSITION, STATUSES, UNCHA
 from gleanery.jobs.forum.sightings import SIGHTING_SCHEMA, as_events, is_usable
 from gleanery.operators.apply import NARROW_ROWS
 from gleanery.operators.ranking import latest_per_key
-from gleanery.session import default_settings
+from gleanery.session import temporary_settings
 from gleanery.sources.scratch import materialize
 from gleanery.sources.stores import GrowingTable, SnapshotTable
 
@@ -76,14 +76,14 @@ class Tracker:
         """Apply events and store the result. Returns the outdated ones."""
         history, outdated = self._history(events, view_threshold)
         untouched = self._table.read().join(events.select("url").distinct(), "url", "left_anti")
-        with default_settings(self._spark, NARROW_ROWS):
+        with temporary_settings(self._spark, NARROW_ROWS):
             self._table.write(untouched.union(history.final_states().select(*untouched.columns)))
         return outdated
 
     def changes(self, events: DataFrame, view_threshold: int) -> DataFrame:
         """Every change that the events cause, without storing any; see ``commit``."""
         history, _ = self._history(events, view_threshold)
-        with default_settings(self._spark, NARROW_ROWS):
+        with temporary_settings(self._spark, NARROW_ROWS):
             return materialize(history.changes())
 
     def commit(self, changes: DataFrame) -> None:

@@ -64,8 +64,8 @@ def country_figures(tables: DataFrame) -> DataFrame:
     regions = rows.where(F.col("kind") == "regions").select("country", _cell(1).alias("subregion"))
     return (
         rows.where(F.col("kind") == "gdp")
-        # The regions are the rows of a single page, however many pages there are.
-        .join(F.broadcast(regions.distinct()), "country", "left")
+        # Stored on their own, the regions have a known size by which Spark can broadcast them.
+        .join(materialize(regions.distinct()), "country", "left")
         .select("url", "row_no", "subregion", "country", *figures)
         .withColumn("over_100", F.col("fund_value") >= LARGE_ECONOMY_BILLIONS)
     )

@@ -23,7 +23,7 @@ from gleanery.functions.times import (
 from gleanery.operators.ordered import MIN, exact_quantiles, running
 from gleanery.operators.ranking import latest_per_key
 from gleanery.operators.relational import with_costly_column
-from gleanery.sources.files import read_text
+from gleanery.sources.files import read_ordered_lines, read_text
 from gleanery.sources.folders import Folder
 from gleanery.sources.scratch import materialize
 
@@ -61,6 +61,11 @@ class StageLog:
         self._folder.create_file(f"{time.time_ns()}.csv", line + "\n")
 
 
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read logs that other programs have appended to, one log per file."""
+    return read_ordered_lines(spark, path).toDF("log_name", "line_id", "line")
+
+
 def parse_log(log: DataFrame) -> DataFrame:
     """Read the lines as headerless, unquoted CSV, and keep those that begin with a real time.
 

@@ -17,7 +17,8 @@ from gleanery.sources.files import replace_dataset
 from gleanery.sources.scratch import materialize
 
 _FEATURES = 2**18
-_SMOOTHING = 0.5
+# Most terms of short texts are rare, and strong smoothing keeps chance occurrences from counting.
+_SMOOTHING = 8.0
 # Weights are multiples of one over this power of two, and so add up without binary error.
 _WEIGHT_STEPS = 256
 

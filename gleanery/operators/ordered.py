@@ -53,9 +53,9 @@ class Slices:
         order: Sequence[str],
         descending: Collection[str] = (),
     ):
-        self._group = F.xxhash64(F.lit(0), *keys)
+        self._group = f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
         self._order, self._descending = order, descending
-        points = rows.select(self._group.alias("_group"), *order)
+        points = rows.select(F.expr(self._group).alias("_group"), *order)
         self._cut_type = ArrayType(points.schema)
         self._cuts = _cut_points(points, _sort_order(order, descending))
 
@@ -64,7 +64,9 @@ class Slices:
 
     def is_cut(self) -> Column:
         """Whether a row belongs to a group that is cut."""
-        return self._group.isin(sorted({cut["_group"] for cut in self._cuts}))
+        # As SQL text, thousands of literals take one call to the JVM rather than several each.
+        groups = ", ".join(f"{group}L" for group in sorted({cut["_group"] for cut in self._cuts}))
+        return F.expr(f"{self._group} IN ({groups})") if groups else F.lit(False)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice: a number that never falls along the order, or null if not cut.
@@ -73,20 +75,21 @@ class Slices:
         Filter on ``is_cut`` rather than on the number, which Catalyst would inline step by step.
         """
         cut = F.col("_cut")
-        pairs = [(cut["_group"], self._group)]
-        for column in self._order:
+        pairs = []
+        for column in ("_group", *self._order):
             pair = (cut[column], F.col(column))
             pairs.append(pair[::-1] if column in self._descending else pair)
         low, high = (
             F.struct(*(part.alias(f"_{i}") for i, part in enumerate(side))) for side in zip(*pairs)
         )
         narrowed = F.col(name) * 2 + (cut.isNotNull() & (low <= high)).cast("int")
-        rows = rows.withColumn(name, F.when(self.is_cut(), 0))
+        rows = rows.withColumns({"_group": F.expr(self._group), name: F.when(self.is_cut(), 0)})
         for power in reversed(range(len(self._cuts).bit_length())):
-            pivots = ",".join(cut.point for cut in self._cuts[2**power - 1 :: 2 ** (power + 1)])
-            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), self._cut_type), name)
+            listed = ",".join(cut.point for cut in self._cuts[2**power - 1 :: 2 ** (power + 1)])
+            pivots = F.from_json(F.lit(f"[{listed}]"), self._cut_type)
+            pivot = F.try_element_at(pivots, F.col(name) + 1)
             rows = rows.withColumn("_cut", pivot).withColumn(name, narrowed)
-        return rows.drop("_cut")
+        return rows.drop("_cut", "_group")
 
 
 def running(

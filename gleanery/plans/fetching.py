@@ -63,7 +63,7 @@ FROM (
 
 def stage_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, unfinished runs and the least, median and greatest duration of each logged stage."""
-    return stage_log.stage_statistics(read_table(spark, data_dir, "stage_log"))
+    return stage_log.stage_statistics(read_table(spark, data_dir, "stage_log", spread=True))
 
 
 STAGE_LOG_STATS_SQL = rf"""{_LOG_SQL},
@@ -84,7 +84,7 @@ FROM valid GROUP BY stage
 
 def stage_log_last_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each url was last fetched, as the date to send with the next conditional request."""
-    return stage_log.last_fetches(read_table(spark, data_dir, "stage_log"))
+    return stage_log.last_fetches(read_table(spark, data_dir, "stage_log", spread=True))
 
 
 STAGE_LOG_LAST_FETCH_SQL = f"""{_LOG_SQL}

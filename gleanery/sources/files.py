@@ -2,14 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _BUILT_IN_ENCODINGS = {"UTF-8", "US-ASCII", "ISO-8859-1", "UTF-16", "UTF-16BE", "UTF-16LE"}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Quotes are doubled and backslashes are ordinary, as in RFC 4180. Blanks belong to their value.
-_CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_DIALECT = {
+    "escape": '"',
+    # Left unset, this is NUL, which the reader then drops from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Once the reader has a null marker other than '', it tells an empty field from a quoted "".
 _NULL_MARKER = "\N{OBJECT REPLACEMENT CHARACTER}null"
@@ -95,6 +101,24 @@ def read_text(spark: SparkSession, path: str, *, whole: bool = False) -> DataFra
     return files.select(F.col("_metadata.file_path").alias("path"), text.alias("text"))
 
 
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read UTF-8 files as ``(path, line_id, text)``, where the id rises along each file.
+
+    A line's id is the byte at which its split starts plus its place in that split. A split has no
+    more lines than bytes, so the ids keep their order without any file passing through one task.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("text"),
+    )
+    place = F.row_number().over(Window.partitionBy("path", "split").orderBy("read_order"))
+    # Only a file's first split can also have a line that starts at its very first byte.
+    line_id = F.col("split") + place - (F.col("split") == 0).cast("int")
+    return lines.select("path", line_id.alias("line_id"), "text")
+
+
 def write_text(rows: DataFrame, line: Column, path: str) -> None:
     """Write ``line`` for each row into new UTF-8 files, without any quoting."""
     rows.select(line).write.text(path)

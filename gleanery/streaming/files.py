@@ -1,5 +1,6 @@
 """Streams of landed Parquet files, and running a job on each of their micro-batches."""
 
+import threading
 import time
 from collections.abc import Callable
 from math import ceil
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanery.session import default_settings
+from gleanery.session import temporary_settings, unset_among
 from gleanery.sources.folders import Folder
 from gleanery.sources.scratch import materialize, scratch_scope
 
@@ -23,18 +24,21 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 class Landing(NamedTuple):
     """A folder in which Parquet files land. They are read oldest first.
 
     With an ``interval`` such as ``"5 minutes"`` a stream polls the folder until it is stopped.
-    Without one it takes what has landed and ends, to be resumed by the next run.
+    Without one it takes what has landed and ends, to be resumed by the next run. A stream that
+    keeps state spreads it over ``state_partitions`` stores, or else one per shuffle partition.
     """
 
     path: str
     files_per_batch: int = 1_000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
@@ -47,11 +51,11 @@ def replay_table(rows: DataFrame, path: str, order: str | None = None, batches:
     With ``order``, the files hold ascending ranges of that column and are dated accordingly.
     """
     spark = rows.sparkSession
-    tasks = batches * spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     if order:
         # Telling copies apart by where they come from keeps a heap of them from filling one task.
         ranged = rows.withColumn("_origin", F.spark_partition_id())
-        rows = ranged.repartitionByRange(tasks, order, "_origin").drop("_origin")
+        rows = ranged.repartitionByRange(batches * cores, order, "_origin").drop("_origin")
         rows = rows.sortWithinPartitions(order)
     rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path)
     folder = Folder(spark, path)
@@ -59,7 +63,8 @@ def replay_table(rows: DataFrame, path: str, order: str | None = None, batches:
     first_millis = time.time_ns() // 1_000_000 - len(names)
     for place, name in enumerate(names if order else ()):
         folder.set_modified(name, first_millis + place)
-    return Landing(path, ceil(len(names) / batches))
+    files_per_batch = ceil(len(names) / batches)
+    return Landing(path, files_per_batch, state_partitions=files_per_batch)
 
 
 def start_batches(
@@ -82,6 +87,9 @@ def start_batches(
 
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode).trigger(**trigger)
+    settings = unset_among(spark, _STATE_SETTINGS)
+    if landing.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(landing.state_partitions)
     # A stream keeps the settings that it starts with.
-    with default_settings(spark, _STATE_SETTINGS):
+    with _starting, temporary_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()

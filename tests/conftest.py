@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from gleanery.operators.ordered import MIN_SLICE_ROWS
-from gleanery.session import build_session
+from gleanery.session import build_session, temporary_settings
 
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -46,19 +47,8 @@ def data_root():
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture

@@ -1,11 +1,12 @@
 """Every ready-made query against its SQL, its brute-force version or its guarantees."""
 
-from concurrent.futures import ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from gleanery.operators.ordered import MIN_SLICE_ROWS
 from gleanery.plans.registry import all_queries
+from gleanery.session import temporary_settings
 from tests import brute_force, guarantees
 from tests.awkward_tables import write_tables
 from tests.support import assert_same_rows, run_sql
@@ -35,13 +36,9 @@ def results(request, spark, tables, data_dir):
     def run(name):
         return QUERIES[name].run(spark, data_dir).toArrow()
 
-    if tables == "awkward":
-        spark.conf.set(MIN_SLICE_ROWS, "5")
-    with ThreadPoolExecutor(4) as pool:
-        futures = {name: pool.submit(run, name) for name in QUERIES if name in names}
-        wait(futures.values())
-    spark.conf.unset(MIN_SLICE_ROWS)
-    return futures
+    settings = {MIN_SLICE_ROWS: "5"} if tables == "awkward" else {}
+    with temporary_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in QUERIES if name in names}
 
 
 @pytest.mark.parametrize("query", QUERIES)

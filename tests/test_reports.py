@@ -64,12 +64,15 @@ def test_a_tokeniser_that_fails_or_returns_nonsense_marks_only_its_row(spark):
     ]
 
 
-def test_episode_files_that_are_not_json_are_reported(spark, tmp_path):
-    schema = "file_id bigint, title string, episode int, body string"
-    bodies = ['{"comments": []}', '{"comments": [', "", None, "{}"]
-    files = frame(spark, schema, [(n, "T", n, body) for n, body in enumerate(bodies)])
+def test_episode_files_are_read_whole_and_those_that_are_not_json_are_reported(spark, tmp_path):
+    scored = '{"comments": [\n{"text": "good", "sentiment_score": 1}\n]}'
+    (tmp_path / "in").mkdir()
+    for number, body in enumerate([scored, scored[:-2], "{}", " "]):
+        (tmp_path / "in" / f"A_1+ 100%_{number}.json").write_text(body)
+    files = episodes.read_episode_files(spark, str(tmp_path / "in"))
     result = episodes.polarity_words(files, frame(spark, WORD_LIST_SCHEMA, []), str(tmp_path))
-    assert tuples(result.invalid_files, "file_id") == [(1,), (2,), (3,)]
+    assert tuples(result.words) == [("A_1+ 100%", 0, "positive", "good", 1)]
+    assert tuples(result.invalid_files, "episode") == [(1,), (3,)]
 
 
 def test_later_pages_extend_the_review_csv_even_after_a_stop(spark, tmp_path, monkeypatch):

@@ -4,12 +4,19 @@ from types import SimpleNamespace
 
 import pytest
 
-from gleanery.sources.files import read_csv, read_text, replace_dataset, write_csv
+from gleanery.sources import tables
+from gleanery.sources.files import (
+    read_csv,
+    read_ordered_lines,
+    read_text,
+    replace_dataset,
+    write_csv,
+)
 from gleanery.sources.folders import OwnedFolder
 from gleanery.sources.scratch import materialize, new_folder, scratch_scope, shared_root
 from gleanery.sources.stores import BatchLog, GrowingTable, SnapshotTable
-from gleanery.sources.tables import conform
-from tests.support import file_lines, frame, tuples
+from gleanery.sources.tables import conform, read_parquet
+from tests.support import file_lines, final_plan, frame, tuples
 
 SCHEMA = "key int, text string"
 
@@ -19,7 +26,7 @@ SCHEMA = "key int, text string"
     [("UTF-8", "😀", ","), ("ISO-8859-1", "é", "\t"), ("EUC-KR", "가", ",")],
 )
 def test_every_mix_of_special_characters_survives_csv(spark, tmp_path, encoding, letter, separator):
-    characters = ["", '"', ",", "\t", "\\", "\n", "\r", " ", "#", letter]
+    characters = ["", '"', ",", "\t", "\\", "\n", "\r", " ", "#", "\0", letter]
     texts = [None, "NA", "null", *sorted({"".join(mix) for mix in product(characters, repeat=3)})]
     rows = frame(spark, "a string, n int, b string", [(t, n, t) for n, t in enumerate(texts)])
     path, options = str(tmp_path / "csv"), {"encoding": encoding, "separator": separator}
@@ -47,6 +54,14 @@ def test_text_is_read_by_line_or_by_file(spark, tmp_path):
     assert tuples(read_text(spark, str(tmp_path), whole=True), "text") == [("one\ntwo",)]
 
 
+def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "16"})
+    lines = [""] * 40 + [str(n) * (n % 9) for n in range(30)]
+    (tmp_path / "log.txt").write_text("\n".join(lines))
+    ids, texts = zip(*tuples(read_ordered_lines(spark, str(tmp_path)), "line_id", "text"))
+    assert list(texts) == lines and len(set(ids)) == len(ids)
+
+
 def test_json_records_replace_earlier_ones_and_keep_their_null_fields(spark, tmp_path):
     for key in (1, 2):
         rows = frame(spark, SCHEMA, [(key, None)])
@@ -55,6 +70,15 @@ def test_json_records_replace_earlier_ones_and_keep_their_null_fields(spark, tmp
     assert tuples(read_back) == [(2, None)]
 
 
+@pytest.mark.parametrize("files", [1, 64])
+def test_only_input_that_leaves_cores_idle_is_spread(spark, tmp_path, monkeypatch, files):
+    monkeypatch.setattr(tables, "_TINY_BYTES", 0)
+    path = str(tmp_path / "rows")
+    spark.range(640, numPartitions=files).write.parquet(path)
+    is_shuffled = "Exchange" in final_plan(read_parquet(spark, path, spread=True))
+    assert is_shuffled == (files <= spark.sparkContext.defaultParallelism / 2)
+
+
 def test_conform_drops_adds_and_casts_columns(spark):
     assert tuples(conform(frame(spark, "extra int, key string", [(9, "1")]), SCHEMA)) == [(1, None)]
 
