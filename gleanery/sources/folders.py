@@ -11,9 +11,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        # The catalog would resolve a relative path against the warehouse, not as writers do.
+        is_absolute = self._path.isAbsolute()
+        self.path = path if is_absolute else self._system.makeQualified(self._path).toString()
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")

@@ -28,9 +28,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
-        # Hundreds of tiny jobs spend their time compiling code and creating checksum files.
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.artifact.isolation.enabled": "false",
+        # Without checksum files, the many tiny writes take half the time.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     os.environ.setdefault("JAVA_TOOL_OPTIONS", QUICK_START)

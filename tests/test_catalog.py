@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -36,6 +38,13 @@ def test_ids_follow_the_greatest_stored_one_or_start_at_one(spark, table):
     assert tuples(table.read(), "id", "a") == [(1, "early"), (2, "late")]
 
 
+def test_a_table_may_lie_in_a_relative_folder_with_odd_characters(spark, tmp_path):
+    table = NamedTable(spark, unique_name("test"), os.path.relpath(tmp_path / "it's 100% 표"))
+    for count in (1, 2):
+        table.replace(spark.range(count))
+        assert table.read().count() == count
+
+
 def test_assignments_see_old_values_and_an_unknown_condition_matches_nothing(table):
     table.update(F.col("a") != "", {"a": F.col("b"), "b": F.col("a")})
     assert tuples(table.read()) == [(1, "y", "x"), (5, None, "z")]
