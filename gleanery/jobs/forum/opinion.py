@@ -28,20 +28,27 @@ SERIES_SCHEMA = """
 def dashboard_series(threads: DataFrame) -> DataFrame:
     """Views, posts with comments, and labels per five minutes of check time, in UTC.
 
-    Works on a table or a stream. Records are reduced to their figures before copies are dropped,
-    so no text is shuffled.
+    Records are reduced to their figures before copies are dropped, so no text is shuffled.
     """
-    figures = with_labels(threads).select(
+    return sum_windows(distinct_records(record_figures(threads)))
+
+
+def record_figures(threads: DataFrame) -> DataFrame:
+    """What each row of a table or stream of records adds to its window."""
+    return with_labels(threads).select(
         "record_id",
         (window_start(F.col("checked_at"), WINDOW_MINUTES) - LOCAL_OFFSET).alias("window_utc"),
         F.zeroifnull(signed_integer(F.col("view_count"))).alias("total_views"),
         (comments_held() + 1).alias("total_posts_comments"),
         *map(_label_count, LABELS),
     )
+
+
+def sum_windows(figures: DataFrame) -> DataFrame:
     # Absurd view counts make their window's total null rather than stopping a stream for good.
     views = F.try_sum("total_views").alias("total_views")
     counts = (F.sum(name).alias(name) for name in ("total_posts_comments", *LABELS))
-    return distinct_records(figures).groupBy("window_utc").agg(views, *counts)
+    return figures.groupBy("window_utc").agg(views, *counts)
 
 
 def export_dashboard(threads: DataFrame, output: str) -> DataFrame:

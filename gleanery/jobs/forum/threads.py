@@ -30,9 +30,7 @@ COMMENT_LABEL_KEY = "감정"
 
 def distinct_records(threads: DataFrame) -> DataFrame:
     """Rows that repeat a ``record_id`` are copies and count once."""
-    if threads.isStreaming:
-        return threads.dropDuplicates(["record_id"])
-    # On a table ``dropDuplicates`` aggregates every column, which is slow for nested comments.
+    # ``dropDuplicates`` would aggregate every column, which is slow for nested comments.
     return latest_per_key(threads, ["record_id"], ["record_id"])
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gleanery.operators.joins import join_summary
 from gleanery.session import shuffle_partitions
 from gleanery.sources.scratch import materialize
 
@@ -102,38 +101,45 @@ def running(
     order: Sequence[str],
     descending: Collection[str] = (),
     include_current: bool = True,
+    total: str | None = None,
 ) -> DataFrame:
     """Add column ``name``: ``value`` accumulated over the rows of the group up to this one.
 
-    ``rows`` is read several times, so materialize it first if it is costly to compute.
+    Column ``total``, if named, has it accumulated over the whole group. ``rows`` is read several
+    times, so materialize it first if it is costly to compute.
     """
-    start, end = Window.unboundedPreceding, 0 if include_current else -1
-
-    def accumulated(*parts: str) -> Column:
-        window = Window.partitionBy(*parts).orderBy(*_sort_order(order, descending))
-        return accumulator.aggregate(value).over(window.rowsBetween(start, end))
-
-    slices = Slices(rows, keys, order, descending)
-    if not slices:
-        return rows.withColumn(name, accumulated(*keys))
-    sliced, part = slices.numbered(rows, "_slice"), F.struct(*keys, "_slice")
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(start, -1)
-    carried = (
-        sliced.where(slices.is_cut())
-        .groupBy(*keys, "_slice")
-        .agg(accumulator.aggregate(value).alias("_total"))
-        .select(
-            part.alias("_part"),
-            accumulator.aggregate(F.col("_total")).over(earlier_slices).alias("_carried"),
+    aggregate, start = accumulator.aggregate, Window.unboundedPreceding
+
+    def accumulated(*parts: str) -> dict[str, Column]:
+        whole = Window.partitionBy(*parts)
+        so_far = whole.orderBy(*_sort_order(order, descending))
+        so_far = so_far.rowsBetween(start, 0 if include_current else -1)
+        return {name: aggregate(value).over(so_far), "_total": aggregate(value).over(whole)}
+
+    if slices := Slices(rows, keys, order, descending):
+        sliced, part = slices.numbered(rows, "_slice"), F.struct(*keys, "_slice")
+        group, summary = Window.partitionBy(*keys), aggregate(F.col("_summary"))
+        carried = (
+            sliced.where(slices.is_cut())
+            .groupBy(*keys, "_slice")
+            .agg(aggregate(value).alias("_summary"))
+            .select(
+                part.alias("_part"),
+                summary.over(group.orderBy("_slice").rowsBetween(start, -1)).alias("_before"),
+                summary.over(group).alias("_overall"),
+            )
         )
-    )
-    return (
-        sliced.withColumns({name: accumulated(*keys, "_slice"), "_part": part})
-        # At most two rows per cut point, whose number does not grow with the data.
-        .join(F.broadcast(carried), "_part", "left")
-        .withColumn(name, accumulator.combine(F.col("_carried"), F.col(name)))
-        .drop("_part", "_slice", "_carried")
-    )
+        result = (
+            sliced.withColumns({**accumulated(*keys, "_slice"), "_part": part})
+            # At most two rows per cut point, whose number does not grow with the data.
+            .join(F.broadcast(carried), "_part", "left")
+            .withColumn(name, accumulator.combine(F.col("_before"), F.col(name)))
+            .withColumn("_total", F.coalesce("_overall", "_total"))
+            .drop("_part", "_slice", "_before", "_overall")
+        )
+    else:
+        result = rows.withColumns(accumulated(*keys))
+    return result.withColumnRenamed("_total", total) if total else result.drop("_total")
 
 
 def number_rows(
@@ -171,15 +177,15 @@ def number_occurrences(
 def exact_quantiles(
     rows: DataFrame, key: str, value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """One row per non-null key that has a value, with the named, linearly interpolated quantiles.
+    """One row per key that has a value, with the named, linearly interpolated quantiles.
 
     Spark's own ``percentile`` gathers a group's values in one task. This counts each distinct
     value and finds the wanted ranks in the running total of those counts.
     """
     known = rows.where(F.col(value).isNotNull())
     counts = materialize(known.groupBy(key, value).agg(F.count("*").alias("_copies")))
-    sizes = counts.groupBy(key).agg(F.sum("_copies").alias("_size"))
-    ranked = running(counts, "_rank", SUM, F.col("_copies"), keys=[key], order=[value])
+    copies = F.col("_copies")
+    ranked = running(counts, "_rank", SUM, copies, keys=[key], order=[value], total="_size")
 
     def quantile(fraction: float) -> Column:
         index = (F.col("_size") - 1) * fraction
@@ -187,12 +193,8 @@ def exact_quantiles(
         high = F.min(F.when(F.col("_rank") > F.ceil(index), F.col(value)))
         return low + (high - low) * (index - F.floor(index))
 
-    return (
-        join_summary(ranked, sizes, key)
-        .groupBy(key, "_size")
-        .agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
-        .drop("_size")
-    )
+    quantiles = (quantile(fraction).alias(name) for name, fraction in fractions.items())
+    return ranked.groupBy(key, "_size").agg(*quantiles).drop("_size")
 
 
 def _sort_order(order: Sequence[str], descending: Collection[str]) -> list[Column]:

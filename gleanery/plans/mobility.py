@@ -80,7 +80,7 @@ def stream_taxi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "taxi")
     trips = read_table(spark, data_dir, "taxi_trips", spread=True)
     start_taxi_days(spark, replay_table(trips, f"{folder}/landing"), folder).awaitTermination()
-    return taxi_days(spark, folder).read()
+    return taxi_days(spark, folder)
 
 
 STREAM_TAXI_DAILY_SQL = TAXI_DAILY_REPORT_SQL

@@ -94,7 +94,7 @@ def stream_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "dashboard")
     threads = read_table(spark, data_dir, "forum_threads", spread=True)
     start_dashboard(spark, replay_table(threads, f"{folder}/landing"), folder).awaitTermination()
-    return dashboard(spark, folder).read()
+    return dashboard(spark, folder)
 
 
 STREAM_SENTIMENT_ROLLUP_SQL = SENTIMENT_ROLLUP_EXPORT_SQL

@@ -1,50 +1,68 @@
 """Stored reports that are kept current from a stream.
 
-There is no watermark, so a late row corrects its day or window however late it is. The running
-totals live in Spark's state store; each batch upserts the totals that changed, which can safely
-be done twice.
+There is no watermark, so a late row corrects its day or window however late it is.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanery.jobs.forum.opinion import SERIES_SCHEMA, dashboard_series
+from gleanery.jobs.forum.opinion import SERIES_SCHEMA, record_figures, sum_windows
 from gleanery.jobs.forum.threads import THREAD_SCHEMA
 from gleanery.jobs.taxi import TRIP_SCHEMA, daily_figures
 from gleanery.sources.stores import SnapshotTable
+from gleanery.streaming.dedup import first_seen
 from gleanery.streaming.files import Landing, start_batches
 
 _DAILY_SCHEMA = "trip_date date, trip_count bigint, total_revenue double, total_distance double"
 
 
-def taxi_days(spark: SparkSession, path: str) -> SnapshotTable:
-    """The daily table that ``start_taxi_days`` keeps under ``path``."""
-    return SnapshotTable(spark, f"{path}/days", _DAILY_SCHEMA)
+def start_taxi_days(spark: SparkSession, trips: Landing, path: str) -> StreamingQuery:
+    """Add each landed trip file, once, to the trips, revenue and distance of its days.
 
+    The running totals live in Spark's state store. Each batch upserts those that changed, which
+    can safely be done twice.
+    """
+    table = _days(spark, path)
+
+    def upsert(changed: DataFrame, _: int) -> None:
+        table.upsert(changed, ["trip_date"])
 
-def start_taxi_days(spark: SparkSession, trips: Landing, path: str) -> StreamingQuery:
-    """Add each landed trip file, once, to the trips, revenue and distance of its days."""
     days = daily_figures(trips.read(spark, TRIP_SCHEMA))
-    return _start_upserts(days, ["trip_date"], taxi_days(spark, path), trips, path)
+    return start_batches(days, upsert, trips, f"{path}/checkpoint", "update")
 
 
-def dashboard(spark: SparkSession, path: str) -> SnapshotTable:
-    """The five-minute series that ``start_dashboard`` keeps under ``path``."""
-    return SnapshotTable(spark, f"{path}/series", SERIES_SCHEMA)
+def taxi_days(spark: SparkSession, path: str) -> DataFrame:
+    """The daily table that ``start_taxi_days`` keeps under ``path``."""
+    return _days(spark, path).read()
 
 
 def start_dashboard(spark: SparkSession, threads: Landing, path: str) -> StreamingQuery:
-    """Add each thread record, once however often it lands, to the dashboard series."""
-    series = dashboard_series(threads.read(spark, THREAD_SCHEMA))
-    return _start_upserts(series, ["window_utc"], dashboard(spark, path), threads, path)
+    """Add each thread record, once however often it lands, to the dashboard series.
 
+    A window notes the last batch that was added to it, so a replayed batch is not added again.
+    """
+    table = _series(spark, path)
+
+    def add(new_records: DataFrame, batch: int) -> None:
+        stored = table.read()
+        if stored.where(F.col("batch") == batch).isEmpty():
+            changed = stored.join(new_records.select("window_utc").distinct(), "window_utc")
+            sums = sum_windows(changed.unionByName(new_records, allowMissingColumns=True))
+            table.upsert(sums.withColumn("batch", F.lit(batch)), ["window_utc"])
+
+    figures = first_seen(record_figures(threads.read(spark, THREAD_SCHEMA)), "record_id")
+    return start_batches(figures, add, threads, f"{path}/checkpoint", "update")
+
+
+def dashboard(spark: SparkSession, path: str) -> DataFrame:
+    """The five-minute series that ``start_dashboard`` keeps under ``path``."""
+    return _series(spark, path).read().drop("batch")
+
+
+def _days(spark: SparkSession, path: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{path}/days", _DAILY_SCHEMA)
 
-def _start_upserts(
-    totals: DataFrame, keys: Sequence[str], table: SnapshotTable, landing: Landing, path: str
-) -> StreamingQuery:
-    def upsert(changed: DataFrame, _: int) -> None:
-        table.upsert(changed, keys)
 
-    return start_batches(totals, upsert, landing, f"{path}/checkpoint", "update")
+def _series(spark: SparkSession, path: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{path}/series", f"{SERIES_SCHEMA}, batch bigint")

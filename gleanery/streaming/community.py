@@ -1,12 +1,12 @@
 """Each post and comment exactly once, from polls that overlap."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.jobs.community import FEED_SCHEMA
 from gleanery.sources.stores import BatchLog
 from gleanery.sources.tables import conform
+from gleanery.streaming.dedup import first_seen
 from gleanery.streaming.files import Landing, start_batches
 
 _ITEM_SCHEMA = """
@@ -21,24 +21,7 @@ def first_sightings(spark: SparkSession, path: str) -> BatchLog:
 
 
 def start_first_sightings(spark: SparkSession, feed: Landing, path: str) -> StreamingQuery:
-    """Emit each item when it is first seen, by its smallest ``seq`` in that batch.
-
-    ``dropDuplicates`` would keep any one of an item's sightings in a batch, and would shuffle all
-    of them. An aggregation keeps the first and combines before the shuffle. An item is new while
-    its first and its latest sighting belong to the same batch, which their batch time shows. Ids
-    are never forgotten.
-    """
-    sightings = conform(feed.read(spark, FEED_SCHEMA), _ITEM_SCHEMA)
-    details = [name for name in sightings.columns if name not in ("item_id", "seq")]
-    new_items = (
-        sightings.withColumn("batch_time", F.current_timestamp())
-        .groupBy("item_id")
-        .agg(
-            F.min(F.struct("batch_time", "seq", *details)).alias("first"),
-            F.max("batch_time").alias("latest_batch_time"),
-        )
-        .where(F.col("first.batch_time") == F.col("latest_batch_time"))
-        .select("item_id", "first.*")
-    )
+    """Emit each item when it is first seen, by its smallest ``seq`` in that batch."""
+    new_items = first_seen(conform(feed.read(spark, FEED_SCHEMA), _ITEM_SCHEMA), "item_id")
     log = first_sightings(spark, path)
     return start_batches(new_items, log.write, feed, f"{path}/checkpoint", "update")

@@ -53,9 +53,9 @@ def replay_table(rows: DataFrame, path: str, order: str | None = None, batches:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if order:
-        # Telling copies apart by where they come from keeps a heap of them from filling one task.
-        ranged = rows.withColumn("_origin", F.spark_partition_id())
-        rows = ranged.repartitionByRange(batches * cores, order, "_origin").drop("_origin")
+        # Telling copies apart by their place in the table keeps them from heaping up in one task.
+        ranged = rows.withColumn("_place", F.monotonically_increasing_id())
+        rows = ranged.repartitionByRange(batches * cores, order, "_place").drop("_place")
         rows = rows.sortWithinPartitions(order)
     rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path)
     folder = Folder(spark, path)

@@ -60,18 +60,19 @@ def test_late_trips_correct_their_day_and_no_file_counts_twice(spark, landing, p
         aggregates.start_taxi_days(spark, landing, path).awaitTermination()
     land(landing, TRIP_SCHEMA, trip(-5.0), trip(0.0))
     aggregates.start_taxi_days(spark, landing, path).awaitTermination()
-    days = tuples(aggregates.taxi_days(spark, path).read())
+    days = tuples(aggregates.taxi_days(spark, path))
     assert days == tuples(daily_figures(spark.read.parquet(landing.path)))
     assert days[0][1:3] == (3, 5.0)
 
 
 def test_the_dashboard_counts_a_record_once_and_takes_late_ones(spark, landing, path, monkeypatch):
     land(landing, THREAD_SCHEMA, thread(1), thread(90_000))
-    with fail_once(monkeypatch, SnapshotTable, "upsert"):
-        aggregates.start_dashboard(spark, landing, path).awaitTermination()
+    for afterwards in (False, True):
+        with fail_once(monkeypatch, SnapshotTable, "upsert", afterwards=afterwards):
+            aggregates.start_dashboard(spark, landing, path).awaitTermination()
     land(landing, THREAD_SCHEMA, thread(1), thread(2))
     aggregates.start_dashboard(spark, landing, path).awaitTermination()
-    series = tuples(aggregates.dashboard(spark, path).read())
+    series = tuples(aggregates.dashboard(spark, path))
     assert series == tuples(dashboard_series(spark.read.parquet(landing.path)))
     assert series[0] == (at(-540), 20, 6, 2, 2, 2)
 
