@@ -49,6 +49,7 @@ class _Stretch(NamedTuple):
 
 
 def make_digest(events: Sequence[Event], view_threshold: int) -> str:
+    """JSON steps, each a single event or a stretch, that do to any state what the events do."""
     steps = []
     for role, group in groupby(_without_ignored(events), _role):
         run = list(group)
@@ -103,6 +104,7 @@ def _stretch(run: Sequence[Event], view_threshold: int) -> _Stretch:
             firsts.setdefault(event.keyword, index)
         sections.append(len(firsts))
 
+    # Working backwards, a sighting's sequel is that of the next one that it would accept.
     next_accepted = list(map(min, _next_above(views, view_threshold), _next_above(comments, 0)))
     sequels: list[tuple | None] = [None] * (len(run) + 1)
     for index in reversed(range(len(run))):
@@ -110,6 +112,7 @@ def _stretch(run: Sequence[Event], view_threshold: int) -> _Stretch:
         section = sections[index]
         sequels[index] = (section, last, empty if run[index].keyword else section)
 
+    # Only a new high can be the first rise. Neighbours with the same sequel share one entry.
     peaks = []
     for peak in zip(accumulate(views, max), accumulate(comments, max), sequels):
         if peaks and peaks[-1][2] == peak[2]:
@@ -122,6 +125,7 @@ def _stretch(run: Sequence[Event], view_threshold: int) -> _Stretch:
 
 
 def _cross(post: Event, stretch: _Stretch, view_threshold: int) -> Event:
+    """Enter at each new keyword, and at a rise before the first. The last entry sets the counts."""
     entries = [(k, _Sequel(*s)) for k, s in stretch.keywords.items() if k not in post.keywords]
     rises = (_Sequel(*s) for *peak, s in stretch.peaks if has_risen(post, *peak, view_threshold))
     rise = next(rises, None)
@@ -130,6 +134,7 @@ def _cross(post: Event, stretch: _Stretch, view_threshold: int) -> Event:
     if not entries:
         return post
     keywords = post.keywords
+    # Each sequel lasts only until the next entry, but may add the empty keyword before that.
     cut_off_at = (sequel.section for _, sequel in entries[1:])
     for (keyword, sequel), end in zip_longest(entries, cut_off_at, fillvalue=inf):
         if keyword:

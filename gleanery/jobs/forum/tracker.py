@@ -83,7 +83,7 @@ class Tracker:
     def changes(self, events: DataFrame, view_threshold: int) -> DataFrame:
         """Every change that the events cause, without storing any; see ``commit``."""
         history, _ = self._history(events, view_threshold)
-        with temporary_settings(self._spark, NARROW_ROWS):
+        with temporary_settings(events.sparkSession, NARROW_ROWS):
             return materialize(history.changes())
 
     def commit(self, changes: DataFrame) -> None:

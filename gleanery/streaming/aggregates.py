@@ -12,7 +12,7 @@ from gleanery.jobs.forum.threads import THREAD_SCHEMA
 from gleanery.jobs.taxi import TRIP_SCHEMA, daily_figures
 from gleanery.sources.stores import SnapshotTable
 from gleanery.streaming.dedup import first_seen
-from gleanery.streaming.files import Landing, start_batches
+from gleanery.streaming.files import Landing, start_stateful
 
 _DAILY_SCHEMA = "trip_date date, trip_count bigint, total_revenue double, total_distance double"
 
@@ -29,7 +29,7 @@ def start_taxi_days(spark: SparkSession, trips: Landing, path: str) -> Streaming
         table.upsert(changed, ["trip_date"])
 
     days = daily_figures(trips.read(spark, TRIP_SCHEMA))
-    return start_batches(days, upsert, trips, f"{path}/checkpoint", "update")
+    return start_stateful(days, upsert, trips, f"{path}/checkpoint")
 
 
 def taxi_days(spark: SparkSession, path: str) -> DataFrame:
@@ -52,7 +52,7 @@ def start_dashboard(spark: SparkSession, threads: Landing, path: str) -> Streami
             table.upsert(sums.withColumn("batch", F.lit(batch)), ["window_utc"])
 
     figures = first_seen(record_figures(threads.read(spark, THREAD_SCHEMA)), "record_id")
-    return start_batches(figures, add, threads, f"{path}/checkpoint", "update")
+    return start_stateful(figures, add, threads, f"{path}/checkpoint")
 
 
 def dashboard(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from gleanery.jobs.community import FEED_SCHEMA
 from gleanery.sources.stores import BatchLog
 from gleanery.sources.tables import conform
 from gleanery.streaming.dedup import first_seen
-from gleanery.streaming.files import Landing, start_batches
+from gleanery.streaming.files import Landing, start_stateful
 
 _ITEM_SCHEMA = """
     item_id string, seq bigint, kind string, community string, created_utc double,
@@ -24,4 +24,4 @@ def start_first_sightings(spark: SparkSession, feed: Landing, path: str) -> Stre
     """Emit each item when it is first seen, by its smallest ``seq`` in that batch."""
     new_items = first_seen(conform(feed.read(spark, FEED_SCHEMA), _ITEM_SCHEMA), "item_id")
     log = first_sightings(spark, path)
-    return start_batches(new_items, log.write, feed, f"{path}/checkpoint", "update")
+    return start_stateful(new_items, log.write, feed, f"{path}/checkpoint")

@@ -14,6 +14,8 @@ from gleanery.session import temporary_settings, unset_among
 from gleanery.sources.folders import Folder
 from gleanery.sources.scratch import materialize, scratch_scope
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 _ROWS_PER_FILE = 5_000_000
 
 # State that never expires must not live on the executors' heaps.
@@ -68,28 +70,38 @@ def replay_table(rows: DataFrame, path: str, order: str | None = None, batches:
 
 
 def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    landing: Landing,
-    checkpoint: str,
-    output_mode: str = "append",
+    stream: DataFrame, handle: BatchHandler, landing: Landing, checkpoint: str
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and its number; after a stop, the last may come again.
 
-    The batch is computed once into a scratch table, so ``handle`` can read it many times without
-    touching the stream's state. All scratch space of a batch is released when it is done.
+    The scratch space that a batch uses is released when it is done.
     """
-    spark = stream.sparkSession
 
     def run(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            handle(materialize(batch, reader=spark), number)
+            handle(batch, number)
 
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(run).outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(run).outputMode("update").trigger(**trigger)
+    return writer.option("checkpointLocation", checkpoint).start()
+
+
+def start_stateful(
+    stream: DataFrame, handle: BatchHandler, landing: Landing, checkpoint: str
+) -> StreamingQuery:
+    """Like ``start_batches``, for the rows that each batch changes in an aggregation.
+
+    They are computed once into a scratch table, so ``handle`` may read them many times or not at
+    all without touching the state.
+    """
+    spark = stream.sparkSession
+
+    def run(batch: DataFrame, number: int) -> None:
+        handle(materialize(batch, reader=spark), number)
+
     settings = unset_among(spark, _STATE_SETTINGS)
     if landing.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(landing.state_partitions)
     # A stream keeps the settings that it starts with.
     with _starting, temporary_settings(spark, settings):
-        return writer.option("checkpointLocation", checkpoint).start()
+        return start_batches(stream, run, landing, checkpoint)

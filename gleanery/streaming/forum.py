@@ -18,6 +18,7 @@ from gleanery.jobs.forum.pages import PAGE_SCHEMA
 from gleanery.jobs.forum.sightings import MAX_AGE, SIGHTING_SCHEMA, as_events, is_recent
 from gleanery.jobs.forum.threads import THREAD_SCHEMA
 from gleanery.jobs.forum.tracker import POST_SCHEMA, Tracker
+from gleanery.sources.scratch import materialize
 from gleanery.sources.stores import BatchLog
 from gleanery.streaming.files import Landing, start_batches
 
@@ -40,7 +41,7 @@ def start_tracking(
     recent = stream.where(F.coalesce(is_recent(max_age), F.lit(True)))
 
     def track(events: DataFrame, batch: int) -> None:
-        changes = tracker.changes(events, view_threshold)
+        changes = tracker.changes(materialize(events), view_threshold)
         log.write(changes.withColumnsRenamed({"arrival": "seq", "kind": "action"}), batch)
         tracker.commit(changes)
 
