@@ -26,7 +26,7 @@ from gleanery.jobs.forum.tracker import Tracker
 from gleanery.jobs.profile import TableProfile
 from gleanery.plans.registry import all_queries
 from gleanery.session import build_session
-from gleanery.sources.files import replace_dataset
+from gleanery.sources.stores import publish
 from gleanery.sources.tables import read_parquet
 from gleanery.streaming.files import Landing
 from gleanery.streaming.forum import start_monitor
@@ -44,7 +44,7 @@ def _command(function: Callable[..., DataFrame | None]) -> Callable[..., DataFra
 def query(spark: SparkSession, name: str, data_dir: str, *, output: str = "") -> DataFrame:
     """Run a ready-made query on a folder of tables, and store it under OUTPUT if that is given."""
     rows = all_queries()[name].run(spark, data_dir)
-    return replace_dataset(rows, output, name) if output else rows
+    return publish(rows, f"{output}/{name}") if output else rows
 
 
 @_command
@@ -127,8 +127,8 @@ def stage_times(spark: SparkSession, log_files: str) -> DataFrame:
 def taxi_report(spark: SparkSession, trips: str, output: str, *, paid: bool = False) -> DataFrame:
     """Store the daily figures of complete or of paid trips, and show their totals."""
     report = taxi.TaxiReport(spark, trips, taxi.is_paid if paid else taxi.is_complete)
-    replace_dataset(report.days(), output, "days")
-    return replace_dataset(report.totals(), output, "totals")
+    publish(report.days(), f"{output}/days")
+    return publish(report.totals(), f"{output}/totals")
 
 
 @_command
@@ -161,7 +161,7 @@ def count_words(spark: SparkSession, texts: str, output: str) -> None:
 def tweet_terms(spark: SparkSession, tweets_csv: str, word_lists: str, output: str) -> DataFrame:
     """Store the most frequent terms of negative and of positive tweets."""
     terms = tweets.top_terms(tweets.read_tweets(spark, tweets_csv), read_parquet(spark, word_lists))
-    return replace_dataset(terms, output, "terms")
+    return publish(terms, f"{output}/terms")
 
 
 @_command
@@ -169,14 +169,14 @@ def episode_words(spark: SparkSession, json_files: str, word_lists: str, output:
     """Store the words of each episode's clearly positive and clearly negative comments."""
     files = episodes.read_episode_files(spark, json_files)
     words = episodes.polarity_words(files, read_parquet(spark, word_lists), output).words
-    return replace_dataset(words, output, "words")
+    return publish(words, f"{output}/words")
 
 
 @_command
 def profile(spark: SparkSession, csv: str, output: str) -> DataFrame:
     """Store every report on a CSV table, and show its columns."""
     reports = TableProfile.from_csv(spark, csv).reports()
-    stored = {name: replace_dataset(rows, output, name) for name, rows in reports.items()}
+    stored = {name: publish(rows, f"{output}/{name}") for name, rows in reports.items()}
     return stored["columns"]
 
 

@@ -10,8 +10,8 @@ from gleanery.functions.documents import json_number, json_string, parse_documen
 from gleanery.functions.text import spaced_tokens
 from gleanery.operators.ranking import latest_per_key
 from gleanery.operators.terms import count_words, listed_words
-from gleanery.sources.files import replace_dataset
 from gleanery.sources.scratch import materialize
+from gleanery.sources.stores import publish
 
 # Korean filler words, which are dropped under every title.
 FILLER_WORDS = "너무 진짜 그냥 좀 더 이건 이게 ㅋㅋ 근데 아니 왜 이거 걍 이제 한 것".split()
@@ -70,7 +70,7 @@ def polarity_words(
         .join(own_stopwords, ["title", "word"], "left_anti")
         .select(*_EPISODE, "side", "word", "occurrences")
     )
-    return PolarityWords(words, replace_dataset(invalid, output, "invalid_files", "json"))
+    return PolarityWords(words, publish(invalid, f"{output}/invalid_files", "json"))
 
 
 def _parse_files(files: DataFrame) -> DataFrame:

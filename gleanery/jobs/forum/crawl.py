@@ -15,8 +15,9 @@ from gleanery.jobs.forum.pages import (
 )
 from gleanery.jobs.forum.threads import comments_held
 from gleanery.operators.relational import numbered_items
-from gleanery.sources.files import replace_dataset
+from gleanery.sources.files import write_dataset
 from gleanery.sources.scratch import materialize
+from gleanery.sources.stores import publish
 
 
 class Crawl(NamedTuple):
@@ -30,7 +31,7 @@ class Crawl(NamedTuple):
 def crawl_keywords(pages: DataFrame, output: str, site: ForumSite = ForumSite()) -> Crawl:
     """Follow every result link to its latest delivered page, which is parsed only once.
 
-    Replaces the Parquet datasets ``posts``, ``comments`` and ``failed_links`` under ``output``.
+    Under ``output``, replaces the datasets ``posts`` and ``comments`` and reports ``failed_links``.
     """
     links = materialize(result_links(pages, site))
     linked_pages = latest_pages(delivered(pages, "post"), links).select("url", "html")
@@ -39,8 +40,11 @@ def crawl_keywords(pages: DataFrame, output: str, site: ForumSite = ForumSite())
         "keyword", "url", *ARTICLE_COLUMNS, comments_held().alias("comments_saved")
     )
     comments = numbered_items(articles, F.col("comments"), ["post_id", "url"])
-    datasets = Crawl(posts, comments, failed_links(links, pages))._asdict()
-    return Crawl(*(replace_dataset(rows, output, name) for name, rows in datasets.items()))
+    return Crawl(
+        write_dataset(posts, f"{output}/posts", mode="overwrite"),
+        write_dataset(comments, f"{output}/comments", mode="overwrite"),
+        publish(failed_links(links, pages), f"{output}/failed_links"),
+    )
 
 
 def failed_links(links: DataFrame, pages: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from gleanery.jobs.forum.threads import (
     with_labels,
 )
 from gleanery.operators.terms import top_nouns
-from gleanery.sources.files import read_csv, replace_dataset, write_csv
+from gleanery.sources.files import read_csv, write_csv
+from gleanery.sources.folders import Folder
+from gleanery.sources.stores import publish
 from gleanery.sources.tables import conform
 
 WINDOW_MINUTES = 5
@@ -52,10 +54,12 @@ def sum_windows(figures: DataFrame) -> DataFrame:
 
 
 def export_dashboard(threads: DataFrame, output: str) -> DataFrame:
-    """Replace the series in ``<output>/series`` and its CSV copy; return what the CSV holds."""
-    series = replace_dataset(conform(dashboard_series(threads), SERIES_SCHEMA), output, "series")
-    write_csv(series.orderBy("window_utc"), f"{output}/series_csv", mode="overwrite")
-    return read_csv(threads.sparkSession, f"{output}/series_csv", SERIES_SCHEMA)
+    """Publish the series in ``<output>/series`` and a CSV copy; return what the CSV holds."""
+    spark = threads.sparkSession
+    series = publish(conform(dashboard_series(threads), SERIES_SCHEMA), f"{output}/series")
+    csv = Folder(spark, f"{output}/series_csv").next_version().path
+    write_csv(series.orderBy("window_utc"), csv)
+    return read_csv(spark, csv, SERIES_SCHEMA)
 
 
 def keyword_opinion(threads: DataFrame) -> DataFrame:

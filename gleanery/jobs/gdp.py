@@ -11,8 +11,9 @@ from gleanery.jobs.fetches import current_documents, delivered
 from gleanery.jobs.stage_log import StageLog
 from gleanery.jobs.web_pages import first_tables
 from gleanery.operators.relational import numbered_items
-from gleanery.sources.files import replace_dataset
+from gleanery.sources.files import write_dataset
 from gleanery.sources.scratch import materialize
+from gleanery.sources.stores import publish
 
 TABLE_CLASS = "wikitable"
 LARGE_ECONOMY_BILLIONS = 100
@@ -39,9 +40,10 @@ def load_gdp(fetches: DataFrame, output: str, table_class: str = TABLE_CLASS) ->
     with log.stage("extract"):
         tables = materialize(current_tables(fetches, table_class))
         bare = tables.where(F.col("table").isNull()).drop("table")
-        skipped = replace_dataset(bare, output, "skipped_pages", "json")
+        skipped = publish(bare, f"{output}/skipped_pages", "json")
     with log.stage("transform_and_load"):
-        countries = replace_dataset(country_figures(tables), output, "countries", "json")
+        merged = country_figures(tables)
+        countries = write_dataset(merged, f"{output}/countries", "json", "overwrite")
     return GdpLoad(countries, subregion_report(countries), unmatched_names(tables), skipped)
 
 

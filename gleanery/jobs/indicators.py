@@ -18,8 +18,9 @@ from gleanery.jobs.stage_log import StageLog
 from gleanery.operators.ranking import top_per_group
 from gleanery.operators.relational import with_costly_column
 from gleanery.sources.catalog import NamedTable
-from gleanery.sources.files import read_csv, replace_dataset
+from gleanery.sources.files import read_csv
 from gleanery.sources.scratch import materialize
+from gleanery.sources.stores import publish
 
 SERIES = ["url", "indicator"]
 LEVELS = ("region", "sub_region", "intermediate_region")
@@ -60,14 +61,14 @@ def load_indicators(
     with log.stage("extract"):
         saved = materialize(series_documents(fetches))
         skipped = saved.where(parse_document(spark, F.col("body")).isNull()).drop("kind", "body")
-        skipped = replace_dataset(skipped, output, "skipped_documents", "json")
+        skipped = publish(skipped, f"{output}/skipped_documents", "json")
     with log.stage("load_series"):
         series.replace(flatten_series(saved))
     with log.stage("load_countries"):
         countries.replace(read_countries(spark, countries_csv))
     with log.stage("report"):
         means = top_means(series.read(), countries.read(), year, levels)
-        report = replace_dataset(means, output, "report")
+        report = publish(means, f"{output}/report")
     return IndicatorLoad(series, countries, report, skipped)
 
 

@@ -12,9 +12,8 @@ from gleanery.operators.relational import numbered_items
 from gleanery.operators.scrape import CELLS, each, first, scrape, text_without
 from gleanery.operators.terms import top_nouns
 from gleanery.sources.files import read_csv, write_csv
-from gleanery.sources.folders import Folder
 from gleanery.sources.scratch import materialize
-from gleanery.sources.stores import BatchLog, SnapshotTable
+from gleanery.sources.stores import Batches, BatchLog, SnapshotTable
 
 REVIEW_SCHEMA = """
     teacher_id string, review_no string, teacher_name string, review_text string, review_date string
@@ -46,8 +45,9 @@ class ReviewExport:
     """
 
     def __init__(self, spark: SparkSession, path: str, site: ReviewSite = ReviewSite()):
+        self._spark = spark
         self._site = site
-        self._csv = Folder(spark, f"{path}/csv")
+        self._csv = Batches(spark, f"{path}/csv")
         self._ledger = BatchLog(spark, f"{path}/ledger", REVIEW_SCHEMA)
         self._names = SnapshotTable(spark, f"{path}/teachers", _NAME_SCHEMA)
 
@@ -68,16 +68,15 @@ class ReviewExport:
         return self._ledger.read()
 
     def read_csv(self) -> DataFrame:
-        return read_csv(self._csv.spark, self._csv.path, CSV_SCHEMA)
+        return read_csv(self._spark, list(self._csv.complete().values()), CSV_SCHEMA)
 
     def _write_missing_csv(self) -> None:
         for batch in self._ledger.batches():
-            target = self._csv / f"batch={batch}"
-            if not target.is_complete():
+            if target := self._csv.target(batch):
                 rows = self._ledger.read(batch).select(
                     "teacher_name", *(F.col(f"review_{c}").alias(c) for c in ("no", "text", "date"))
                 )
-                write_csv(rows, target.path, mode="overwrite")
+                write_csv(rows, target)
 
 
 def teacher_nouns(exported: DataFrame, word_lists: DataFrame, k: int = 200) -> DataFrame:

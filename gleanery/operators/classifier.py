@@ -13,8 +13,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.sources.files import replace_dataset
+from gleanery.sources.folders import Folder
 from gleanery.sources.scratch import materialize
+from gleanery.sources.stores import publish
 
 _FEATURES = 2**18
 # Most terms of short texts are rare, and strong smoothing keeps chance occurrences from counting.
@@ -24,10 +25,11 @@ _WEIGHT_STEPS = 256
 
 
 class Training(NamedTuple):
-    """Every row with the saved model's prediction, and the model's accuracy on held-out rows."""
+    """Every row with its prediction, the accuracy on held-out rows, and where the model is."""
 
     predictions: DataFrame
     accuracy: DataFrame
+    model_path: str
 
 
 def learn_labels(examples: DataFrame, labels: Sequence, output: str) -> Training:
@@ -38,11 +40,11 @@ def learn_labels(examples: DataFrame, labels: Sequence, output: str) -> Training
     """
     rows = materialize(examples)
     training = rows.where(F.col("known").isin(*labels) & ~F.col("held_out"))
-    train(training, labels).write().overwrite().save(f"{output}/model")
-    labelled = predict(rows, labels, f"{output}/model")
-    predictions = materialize(labelled.drop("terms"))
-    accuracy = replace_dataset(held_out_accuracy(predictions), output, "accuracy", "json")
-    return Training(predictions, accuracy)
+    model_path = Folder(rows.sparkSession, f"{output}/model").next_version().path
+    train(training, labels).save(model_path)
+    predictions = materialize(predict(rows, labels, model_path).drop("terms"))
+    accuracy = publish(held_out_accuracy(predictions), f"{output}/accuracy", "json")
+    return Training(predictions, accuracy, model_path)
 
 
 def train(rows: DataFrame, labels: Sequence) -> NaiveBayesModel:

@@ -12,7 +12,7 @@ from gleanery.operators.joins import join_summary
 from gleanery.operators.ordered import number_occurrences
 from gleanery.operators.ranking import earliest_per_key
 from gleanery.operators.relational import passed_tests
-from gleanery.sources.files import replace_dataset
+from gleanery.sources.stores import publish
 
 
 class Verdict(NamedTuple):
@@ -31,8 +31,8 @@ def validate(rows: DataFrame, rules: Mapping[str, Column], output: str) -> Verdi
     fails = F.coalesce(reduce(or_, (~rule for rule in rules.values()), F.lit(False)), F.lit(False))
     clean, failing = rows.where(~fails).distinct(), rows.where(fails).distinct()
     return Verdict(
-        replace_dataset(clean, output, "clean"),
-        replace_dataset(failing.withColumn("broken_rules", broken), output, "failing"),
+        publish(clean, f"{output}/clean"),
+        publish(failing.withColumn("broken_rules", broken), f"{output}/failing"),
     )
 
 

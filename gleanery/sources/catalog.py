@@ -43,7 +43,7 @@ class NamedTable:
         )
         self._run(
             f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet LOCATION :location",
-            location=self._next_location(),
+            location=self._folder.next_version().path,
             **{markers[name]: value for name, value in defaults.items()},
         )
 
@@ -52,7 +52,7 @@ class NamedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the table hold exactly ``rows``, which may be computed from it; create it if new."""
-        location = self._next_location()
+        location = self._folder.next_version().path
         rows.write.parquet(location)
         catalog = self._spark.catalog
         if not catalog.tableExists(self.name):
@@ -109,10 +109,6 @@ class NamedTable:
         """Take the name out of the catalog. The files stay where they are."""
         self._run("DROP TABLE IF EXISTS IDENTIFIER(:name)")
 
-    def _next_location(self) -> str:
-        version = max(self._folder.numbers("version"), default=0) + 1
-        return (self._folder / f"version={version}").path
-
     def _run(self, statement: str, **values: Any) -> None:
         self._spark.sql(statement, {"name": self.name, **values})
 

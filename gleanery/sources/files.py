@@ -23,7 +23,7 @@ _NULL_MARKER = "\N{OBJECT REPLACEMENT CHARACTER}null"
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: str | None = None,
     *,
     header: bool = True,
@@ -79,15 +79,11 @@ def write_csv(
     )
 
 
-def replace_dataset(
-    rows: DataFrame, output: str, name: str, file_format: str = "parquet"
+def write_dataset(
+    rows: DataFrame, path: str, file_format: str = "parquet", mode: str = "errorifexists"
 ) -> DataFrame:
-    """Write a job's dataset ``<output>/<name>`` in place of its last run's, and read it back.
-
-    As ``json`` it has one record per line, in which null fields are spelled out.
-    """
-    path = f"{output}/{name}"
-    rows.write.option("ignoreNullFields", False).save(path, file_format, "overwrite")
+    """Write Parquet, or JSON records in which null fields are spelled out, and read them back."""
+    rows.write.option("ignoreNullFields", False).save(path, file_format, mode)
     return rows.sparkSession.read.load(path, file_format, rows.schema)
 
 

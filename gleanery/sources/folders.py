@@ -43,6 +43,15 @@ class Folder:
         parts = (name.partition("=") for name in self.names())
         return sorted(int(n) for prefix, _, n in parts if prefix == label and n.isdecimal())
 
+    def next_version(self) -> "Folder":
+        """A subfolder ``version=n`` that does not exist yet and comes after all that do."""
+        return self / f"version={max(self.numbers('version'), default=0) + 1}"
+
+    def newest_version(self) -> "Folder | None":
+        """The last subfolder ``version=n`` that is complete."""
+        versions = (self / f"version={number}" for number in reversed(self.numbers("version")))
+        return next(filter(Folder.is_complete, versions), None)
+
     def create_file(self, name: str, text: str) -> None:
         """Write a small new file; fails if it exists."""
         stream = self._system.create((self / name)._path, False)

@@ -1,17 +1,23 @@
 """Folders of files that jobs keep between runs.
 
 A missing store reads as empty, and a run that stops half-way leaves what was stored readable.
-Each store expects one writer at a time.
+Each store expects one writer at a time, and none ever removes a file.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.sources.files import write_dataset
 from gleanery.sources.folders import Folder
 from gleanery.sources.tables import conform, empty_table
 
 
+def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Write a run's result as the next ``version=n`` under ``path``, and read it back."""
+    return write_dataset(rows, Folder(rows.sparkSession, path).next_version().path, file_format)
+
+
 class GrowingTable:
     """A dataset that only ever gains rows, stored as Parquet or as JSON records."""
 
@@ -48,29 +54,41 @@ class SnapshotTable:
         self._schema = schema
 
     def exists(self) -> bool:
-        return self._current() is not None
+        return self._folder.newest_version() is not None
 
     def read(self) -> DataFrame:
-        current = self._current()
+        current = self._folder.newest_version()
         if current is None:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(current.path)
 
     def write(self, rows: DataFrame) -> None:
-        version = max(self._folder.numbers("version"), default=0) + 1
-        conform(rows, self._schema).write.parquet(self._version(version).path)
+        conform(rows, self._schema).write.parquet(self._folder.next_version().path)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows``, one per key, in place of the stored rows with the same keys."""
         kept = self.read().join(rows.select(*keys), list(keys), "left_anti")
         self.write(kept.unionByName(conform(rows, self._schema)))
 
-    def _version(self, number: int) -> Folder:
-        return self._folder / f"version={number}"
 
-    def _current(self) -> Folder | None:
-        versions = map(self._version, reversed(self._folder.numbers("version")))
-        return next(filter(Folder.is_complete, versions), None)
+class Batches:
+    """Numbered folders ``batch=n``. Each attempt at a batch writes a ``version`` of its own."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def complete(self) -> dict[int, str]:
+        """The path of each complete batch, by ascending number."""
+        newest = ((n, self._batch(n).newest_version()) for n in self._folder.numbers("batch"))
+        return {number: folder.path for number, folder in newest if folder}
+
+    def target(self, number: int) -> str | None:
+        """Where to write a batch; ``None`` if it is complete already."""
+        batch = self._batch(number)
+        return None if batch.newest_version() else batch.next_version().path
+
+    def _batch(self, number: int) -> Folder:
+        return self._folder / f"batch={number}"
 
 
 class BatchLog:
@@ -78,25 +96,22 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
-        self._folder = Folder(spark, path)
+        self._batches = Batches(spark, path)
         self._schema = schema
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        return [n for n in self._folder.numbers("batch") if self._batch(n).is_complete()]
+        return list(self._batches.complete())
 
     def read(self, *batches: int) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
-        paths = [self._batch(number).path for number in batches or self.batches()]
+        complete = self._batches.complete()
+        paths = [complete[number] for number in batches or complete]
         if not paths:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch unless it is complete. What a stopped attempt left is written over."""
-        folder = self._batch(batch)
-        if not folder.is_complete():
-            conform(rows, self._schema).write.parquet(folder.path, mode="overwrite")
-
-    def _batch(self, number: int) -> Folder:
-        return self._folder / f"batch={number}"
+        """Store a batch unless it is complete."""
+        if target := self._batches.target(batch):
+            conform(rows, self._schema).write.parquet(target)

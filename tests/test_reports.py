@@ -93,5 +93,5 @@ def test_later_pages_extend_the_review_csv_even_after_a_stop(spark, tmp_path, mo
 def test_the_dashboard_csv_holds_the_rows_of_its_parquet(spark, tmp_path):
     rows = frame(spark, THREAD_SCHEMA, [thread(1), thread(560)])
     exported = export_dashboard(rows, str(tmp_path))
-    assert tuples(exported) == tuples(spark.read.parquet(str(tmp_path / "series")))
+    assert tuples(exported) == tuples(spark.read.parquet(str(tmp_path / "series" / "version=1")))
     assert file_lines(tmp_path / "series_csv")[0] == ",".join(exported.columns)

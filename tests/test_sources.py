@@ -5,16 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from gleanery.sources import tables
-from gleanery.sources.files import (
-    read_csv,
-    read_ordered_lines,
-    read_text,
-    replace_dataset,
-    write_csv,
-)
+from gleanery.sources.files import read_csv, read_ordered_lines, read_text, write_csv
 from gleanery.sources.folders import OwnedFolder
 from gleanery.sources.scratch import materialize, new_folder, scratch_scope, shared_root
-from gleanery.sources.stores import BatchLog, GrowingTable, SnapshotTable
+from gleanery.sources.stores import BatchLog, GrowingTable, SnapshotTable, publish
 from gleanery.sources.tables import conform, read_parquet
 from tests.support import file_lines, final_plan, frame, tuples
 
@@ -62,11 +56,10 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path, configure)
     assert list(texts) == lines and len(set(ids)) == len(ids)
 
 
-def test_json_records_replace_earlier_ones_and_keep_their_null_fields(spark, tmp_path):
+def test_published_json_keeps_null_fields_and_leaves_earlier_versions_alone(spark, tmp_path):
     for key in (1, 2):
-        rows = frame(spark, SCHEMA, [(key, None)])
-        read_back = replace_dataset(rows, str(tmp_path), "out", "json")
-    assert file_lines(tmp_path / "out") == ['{"key":2,"text":null}']
+        read_back = publish(frame(spark, SCHEMA, [(key, None)]), str(tmp_path), "json")
+    assert file_lines(tmp_path / "version=1") == ['{"key":1,"text":null}']
     assert tuples(read_back) == [(2, None)]
 
 
@@ -103,7 +96,7 @@ def test_a_snapshot_table_passes_over_an_unfinished_version(spark, tmp_path):
 
 def test_a_batch_log_writes_each_batch_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), SCHEMA)
-    (tmp_path / "batch=0").mkdir()
+    (tmp_path / "batch=0" / "version=1").mkdir(parents=True)
     assert log.batches() == []
     log.write(frame(spark, SCHEMA, [(1, "first")]), 0)
     log.write(frame(spark, SCHEMA, []), 0)
