@@ -60,6 +60,15 @@ class Ragged:
         lengths = self.offsets[rows + 1] - self.offsets[rows]
         return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
 
+    def distinct(self) -> "Ragged":
+        """Each row as a sorted set."""
+        ordered = Ragged(self.values.copy(), self.offsets)
+        for row in ordered:
+            row.sort()
+        fresh = np.append(run_starts(ordered.values), True)
+        fresh[self.offsets] = True
+        return Ragged(ordered.values[fresh[:-1]], offsets_of(fresh)[self.offsets])
+
     def sums(self, terms: np.ndarray) -> np.ndarray:
         """Each row's total of ``terms``, which has an entry for every value."""
         totals = np.zeros((len(self), *terms.shape[1:]), terms.dtype)
@@ -76,6 +85,10 @@ class Ragged:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
 
+def structs(**fields: pa.Array | np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
@@ -106,7 +119,7 @@ def runs(texts: Ragged, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def byte_set(members: bytes) -> np.ndarray:
     """A lookup table that is true for the given bytes."""
-    return np.isin(np.arange(256), list(members))
+    return np.bincount(np.frombuffer(members, np.uint8), minlength=256) > 0
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Brute-force versions of the operators, for one machine and small input."""
 
 import struct
+from itertools import combinations
 
 from tokenizers import Tokenizer
 
@@ -18,3 +19,47 @@ def unpacked(data):
 
 def packed(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def repeated_spans(texts, window):
+    """For byte strings in corpus order, the maximal runs covered by windows seen before."""
+    seen, result = set(), []
+    for text in texts:
+        spans = []
+        for start in range(len(text) - window + 1):
+            if (piece := text[start : start + window]) in seen:
+                first = spans.pop()[0] if spans and spans[-1][1] >= start else start
+                spans.append((first, start + window))
+            seen.add(piece)
+        result.append(spans)
+    return result
+
+
+def without(text, spans):
+    bounds = [0, *(place for span in spans for place in span), len(text)]
+    return b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
+
+
+def shingle_set(text, width=5):
+    words = (text or "").encode().lower().split()
+    count = max(len(words) - width + 1, bool(words))
+    return {tuple(words[start : start + width]) for start in range(count)}
+
+
+def smallest_reachable(nodes, links):
+    roots = {node: node for node in nodes}
+    for a, b in links:
+        low, high = sorted((roots[a], roots[b]))
+        if low != high:
+            roots = {node: low if root == high else root for node, root in roots.items()}
+    return roots
+
+
+def near_duplicate_roots(rows, percent):
+    sets = [(doc_id, shingle_set(text)) for doc_id, text in rows if doc_id is not None]
+    links = [
+        (a, b)
+        for (a, x), (b, y) in combinations(sets, 2)
+        if (shared := len(x & y)) and 100 * shared >= percent * (len(x) + len(y) - shared)
+    ]
+    return smallest_reachable(dict(sets), links)
