@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.llm import packing
+from gleanery.llm import packing, repeats
+from gleanery.llm.near_duplicates import NearDuplicates
 from gleanery.llm.token_files import TokenFiles
 from gleanery.llm.tokens import vocabulary_path
 from gleanery.sources.scratch import new_folder
@@ -30,3 +31,20 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     files.write(docs, vocabulary_path("byte_bpe_50k.json"), end_id=2)
     return files.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a similarity of 0.85 over five-word shingles."""
+    return NearDuplicates(threshold=0.85).components(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when strings of 100 bytes that occur earlier are removed."""
+    cleaned = repeats.remove_repeats(read_documents(spark, data_dir), min_bytes=100)
+    return cleaned.select(
+        "doc_id",
+        (F.length("kept") + repeats.removed_bytes()).alias("n_bytes"),
+        repeats.removed_bytes().alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
