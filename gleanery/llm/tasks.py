@@ -16,6 +16,7 @@ from gleanery.sources.scratch import materialize
 # Text that is worked on at once. Arrays of several words per byte then still fit the CPU's caches.
 SLICE_BYTES = 1 << 20
 
+_FULL_TASK_BYTES = 128 << 20
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -35,6 +36,16 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def in_full_tasks(rows: DataFrame) -> DataFrame:
+    """Merge small partitions, for work that gets cheaper the more of the table a task has seen.
+
+    Partitions of Spark's usual size stay as they are, and no core is left without one.
+    """
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(min(max(size // _FULL_TASK_BYTES, cores), 2**31 - 1))
+
+
 def slices(*texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Cut rows into runs of about ``size`` bytes of the given columns. No row is cut."""
     weights = sum(pc.binary_length(text).fill_null(0).to_numpy().astype(int) for text in texts)

@@ -14,7 +14,7 @@ ODD_ROWS = [
     (9001, None),
     (9002, ""),
     (9003, " \t\n"),
-    (9004, "漢字かな交じり文 🙂🙂 é   x\x00y\x1c z ΟΔΟΣ. İ\u0085 a"),
+    (9004, "漢字かな交じり文 🙂🙂 e\u0301\u00a0 \u2003x\x00y\x1c z ΟΔΟΣ. İ\u0085 a"),
     (9005, "one two"),
     (9005, "one two"),
     (9006, "same id, first text"),
@@ -24,6 +24,13 @@ ODD_ROWS = [
     (2**62, "a" * 3000),
 ]
 
+# What word splitters treat specially.
+TRICKY = [
+    *" \t\n\r\x0b\x1c\x85\xa0\u2003\u2028\u3000,.;!?'aZséÉßµ1Σİ\u0301漢🙂",
+    "'ll",
+    "<|endoftext|>",
+]
+
 # Names that the operators use for results or on the way.
 CLASHING = "score ids start end spans offset key size row kept label component_id tie".split()
 
