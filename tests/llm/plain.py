@@ -1,7 +1,9 @@
 """Brute-force versions of the operators, for one machine and small input."""
 
+import re
 import struct
 from itertools import combinations
+from operator import mul
 
 from tokenizers import Tokenizer
 
@@ -63,3 +65,28 @@ def near_duplicate_roots(rows, percent):
         if (shared := len(x & y)) and 100 * shared >= percent * (len(x) + len(y) - shared)
     ]
     return smallest_reachable(dict(sets), links)
+
+
+def secret_spans(text):
+    assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+    rules = [
+        ("assign", re.compile(assignment + "([A-Za-z0-9+/_.=-]+)", re.I | re.A), 2, 6),
+        ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
+        ("hex", re.compile("[0-9a-f]+"), 0, 24),
+    ]
+    found = [
+        (kind, *match.span(group))
+        for kind, pattern, group, length in rules
+        for match in pattern.finditer(text or "")
+        if len(match[group]) >= length
+    ]
+    return sorted(found, key=lambda span: span[1])
+
+
+def best_matches(queries, vectors, k):
+    """Query id, rank, vector id and score."""
+    found = []
+    for own, query in queries:
+        scores = [(-sum(map(mul, query, v)), other) for other, v in vectors if other != own]
+        found += [(own, rank, other, -s) for rank, (s, other) in enumerate(sorted(scores)[:k], 1)]
+    return sorted(found)
