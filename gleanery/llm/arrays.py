@@ -62,12 +62,18 @@ class Ragged:
 
     def distinct(self) -> "Ragged":
         """Each row as a sorted set."""
+        return self.tally()[0]
+
+    def tally(self) -> tuple["Ragged", np.ndarray]:
+        """Each row as a sorted set, and how often the row holds each of its values."""
         ordered = Ragged(self.values.copy(), self.offsets)
         for row in ordered:
             row.sort()
         fresh = np.append(run_starts(ordered.values), True)
         fresh[self.offsets] = True
-        return Ragged(ordered.values[fresh[:-1]], offsets_of(fresh)[self.offsets])
+        firsts = np.flatnonzero(fresh)
+        sets = Ragged(ordered.values[firsts[:-1]], firsts.searchsorted(self.offsets))
+        return sets, np.diff(firsts)
 
     def sums(self, terms: np.ndarray) -> np.ndarray:
         """Each row's total of ``terms``, which has an entry for every value."""

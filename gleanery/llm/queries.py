@@ -1,10 +1,14 @@
 """The corpus operators with production parameters, bound to a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.llm import packing, repeats
+from gleanery.llm import byte_bpe, packing, quality, repeats, secret_scan, toxicity, vector_search
+from gleanery.llm.learning import Classifier
 from gleanery.llm.near_duplicates import NearDuplicates
+from gleanery.llm.randomness import RandomnessModel, samples_from
 from gleanery.llm.token_files import TokenFiles
 from gleanery.llm.tokens import vocabulary_path
 from gleanery.sources.scratch import new_folder
@@ -15,6 +19,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", spread=True)
 
 
+def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     docs = read_documents(spark, data_dir)
@@ -48,3 +56,74 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document; the number of ids, and digests of ids and decoded bytes."""
+    ranks = byte_bpe.read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    as_integers = {rank.to_bytes(4, "little"): rank for rank in ranks.values()}
+    return byte_bpe.encode(read_documents(spark, data_dir), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_bpe.decode("ids", as_integers), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: how many each rule finds, and the spans of rules and models."""
+    docs = read_documents(spark, data_dir)
+    scanned = secret_scan.find_secrets(docs, RandomnessModel.fit(samples_from(docs)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.format_string("%s:%d:%d", s.kind, s.start, s.end))
+        return F.array_join(spans, ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.RULES),
+        F.sha2(listed(of_kinds(*secret_scan.RULES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products among all embeddings, for every fiftieth of them."""
+    vector = vector_search.quantize("embedding", 256).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    return vector_search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen a third of the labels."""
+    return _scores(spark, data_dir, toxicity.fit, "toxic", _fold(3) == 1, threshold=0.7)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, by a model that has not seen a fifth of the labels."""
+    return _scores(spark, data_dir, quality.fit, "quality", _fold(5) == 0, threshold=0.3)
+
+
+def _fold(count: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % count
+
+
+def _scores(
+    spark: SparkSession,
+    data_dir: str,
+    fit: Callable[[DataFrame, DataFrame], Classifier],
+    label: str,
+    held_out: Column,
+    threshold: float,
+) -> DataFrame:
+    docs = read_documents(spark, data_dir)
+    classifier = fit(docs, read_labels(spark, data_dir, label).where(~held_out))
+    return classifier.score(docs).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
