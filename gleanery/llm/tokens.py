@@ -5,9 +5,10 @@ word. Texts are cut there, and the ids of the chunks in between are remembered.
 """
 
 import os
+import re
 import string
+import struct
 from collections.abc import Callable
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,8 @@ TOKEN_SLICE_BYTES = 2 << 20
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _BYTES_PER_CACHE_ENTRY = 130
-_CHUNKS_PER_CALL = 512
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 # A tokenizer that gives this text other ids in chunks than whole gets whole texts.
 _PROBE = "It's  one,two. A\n\n b:c; d!? é   12 345\tx \r\nΣΑΣ of the.\nab.c (d) 'll  "
 
@@ -51,12 +53,7 @@ def chunk_borders(texts: Ragged) -> np.ndarray:
 class ChunkCache:
     """Replaces each chunk of a text by the numbers that ``translate`` gave when it first saw it."""
 
-    def __init__(
-        self,
-        translate: Callable[[list[bytes]], list[bytes]],
-        dtype: str,
-        max_bytes: int = 128 << 20,
-    ):
+    def __init__(self, translate: Callable[[bytes], bytes], dtype: str, max_bytes: int = 128 << 20):
         self._translate, self._dtype, self._max_bytes = translate, dtype, max_bytes
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
@@ -72,10 +69,10 @@ class ChunkCache:
         chunks = Ragged(texts.values, borders).to_binary().dictionary_encode()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._known.get, distinct))
-        missing = [place for place, numbers in enumerate(found) if numbers is None]
-        for place, numbers in zip(missing, self._translate([distinct[p] for p in missing])):
-            found[place] = self._known[distinct[place]] = numbers
-            self._bytes += _BYTES_PER_CACHE_ENTRY + len(distinct[place]) + len(numbers)
+        for place in [place for place, numbers in enumerate(found) if numbers is None]:
+            chunk = distinct[place]
+            found[place] = self._known[chunk] = self._translate(chunk)
+            self._bytes += _BYTES_PER_CACHE_ENTRY + len(chunk) + len(found[place])
         numbers = Ragged.of_binary(pa.array(found, pa.binary()).take(chunks.indices), self._dtype)
         return Ragged(numbers.values, numbers.offsets[np.searchsorted(borders, texts.offsets)])
 
@@ -91,7 +88,8 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = ChunkCache(self._encode_chunks, "<u4")
+        self._model, self._spelling = self._tokenizer.model, _spelling(self._tokenizer)
+        self._cache = ChunkCache(self._encode_chunk, "<u4")
         probe = Ragged.of_binary(pa.array([_PROBE.encode()]))
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._may_cut = self._cache.apply(probe, chunk_borders(probe)).values.tolist() == whole
@@ -101,15 +99,32 @@ class Encoder:
         self._cache.make_room()
         return self._cache.apply(texts, chunk_borders(texts) if self._may_cut else texts.offsets)
 
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        encoded = []
-        for group in batched(chunks, _CHUNKS_PER_CALL):
-            words = [chunk.decode(errors="replace") for chunk in group]
-            found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            owners = np.array(found.word_ids, np.int64)
-            ids = Ragged.of_rows(np.array(found.ids, "<u4"), owners, len(group))
-            encoded += ids.to_binary().to_numpy(zero_copy_only=False).tolist()
-        return encoded
+    def _encode_chunk(self, chunk: bytes) -> bytes:
+        text = chunk.decode(errors="replace")
+        if self._spelling and _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the tokenizer spells a plain word for its model, if it does so letter by letter.
+
+    Such a word can go straight to the model, which is three times as fast as the whole pipeline.
+    """
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    if tokenizer.pre_tokenizer is None or not all(
+        token.special for token in tokenizer.get_added_tokens_decoder().values()
+    ):
+        return None
+    spelling = {ord(letter): "".join(prepared(letter)) for letter in f" {_LETTERS}"}
+    words = _LETTERS * 2, f" {_LETTERS * 2}"
+    return spelling if all(prepared(word) == [word.translate(spelling)] for word in words) else None
 
 
 class Vocabulary:

@@ -6,8 +6,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from gleanery.llm.arrays import Ragged
 from gleanery.llm.tokens import ChunkCache, Encoder, chunk_borders
+from tests.llm.corpora import TRICKY
 
-TRICKY = [*" \t\n\r\x0b\x1c\x85\xa0  　,.;!?'aZsé1Σİ́漢🙂", "'ll", "<|endoftext|>"]
 tricky_texts = st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join), max_size=5)
 
 
@@ -40,7 +40,7 @@ def test_a_tokenizer_that_minds_the_cuts_gets_whole_texts(vocabulary):
 
 def test_the_cache_asks_once_about_a_chunk_until_it_is_full():
     asked = []
-    cache = ChunkCache(lambda chunks: asked.extend(chunks) or chunks, "u1", max_bytes=1)
+    cache = ChunkCache(lambda chunk: asked.append(chunk) or chunk, "u1", max_bytes=1)
     texts = Ragged.of_binary(pa.array([b"to be or", b"to be"]))
     for _ in range(2):
         assert cache.apply(texts, chunk_borders(texts)).to_binary() == texts.to_binary()
