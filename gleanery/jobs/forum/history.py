@@ -15,15 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.jobs.forum.digest import apply_digest, make_digest
-from gleanery.jobs.forum.rules import (
-    EVENT_SCHEMA,
-    POSITION,
-    STORED,
-    Event,
-    advance,
-    make_event,
-    moved,
-)
+from gleanery.jobs.forum.rules import EVENT_SCHEMA, POSITION, STORED, Event, advance, make_event
 from gleanery.operators.apply import fold_sorted
 from gleanery.operators.ordered import Slices
 from gleanery.sources.tables import conform
@@ -43,7 +35,7 @@ class _Digest(NamedTuple):
 
 
 class History:
-    """New events, and the stored states of their posts, each of which lies before all of them."""
+    """New events, and the stored states of their posts. Having no position, those come first."""
 
     def __init__(self, events: DataFrame, stored: DataFrame, view_threshold: int):
         if view_threshold < 0:
@@ -58,11 +50,11 @@ class History:
         self._sliced = self._slices.numbered(rows.where(self._slices.is_cut()).distinct(), "slice")
 
     def final_states(self) -> DataFrame:
-        """Each stored post's state, positioned at the last of its events."""
+        """The last state of each post that the events change."""
         states = self._fold(self._ordinary, ["url"], _final_state)
         if self._slices:
             states = states.union(self._chained().where(F.col("slice").isNull()))
-        return states
+        return states.where(F.col("kind") != STORED)
 
     def changes(self) -> DataFrame:
         """The state after every event that changes one, with the change as its ``kind``."""
@@ -92,7 +84,7 @@ def _final_state(rows: Iterable[tuple], threshold: int) -> Iterator[Event]:
     for event in _events(rows):
         post = advance(post, event, threshold) or post
     if post:
-        yield moved(post, event)
+        yield post
 
 
 def _changes(rows: Iterable[tuple], threshold: int) -> Iterator[Event]:
@@ -118,4 +110,4 @@ def _chain(rows: Iterable[tuple], threshold: int) -> Iterator[Event]:
         for digest in digests:
             post = apply_digest(post, digest.steps, threshold)
     if post:
-        yield moved(post, digest, slice=None)
+        yield post._replace(slice=None)

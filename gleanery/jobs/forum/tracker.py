@@ -1,8 +1,6 @@
 """The tracker: a stored table with one row per post, which says whose page is worth reading."""
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import signed_integer
@@ -13,82 +11,66 @@ from gleanery.operators.apply import NARROW_ROWS
 from gleanery.operators.ranking import latest_per_key
 from gleanery.session import temporary_settings
 from gleanery.sources.scratch import materialize
-from gleanery.sources.stores import GrowingTable, SnapshotTable
-
-COLUMNS = [
-    "url",
-    "post_id",
-    "status",
-    "comment_count",
-    "view_count",
-    "created_at",
-    "checked_at",
-    "keywords",
-]
+from gleanery.sources.stores import GrowingTable, KeyedTable
+
 POST_SCHEMA = """
     url string, post_id string, status string, comment_count bigint, view_count bigint,
     created_at timestamp_ntz, checked_at timestamp_ntz, keywords array<string>
 """
 
-# Each row also remembers the position up to which the post's events have been applied.
-_STORED_SCHEMA = f"{POST_SCHEMA}, tick timestamp_ntz, arrival bigint, item int"
+# What tells an event from all others, whenever it comes.
+_RECEIPT_SCHEMA = "arrival bigint, item int, kind string"
 _ACKNOWLEDGED = ("status", "comment_count", "view_count", "created_at", "checked_at")
 
 
-class Skipped(NamedTuple):
-    """What a load left out: rows without url, status or check time, and outdated events."""
-
-    unusable: DataFrame
-    outdated: DataFrame
-
-
 class Tracker:
     """The tracker stored under ``path``; a missing one is empty.
 
-    An event at or before the position that its post has reached is outdated and is not applied,
-    which makes every load repeatable. Feed one tracker in one order: by check time or by arrival.
+    It remembers which events it has had, so every load can be repeated. An event that it has not
+    had is applied with its load, however late that is. A change writes only the posts it affects.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._table = SnapshotTable(spark, f"{path}/posts", _STORED_SCHEMA)
+        self._table = KeyedTable(spark, f"{path}/posts", POST_SCHEMA, ["url"], _RECEIPT_SCHEMA)
         self._unusable = GrowingTable(spark, f"{path}/unusable", SIGHTING_SCHEMA)
 
     def posts(self) -> DataFrame:
-        return self._table.read().select(*COLUMNS)
+        return self._table.read()
 
     def pending(self) -> DataFrame:
         """The posts that need a detail read. Failed and banned ones are tried again."""
         return self.posts().where(F.col("status") != UNCHANGED)
 
-    def upsert(self, sightings: DataFrame, view_threshold: int) -> Skipped:
+    def upsert(self, sightings: DataFrame, view_threshold: int) -> DataFrame:
         """Merge a load of sightings in the order of their check times.
 
         A post is updated when its views have risen by more than ``view_threshold``, its comments
-        have risen, or a new phrase found it. Unusable rows are kept in ``<path>/unusable``.
+        have risen, or a new phrase found it. Rows without url, status or check time are skipped;
+        they are returned, and kept in ``<path>/unusable``.
         """
         unusable = sightings.where(~is_usable()).distinct()
         self._unusable.append_new(unusable, ["seq"])
-        events = as_events(sightings, "seq", None, by_time=True)
-        return Skipped(unusable, self.merge(events, view_threshold))
+        self.merge(as_events(sightings, "seq", None, by_time=True), view_threshold)
+        return unusable
 
-    def merge(self, events: DataFrame, view_threshold: int) -> DataFrame:
-        """Apply events and store the result. Returns the outdated ones."""
-        history, outdated = self._history(events, view_threshold)
-        untouched = self._table.read().join(events.select("url").distinct(), "url", "left_anti")
+    def merge(self, events: DataFrame, view_threshold: int) -> None:
+        """Apply the events that are new, and store the result."""
+        new = self.unseen(events)
         with temporary_settings(self._spark, NARROW_ROWS):
-            self._table.write(untouched.union(history.final_states().select(*untouched.columns)))
-        return outdated
+            self._table.upsert(self._history(new, view_threshold).final_states(), new)
 
-    def changes(self, events: DataFrame, view_threshold: int) -> DataFrame:
-        """Every change that the events cause, without storing any; see ``commit``."""
-        history, _ = self._history(events, view_threshold)
-        with temporary_settings(events.sparkSession, NARROW_ROWS):
-            return materialize(history.changes())
+    def unseen(self, events: DataFrame) -> DataFrame:
+        return self._table.unseen(events)
 
-    def commit(self, changes: DataFrame) -> None:
+    def changes(self, unseen: DataFrame, view_threshold: int) -> DataFrame:
+        """Every change that new events cause, without storing any; see ``commit``."""
+        with temporary_settings(unseen.sparkSession, NARROW_ROWS):
+            return materialize(self._history(unseen, view_threshold).changes())
+
+    def commit(self, unseen: DataFrame, changes: DataFrame) -> None:
         """Store the states that the changes end in, once whatever they call for has been done."""
-        self._table.upsert(latest_per_key(changes, ["url"], POSITION), ["url"])
+        self._table.upsert(latest_per_key(changes, ["url"], POSITION), unseen)
 
     def take(self, size: int) -> DataFrame:
         """Hand out the ``size`` longest-waiting changed posts, and mark them as unchanged."""
@@ -112,23 +94,11 @@ class Tracker:
         """
         given = [name for name in _ACKNOWLEDGED if name in outcomes.columns]
         single = latest_per_key(outcomes, ["url"], given[::-1])
-        joined = self._table.read().join(
-            single.select("url", F.struct(*given).alias("new")), "url", "left"
-        )
-        self._table.write(joined.withColumns({c: F.coalesce(f"new.{c}", c) for c in given}))
-
-    def _history(self, events: DataFrame, view_threshold: int) -> tuple[History, DataFrame]:
-        stored, outdated = self._table.read(), events.limit(0)
-        touched = stored.join(events.select("url").distinct(), "url", "left_semi")
-        if self._table.exists():
-            # Normally a load lies wholly after what is stored, and no event has to be joined.
-            ahead = stored.where(_position() >= events.agg(F.min(_position())).scalar())
-            if not ahead.isEmpty():
-                marks = ahead.select(F.col("url").alias("_url"), _position().alias("_reached"))
-                passed = (F.col("url") == F.col("_url")) & (_position() <= F.col("_reached"))
-                outdated = events.join(marks, passed, "left_semi")
-                events = events.join(marks, passed, "left_anti")
-        return History(events, touched, view_threshold), outdated
+        joined = self.posts().join(single.select("url", F.struct(*given).alias("new")), "url")
+        self._table.upsert(joined.withColumns({c: F.coalesce(f"new.{c}", c) for c in given}))
+
+    def _history(self, events: DataFrame, view_threshold: int) -> History:
+        return History(events, self._table.matching(events), view_threshold)
 
 
 def reading_outcomes(threads: DataFrame) -> DataFrame:
@@ -146,7 +116,3 @@ def reading_outcomes(threads: DataFrame) -> DataFrame:
         *(F.when(success, F.col(name)).alias(name) for name in ("created_at", *counts)),
         F.when(~success, F.col("checked_at")).alias("checked_at"),
     )
-
-
-def _position() -> Column:
-    return F.struct(*POSITION)

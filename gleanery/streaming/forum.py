@@ -3,7 +3,7 @@
 The posts' state is the stored tracker, not Spark's state store. Other jobs can then read and
 acknowledge it, and a pinned post is shared between tasks in a stream as it is in a batch.
 Every batch writes its output first and the tracker last, so one that is replayed after a stop
-either finds the tracker as it was or finds its events outdated.
+either finds the tracker as it was or finds that it has had its events.
 """
 
 from datetime import timedelta
@@ -41,9 +41,10 @@ def start_tracking(
     recent = stream.where(F.coalesce(is_recent(max_age), F.lit(True)))
 
     def track(events: DataFrame, batch: int) -> None:
-        changes = tracker.changes(materialize(events), view_threshold)
+        unseen = tracker.unseen(materialize(events, reader=spark))
+        changes = tracker.changes(unseen, view_threshold)
         log.write(changes.withColumnsRenamed({"arrival": "seq", "kind": "action"}), batch)
-        tracker.commit(changes)
+        tracker.commit(unseen, changes)
 
     events = as_events(recent, "seq", None, by_time=False)
     return start_batches(events, track, sightings, f"{path}/checkpoint")

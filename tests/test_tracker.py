@@ -1,5 +1,6 @@
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -49,18 +50,49 @@ def test_successive_and_repeated_loads_equal_one_load(tracker, load):
         for n, url in enumerate(random.choices("hhhhhhabc", k=150))
     ]
     load(*rows[:70], threshold=4)
-    overlapping = load(*rows[40:], threshold=4)
-    assert tuples(overlapping.outdated, "arrival") == [(n,) for n in range(40, 70)]
+    load(*rows[40:], threshold=4)
     load(*rows, threshold=4)
     assert_same_rows(records(tracker.posts()), list(plain_tracker.upsert(rows, 4).values()))
 
 
+def test_a_late_sighting_is_applied_once_whatever_its_number_and_time(tracker, load):
+    late = sighting(5, 90, keyword="b")
+    load(sighting(10))
+    load(late)
+    assert tuples(tracker.posts(), "view_count", "keywords") == [(90, ["a", "b"])]
+    load(late, sighting(10), threshold=0)
+    assert tuples(tracker.posts(), "view_count", "keywords") == [(90, ["a", "b"])]
+
+
+def test_a_change_writes_only_the_posts_that_it_affects(spark, tmp_path, tracker):
+    def sightings(first, count, views):
+        template = frame(spark, SIGHTING_SCHEMA, [sighting(0, views)])
+        numbers = template.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        return numbers.withColumns({"seq": F.col("n") + first, "url": F.col("n").cast("string")})
+
+    def rows_written():
+        files = tmp_path.glob("tracker/posts/*/[fc]*/*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    tracker.upsert(sightings(0, 100_000, 100), 10)
+    steps = [
+        lambda: tracker.upsert(sightings(100_000, 100, 200), 10),
+        lambda: tracker.take(100),
+        lambda: tracker.set_status(sightings(0, 100, 0).select("url"), "FAILED"),
+    ]
+    for done, step in enumerate(steps, 1):
+        step()
+        assert rows_written() == 100_000 + 100 * done
+    assert tracker.posts().count() == 100_000
+    assert tracker.posts().where("status = 'FAILED' AND view_count = 200").count() == 100
+
+
 def test_unusable_rows_are_reported_and_kept_once(spark, tmp_path, load):
     rows = [sighting(1, url=None), sighting(2, status=None), sighting(3, checked_at=None)]
     load(*rows, *rows)
     skipped = load(*rows, sighting(4))
     kept = spark.read.parquet(str(tmp_path / "tracker" / "unusable"))
-    assert tuples(skipped.unusable, "seq") == tuples(kept, "seq") == [(1,), (2,), (3,)]
+    assert tuples(skipped, "seq") == tuples(kept, "seq") == [(1,), (2,), (3,)]
 
 
 def test_each_batch_takes_other_posts_and_never_a_failed_one(tracker, load):
