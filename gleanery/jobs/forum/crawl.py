@@ -15,6 +15,7 @@ from gleanery.jobs.forum.pages import (
 )
 from gleanery.jobs.forum.threads import comments_held
 from gleanery.operators.relational import numbered_items
+from gleanery.operators.scrape import unbroken
 from gleanery.sources.files import write_dataset
 from gleanery.sources.scratch import materialize
 from gleanery.sources.stores import publish
@@ -36,19 +37,21 @@ def crawl_keywords(pages: DataFrame, output: str, site: ForumSite = ForumSite())
     links = materialize(result_links(pages, site))
     linked_pages = latest_pages(delivered(pages, "post"), links).select("url", "html")
     articles = materialize(read_posts(linked_pages, site))
-    posts = links.join(articles, "url").select(
+    posts = unbroken(links).join(articles, "url").select(
         "keyword", "url", *ARTICLE_COLUMNS, comments_held().alias("comments_saved")
     )
     comments = numbered_items(articles, F.col("comments"), ["post_id", "url"])
+    errors = articles.select("url", F.col("error").alias("of_post"))
+    tried = links.join(errors, "url", "left").withColumn("error", F.coalesce("error", "of_post"))
     return Crawl(
         write_dataset(posts, f"{output}/posts", mode="overwrite"),
         write_dataset(comments, f"{output}/comments", mode="overwrite"),
-        publish(failed_links(links, pages), f"{output}/failed_links"),
+        publish(failed_links(tried, pages), f"{output}/failed_links"),
     )
 
 
 def failed_links(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """The links whose page is ``missing``, or was ``refused`` every time it was requested."""
+    """The links whose page is ``broken`` or ``missing``, or was ``refused`` every time."""
     attempts = pages.where(F.col("kind") == "post").groupBy("url")
     answered = F.col("answered")
     return (
@@ -56,7 +59,10 @@ def failed_links(links: DataFrame, pages: DataFrame) -> DataFrame:
         .select(
             "keyword",
             "url",
-            F.when(answered.isNull(), "missing").when(~answered, "refused").alias("problem"),
+            F.when(F.col("error").isNotNull(), "broken")
+            .when(answered.isNull(), "missing")
+            .when(~answered, "refused")
+            .alias("problem"),
         )
         .dropna(subset=["problem"])
     )

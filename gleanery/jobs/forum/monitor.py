@@ -18,7 +18,7 @@ from gleanery.sources.stores import GrowingTable
 _COUNTS = ("view_count", "comment_count")
 _ITEM_SCHEMA = """
     page_id bigint, pos int, url string, post_id string, comment_count bigint, view_count bigint,
-    created_at timestamp_ntz, checked_at timestamp_ntz, keyword string
+    created_at timestamp_ntz, checked_at timestamp_ntz, keyword string, error string
 """
 
 
@@ -70,13 +70,13 @@ class ForumMonitor:
         place = position("page_id", None, by_time=False)
         outcomes = readings.select("url", "status", *_COUNTS, F.lit(READING).alias("kind"), *place)
         sightings = self._sightings(pages, by_time=False)
-        events = sightings.unionByName(outcomes, allowMissingColumns=True)
+        events = self.tracker.unseen(sightings.unionByName(outcomes, allowMissingColumns=True))
         changes = self.tracker.changes(events, view_threshold)
         saves = changes.where(F.col("kind") == SAVE).select(
             F.col("arrival").alias("page_id"), F.struct("*").alias("tracked")
         )
         self._save(readings.join(saves, "page_id"))
-        self.tracker.commit(changes)
+        self.tracker.commit(events, changes)
 
     def posts_with_latest_save(self) -> DataFrame:
         """The tracker, with each post's number of ``saves`` and some columns of the last one."""
@@ -92,9 +92,10 @@ class ForumMonitor:
         return self.tracker.posts().join(saved, "url", "left").fillna({"saves": 0})
 
     def _sightings(self, pages: DataFrame, by_time: bool) -> DataFrame:
-        """The listed posts as tracker events. Items that lack a field go to the quarantine."""
+        """The listed posts as tracker events. Broken items and pages go to the quarantine."""
         items = materialize(search_results(pages, self._site)).withColumn("status", F.lit(CHANGED))
-        self.quarantine.append_new(items.where(~is_complete()), ["page_id", "pos"])
+        unfit = items.where(~is_complete()).fillna({"pos": 0})
+        self.quarantine.append_new(unfit, ["page_id", "pos"])
         return as_events(items.where(is_recent(self._max_age)), "page_id", "pos", by_time)
 
     def _readings(self, post_pages: DataFrame) -> DataFrame:
@@ -104,7 +105,11 @@ class ForumMonitor:
         unreadable = F.col("title").isNull() | F.col("content").isNull()
         status = F.when(~is_delivered(), BANNED).when(unreadable, FAILED).otherwise(UNCHANGED)
         posts = read_posts(post_pages.select(*kept, body), self._site)
-        return materialize(posts.withColumn("status", status))
+        readings = materialize(posts.withColumn("status", status))
+        broken = readings.where(F.col("error").isNotNull()).withColumn("pos", F.lit(0))
+        if not broken.isEmpty():
+            self.quarantine.append_new(broken, ["page_id", "pos"])
+        return readings
 
     def _save(self, readings: DataFrame) -> None:
         """Archive readings as thread records. ``tracked`` supplies what a page lacks."""

@@ -1,4 +1,7 @@
-"""Typed records from a forum's landed search and post pages."""
+"""Typed records from a forum's landed search and post pages.
+
+A page that breaks the reader gives one row, whose ``error`` says why and whose fields are null.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,8 +14,7 @@ from gleanery.functions.text import percent_encode, trim
 from gleanery.functions.times import exact_time, first_time
 from gleanery.jobs.fetches import delivered
 from gleanery.operators.ranking import latest_per_key
-from gleanery.operators.relational import numbered_items
-from gleanery.operators.scrape import LINES, Field, attribute, each, first, scrape
+from gleanery.operators.scrape import LINES, Field, attribute, each, first, items_or_error, scrape
 from gleanery.sources.scratch import materialize
 
 PAGE_SCHEMA = """
@@ -60,6 +62,11 @@ class ForumSite:
     comment_time: str = "span.timestamp"
     comment_likes: str = "div.comment_content_symph strong"
 
+    def search_url(self, keyword: str, page_no: str) -> Column:
+        """The address of a result page, from the columns of these names."""
+        path = F.format_string(self.search_path, percent_encode(F.col(keyword)), page_no)
+        return F.concat(F.lit(self.address), path)
+
 
 def latest_pages(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     """The latest page of each ``url`` of ``wanted``. They are chosen without touching any HTML."""
@@ -78,50 +85,61 @@ def search_urls(
     sets = word_lists.where(F.col("kind") == "keyword_set")
     keywords = F.explode_outer(F.array_distinct(F.array_compact("words")))
     found = F.col("keyword").isNotNull()
-    path = F.format_string(site.search_path, percent_encode(F.col("keyword")), "page_no")
     return (
         requests.distinct()
         .join(sets, F.col("set_name") == F.col("list_name"), "left")
         .select("set_name", keywords.alias("keyword"))
         .withColumn("page_no", F.explode_outer(F.when(found, F.lit(list(page_numbers)))))
-        .withColumn("url", F.when(found, F.concat(F.lit(site.address), path)))
+        .withColumn("url", F.when(found, site.search_url("keyword", "page_no")))
     )
 
 
-def search_results(pages: DataFrame, site: ForumSite) -> DataFrame:
-    """One row per post listed on a search page. A page past the last has no pager and gives none.
+def read_listings(pages: DataFrame, site: ForumSite) -> DataFrame:
+    """Replace ``html`` by ``items``, the listed posts; null past the last page, which has no pager.
 
     A missing or unreadable field is null, except that no comment counter means no comments.
     """
-    item = {
+    fields = {
         "href": first(site.item_link, attribute("href")),
         "post_id": attribute(site.item_id_attribute),
         "comments": first(site.item_comments),
         "views": first(site.item_views),
         "time": first(site.item_time),
     }
-    kept = ["page_id", "fetched_at", "request_key"]
-    fields = {"pager": first(site.active_pager), "items": each(site.item, item)}
-    scraped = scrape(delivered(pages, "search").select(*kept, "html"), "html", fields)
-    return numbered_items(scraped.dropna(subset=["pager"]), F.col("items"), kept).select(
-        "page_id",
-        "pos",
-        F.concat(F.lit(site.address), "href").alias("url"),
-        "post_id",
-        _optional_count(F.col("comments")).alias("comment_count"),
-        abbreviated_count(trim(F.col("views"))).alias("view_count"),
-        exact_time(trim(F.col("time"))).alias("created_at"),
-        F.col("fetched_at").alias("checked_at"),
-        F.col("request_key").alias("keyword"),
-    )
+
+    def typed(item: Column) -> Column:
+        return F.struct(
+            F.concat(F.lit(site.address), item["href"]).alias("url"),
+            item["post_id"].alias("post_id"),
+            _optional_count(item["comments"]).alias("comment_count"),
+            abbreviated_count(trim(item["views"])).alias("view_count"),
+            exact_time(trim(item["time"])).alias("created_at"),
+        )
+
+    wanted = {"pager": first(site.active_pager), "items": each(site.item, fields)}
+    items = F.when(F.col("pager").isNotNull(), F.transform("items", typed))
+    return scrape(pages, "html", wanted).withColumn("items", items).drop("pager")
+
+
+def search_results(pages: DataFrame, site: ForumSite) -> DataFrame:
+    """One row per post that a delivered search page lists."""
+    poll = {"fetched_at": "checked_at", "request_key": "keyword"}
+    listings = read_listings(delivered(pages, "search").select("page_id", *poll, "html"), site)
+    rows = items_or_error(listings, F.col("items"), ["page_id", *poll])
+    return rows.select(*(c for c in rows.columns if c not in poll), *poll).withColumnsRenamed(poll)
 
 
 def result_links(pages: DataFrame, site: ForumSite) -> DataFrame:
-    """The distinct ``(keyword, url)`` of all result links, on pages with or without a pager."""
+    """The distinct ``(keyword, url)`` of all result links, on pages with or without a pager.
+
+    A page that broke is listed under its own url.
+    """
     links = each(f"{site.item_link}[href]", {"href": attribute("href")})
-    searches = delivered(pages, "search").select(F.col("request_key").alias("keyword"), "html")
-    hrefs = scrape(searches, "html", {"links": links}).select("keyword", F.inline("links"))
-    return hrefs.select("keyword", F.concat(F.lit(site.address), "href").alias("url")).distinct()
+    searches = delivered(pages, "search").selectExpr("request_key AS keyword", "url", "html")
+    scraped = scrape(searches, "html", {"links": links})
+    url = F.coalesce(F.concat(F.lit(site.address), "href"), "url").alias("url")
+    hrefs = items_or_error(scraped, F.col("links"), ["keyword", "url"])
+    return hrefs.select("keyword", url, "error").distinct()
 
 
 def read_posts(pages: DataFrame, site: ForumSite) -> DataFrame:
@@ -133,15 +151,15 @@ def read_posts(pages: DataFrame, site: ForumSite) -> DataFrame:
 def post_articles(pages: DataFrame, site: ForumSite) -> DataFrame:
     """One article per delivered post page. Absent like and comment counters are 0."""
     posts = delivered(pages, "post").select("page_id", "url", "html")
-    return scrape(posts, "html", _article_fields(site)).withColumns(_typed_article()).drop("error")
+    return scrape(posts, "html", _article_fields(site)).withColumns(_typed_article())
 
 
 def post_comments(pages: DataFrame, site: ForumSite) -> DataFrame:
     """The comments of each delivered post page that are not blocked, in page order."""
     posts = delivered(pages, "post").select("page_id", "url", "html")
     scraped = scrape(posts, "html", _comment_fields(site))
-    return numbered_items(scraped, _typed_comments(site), ["page_id", "url"]).select(
-        "page_id", "pos", "url", "content", "created_at", "like_count", "dislike_count"
+    return items_or_error(scraped, _typed_comments(site), ["page_id", "url"]).select(
+        "page_id", "pos", "url", "content", "created_at", "like_count", "dislike_count", "error"
     )
 
 
@@ -158,12 +176,13 @@ def _article_fields(site: ForumSite) -> dict[str, Field]:
 
 
 def _typed_article() -> dict[str, Column]:
+    was_read = F.col("error").isNull()
     return {
         "title": trim(F.col("title")),
         "created_at": first_time(F.col("created_at")),
         "view_count": digits(trim(F.col("view_count"))),
-        "like_count": _optional_count(F.col("like_count")),
-        "comment_count": _optional_count(F.col("comment_count")),
+        "like_count": F.when(was_read, _optional_count(F.col("like_count"))),
+        "comment_count": F.when(was_read, _optional_count(F.col("comment_count"))),
     }
 
 

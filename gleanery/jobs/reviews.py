@@ -13,15 +13,16 @@ from gleanery.operators.scrape import CELLS, each, first, scrape, text_without
 from gleanery.operators.terms import top_nouns
 from gleanery.sources.files import read_csv, write_csv
 from gleanery.sources.scratch import materialize
-from gleanery.sources.stores import Batches, BatchLog, SnapshotTable
+from gleanery.sources.stores import Batches, BatchLog, GrowingTable, SnapshotTable
 
-REVIEW_SCHEMA = """
-    teacher_id string, review_no string, teacher_name string, review_text string, review_date string
-"""
 CSV_SCHEMA = "teacher_name string, no string, text string, date string"
 
 _KEY = ["teacher_id", "review_no"]
+_LEDGER_SCHEMA = """
+    teacher_id string, review_no string, review_text string, review_date string, batch bigint
+"""
 _NAME_SCHEMA = "teacher_id string, teacher_name string, page_id bigint"
+_BROKEN_SCHEMA = "page_id bigint, teacher_id string, page_no int, error string"
 
 
 @dataclass(frozen=True)
@@ -42,41 +43,49 @@ class ReviewExport:
 
     The CSV has no teacher ids, so each run first commits its new reviews, with their ids, as a
     batch of a ledger. The CSV files are made from the ledger, which lets a stopped run catch up.
+    Only first pages name the teacher; when one comes late, the batches that it names are renewed.
     """
 
     def __init__(self, spark: SparkSession, path: str, site: ReviewSite = ReviewSite()):
         self._spark = spark
         self._site = site
         self._csv = Batches(spark, f"{path}/csv")
-        self._ledger = BatchLog(spark, f"{path}/ledger", REVIEW_SCHEMA)
+        self._ledger = BatchLog(spark, f"{path}/ledger", _LEDGER_SCHEMA)
         self._names = SnapshotTable(spark, f"{path}/teachers", _NAME_SCHEMA)
+        self._names_in_csv = SnapshotTable(spark, f"{path}/teachers_in_csv", _NAME_SCHEMA)
+        self.broken_pages = GrowingTable(spark, f"{path}/broken_pages", _BROKEN_SCHEMA)
 
     def add_pages(self, pages: DataFrame) -> None:
         """Append the reviews of these pages that are not exported yet."""
         scraped = materialize(_scrape_pages(pages, self._site))
-        # Only first pages name the teacher, and later pages may come in a later run.
+        self.broken_pages.append_new(scraped.where(F.col("error").isNotNull()), ["page_id"])
         named = scraped.where((F.col("page_no") == 1) & F.col("teacher_name").isNotNull())
         names = self._names.read().union(named.select("teacher_id", "teacher_name", "page_id"))
         self._names.write(latest_per_key(names, ["teacher_id"], ["page_id"]))
-        unseen = _reviews(scraped, self._site).join(self.reviews(), _KEY, "left_anti")
+        unseen = _reviews(scraped, self._site).join(self._ledger.read(), _KEY, "left_anti")
         batch = max(self._ledger.batches(), default=0) + 1
-        self._ledger.write(unseen.join(self._names.read(), "teacher_id", "left"), batch)
-        self._write_missing_csv()
+        self._ledger.write(unseen.withColumn("batch", F.lit(batch)), batch)
+        self._update_csv()
 
-    def reviews(self) -> DataFrame:
-        """Every exported review with its teacher's id."""
-        return self._ledger.read()
+    def reviews(self, *batches: int) -> DataFrame:
+        """The reviews of the given batches, or of all, with their teacher's id and current name."""
+        named = self._ledger.read(*batches).join(self._names.read(), "teacher_id", "left")
+        return named.select(*_KEY, "teacher_name", "review_text", "review_date")
 
     def read_csv(self) -> DataFrame:
         return read_csv(self._spark, list(self._csv.complete().values()), CSV_SCHEMA)
 
-    def _write_missing_csv(self) -> None:
-        for batch in self._ledger.batches():
-            if target := self._csv.target(batch):
-                rows = self._ledger.read(batch).select(
-                    "teacher_name", *(F.col(f"review_{c}").alias(c) for c in ("no", "text", "date"))
-                )
-                write_csv(rows, target)
+    def _update_csv(self) -> None:
+        names, current = self._names.read(), set(self._csv.complete())
+        if current:
+            renamed = names.join(self._names_in_csv.read(), names.columns[:2], "left_anti")
+            stale = self._ledger.read().join(renamed, "teacher_id", "left_semi")
+            current -= {row.batch for row in stale.select("batch").distinct().collect()}
+        columns = [F.col(f"review_{name}").alias(name) for name in ("no", "text", "date")]
+        for batch in set(self._ledger.batches()) - current:
+            rows = self.reviews(batch).select("teacher_name", *columns)
+            write_csv(rows, self._csv.renewal(batch))
+        self._names_in_csv.write(names)
 
 
 def teacher_nouns(exported: DataFrame, word_lists: DataFrame, k: int = 200) -> DataFrame:

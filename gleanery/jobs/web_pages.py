@@ -1,25 +1,34 @@
-"""Links and tables of any web page."""
+"""Links and tables of any web page. A page that breaks gives one row, with its ``error``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import squeeze, trim
-from gleanery.operators.relational import numbered_items
-from gleanery.operators.scrape import GRID, LINK_TEXT, attribute, each, first, scrape
+from gleanery.operators.scrape import (
+    GRID,
+    LINK_TEXT,
+    attribute,
+    each,
+    first,
+    items_or_error,
+    scrape,
+    written_out,
+)
 
 
 def extract_links(pages: DataFrame, anchors: str = "a[href]") -> DataFrame:
     """The target and text of every matching anchor in ``html``, numbered within ``page_id``."""
     links = each(anchors, {"href": attribute("href"), "text": LINK_TEXT})
     scraped = scrape(pages.select("page_id", "html"), "html", {"links": links})
-    return numbered_items(scraped, F.col("links"), ["page_id"]).select(
-        "page_id", "pos", "href", trim(F.col("text")).alias("link_text")
+    return items_or_error(scraped, F.col("links"), ["page_id"]).select(
+        "page_id", "pos", "href", trim(F.col("text")).alias("link_text"), "error"
     )
 
 
 def first_tables(pages: DataFrame, html: str, table_class: str) -> DataFrame:
     """Replace ``html`` by ``table``: the raw rows of the first table of the class, or null."""
-    return scrape(pages, html, {"table": first(f"table.{table_class}", GRID)})
+    scraped = scrape(pages, html, {"table": first(f"table.{table_class}", GRID)})
+    return scraped.withColumn("table", written_out(F.col("table")))
 
 
 def cell_texts(cells: Column) -> Column:
@@ -30,5 +39,5 @@ def cell_texts(cells: Column) -> Column:
 def extract_table_rows(pages: DataFrame, key: str, html: str, table_class: str) -> DataFrame:
     """One row per row of each page's first table of the class, with its spans written out."""
     tables = first_tables(pages.select(key, html), html, table_class)
-    rows = numbered_items(tables, F.col("table"), [key], name="row_pos")
+    rows = items_or_error(tables, F.col("table"), [key]).withColumnRenamed("pos", "row_pos")
     return rows.withColumn("cells", cell_texts(F.col("cells")))

@@ -1,6 +1,7 @@
 """Looking up elements of one HTML page, on top of the standard library's parser."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -21,25 +22,14 @@ _ENDED_BY = {
 _STEP = re.compile(r"\s*(>)?\s*(\w*)((?:[.#][\w-]+|\[[\w-]+\])*)")
 
 
-class _Tag(NamedTuple):
-    name: str
-    attrs: dict[str, str | None]
-    classes: frozenset[str]
-
-
-# A site repeats the same start tags on every page, and taking them apart is most of the work.
-_known_tags: dict[str, _Tag] = {}
-_MAX_KNOWN_TAGS, _MAX_KNOWN_LENGTH = 20_000, 200
-
-
 class Element:
     """An element, as a range of its page's elements and a range of its page's text pieces."""
 
     __slots__ = "page parent tag attrs classes start end text_start text_end".split()
 
-    def __init__(self, page: "_Page", tag: _Tag, parent: "Element | None"):
-        self.page, self.parent = page, parent
-        self.tag, self.attrs, self.classes = tag
+    def __init__(self, page: "_Page", tag: str, attrs: dict, parent: "Element | None"):
+        self.page, self.parent, self.tag, self.attrs = page, parent, tag, attrs
+        self.classes = frozenset((attrs.get("class") or "").split())
         page.elements.append(self)
         self.start = self.end = len(page.elements)
         self.text_start = self.text_end = len(page.pieces)
@@ -116,8 +106,16 @@ def selector(css: str) -> Selector:
 
 def parse(html: str | None) -> Element:
     """The root above a page's elements. Unclosed tags end with their parent."""
+    try:
+        return _root(html or "")
+    except AssertionError:
+        # The standard parser refuses a ``<![`` that it does not know. Browsers see a comment there.
+        return _root(html.replace("<![", "<! ["))
+
+
+def _root(html: str) -> Element:
     page = _Page()
-    page.feed(html or "")
+    page.feed(html)
     page.close()
     page.end_from(0)
     return page.elements[0]
@@ -128,53 +126,31 @@ class _Page(HTMLParser):
         super().__init__()
         self.elements: list[Element] = []
         self.pieces: list[str] = []
-        self._open = [Element(self, _Tag("", {}, frozenset()), None)]
-        self._latest: _Tag | None = None
+        self._open = [Element(self, "", {}, None)]
+        # The depths of the open elements of each tag, so that no tag has to search for one.
+        self._depths: defaultdict[str, list[int]] = defaultdict(list, {"": [0]})
         self._in_text = False
 
     def end_from(self, depth: int) -> None:
         while len(self._open) > depth:
             element = self._open.pop()
             element.end, element.text_end = len(self.elements), len(self.pieces)
+            self._depths[element.tag].pop()
 
-    def begin(self, tag: _Tag) -> None:
+    def handle_starttag(self, tag, attrs):
         self._in_text = False
-        if ended := _ENDED_BY.get(tag.name):
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag == "table":
-                    break
-                if self._open[depth].tag in ended:
-                    self.end_from(depth)
-        element = Element(self, tag, self._open[-1])
-        if tag.name not in _VOID:
+        for ended in _ENDED_BY.get(tag, ()):
+            if self._depths[ended][-1:] > self._depths["table"][-1:]:
+                self.handle_endtag(ended)
+        element = Element(self, tag, dict(reversed(attrs)), self._open[-1])
+        if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
             self._open.append(element)
 
-    def parse_starttag(self, i):
-        text = self.rawdata[i : self.rawdata.find(">", i, i + _MAX_KNOWN_LENGTH) + 1]
-        if known := _known_tags.get(text):
-            self.begin(known)
-            return i + len(text)
-        self._latest = None
-        end = super().parse_starttag(i)
-        # Tags that close themselves or switch the parser to raw text always go the long way.
-        if self._latest and end == i + len(text) and text[-2] != "/" and not self.cdata_elem:
-            if len(_known_tags) >= _MAX_KNOWN_TAGS:
-                _known_tags.clear()
-            _known_tags[text] = self._latest
-        return end
-
-    def handle_starttag(self, tag, attrs):
-        values = dict(reversed(attrs))
-        self._latest = _Tag(tag, values, frozenset((values.get("class") or "").split()))
-        self.begin(self._latest)
-
     def handle_endtag(self, tag):
         self._in_text = False
-        depth = len(self._open) - 1
-        while depth and self._open[depth].tag != tag:
-            depth -= 1
-        if depth:
-            self.end_from(depth)
+        if depths := self._depths[tag]:
+            self.end_from(depths[-1])
 
     def handle_data(self, data):
         if self._open[-1].tag in _UNREAD:
@@ -187,11 +163,3 @@ class _Page(HTMLParser):
 
     def handle_comment(self, data):
         self._in_text = False
-
-    def updatepos(self, i, j):
-        """Skip counting lines and columns, which nothing here asks for."""
-        return j
-
-    def parse_marked_section(self, i, report=1):
-        """Read ``<![...`` as a comment, as browsers do; the base class may raise on it."""
-        return self.parse_bogus_comment(i)

@@ -4,17 +4,18 @@ Python only finds the elements and hands back their raw text, parsing each page
 its fields. Trimming, typing, filtering and flattening are left to Spark expressions.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gleanery.functions.text import WHITESPACE
 from gleanery.operators.apply import apply_to_column
 from gleanery.operators.markup import Element, parse, selector
 
-# Browsers ignore larger spans too, and a page must not be able to demand any amount of memory.
-_SPAN_LIMITS = {"colspan": 1_000, "rowspan": 65_534}
+# A table with more cells than this fits in no Spark row. Its page is marked as broken.
+_CELLS_PER_PAGE = 2**26
 
 
 class Field(NamedTuple):
@@ -33,6 +34,18 @@ def scrape(pages: DataFrame, html: str, fields: Mapping[str, Field]) -> DataFram
     return parsed.select("*", "_page.*").drop("_page")
 
 
+def items_or_error(scraped: DataFrame, items: Column, keep: Sequence[str]) -> DataFrame:
+    """One row per item with its ``pos``, and for a page that broke one with only its ``error``."""
+    rows = scraped.select(*keep, "error", F.posexplode_outer(items).alias("_index", "_item"))
+    told = rows.where(F.col("_index").isNotNull() | F.col("error").isNotNull())
+    return told.select(*keep, (F.col("_index") + 1).alias("pos"), "_item.*", "error")
+
+
+def unbroken(rows: DataFrame) -> DataFrame:
+    """The rows of the pages that could be read."""
+    return rows.where(F.col("error").isNull()).drop("error")
+
+
 def _text(element: Element) -> str:
     return "".join(element.pieces())
 
@@ -52,27 +65,52 @@ def _cells(row: Element) -> list[Element]:
 
 def _span(cell: Element, name: str) -> int:
     given = (cell.attrs.get(name) or "").strip()
-    return min(max(int(given), 1), _SPAN_LIMITS[name]) if given.isdecimal() else 1
+    return max(int(given), 1) if given.isdecimal() else 1
+
+
+class _Run(NamedTuple):
+    """Adjacent positions that one cell covers, in this row and in ``height - 1`` more."""
+
+    column: int
+    width: int
+    height: int
+    text: str
 
 
-def _grid(table: Element) -> list[dict]:
-    grid = []
-    above: dict[int, tuple[str, int]] = {}
+def _runs(cells: list[Element], above: list[_Run]) -> list[_Run]:
+    """Lay a row's cells into the positions that the cells of the row above leave free."""
+    taken = [run._replace(height=run.height - 1) for run in reversed(above) if run.height > 1]
+    runs, column = [], 0
+    for cell in cells:
+        left, height, text = _span(cell, "colspan"), _span(cell, "rowspan"), _text(cell)
+        while left:
+            free = min(left, taken[-1].column - column) if taken else left
+            runs.append(_Run(column, free, height, text) if free else taken.pop())
+            column, left = column + runs[-1].width, left - free
+    return runs + taken[::-1]
+
+
+def _grid(table: Element) -> list[tuple]:
+    grid, runs, size = [], [], 0
     for row in (e for e in table.descendants() if e.tag == "tr" and e.closest("table") is table):
-        placed = {column: (text, left - 1) for column, (text, left) in above.items() if left > 1}
-        cells, column = _cells(row), 0
-        for cell in cells:
-            entry = (_text(cell), _span(cell, "rowspan"))
-            for _ in range(_span(cell, "colspan")):
-                while column in placed:
-                    column += 1
-                placed[column] = entry
-        texts = [placed[column][0] for column in sorted(placed)]
-        grid.append({"is_header": all(cell.tag == "th" for cell in cells), "cells": texts})
-        above = placed
+        cells = _cells(row)
+        runs = _runs(cells, runs)
+        if (size := size + sum(run.width for run in runs)) > _CELLS_PER_PAGE:
+            raise ValueError("the table has more cells than a row can hold")
+        grid.append((all(cell.tag == "th" for cell in cells), [(r.text, r.width) for r in runs]))
     return grid
 
 
+def written_out(grid: Column) -> Column:
+    """A ``GRID`` as rows of ``cells``, with a text in every position that its spans cover."""
+
+    def row(packed: Column) -> Column:
+        cells = F.transform(packed["runs"], lambda run: F.array_repeat(run["text"], run["width"]))
+        return F.struct(packed["is_header"].alias("is_header"), F.flatten(cells).alias("cells"))
+
+    return F.transform(grid, row)
+
+
 # All the text inside an element, with nothing put in at tags.
 TEXT = Field(_text)
 # The trimmed, non-empty pieces of text between tags, one per line.
@@ -81,8 +119,10 @@ LINES = Field(_lines)
 LINK_TEXT = Field(_link_text)
 # The texts of a table row's own cells.
 CELLS = Field(lambda row: [_text(cell) for cell in _cells(row)], "array<string>")
-# A table's rows, with a cell's text in every position that its spans cover.
-GRID = Field(_grid, "array<struct<is_header: boolean, cells: array<string>>>")
+# A table's rows, each as runs of positions with the same text; see ``written_out``.
+GRID = Field(
+    _grid, "array<struct<is_header: boolean, runs: array<struct<text: string, width: int>>>>"
+)
 
 
 def attribute(name: str) -> Field:

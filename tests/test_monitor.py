@@ -5,9 +5,11 @@ import pytest
 from gleanery.jobs.forum.archive import Archive
 from gleanery.jobs.forum.crawl import crawl_keywords
 from gleanery.jobs.forum.monitor import ForumMonitor
-from gleanery.jobs.forum.pages import PAGE_SCHEMA
+from gleanery.jobs.forum.pages import PAGE_SCHEMA, ForumSite, post_articles
 from gleanery.jobs.forum.tracker import Tracker
-from tests.samples import SITE, at, item, post_page, search_page
+from gleanery.jobs.reviews import ReviewExport
+from gleanery.operators import scrape
+from tests.samples import SITE, at, item, post_page, review_page, search_page
 from tests.support import fail_once, frame, tuples
 
 
@@ -37,6 +39,16 @@ def test_the_search_step_follows_its_parameters_and_can_be_repeated(monitor, pag
         assert tuples(monitor.quarantine.read(), "post_id", "view_count") == [("5", None)]
 
 
+def test_late_pages_count_and_a_stream_can_follow_the_search_step(spark, monitor):
+    def landed(*rows):
+        return frame(spark, PAGE_SCHEMA, rows)
+
+    monitor.search(landed(search_page(1, item(1, "5"), fetched_at=at(10))), 10)
+    monitor.search(landed(search_page(2, item(1, "5"), keyword="b", fetched_at=at(5))), 10)
+    monitor.follow(landed(search_page(3, item(1, "500"))), 10)
+    assert tuples(monitor.tracker.posts(), "view_count", "keywords") == [(500, ["a", "b"])]
+
+
 def test_the_detail_step_loses_and_repeats_nothing_wherever_it_stops(monitor, pages, monkeypatch):
     monitor.search(pages, view_threshold=2)
     for owner, step in ((Archive, "append"), (Tracker, "acknowledge")):
@@ -63,3 +75,17 @@ def test_a_crawl_replaces_its_output_and_reports_links_without_a_page(pages, tmp
     assert tuples(crawl.comments, "post_id", "pos", "content") == [("1", 1, "hello")]
     problems = {2: "refused", 4: "missing", 5: "missing", 6: "missing"}
     assert tuples(crawl.failed_links) == [("a", f"{SITE}/p/{n}", p) for n, p in problems.items()]
+
+
+def test_pages_that_break_the_reader_are_reported(spark, monitor, tmp_path, monkeypatch):
+    monkeypatch.setattr(scrape, "parse", int)
+    rows = [search_page(1, item(1)), post_page(2, 1), review_page(3, "t", 1, "Kim")]
+    pages = frame(spark, PAGE_SCHEMA, rows)
+    monitor.follow(pages, 10)
+    assert tuples(monitor.quarantine.read().dropna(subset="error"), "page_id") == [(1,), (2,)]
+    assert tuples(post_articles(pages, ForumSite()), "like_count") == [(None,)]
+    crawl = crawl_keywords(pages, str(tmp_path / "crawl"))
+    assert tuples(crawl.failed_links) == [("a", f"{SITE}/search", "broken")]
+    export = ReviewExport(spark, str(tmp_path / "reviews"))
+    export.add_pages(pages)
+    assert tuples(export.broken_pages.read(), "page_id") == [(3,)]

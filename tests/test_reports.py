@@ -90,6 +90,18 @@ def test_later_pages_extend_the_review_csv_even_after_a_stop(spark, tmp_path, mo
     ]
 
 
+def test_a_late_first_page_names_the_earlier_reviews(spark, tmp_path, monkeypatch):
+    export = reviews.ReviewExport(spark, str(tmp_path))
+    export.add_pages(frame(spark, PAGE_SCHEMA, [review_page(1, "t", 2, "Home", (1, "old"))]))
+    first = frame(spark, PAGE_SCHEMA, [review_page(2, "t", 1, "Kim", (2, "new"))])
+    with fail_once(monkeypatch, reviews, "write_csv"):
+        export.add_pages(first)
+    export.add_pages(first)
+    named = [("Kim", "1"), ("Kim", "2")]
+    assert tuples(export.read_csv(), "teacher_name", "no") == named
+    assert tuples(export.reviews(), "teacher_name", "review_no") == named
+
+
 def test_the_dashboard_csv_holds_the_rows_of_its_parquet(spark, tmp_path):
     rows = frame(spark, THREAD_SCHEMA, [thread(1), thread(560)])
     exported = export_dashboard(rows, str(tmp_path))

@@ -1,5 +1,7 @@
 """Reading untidy HTML. All markup here is made up, and much of it is broken on purpose."""
 
+from time import process_time
+
 import pytest
 
 from gleanery.jobs.forum.pages import PAGE_SCHEMA, ForumSite, post_articles, search_results
@@ -22,14 +24,13 @@ from tests.support import frame, tuples
 
 
 def texts(css, html, field=TEXT):
-    """What every match reads as. A second parse, which finds its tags known, must agree."""
-    results = [each(css, {"value": field}).read(parse(html)) for _ in range(2)]
-    assert results[0] == results[1]
-    return [value for (value,) in results[0]]
+    """What every match reads as."""
+    return [value for (value,) in each(css, {"value": field}).read(parse(html))]
 
 
 def grid(html):
-    return [(row["is_header"], row["cells"]) for row in first("table", GRID).read(parse(html))]
+    rows = first("table", GRID).read(parse(html))
+    return [(head, [text for text, width in runs for _ in range(width)]) for head, runs in rows]
 
 
 @pytest.mark.parametrize(
@@ -93,6 +94,23 @@ def test_spans_repeat_their_cell_in_every_position():
     assert grid(html) == [(is_header, list(cells)) for is_header, cells in expected]
 
 
+def test_wide_spans_are_written_out_in_full_or_reported(spark):
+    rows = [(n, f"<table class=t><tr><td colspan={n}>a<td>b") for n in (1200, 10**12)]
+    pages = frame(spark, "page_id bigint, html string", rows)
+    wide, absurd = tuples(extract_table_rows(pages, "page_id", "html", "t"))
+    assert wide[3:] == (["a"] * 1200 + ["b"], None)
+    assert "more cells" in absurd[-1]
+
+
+def test_stray_tags_below_unclosed_ones_take_linear_time():
+    def seconds(count):
+        started = process_time()
+        parse("<div>" * count + "</b><td>" * count)
+        return process_time() - started
+
+    assert seconds(32_000) < 30 * seconds(4_000)
+
+
 def test_a_nested_table_is_only_text_and_cells_need_no_end_tags():
     html = "<table><tr><th>a<table><tr><td>b<td>c</table>d<th>e<tr><td>f</table>"
     assert grid(html) == [(True, ["abcd", "e"]), (False, ["f"])]
@@ -112,8 +130,9 @@ def test_a_page_that_breaks_a_reader_is_marked_and_spares_the_others(spark):
 def test_the_caller_chooses_anchors_and_table_class(spark):
     html = "<a href=1>a</a><nav><a href=2>b</a></nav><table class=own><tr><td> x&nbsp;\n y </table>"
     pages = frame(spark, "page_id bigint, html string", [(1, html)])
-    assert tuples(extract_links(pages, "nav a")) == [(1, 1, "2", "b")]
-    assert tuples(extract_table_rows(pages, "page_id", "html", "own")) == [(1, 1, False, ["x y"])]
+    assert tuples(extract_links(pages, "nav a")) == [(1, 1, "2", "b", None)]
+    rows = extract_table_rows(pages, "page_id", "html", "own")
+    assert tuples(rows) == [(1, 1, False, ["x y"], None)]
 
 
 def test_the_caller_describes_another_forum(spark):
