@@ -25,6 +25,8 @@ SERIES_SCHEMA = """
     window_utc timestamp_ntz, total_views bigint, total_posts_comments bigint,
     positive bigint, negative bigint, neutral bigint
 """
+# The same while it is being added up, when no sum of views may overflow.
+SUMS_SCHEMA = SERIES_SCHEMA.replace("total_views bigint", "total_views decimal(38, 0)")
 
 
 def dashboard_series(threads: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def dashboard_series(threads: DataFrame) -> DataFrame:
 
     Records are reduced to their figures before copies are dropped, so no text is shuffled.
     """
-    return sum_windows(distinct_records(record_figures(threads)))
+    return as_series(sum_windows(distinct_records(record_figures(threads))))
 
 
 def record_figures(threads: DataFrame) -> DataFrame:
@@ -47,12 +49,16 @@ def record_figures(threads: DataFrame) -> DataFrame:
 
 
 def sum_windows(figures: DataFrame) -> DataFrame:
-    # Absurd view counts make their window's total null rather than stopping a stream for good.
-    views = F.try_sum("total_views").alias("total_views")
+    views = F.sum(F.col("total_views").cast("decimal(38, 0)")).alias("total_views")
     counts = (F.sum(name).alias(name) for name in ("total_posts_comments", *LABELS))
     return figures.groupBy("window_utc").agg(views, *counts)
 
 
+def as_series(sums: DataFrame) -> DataFrame:
+    """A total of views that does not fit 64 bits is null."""
+    return sums.withColumn("total_views", F.col("total_views").try_cast("bigint"))
+
+
 def export_dashboard(threads: DataFrame, output: str) -> DataFrame:
     """Publish the series in ``<output>/series`` and a CSV copy; return what the CSV holds."""
     spark = threads.sparkSession

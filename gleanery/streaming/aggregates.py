@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gleanery.jobs.forum.opinion import SERIES_SCHEMA, record_figures, sum_windows
+from gleanery.jobs.forum.opinion import SUMS_SCHEMA, as_series, record_figures, sum_windows
 from gleanery.jobs.forum.threads import THREAD_SCHEMA
 from gleanery.jobs.taxi import TRIP_SCHEMA, daily_figures
+from gleanery.sources.scratch import materialize
 from gleanery.sources.stores import SnapshotTable
-from gleanery.streaming.dedup import first_seen
+from gleanery.streaming.dedup import start_first_seen
 from gleanery.streaming.files import Landing, start_stateful
 
 _DAILY_SCHEMA = "trip_date date, trip_count bigint, total_revenue double, total_distance double"
@@ -47,17 +48,18 @@ def start_dashboard(spark: SparkSession, threads: Landing, path: str) -> Streami
     def add(new_records: DataFrame, batch: int) -> None:
         stored = table.read()
         if stored.where(F.col("batch") == batch).isEmpty():
-            changed = stored.join(new_records.select("window_utc").distinct(), "window_utc")
-            sums = sum_windows(changed.unionByName(new_records, allowMissingColumns=True))
+            added = materialize(sum_windows(new_records))
+            earlier = stored.drop("batch").join(added, "window_utc", "left_semi")
+            sums = sum_windows(earlier.unionByName(added))
             table.upsert(sums.withColumn("batch", F.lit(batch)), ["window_utc"])
 
-    figures = first_seen(record_figures(threads.read(spark, THREAD_SCHEMA)), "record_id")
-    return start_stateful(figures, add, threads, f"{path}/checkpoint")
+    figures = record_figures(threads.read(spark, THREAD_SCHEMA))
+    return start_first_seen(figures, "record_id", add, threads, f"{path}/checkpoint")
 
 
 def dashboard(spark: SparkSession, path: str) -> DataFrame:
     """The five-minute series that ``start_dashboard`` keeps under ``path``."""
-    return _series(spark, path).read().drop("batch")
+    return as_series(_series(spark, path).read().drop("batch"))
 
 
 def _days(spark: SparkSession, path: str) -> SnapshotTable:
@@ -65,4 +67,4 @@ def _days(spark: SparkSession, path: str) -> SnapshotTable:
 
 
 def _series(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{path}/series", f"{SERIES_SCHEMA}, batch bigint")
+    return SnapshotTable(spark, f"{path}/series", f"{SUMS_SCHEMA}, batch bigint")

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.jobs.community import FEED_SCHEMA
 from gleanery.sources.stores import BatchLog
 from gleanery.sources.tables import conform
-from gleanery.streaming.dedup import first_seen
-from gleanery.streaming.files import Landing, start_stateful
+from gleanery.streaming.dedup import start_first_seen
+from gleanery.streaming.files import Landing
 
 _ITEM_SCHEMA = """
     item_id string, seq bigint, kind string, community string, created_utc double,
@@ -22,6 +22,6 @@ def first_sightings(spark: SparkSession, path: str) -> BatchLog:
 
 def start_first_sightings(spark: SparkSession, feed: Landing, path: str) -> StreamingQuery:
     """Emit each item when it is first seen, by its smallest ``seq`` in that batch."""
-    new_items = first_seen(conform(feed.read(spark, FEED_SCHEMA), _ITEM_SCHEMA), "item_id")
+    items = conform(feed.read(spark, FEED_SCHEMA), _ITEM_SCHEMA)
     log = first_sightings(spark, path)
-    return start_stateful(new_items, log.write, feed, f"{path}/checkpoint")
+    return start_first_seen(items, "item_id", log.write, feed, f"{path}/checkpoint")

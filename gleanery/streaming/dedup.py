@@ -2,24 +2,28 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from gleanery.streaming.files import BatchHandler, Landing, start_stateful
 
-def first_seen(stream: DataFrame, key: str) -> DataFrame:
-    """The rows whose key no earlier batch had; of several, the smallest by the other columns.
 
-    Run it in update mode. ``dropDuplicates`` would keep any one of a key's rows in a batch, and
-    would send all of them to one task. An aggregation picks one and combines before the shuffle.
-    A key is new while its first and its latest row belong to the same batch, which their batch
-    time shows; a replayed batch has the time of its first attempt. Keys are never forgotten.
+def start_first_seen(
+    stream: DataFrame, key: str, handle: BatchHandler, landing: Landing, checkpoint: str
+) -> StreamingQuery:
+    """Hand over the rows whose key no earlier batch had; of several, the least by their columns.
+
+    ``dropDuplicates`` would keep any one of a key's rows in a batch, and would send all of them to
+    one task. Here the state holds only how often each key has come, which is summed before the
+    shuffle. A key is new if all of those times lie in the current batch. None is ever forgotten.
     """
     others = [name for name in stream.columns if name != key]
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(key)
-        .agg(
-            F.min(F.struct("_batch_time", *others)).alias("_first"),
-            F.max("_batch_time").alias("_latest"),
-        )
-        .where(F.col("_first._batch_time") == F.col("_latest"))
-        .select(key, *(f"_first.{name}" for name in others))
-    )
+    totals = stream.groupBy(key).agg(F.count("*").alias("total"))
+    rows = stream.select(key, F.struct(*others).alias("row"))
+
+    def handle_new(batch: DataFrame, number: int) -> None:
+        is_new = F.count("row") == F.max("total")
+        keys = batch.groupBy(key).agg(F.min("row").alias("row"), is_new.alias("is_new"))
+        handle(keys.where("is_new").select(key, "row.*"), number)
+
+    both = rows.unionByName(totals, allowMissingColumns=True)
+    return start_stateful(both, handle_new, landing, checkpoint)

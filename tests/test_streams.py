@@ -20,7 +20,7 @@ from gleanery.streaming import aggregates, community, forum
 from gleanery.streaming.files import Landing, replay_table, start_batches
 from tests import plain_tracker
 from tests.samples import at, feed_item, item, post_page, search_page, sighting, thread, trip
-from tests.support import arrow_table, assert_same_rows, fail_once, records, tuples
+from tests.support import arrow_table, assert_same_rows, fail_once, frame, records, tuples
 
 
 @pytest.fixture
@@ -77,6 +77,24 @@ def test_the_dashboard_counts_a_record_once_and_takes_late_ones(spark, landing,
     assert series[0] == (at(-540), 20, 6, 2, 2, 2)
 
 
+def test_the_dashboard_equals_the_batch_report_across_an_overflow(spark, landing, path):
+    land(landing, THREAD_SCHEMA, *(thread(n, view_count=str(2**63 - 1)) for n in (1, 2)))
+    land(landing, THREAD_SCHEMA, thread(3, view_count="7"))
+    aggregates.start_dashboard(spark, landing, path).awaitTermination()
+    series = tuples(aggregates.dashboard(spark, path))
+    assert series == tuples(dashboard_series(spark.read.parquet(landing.path)))
+    assert series[0][1] is None
+
+
+def test_state_holds_only_ids_in_as_many_stores_as_the_session_says(spark, landing, path):
+    feed = frame(spark, FEED_SCHEMA, [feed_item(n, f"p{n}") for n in range(12)])
+    replay = replay_table(feed.repartition(12), f"{path}/landing", batches=1)
+    community.start_first_sightings(spark, replay, path).awaitTermination()
+    state = spark.read.format("statestore").load(f"{path}/checkpoint")
+    assert state.select("key.*", "value.*").columns == ["item_id", "count"]
+    assert set(tuples(state, "partition_id")) == {(0,), (1,)}
+
+
 def test_an_item_is_emitted_once_by_its_first_sighting(spark, landing, path, monkeypatch):
     land(landing, FEED_SCHEMA, feed_item(2, "a"), feed_item(1, "a"), feed_item(3, "b"))
     with fail_once(monkeypatch, BatchLog, "write"):
