@@ -132,9 +132,12 @@ def taxi_report(spark: SparkSession, trips: str, output: str, *, paid: bool = Fa
 
 
 @_command
-def transit_shares(spark: SparkSession, flows_csv: str, destination: str) -> DataFrame:
+def transit_shares(
+    spark: SparkSession, flows_csv: str, destination: str, *, line_breaks: bool = False
+) -> DataFrame:
     """Show the flows to a destination that are the largest share of their origin's riders."""
-    return transit.destination_shares(transit.read_flows(spark, flows_csv), destination)
+    flows = transit.read_flows(spark, flows_csv, line_breaks=line_breaks)
+    return transit.destination_shares(flows, destination)
 
 
 @_command
@@ -158,10 +161,12 @@ def count_words(spark: SparkSession, texts: str, output: str) -> None:
 
 
 @_command
-def tweet_terms(spark: SparkSession, tweets_csv: str, word_lists: str, output: str) -> DataFrame:
+def tweet_terms(
+    spark: SparkSession, tweets_csv: str, word_lists: str, output: str, *, line_breaks: bool = True
+) -> DataFrame:
     """Store the most frequent terms of negative and of positive tweets."""
-    terms = tweets.top_terms(tweets.read_tweets(spark, tweets_csv), read_parquet(spark, word_lists))
-    return publish(terms, f"{output}/terms")
+    messages = tweets.read_tweets(spark, tweets_csv, line_breaks=line_breaks)
+    return publish(tweets.top_terms(messages, read_parquet(spark, word_lists)), f"{output}/terms")
 
 
 @_command
@@ -173,9 +178,9 @@ def episode_words(spark: SparkSession, json_files: str, word_lists: str, output:
 
 
 @_command
-def profile(spark: SparkSession, csv: str, output: str) -> DataFrame:
+def profile(spark: SparkSession, csv: str, output: str, *, line_breaks: bool = True) -> DataFrame:
     """Store every report on a CSV table, and show its columns."""
-    reports = TableProfile.from_csv(spark, csv).reports()
+    reports = TableProfile.from_csv(spark, csv, line_breaks=line_breaks).reports()
     stored = {name: publish(rows, f"{output}/{name}") for name, rows in reports.items()}
     return stored["columns"]
 
@@ -206,7 +211,8 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable) -> None:
         if parameter.kind is not parameter.KEYWORD_ONLY:
             parser.add_argument(parameter.name)
         elif parameter.annotation is bool:
-            parser.add_argument(option, action="store_true")
+            switch = argparse.BooleanOptionalAction
+            parser.add_argument(option, action=switch, default=parameter.default)
         elif parameter.default is parameter.empty:
             parser.add_argument(option, type=parameter.annotation, required=True)
         else:

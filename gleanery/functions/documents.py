@@ -1,6 +1,6 @@
 """JSON documents as variants, which keep each value's own type and tolerate odd members."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import trim
@@ -8,14 +8,13 @@ from gleanery.functions.text import trim
 _END = "end of document 5f0c"
 
 
-def parse_document(spark: SparkSession, text: Column) -> Column:
+def parse_document(text: Column) -> Column:
     """Parse text that is exactly one JSON value; null otherwise.
 
     Spark's parser stops after the first value and overlooks whatever follows. The text is
     therefore parsed as the head of a list, whose next element must be a marker put there for that.
-    The session is told to keep the last of repeated keys rather than to refuse the document.
+    Of repeated keys the last counts, given a session that is prepared (see ``session``).
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
     def head(parsed: Column) -> Column:

@@ -79,7 +79,7 @@ def _parse_files(files: DataFrame) -> DataFrame:
         return F.struct(json_string(comment["text"]).alias("text"), score.alias("score"))
 
     listed = F.try_variant_get("document", "$", _FILE_SCHEMA)["comments"]
-    return files.withColumn("document", parse_document(files.sparkSession, F.col("body"))).select(
+    return files.withColumn("document", parse_document(F.col("body"))).select(
         "file_id",
         *_EPISODE,
         F.col("document").isNotNull().alias("is_valid"),

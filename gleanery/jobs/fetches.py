@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.text import all_matches
 from gleanery.operators.ordered import MAX, running
 from gleanery.operators.ranking import latest_per_key
+from gleanery.session import shuffle_partitions
 from gleanery.sources.scratch import materialize
 from gleanery.sources.stores import GrowingTable
 
@@ -14,7 +15,7 @@ OK, NOT_MODIFIED = 200, 304
 ADDRESS_PATTERN = r"[0-9]{1,3}(\.[0-9]{1,3}){3}:[0-9]+"
 ADDRESS_SCHEMA = "address string, first_fetch_id bigint, mentions bigint"
 
-_FETCH_ORDER = ["fetched_at", "fetch_id"]
+FETCH_ORDER = ["fetched_at", "fetch_id"]
 
 
 def is_delivered() -> Column:
@@ -29,10 +30,12 @@ def delivered(fetches: DataFrame, *kinds: str) -> DataFrame:
 def current_documents(delivered_fetches: DataFrame, per: str = "url") -> DataFrame:
     """The latest delivered document for each url, or for each value of ``per``.
 
-    A later 304 or failure brings no body, so the last saved document stays in use.
+    A later 304 or failure brings no body, so the last saved document stays in use. Parsing one
+    costs far more than its size suggests, so they are dealt over all shuffle partitions.
     """
-    latest = latest_per_key(delivered_fetches, [per], _FETCH_ORDER)
-    return latest.select("kind", "url", "fetch_id", "body")
+    latest = latest_per_key(delivered_fetches, [per], FETCH_ORDER)
+    tasks = shuffle_partitions(latest.sparkSession)
+    return latest.select("kind", "url", "fetch_id", "body").repartition(tasks, "fetch_id")
 
 
 def resolve_fetches(fetches: DataFrame, document: Column) -> DataFrame:
@@ -42,9 +45,9 @@ def resolve_fetches(fetches: DataFrame, document: Column) -> DataFrame:
     ``document`` is the body, or whatever smaller thing the caller needs of it. It is worked out
     once per body, before any shuffle.
     """
-    own = F.when(F.col("http_status") == OK, F.struct(*_FETCH_ORDER, document.alias("document")))
-    narrow = materialize(fetches.select("url", "http_status", *_FETCH_ORDER, own.alias("own")))
-    carried = running(narrow, "saved", MAX, F.col("own"), keys=["url"], order=_FETCH_ORDER)
+    own = F.when(F.col("http_status") == OK, F.struct(*FETCH_ORDER, document.alias("document")))
+    narrow = materialize(fetches.select("url", "http_status", *FETCH_ORDER, own.alias("own")))
+    carried = running(narrow, "saved", MAX, F.col("own"), keys=["url"], order=FETCH_ORDER)
     source = F.when(F.col("http_status").isin(OK, NOT_MODIFIED), F.col("saved"))
     return carried.select(
         "fetch_id",

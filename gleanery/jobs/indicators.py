@@ -59,11 +59,12 @@ def load_indicators(
     series = NamedTable(spark, f"{table_prefix}_series", f"{output}/series")
     countries = NamedTable(spark, f"{table_prefix}_countries", f"{output}/countries")
     with log.stage("extract"):
-        saved = materialize(series_documents(fetches))
-        skipped = saved.where(parse_document(spark, F.col("body")).isNull()).drop("kind", "body")
-        skipped = publish(skipped, f"{output}/skipped_documents", "json")
+        parsed = materialize(_parsed(series_documents(fetches)))
+        invalid = parsed.where(~F.col("is_json")).select("url", "fetch_id")
+        skipped = publish(invalid, f"{output}/skipped_documents", "json")
     with log.stage("load_series"):
-        series.replace(flatten_series(saved))
+        # In this order, a report on one year skips the row groups and pages of the others.
+        series.replace(_leaves(parsed).sortWithinPartitions("year"))
     with log.stage("load_countries"):
         countries.replace(read_countries(spark, countries_csv))
     with log.stage("report"):
@@ -83,11 +84,22 @@ def series_documents(fetches: DataFrame) -> DataFrame:
 
 def flatten_series(documents: DataFrame) -> DataFrame:
     """One row per number at ``values.<indicator>.<area>.<year>``. Anything else is skipped."""
-    nesting = "map<string, map<string, map<string, variant>>>"
-    document = parse_document(documents.sparkSession, F.col("body"))
-    indicators = F.try_variant_get(document, "$.values", nesting)
+    return _leaves(_parsed(documents))
+
+
+def _parsed(documents: DataFrame) -> DataFrame:
+    return with_costly_column(documents, "body", parse_document(F.col("body"))).select(
+        "url",
+        "fetch_id",
+        F.col("body").isNotNull().alias("is_json"),
+        F.try_variant_get("body", "$.values", "variant").alias("values"),
+    )
+
+
+def _leaves(parsed: DataFrame) -> DataFrame:
+    indicators = F.try_variant_get("values", "$", "map<string, map<string, map<string, variant>>>")
     leaves = (
-        documents.select("url", F.explode(indicators).alias("indicator", "areas"))
+        parsed.select("url", F.explode(indicators).alias("indicator", "areas"))
         .select(*SERIES, F.explode("areas").alias("area", "years"))
         .select(*SERIES, "area", F.explode("years").alias("year", "value"))
         .where(F.col("year").rlike(r"\A[0-9]{4}\z"))
@@ -122,11 +134,11 @@ def top_means(
     series: DataFrame, countries: DataFrame, year: int, levels: Sequence[str], k: int = 5
 ) -> DataFrame:
     """The number and mean of each group's top values, to two places and half away from zero."""
-    # In binary a mean of exactly 1.005 lies below the half. Values too large for a decimal have no
-    # fraction to lose.
-    exact = F.col("value").try_cast("decimal(34, 16)")
-    all_exact = F.count(exact) == F.count("*")
-    mean = F.when(all_exact, F.round(F.avg(exact), 2).cast("double")).otherwise(F.avg("value"))
+    # In binary a mean of exactly 1.005 lies below the half. Only sums from 1e22 up overflow the
+    # widest decimal, and doubles of that size have no fraction to lose.
+    exact = F.col("value").try_cast("decimal(38, 16)")
+    exact_mean = F.when(F.count(exact) == F.count("*"), F.try_sum(exact) / F.count("*"))
+    mean = F.coalesce(F.round(exact_mean, 2).cast("double"), F.avg("value"))
     return (
         top_members(series, countries, year, levels, k)
         .groupBy(*SERIES, "level", "group_name")

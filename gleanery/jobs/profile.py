@@ -22,9 +22,9 @@ class TableProfile:
     ) -> "TableProfile":
         """Profile CSV files with a header, inferring the types. ``names`` renames by position.
 
-        The reports read the rows many times, so they are turned into Parquet first.
+        ``options`` are those of ``read_csv``; ``line_breaks=False`` lets tasks share a file.
         """
-        return cls(materialize(read_csv(spark, path, names=names, **options)))
+        return cls(read_csv(spark, path, names=names, **options))
 
     def columns(self) -> DataFrame:
         return profiling.column_profile(self.rows)
@@ -43,8 +43,9 @@ class TableProfile:
         return profiling.correlation_matrix(self.rows, self.measures)
 
     def reports(self) -> dict[str, DataFrame]:
-        """All the reports that apply to the table, by name."""
-        wanted = [self.columns, self.frequencies]
+        """All the reports that apply, by name. They share one Parquet copy of the rows."""
+        stored = TableProfile(materialize(self.rows))
+        wanted = [stored.columns, stored.frequencies]
         if self.measures:
-            wanted += [self.statistics, self.histograms, self.correlations]
+            wanted += [stored.statistics, stored.histograms, stored.correlations]
         return {report.__name__: report() for report in wanted}

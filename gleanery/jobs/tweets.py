@@ -26,9 +26,11 @@ FILLER_TERMS = ("get", "day", "http")
 _TAG = re.compile(f"(?<![^{WHITESPACE}])[@#][^{WHITESPACE}]*")
 
 
-def read_tweets(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless ISO-8859-1 CSV files."""
-    return read_csv(spark, path, TWEET_SCHEMA, header=False, encoding=ENCODING)
+def read_tweets(spark: SparkSession, path: str, *, line_breaks: bool = True) -> DataFrame:
+    """Read headerless ISO-8859-1 CSV files. Only one without ``line_breaks`` can be split."""
+    return read_csv(
+        spark, path, TWEET_SCHEMA, header=False, encoding=ENCODING, line_breaks=line_breaks
+    )
 
 
 def write_tweets(tweets: DataFrame, path: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.session import shuffle_partitions
 from gleanery.sources.folders import Folder
 from gleanery.sources.scratch import materialize
 from gleanery.sources.stores import publish
@@ -57,9 +58,9 @@ def train(rows: DataFrame, labels: Sequence) -> NaiveBayesModel:
     sizes = [size for _, size in sorted(indexed.groupBy("label").count().collect())]
     weights = [max(sizes) * _WEIGHT_STEPS // size / _WEIGHT_STEPS for size in sizes]
     weighted = indexed.withColumn("weight", F.get(F.lit(weights), F.col("label").cast("int")))
-    # Every task sends a dense vector per label, so there should be no more tasks than cores.
-    features = _hashed(weighted, _FEATURES)
-    compact = features.coalesce(spark.sparkContext.defaultParallelism)
+    # Every task sends a dense vector per label, so tiny partitions are merged.
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    compact = _hashed(weighted, _FEATURES).coalesce(tasks)
     return NaiveBayes(smoothing=_SMOOTHING, weightCol="weight").fit(compact)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs.profile import TableProfile
 from gleanery.operators import profiling
-from gleanery.sources.files import write_csv
+from gleanery.sources.files import has_line_breaks, write_csv
 from gleanery.sources.scratch import new_folder
 from gleanery.sources.tables import read_table
 
@@ -35,7 +35,8 @@ def trip_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the trips from CSV with inferred types; list each column's type and filled values."""
     path = f"{new_folder(spark, 'trips')}/csv"
     write_csv(read_table(spark, data_dir, "taxi_trips", spread=True), path)
-    return TableProfile.from_csv(spark, path).columns()
+    line_breaks = has_line_breaks(read_table(spark, data_dir, "taxi_trips"))
+    return TableProfile.from_csv(spark, path, line_breaks=line_breaks).columns()
 
 
 def trip_describe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from gleanery.functions.text import word_tokens
 from gleanery.jobs import corpus, episodes, reviews, tweets
 from gleanery.operators.terms import frequent_words, stopwords
 from gleanery.plans.sql_parts import SPACE_SQL, listed_sql, pieces_sql
+from gleanery.session import prepare
 from gleanery.sources.files import write_text
 from gleanery.sources.scratch import new_folder
 from gleanery.sources.tables import read_table
@@ -110,6 +111,7 @@ def tweet_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_polarity_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per comic episode, the words of clearly positive and of clearly negative comments."""
+    prepare(spark)
     files, word_lists = (read_table(spark, data_dir, n) for n in ("episode_files", "word_lists"))
     return episodes.polarity_words(files, word_lists, new_folder(spark, "episodes")).words
 

@@ -5,7 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# What some jobs need to give right results.
+_REQUIRED = {
+    # Keep the last of repeated keys in a JSON object, rather than refuse the document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Accept the JVM's other character sets, such as EUC-KR.
+    "spark.sql.legacy.javaCharsets": "true",
+}
 _SETTINGS = {
+    **_REQUIRED,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when that costs the next stage another shuffle.
@@ -26,6 +34,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a session that ``build_session`` did not make the settings that JSON and CSV need."""
+    for key, value in _REQUIRED.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

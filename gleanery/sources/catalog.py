@@ -31,6 +31,9 @@ class NamedTable:
         self.name = name
         self._spark = spark
         self._folder = Folder(spark, folder)
+        self._staged = f"{name}__staged"
+        if spark.catalog.tableExists(self._staged):
+            self._promote()
 
     def create(self, schema: StructType, defaults: Mapping[str, Any] | None = None) -> None:
         """Create the table empty. ``defaults`` fill the columns that an insert omits."""
@@ -60,11 +63,9 @@ class NamedTable:
         elif self.read().dtypes == rows.dtypes:
             self._run("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", location=location)
         else:
-            # The catalog cannot change a schema in one step. The rows always have one of the names.
-            staged = unique_name(self.name)
-            catalog.createTable(staged, location, "parquet", rows.schema)
-            self.drop()
-            self._run("ALTER TABLE IDENTIFIER(:staged) RENAME TO IDENTIFIER(:name)", staged=staged)
+            # The catalog cannot change a schema in one step; the next open completes this one.
+            catalog.createTable(self._staged, location, "parquet", rows.schema)
+            self._promote()
 
     def insert(self, rows: DataFrame) -> None:
         """Append rows by column name. An omitted column gets its default; a given null stays."""
@@ -109,6 +110,11 @@ class NamedTable:
         """Take the name out of the catalog. The files stay where they are."""
         self._run("DROP TABLE IF EXISTS IDENTIFIER(:name)")
 
+    def _promote(self) -> None:
+        self.drop()
+        rename = "ALTER TABLE IDENTIFIER(:staged) RENAME TO IDENTIFIER(:name)"
+        self._run(rename, staged=self._staged)
+
     def _run(self, statement: str, **values: Any) -> None:
         self._spark.sql(statement, {"name": self.name, **values})
 

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_BUILT_IN_ENCODINGS = {"UTF-8", "US-ASCII", "ISO-8859-1", "UTF-16", "UTF-16BE", "UTF-16LE"}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Quotes are doubled and backslashes are ordinary, as in RFC 4180. Blanks belong to their value.
@@ -37,9 +36,8 @@ def read_csv(
     ``schema`` names and types the columns by position; without it, the types are inferred in an
     extra pass. ``names`` renames the leading columns, with ``None`` for those to leave alone.
     A file whose values may hold ``line_breaks`` cannot be split between tasks, so turn that off
-    for a few huge files that hold none.
+    for files that hold none. Encodings such as EUC-KR need a prepared session (see ``session``).
     """
-    _allow_encoding(spark, encoding)
     rows = spark.read.csv(
         path,
         schema=schema,
@@ -68,7 +66,6 @@ def write_csv(
     mode: str = "errorifexists",
 ) -> None:
     """Write quoted CSV files. A character that the encoding lacks becomes ``?``."""
-    _allow_encoding(rows.sparkSession, encoding)
     rows.write.csv(
         path,
         mode=mode,
@@ -79,6 +76,12 @@ def write_csv(
     )
 
 
+def has_line_breaks(rows: DataFrame) -> bool:
+    """Whether any text holds a line break, so that CSV files of these rows cannot be split."""
+    texts = F.concat_ws("", *(rows[name] for name, kind in rows.dtypes if kind == "string"))
+    return not rows.where(texts.rlike("[\r\n]")).isEmpty()
+
+
 def write_dataset(
     rows: DataFrame, path: str, file_format: str = "parquet", mode: str = "errorifexists"
 ) -> DataFrame:
@@ -118,9 +121,3 @@ def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_text(rows: DataFrame, line: Column, path: str) -> None:
     """Write ``line`` for each row into new UTF-8 files, without any quoting."""
     rows.select(line).write.text(path)
-
-
-def _allow_encoding(spark: SparkSession, encoding: str) -> None:
-    """Spark accepts the JVM's other character sets, such as EUC-KR, only on request."""
-    if encoding.upper() not in _BUILT_IN_ENCODINGS:
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")

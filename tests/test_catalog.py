@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.sources.catalog import NamedTable, NamedView, SavedQuery, unique_name
-from tests.support import frame, tuples
+from tests.support import fail_once, frame, tuples
 
 SCHEMA = "id bigint, a string, b string"
 
@@ -28,6 +28,12 @@ def test_defaults_fill_omitted_columns_only_even_after_a_change_of_schema(table)
     assert tuples(table.read().where("id > '5'"), "id", "b") == [("6", None), ("7", "it's default")]
 
 
+def test_opening_completes_a_stopped_change_of_schema(spark, tmp_path, table, monkeypatch):
+    with fail_once(monkeypatch, NamedTable, "drop", afterwards=True):
+        table.alter(drop=["a", "b"])
+    assert tuples(NamedTable(spark, table.name, str(tmp_path)).read()) == [(1,), (5,)]
+
+
 def test_ids_follow_the_greatest_stored_one_or_start_at_one(spark, table):
     rows = frame(spark, "rank int, a string", [(20, "late"), (10, "early")])
     table.insert_with_ids(rows, "id", ["rank"])

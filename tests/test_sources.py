@@ -4,11 +4,18 @@ from types import SimpleNamespace
 
 import pytest
 
-from gleanery.sources import tables
-from gleanery.sources.files import read_csv, read_ordered_lines, read_text, write_csv
+from gleanery.jobs import transit
+from gleanery.sources import stores, tables
+from gleanery.sources.files import (
+    has_line_breaks,
+    read_csv,
+    read_ordered_lines,
+    read_text,
+    write_csv,
+)
 from gleanery.sources.folders import OwnedFolder
 from gleanery.sources.scratch import materialize, new_folder, scratch_scope, shared_root
-from gleanery.sources.stores import BatchLog, GrowingTable, SnapshotTable, publish
+from gleanery.sources.stores import BatchLog, GrowingTable, KeyedTable, SnapshotTable, publish
 from gleanery.sources.tables import conform, read_parquet
 from tests.support import file_lines, final_plan, frame, tuples
 
@@ -35,6 +42,17 @@ def test_a_character_that_the_encoding_lacks_becomes_a_question_mark(spark, tmp_
     assert tuples(read_csv(spark, path, SCHEMA, encoding="EUC-KR")) == [(1, "가??")]
 
 
+def test_one_file_without_line_breaks_is_shared_between_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    rows = [("20250301", "가, 나", f'동"{n}', None, "하늘공항", n) for n in range(500)]
+    flows, path = frame(spark, transit.FLOW_SCHEMA, rows), str(tmp_path / "csv")
+    transit.write_flows(flows.coalesce(1), path)
+    split, whole = (transit.read_flows(spark, path, line_breaks=given) for given in (False, True))
+    assert split.rdd.getNumPartitions() > 5 > whole.rdd.getNumPartitions()
+    assert tuples(split) == tuples(whole) == tuples(flows)
+    assert not has_line_breaks(flows) and has_line_breaks(frame(spark, SCHEMA, [(1, "a\rb")]))
+
+
 def test_found_csv_is_typed_renamed_by_position_and_padded(spark, tmp_path):
     (tmp_path / "cars.csv").write_bytes(b',mpg,gears\r\n"Model, A",21.5,4\r\nB,18\r\n')
     rows = read_csv(spark, str(tmp_path), names=["name", None, "gear"])
@@ -94,6 +112,21 @@ def test_a_snapshot_table_passes_over_an_unfinished_version(spark, tmp_path):
     assert tuples(table.read()) == [(1, "new"), (2, "kept"), (3, "added")]
 
 
+def test_a_keyed_table_keeps_rows_and_receipts_across_stops_and_compactions(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(stores, "_MAX_UPSERTS", 1)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], receipts="id bigint")
+    for number, key in enumerate([1, None, None, 2]):
+        table.upsert(frame(spark, SCHEMA, [(key, f"v{number}")]), spark.range(number, number + 1))
+    failing = spark.range(4, 5).selectExpr("1 AS key", "string(raise_error(id)) AS text")
+    with pytest.raises(Exception, match="USER_RAISED"):
+        table.upsert(failing, spark.range(4, 5))
+    assert len(list(tmp_path.glob("*/full/_SUCCESS"))) == 2
+    assert tuples(table.read()) == [(None, "v2"), (1, "v0"), (2, "v3")]
+    assert tuples(table.unseen(spark.range(6))) == [(4,), (5,)]
+
+
 def test_a_batch_log_writes_each_batch_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), SCHEMA)
     (tmp_path / "batch=0" / "version=1").mkdir(parents=True)
