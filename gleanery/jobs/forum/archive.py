@@ -13,7 +13,6 @@ from gleanery.operators.ranking import latest_per_key
 from gleanery.operators.relational import numbered_items
 from gleanery.sources.folders import Folder
 from gleanery.sources.scratch import materialize
-from gleanery.sources.stores import GrowingTable
 from gleanery.sources.tables import conform, empty_table
 
 # Layouts of the folders. A folder per minute and keyword list suits a busy archive; a quiet one
@@ -36,12 +35,14 @@ _SCHEMAS = {
         like_count bigint, dislike_count bigint, sentiment string,
         checked_at timestamp_ntz, keyword_key string, platform string
     """,
+    "manifest": """
+        checked_at timestamp_ntz, keyword_key string, platform string, posts_saved bigint,
+        comments_saved bigint, location string, entered_at timestamp
+    """,
 }
 _ROW_KEYS = {"posts": ["record_id"], "comments": ["record_id", "pos"]}
-_MANIFEST_SCHEMA = """
-    checked_at timestamp_ntz, keyword_key string, platform string, posts_saved bigint,
-    comments_saved bigint, location string, entered_at timestamp
-"""
+# Files also hold the check time as a number, because Parquet cannot skip by a time without a zone.
+_SECOND = "check_second"
 _POST_COUNTS = ("view_count", "like_count", "dislike_count", "comment_count")
 _NO_KEYWORD = "no_keyword"
 _FOLDER_NAME_CHARACTERS = 48
@@ -53,6 +54,7 @@ class _Load(NamedTuple):
 
     datasets: dict[str, DataFrame]
     days: list[str]
+    is_in_span: Column
     tasks: int
 
 
@@ -70,7 +72,6 @@ class Archive:
         self._root = Folder(spark, path)
         values = _folder_values()
         self._folders = {name: values[name] for name in folders}
-        self._manifest = GrowingTable(spark, (self._root / "manifest").path, _MANIFEST_SCHEMA)
 
     def posts(self, days: Sequence[str] | None = None) -> DataFrame:
         """All posts, or those checked on the given days, written ``yyyy-MM-dd``."""
@@ -86,16 +87,18 @@ class Archive:
 
     def manifest(self) -> DataFrame:
         """What lies where: one row per check time, keyword list and platform."""
-        entries = self._manifest.read()
-        return latest_per_key(entries, MANIFEST_KEY, ["entered_at"]).drop("entered_at")
+        return _current(self._read("manifest"))
 
     def append(self, threads: DataFrame) -> None:
-        """Add the posts and comments that are not archived yet. A rerun fills in any gap."""
+        """Add the posts and comments that are not archived yet. A rerun fills in any gap.
+
+        Only what was checked between the load's first and last check time is read for that.
+        """
         load = self._prepare(threads)
         for name, rows in load.datasets.items():
-            unseen = rows.join(self._read(name, load.days), _ROW_KEYS[name], "left_anti")
-            self._write(name, unseen, load.tasks, "append")
-        self._enter(load.days)
+            stored = self._read(name, load.days, load.is_in_span)
+            self._write(name, rows.join(stored, _ROW_KEYS[name], "left_anti"), load.tasks, "append")
+        self._enter(load.days, load.is_in_span)
 
     def replace(self, threads: DataFrame) -> None:
         """Write records in place of their archived versions, rewriting only their folders.
@@ -123,20 +126,26 @@ class Archive:
             name: conform(rows, _SCHEMAS[name] + folder_columns)
             for name, rows in (("comments", comments), ("posts", records))
         }
-        per_day = dict(records.groupBy("check_date").count().collect())
+        figures = F.count("*").alias("records"), F.min(_second()), F.max(_second())
+        per_day = records.groupBy("check_date").agg(*figures).collect()
+        seconds = [second for day in per_day for second in day[2:]] or [0]
         cores = self._spark.sparkContext.defaultParallelism
-        tasks = max(min(len(per_day), cores), sum(per_day.values()) // _RECORDS_PER_TASK, 1)
-        return _Load(datasets, list(per_day), tasks)
-
-    def _read(self, name: str, days: Sequence[str] | None = None) -> DataFrame:
+        full_tasks = sum(day.records for day in per_day) // _RECORDS_PER_TASK
+        days = [day.check_date for day in per_day]
+        is_in_span = F.col(_SECOND).between(min(seconds), max(seconds))
+        return _Load(datasets, days, is_in_span, max(min(len(days), cores), full_tasks, 1))
+
+    def _read(
+        self, name: str, days: Sequence[str] | None = None, wanted: Column | str = "true"
+    ) -> DataFrame:
         """A dataset, or only the folders of some days, which spares listing the others."""
         root, schema = self._root / name, _SCHEMAS[name]
         stored = [day for day in root.names() if days is None or day.split("=")[-1] in days]
         if not stored:
             return empty_table(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*(f"{root.path}/{day}" for day in stored))
-        return rows.where(F.col("record_id").isNotNull())
+        reader = self._spark.read.schema(f"{schema}, {_SECOND} bigint")
+        rows = reader.parquet(*(f"{root.path}/{day}" for day in stored), recursiveFileLookup=True)
+        return rows.where(wanted).where(F.col("checked_at").isNotNull()).drop(_SECOND)
 
     def _write(self, name: str, rows: DataFrame, tasks: int, mode: str) -> None:
         # Ranges give a small folder one file and split a large one over many tasks.
@@ -144,26 +153,44 @@ class Archive:
         (
             rows.repartitionByRange(tasks, *order)
             .sortWithinPartitions(*order)
+            .withColumn(_SECOND, _second())
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet((self._root / name).path, mode, list(self._folders), "snappy")
         )
 
-    def _enter(self, days: Sequence[str]) -> None:
+    def _enter(self, days: Sequence[str], wanted: Column | str = "true") -> None:
         """Append a manifest row for each key of these days that has none, or an outdated one."""
         posts, comments = (
-            self._read(name, days).select(*MANIFEST_KEY, F.lit(name).alias("dataset"))
-            for name in _SCHEMAS
+            self._read(name, days, wanted).select(*MANIFEST_KEY, F.lit(name).alias("dataset"))
+            for name in _ROW_KEYS
         )
         steps = (F.concat(F.lit(f"{name}="), value) for name, value in self._folders.items())
         entries = (
             posts.union(comments)
             .groupBy(*MANIFEST_KEY)
-            .agg(*(F.count_if(F.col("dataset") == n).alias(f"{n}_saved") for n in _SCHEMAS))
+            .agg(*(F.count_if(F.col("dataset") == n).alias(f"{n}_saved") for n in _ROW_KEYS))
             .withColumn("location", F.concat_ws("/", F.lit((self._root / "posts").path), *steps))
         )
-        entered = self.manifest().where(F.col("checked_at").cast("date").isin(*days))
-        unknown = entries.join(entered, entries.columns, "left_anti")
-        self._manifest.append(unknown.withColumn("entered_at", F.current_timestamp()))
+        entered = _current(self._read("manifest", days, wanted))
+        unknown = entries.join(entered, entries.columns, "left_anti").withColumns(
+            {
+                "entered_at": F.current_timestamp(),
+                "check_date": self._folders["check_date"],
+                _SECOND: _second(),
+            }
+        )
+        unknown.write.parquet((self._root / "manifest").path, "append", "check_date")
+
+
+def _current(entries: DataFrame) -> DataFrame:
+    return latest_per_key(entries, MANIFEST_KEY, ["entered_at"]).drop("entered_at")
+
+
+def _second() -> Column:
+    """The check time in seconds, whatever the session's time zone."""
+    time = F.col("checked_at")
+    hours = F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time)
+    return (hours * 60 + F.minute(time)) * 60 + F.second(time)
 
 
 def _typed_records(threads: DataFrame) -> DataFrame:
