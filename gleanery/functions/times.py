@@ -39,6 +39,14 @@ def month_name_time(text: Column) -> Column:
     return F.when(well_formed, F.concat_ws(" ", day, clock).try_cast("timestamp_ntz"))
 
 
+def month_name_text(time: Column) -> Column:
+    """Write a time as ``month_name_time`` reads it."""
+    day = time.cast("date")
+    month = F.element_at(F.lit(MONTH_NAMES), F.month(day))
+    clock = (F.hour(time), F.minute(time), F.second(time))
+    return F.format_string("%04d-%s-%02d-%02d-%02d-%02d", F.year(day), month, F.day(day), *clock)
+
+
 def clock_seconds(text: Column) -> Column:
     """Read a duration written ``H:MM:SS``, with an optional fraction, as seconds."""
     hours, minutes, seconds = (

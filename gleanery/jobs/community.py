@@ -101,17 +101,25 @@ def comments_per_day(feed: DataFrame, posts: int = 10) -> DataFrame:
     )
 
 
-def activity_ratios(feed: DataFrame, latest: int = 1000) -> DataFrame:
-    """How long the newer half of a community's latest posts took, over how long the older half did.
+def activity_ratios(feed: DataFrame, ranking: str = "new", limit: int = 1000) -> DataFrame:
+    """How long the newer half of a community's chosen posts took, over how long the older half did.
 
-    Below 1, posting is speeding up. The ratio needs three posts and is null without them.
+    The ``limit`` newest (``new``) or best-scored (``hot``) posts are chosen. Below 1, they crowd
+    towards the present. The ratio needs three posts and is null without them.
     """
-    posts = _dated(_first_sightings(feed, "post")).select("community", "created_utc")
+    rankings = {
+        "new": (_first_sightings, [F.desc("created_utc")]),
+        "hot": (_latest_sightings, [F.desc("score"), "item_id"]),
+    }
+    if ranking not in rankings:
+        raise ValueError(f"ranking must be one of {tuple(rankings)}, not {ranking!r}")
+    sightings, order = rankings[ranking]
+    posts = _dated(sightings(feed, "post"))
     time, count = F.col("created_utc"), F.count("*")
     oldest, middle, newest = F.col("oldest_utc"), F.col("mid_utc"), F.col("newest_utc")
     ratio = F.when(F.col("post_count") >= 3, F.try_divide(newest - middle, middle - oldest))
     return (
-        top_per_group(posts, ["community"], latest, [time.desc()])
+        top_per_group(posts, ["community"], limit, order)
         .groupBy("community")
         .agg(
             count.alias("post_count"),

@@ -1,7 +1,9 @@
 """The HTML load: GDP tables from fetched pages, joined to a table of regions by country name."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from gleanery.functions.text import squeeze, strip_footnotes
 from gleanery.jobs.fetches import current_documents, delivered
 from gleanery.jobs.stage_log import StageLog
 from gleanery.jobs.web_pages import first_tables
+from gleanery.operators.apply import apply_to_groups
 from gleanery.operators.relational import numbered_items
 from gleanery.sources.files import write_dataset
 from gleanery.sources.scratch import materialize
@@ -89,6 +92,14 @@ def subregion_report(countries: DataFrame, first: int = 5) -> DataFrame:
     )
 
 
+def per_subregion(
+    countries: DataFrame, rule: Callable[[pd.DataFrame], pd.DataFrame], columns: str
+) -> DataFrame:
+    """Run the caller's rule on the countries that each page lists for each subregion."""
+    known = countries.dropna(subset=["subregion"])
+    return apply_to_groups(known, ["url", "subregion"], rule, columns)
+
+
 def unmatched_names(tables: DataFrame) -> DataFrame:
     """The names that only the GDP tables or only the regions have, and so fail to join."""
     return (

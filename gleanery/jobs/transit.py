@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import non_empty
+from gleanery.operators.joins import join_summary
+from gleanery.operators.ordered import number_occurrences
 from gleanery.operators.ranking import top
 from gleanery.sources.files import read_csv, write_csv
 from gleanery.sources.scratch import materialize
@@ -20,9 +22,12 @@ FLOW_SCHEMA = """
 KOREAN_HEADER = ("기준_날짜", "출발_구", "출발_동", "도착_구", "도착_동", "총_승객수")
 
 
-def read_flows(spark: SparkSession, path: str) -> DataFrame:
-    """Read EUC-KR CSV files with a Korean header. An empty name is null."""
-    flows = read_csv(spark, path, FLOW_SCHEMA, encoding=ENCODING)
+def read_flows(spark: SparkSession, path: str, *, line_breaks: bool = False) -> DataFrame:
+    """Read EUC-KR CSV files with a Korean header. An empty name is null.
+
+    A file is split between tasks, unless its names may hold ``line_breaks``.
+    """
+    flows = read_csv(spark, path, FLOW_SCHEMA, encoding=ENCODING, line_breaks=line_breaks)
     return flows.withColumns({name: non_empty(F.col(name)) for name in ("origin", "destination")})
 
 
@@ -54,3 +59,20 @@ def destination_shares(flows: DataFrame, destination: str, k: int = 20) -> DataF
     repeats = F.sequence(F.lit(1), F.least("copies", F.lit(k)))
     singles = shares.orderBy(*order).limit(k).withColumn("copy", F.explode(repeats))
     return top(singles, k, order).select("pos", "origin", "passengers", "origin_total", "share")
+
+
+def destination_flows(flows: DataFrame, destination: str) -> DataFrame:
+    """Every flow to ``destination``, numbered by its riders, with those of its origin's district.
+
+    Ties go by origin, district and day, and nulls come last.
+    """
+    columns = ["service_day", "origin_district", "origin", "passengers"]
+    arriving = materialize(flows.where(F.col("destination") == destination).select(*columns))
+    values = [F.bitwise_not("passengers"), *map(F.col, reversed(columns[:-1]))]
+    parts = [part for value in values for part in (value.isNull(), value)]
+    order = {f"_order{place}": part for place, part in enumerate(parts)}
+    numbered = number_occurrences(arriving.withColumns(order), "pos", [], list(order))
+    total = F.zeroifnull(F.sum("passengers")).alias("district_total")
+    totals = arriving.groupBy("origin_district").agg(total)
+    joined = join_summary(numbered, totals, "origin_district", "left")
+    return joined.select("pos", *columns, "district_total")

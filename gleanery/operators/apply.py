@@ -9,6 +9,7 @@ from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import Any
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -59,6 +60,22 @@ def apply_to_column(
     return rows.mapInArrow(run, StructType(kept + added))
 
 
+def apply_to_groups(
+    rows: DataFrame, keys: Sequence[str], rule: Callable[[pd.DataFrame], pd.DataFrame], columns: str
+) -> DataFrame:
+    """The keys of each group beside the ``columns`` of all rows that ``rule`` returns for it.
+
+    The rule gets a whole group at once, so choose keys whose groups fit a task's memory.
+    """
+    added = StructType.fromDDL(columns)
+
+    def run(key, group):
+        return rule(group).reindex(columns=added.names).assign(**dict(zip(keys, key)))
+
+    schema = StructType([*(rows.schema[key] for key in keys), *added])
+    return rows.groupBy(*keys).applyInPandas(run, schema)
+
+
 def fold_sorted(
     rows: DataFrame,
     keys: Sequence[str],

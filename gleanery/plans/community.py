@@ -19,6 +19,13 @@ WITH RECURSIVE feed AS (
 earliest AS (FROM feed QUALIFY seq = min(seq) OVER (PARTITION BY kind, item_id)),
 latest AS (FROM feed QUALIFY seq = max(seq) OVER (PARTITION BY kind, item_id))
 """
+_RATIO_SQL = """
+SELECT community, len(times) AS post_count, times[1] AS oldest_utc,
+       times[post_count // 2 + 1] AS mid_utc, times[-1] AS newest_utc,
+       CASE WHEN post_count >= 3 THEN (newest_utc - mid_utc) / nullif(mid_utc - oldest_utc, 0) END
+           AS activity_ratio
+FROM chosen
+"""
 
 
 def community_post_collect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,16 +99,22 @@ def community_activity_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMMUNITY_ACTIVITY_RATIO_SQL = f"""{_FEED_SQL},
-recent AS (
+chosen AS (
     SELECT community, list_sort(list(created_utc ORDER BY created_utc DESC)[:1000]) AS times
     FROM earliest WHERE kind = 'post' AND day IS NOT NULL GROUP BY community
-)
-SELECT community, len(times) AS post_count, times[1] AS oldest_utc,
-       times[post_count // 2 + 1] AS mid_utc, times[-1] AS newest_utc,
-       CASE WHEN post_count >= 3 THEN (newest_utc - mid_utc) / nullif(mid_utc - oldest_utc, 0) END
-           AS activity_ratio
-FROM recent
-"""
+) {_RATIO_SQL}"""
+
+
+def community_hot_activity_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each community's 1,000 best-scored posts crowd towards the present or the past."""
+    return community.activity_ratios(read_table(spark, data_dir, "community_feed"), "hot")
+
+
+COMMUNITY_HOT_ACTIVITY_RATIO_SQL = f"""{_FEED_SQL},
+chosen AS (
+    SELECT community, list_sort(list(created_utc ORDER BY score DESC, item_id)[:1000]) AS times
+    FROM latest WHERE kind = 'post' AND day IS NOT NULL GROUP BY community
+) {_RATIO_SQL}"""
 
 
 def community_reply_trees(spark: SparkSession, data_dir: str) -> DataFrame:

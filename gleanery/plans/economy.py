@@ -1,9 +1,11 @@
 """Economic indicators from fetched JSON documents and HTML tables."""
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs import gdp, indicators
 from gleanery.plans.sql_parts import current_sql
+from gleanery.session import prepare
 from gleanery.sources.catalog import unique_name
 from gleanery.sources.files import write_csv
 from gleanery.sources.scratch import materialize, new_folder
@@ -38,7 +40,7 @@ def indicator_series_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     countries = conform(read_table(spark, data_dir, "countries"), indicators.COUNTRY_SCHEMA)
     write_csv(countries, f"{folder}/countries_csv")
     load = indicators.load_indicators(
-        read_table(spark, data_dir, "source_fetches"),
+        _fetches(spark, data_dir),
         f"{folder}/countries_csv",
         folder,
         _YEAR,
@@ -66,7 +68,7 @@ FROM kept GROUP BY url, indicator, level, group_name
 
 def indicator_series_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current indicator documents as one row per area and year."""
-    documents = indicators.series_documents(read_table(spark, data_dir, "source_fetches"))
+    documents = indicators.series_documents(_fetches(spark, data_dir))
     return indicators.flatten_series(documents)
 
 
@@ -148,19 +150,36 @@ FROM smallest GROUP BY ALL
 
 def gdp_page_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the fetched GDP tables, attach subregions, flag large economies and write JSON."""
-    fetches = read_table(spark, data_dir, "source_fetches")
+    fetches = _fetches(spark, data_dir)
     return gdp.load_gdp(fetches, new_folder(spark, "gdp")).countries
 
 
 def gdp_subregion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subregion, the first five countries' mean forecast and how many reach 100 billion."""
-    tables = materialize(gdp.current_tables(read_table(spark, data_dir, "source_fetches")))
+    tables = materialize(gdp.current_tables(_fetches(spark, data_dir)))
     return gdp.subregion_report(gdp.country_figures(tables))
 
 
+def gdp_group_rule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subregion's five smallest economies and their mean, by a rule written in pandas."""
+
+    def five_smallest(group: pd.DataFrame) -> pd.DataFrame:
+        kept = group.sort_values(["fund_value", "row_no"]).head(5)
+        return kept.assign(pos=range(1, len(kept) + 1), mean_value=kept["fund_value"].mean())
+
+    countries = gdp.country_figures(materialize(gdp.current_tables(_fetches(spark, data_dir))))
+    needed = countries.select("url", "subregion", "row_no", "country", "fund_value")
+    columns = "pos int, row_no int, country string, fund_value double, mean_value double"
+    return gdp.per_subregion(needed, five_smallest, columns)
+
+
 def gdp_unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country names that only the GDP tables, or only the table of regions, have."""
-    return gdp.unmatched_names(gdp.current_tables(read_table(spark, data_dir, "source_fetches")))
+    return gdp.unmatched_names(gdp.current_tables(_fetches(spark, data_dir)))
+
+
+def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(prepare(spark), data_dir, "source_fetches")
 
 
 def _series_and_countries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,8 +1,11 @@
 """Fetched pages of any kind, and the logs of the jobs that fetch them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.jobs import fetches, gdp, stage_log, web_pages
+from gleanery.jobs.extract import Extract
+from gleanery.operators.scrape import unbroken
 from gleanery.sources.scratch import new_folder
 from gleanery.sources.tables import read_table
 
@@ -17,14 +20,14 @@ timed AS (
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target and text of every link in the web pages."""
-    return web_pages.extract_links(read_table(spark, data_dir, "pages", spread=True))
+    return unbroken(web_pages.extract_links(read_table(spark, data_dir, "pages", spread=True)))
 
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the data table in every delivered page of GDP figures or regions."""
     landed = read_table(spark, data_dir, "source_fetches", spread=True)
     pages = fetches.delivered(landed, "gdp", "regions")
-    return web_pages.extract_table_rows(pages, "fetch_id", "body", gdp.TABLE_CLASS)
+    return unbroken(web_pages.extract_table_rows(pages, "fetch_id", "body", gdp.TABLE_CLASS))
 
 
 def fetch_resolve_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +49,32 @@ FROM resolved LEFT JOIN source_fetches AS saved ON saved.fetch_id = body_fetch_i
 """
 
 
+def source_extract_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each url's saved document and next request, after the runs before and from February 2025."""
+    landed = read_table(spark, data_dir, "source_fetches")
+    extract = Extract(spark, new_folder(spark, "extract"))
+    early = F.col("fetched_at") < F.lit("2025-02-01").cast("timestamp_ntz")
+    first, second = (
+        extract.refresh(landed.where(is_due)).select(F.lit(number).alias("run_no"), "*")
+        for number, is_due in enumerate((early, ~early), 1)
+    )
+    return first.union(second)
+
+
+SOURCE_EXTRACT_REFRESH_SQL = r"""
+SELECT run_no, url, count(http_status) AS logged_fetches,
+       strftime(max(fetched_at) FILTER (http_status IS NOT NULL) - INTERVAL 9 HOUR,
+                '%a, %d %b %Y %H:%M:%S GMT') AS if_modified_since,
+       arg_max(fetch_id, (fetched_at, fetch_id)) FILTER (http_status = 200) AS saved_fetch_id,
+       arg_max(length(coalesce(body, '')), (fetched_at, fetch_id)) FILTER (http_status = 200)
+           AS saved_chars
+FROM source_fetches, (VALUES (1), (2)) AS runs(run_no)
+WHERE kind IN ('series', 'gdp', 'regions') AND regexp_full_match(url, '[^\r\n]+')
+  AND (run_no = 2 OR fetched_at < '2025-02-01')
+GROUP BY run_no, url
+"""
+
+
 def address_list_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of every ``address:port`` that the fetched lists mention."""
     store = f"{new_folder(spark, 'addresses')}/known"

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from gleanery.jobs.forum import pages
 from gleanery.jobs.forum.archive import DAILY_FOLDERS, DAILY_KEYWORD_FOLDERS
 from gleanery.jobs.forum.crawl import crawl_keywords, failed_links
+from gleanery.jobs.forum.frontier import crawl_frontier
 from gleanery.jobs.forum.monitor import ForumMonitor
 from gleanery.jobs.forum.pages import ForumSite
+from gleanery.operators.scrape import unbroken
+from gleanery.session import prepare
 from gleanery.sources.scratch import new_folder
 from gleanery.sources.tables import read_table
 from gleanery.streaming.files import replay_table
@@ -39,17 +42,22 @@ FROM (SELECT set_name FROM sets UNION SELECT 'no_such_set') LEFT JOIN paged USIN
 
 def search_page_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed sighting per post that a search page lists."""
-    return pages.search_results(_site_pages(spark, data_dir), ForumSite())
+    return unbroken(pages.search_results(_site_pages(spark, data_dir), ForumSite()))
+
+
+def search_crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each poll of the search stopped and why, and the page that it must request next."""
+    return crawl_frontier(_site_pages(spark, data_dir))
 
 
 def post_page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed article per post page, however untidy its HTML."""
-    return pages.post_articles(_site_pages(spark, data_dir), ForumSite())
+    return pages.post_articles(_site_pages(spark, data_dir), ForumSite()).drop("error")
 
 
 def post_page_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments of each post page in page order, without the blocked ones."""
-    return pages.post_comments(_site_pages(spark, data_dir), ForumSite())
+    return unbroken(pages.post_comments(_site_pages(spark, data_dir), ForumSite()))
 
 
 def forum_keyword_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +102,4 @@ def _site_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monitor(spark: SparkSession, folders: Sequence[str] = DAILY_FOLDERS) -> ForumMonitor:
-    return ForumMonitor(spark, new_folder(spark, "forum"), folders=folders)
+    return ForumMonitor(prepare(spark), new_folder(spark, "forum"), folders=folders)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs import taxi, transit
 from gleanery.plans.sql_parts import not_nan_sql
+from gleanery.session import prepare
+from gleanery.sources.files import has_line_breaks
 from gleanery.sources.scratch import new_folder
 from gleanery.sources.tables import read_table, table_path
 from gleanery.streaming.aggregates import start_taxi_days, taxi_days
@@ -89,8 +91,10 @@ STREAM_TAXI_DAILY_SQL = TAXI_DAILY_REPORT_SQL
 def transit_destination_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """From EUC-KR CSV, the 20 flows to the airport that take the most of their origin's riders."""
     path = f"{new_folder(spark, 'flows')}/csv"
-    transit.write_flows(read_table(spark, data_dir, "transit_flows"), path)
-    return transit.destination_shares(transit.read_flows(spark, path), _AIRPORT)
+    landed = read_table(prepare(spark), data_dir, "transit_flows")
+    transit.write_flows(landed, path)
+    flows = transit.read_flows(spark, path, line_breaks=has_line_breaks(landed))
+    return transit.destination_shares(flows, _AIRPORT)
 
 
 TRANSIT_DESTINATION_SHARE_SQL = f"""
@@ -104,3 +108,18 @@ SELECT (row_number() OVER (ORDER BY share DESC NULLS LAST, origin, passengers DE
        origin, passengers, origin_total, share
 FROM flows WHERE destination = '{_AIRPORT}' QUALIFY pos <= 20
 """
+
+
+def transit_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flow to the airport, most riders first, with the riders of its whole district."""
+    return transit.destination_flows(read_table(spark, data_dir, "transit_flows"), _AIRPORT)
+
+
+TRANSIT_DESTINATION_FLOWS_SQL = f"""
+SELECT row_number() OVER (ORDER BY passengers DESC, origin, origin_district, service_day) AS pos,
+       service_day, origin_district, origin, passengers,
+       CASE WHEN origin_district IS NOT NULL
+            THEN coalesce(sum(passengers) OVER (PARTITION BY origin_district), 0)::BIGINT
+       END AS district_total
+FROM transit_flows WHERE destination = '{_AIRPORT}'
+"""

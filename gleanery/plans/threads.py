@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.jobs.forum import classify, opinion
 from gleanery.jobs.forum.archive import DAILY_FOLDERS, MANIFEST_KEY, Archive
+from gleanery.jobs.forum.consolidate import Consolidation
 from gleanery.jobs.forum.threads import LABELS, distinct_records, labelled_texts
 from gleanery.plans.sql_parts import integer_sql, listed_sql, pieces_sql, trim_sql
+from gleanery.session import prepare
 from gleanery.sources.scratch import new_folder
 from gleanery.sources.tables import read_table
 from gleanery.streaming.aggregates import dashboard, start_dashboard
@@ -41,7 +43,7 @@ _LABEL_COUNTS_SQL = ", ".join(f"count(*) FILTER (sentiment = '{n}') AS {n}" for
 
 def thread_classifier_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text to classify for each record: its title, its body and its bulleted comments."""
-    return classify.classifier_inputs(read_table(spark, data_dir, "forum_threads"))
+    return classify.classifier_inputs(_threads(spark, data_dir))
 
 
 THREAD_CLASSIFIER_INPUTS_SQL = """
@@ -60,7 +62,7 @@ FROM forum_threads
 
 def thread_attach_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post and comment with the label that the classifier's stored reply gives it."""
-    return labelled_texts(distinct_records(read_table(spark, data_dir, "forum_threads")))
+    return labelled_texts(distinct_records(_threads(spark, data_dir)))
 
 
 THREAD_ATTACH_SENTIMENT_SQL = f"""{_TEXTS_SQL}
@@ -71,13 +73,13 @@ FROM texts
 
 def thread_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A label for every post and comment, from a model of the classifier's stored replies."""
-    threads = read_table(spark, data_dir, "forum_threads")
+    threads = _threads(spark, data_dir)
     return classify.learn_sentiment(threads, new_folder(spark, "sentiment")).predictions
 
 
 def sentiment_rollup_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute series of views, activity and sentiment, exported as Parquet and as CSV."""
-    threads = read_table(spark, data_dir, "forum_threads", spread=True)
+    threads = _threads(spark, data_dir, spread=True)
     return opinion.export_dashboard(threads, new_folder(spark, "dashboard"))
 
 
@@ -92,7 +94,7 @@ FROM texts GROUP BY window_utc
 def stream_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute series as a stream keeps it while the records land."""
     folder = new_folder(spark, "dashboard")
-    threads = read_table(spark, data_dir, "forum_threads", spread=True)
+    threads = _threads(spark, data_dir, spread=True)
     start_dashboard(spark, replay_table(threads, f"{folder}/landing"), folder).awaitTermination()
     return dashboard(spark, folder)
 
@@ -102,7 +104,7 @@ STREAM_SENTIMENT_ROLLUP_SQL = SENTIMENT_ROLLUP_EXPORT_SQL
 
 def keyword_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opinion per search phrase and day, from the latest reading of each post."""
-    return opinion.keyword_opinion(read_table(spark, data_dir, "forum_threads"))
+    return opinion.keyword_opinion(_threads(spark, data_dir))
 
 
 KEYWORD_SENTIMENT_DAILY_SQL = f"""{_TEXTS_SQL}
@@ -116,7 +118,7 @@ WHERE keyword <> '' GROUP BY keyword, post_date
 
 def sentiment_top_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 most frequent nouns in positive, in negative and in neutral posts and comments."""
-    threads, word_lists = (read_table(spark, data_dir, n) for n in ("forum_threads", "word_lists"))
+    threads, word_lists = _threads(spark, data_dir), read_table(spark, data_dir, "word_lists")
     return opinion.sentiment_nouns(threads, word_lists)
 
 
@@ -165,17 +167,39 @@ FROM texts WHERE pos > 0
 """
 
 
+def thread_archive_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived post and comment once, with its latest label and when it was seen."""
+    consolidation = Consolidation(spark, new_folder(spark, "consolidated"))
+    consolidation.take_in(_exported(spark, data_dir))
+    return consolidation.items()
+
+
+THREAD_ARCHIVE_CONSOLIDATE_SQL = f"""{_TEXTS_SQL},
+placed AS (SELECT *, (checked_at, record_id, pos) AS place FROM texts)
+SELECT url, if(pos = 0, 'post', 'comment') AS kind,
+       last(own_created_at ORDER BY place) AS created_at,
+       last(own_content ORDER BY place) AS content, arg_max(sentiment, place) AS sentiment,
+       count(DISTINCT record_id) AS readings, min(checked_at) AS first_checked_at,
+       max(checked_at) AS last_checked_at, bool_or(is_latest) AS still_shown
+FROM placed GROUP BY url, kind, if(pos = 0, NULL, own_created_at), if(pos = 0, NULL, own_content)
+"""
+
+
 def stream_thread_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of what lies where, after a stream has archived each landed record once."""
     folder = new_folder(spark, "archive")
     archive = Archive(spark, folder, DAILY_FOLDERS)
-    threads = read_table(spark, data_dir, "forum_threads")
+    threads = _threads(spark, data_dir)
     landing = replay_table(threads, f"{folder}/landing", "record_id")
     start_archiving(spark, landing, archive, f"{folder}/checkpoint").awaitTermination()
     return archive.manifest()
 
 
+def _threads(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(prepare(spark), data_dir, "forum_threads", spread=spread)
+
+
 def _exported(spark: SparkSession, data_dir: str) -> Archive:
     archive = Archive(spark, new_folder(spark, "archive"), DAILY_FOLDERS)
-    archive.replace(read_table(spark, data_dir, "forum_threads"))
+    archive.replace(_threads(spark, data_dir))
     return archive

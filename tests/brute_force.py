@@ -10,6 +10,8 @@ import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
+from itertools import count, takewhile
+from urllib.parse import quote
 
 from tests import plain_tracker
 from tests.support import stored
@@ -56,6 +58,29 @@ def search_page_observations(data_dir):
     return [row for page in _pages(data_dir, "search") for row in _listing(page)]
 
 
+def search_crawl_frontier(data_dir):
+    polls, result = defaultdict(lambda: defaultdict(list)), []
+    for page in sorted(stored(data_dir, "site_pages"), key=lambda page: page["page_id"]):
+        if page["kind"] == "search" and page["request_key"] is not None:
+            polls[page["request_key"], page["fetched_at"]][page["page_no"]].append(page)
+    for (keyword, checked_at), numbers in polls.items():
+        row = {"keyword": keyword, "checked_at": checked_at, "posts_listed": 0, "next_url": None}
+        for number in count():
+            answered = [page for page in numbers[number] if page["http_status"] == 200]
+            if not answered:
+                row["next_url"] = f"{SITE}/search?q={quote(keyword)}&sort=recency&p={number}"
+                outcome = "refused" if numbers[number] else "missing"
+                break
+            listed = list(_listing(answered[-1]))
+            recent = list(takewhile(lambda item: not plain_tracker.too_old(item), listed))
+            row["posts_listed"] += len(recent)
+            if recent != listed or "board-nav-page active" not in _shown(answered[-1]["html"]):
+                outcome = "too_old" if listed else "end"
+                break
+        result.append(row | {"stop_page": number, "outcome": outcome})
+    return result
+
+
 def post_page_articles(data_dir):
     return [_pick(page, "page_id", "url") | _article(page) for page in _pages(data_dir, "post")]
 
@@ -173,6 +198,19 @@ def gdp_subregion_report(data_dir):
     ]
 
 
+def gdp_group_rule_rows(data_dir):
+    groups = defaultdict(list)
+    for row in sorted(gdp_page_etl(data_dir), key=lambda row: (row["fund_value"], row["row_no"])):
+        if row["subregion"] is not None:
+            groups[row["url"], row["subregion"]].append(row)
+    return [
+        _pick(row, "url", "subregion", "row_no", "country", "fund_value")
+        | {"pos": pos, "mean_value": sum(kept["fund_value"] for kept in rows[:5]) / len(rows[:5])}
+        for rows in groups.values()
+        for pos, row in enumerate(rows[:5], 1)
+    ]
+
+
 def gdp_unmatched_names(data_dir):
     tables, regions = _current_tables(data_dir)
     gdp = Counter(row[0] for rows in tables.values() for row in rows)

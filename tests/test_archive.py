@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.jobs.forum.archive import DAILY_FOLDERS, Archive
+from gleanery.jobs.forum.consolidate import Consolidation
 from gleanery.jobs.forum.threads import THREAD_SCHEMA
+from gleanery.sources.stores import KeyedTable
 from tests.samples import START, at, thread
-from tests.support import fail_once, frame, tuples
+from tests.support import fail_once, final_plan, frame, tuples
 
 
 def threads(spark, *rows):
@@ -82,6 +84,36 @@ def test_appending_after_a_stop_fills_in_what_is_missing(spark, tmp_path, monkey
     ]
 
 
+def test_an_append_reads_only_its_own_check_times(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    archive, read, reads = Archive(spark, str(tmp_path), DAILY_FOLDERS), Archive._read, []
+    archive.append(threads(spark, thread(1)))
+    monkeypatch.setattr(Archive, "_read", lambda *args: reads.append(read(*args)) or reads[-1])
+    archive.append(threads(spark, thread(20)))
+    # Posts and comments are read before and after they are written, and the manifest once.
+    assert len(reads) == 5
+    for rows in reads:
+        assert rows.where(F.hour("checked_at") == at(1).hour).isEmpty()
+        assert "GreaterThanOrEqual(check_second" in final_plan(rows)
+    assert tuples(archive.manifest(), "checked_at", "posts_saved") == [(at(1), 1), (at(20), 1)]
+
+
 def test_a_layout_starts_with_the_date(spark, tmp_path):
     with pytest.raises(ValueError, match="check_date"):
         Archive(spark, str(tmp_path), ["platform_dir"])
+
+
+def test_consolidation_takes_late_records_once_even_after_a_stop(spark, tmp_path, monkeypatch):
+    archive = Archive(spark, str(tmp_path / "archive"), DAILY_FOLDERS)
+    consolidation = Consolidation(spark, str(tmp_path / "items"))
+    archive.append(threads(spark, thread(5, ("two", "two"), url="u", classifier_reply=None)))
+    consolidation.take_in(archive)
+    archive.append(threads(spark, thread(6, url="u", content="draft", checked_at=at(1))))
+    with fail_once(monkeypatch, KeyedTable, "upsert", call=2):
+        consolidation.take_in(archive)
+    consolidation.take_in(archive)
+    assert tuples(consolidation.items().drop("url", "created_at")) == [
+        ("comment", "one", "negative", 1, at(1), at(1), False),
+        ("comment", "two", "neutral", 2, at(1), at(5), True),
+        ("post", "body", "positive", 2, at(1), at(5), True),
+    ]

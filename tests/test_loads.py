@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gleanery.jobs import fetches, gdp, indicators
 from gleanery.jobs.community import FEED_SCHEMA, PostStore
+from gleanery.jobs.extract import Extract
 from gleanery.jobs.stage_log import StageLog, stage_statistics
+from gleanery.operators.apply import apply_to_groups
 from gleanery.sources.catalog import unique_name
 from gleanery.sources.files import write_csv
 from tests.samples import FETCH_SCHEMA, country, feed_item, fetch, html_table
@@ -47,6 +49,40 @@ def test_the_indicator_load_replaces_its_tables(spark, tmp_path, series_fetches,
     ]
 
 
+def test_the_indicator_load_parses_once(spark, tmp_path, series_fetches, countries, monkeypatch):
+    parse, calls = indicators.parse_document, []
+    monkeypatch.setattr(indicators, "parse_document", lambda text: calls.append(1) or parse(text))
+    write_csv(countries, f"{tmp_path}/csv")
+    arguments = f"{tmp_path}/csv", f"{tmp_path}/out", 2024
+    indicators.load_indicators(series_fetches, *arguments, table_prefix=unique_name("test"))
+    assert len(calls) == 1
+
+
+def test_a_rule_may_give_a_group_any_number_of_rows(spark):
+    rows = frame(spark, "key int, value int", [(key, 7) for key in range(3)])
+    found = apply_to_groups(rows, ["key"], lambda one: one.loc[[0] * one["key"][0]], "value int")
+    assert tuples(found) == [(1, 7), (2, 7), (2, 7)]
+
+
+def test_the_extract_step_logs_each_fetch_once_with_its_url(spark, tmp_path):
+    rows = [fetch(1, "gdp", "é", url="a,b"), fetch(2, "gdp", None, url="a,b", status=304)]
+    rows.append(fetch(3, "series", None, status=None))
+    for landed in (rows[:1], rows, rows):
+        requests = Extract(spark, str(tmp_path)).refresh(frame(spark, FETCH_SCHEMA, landed))
+    assert tuples(requests) == [
+        ("a,b", 2, "Sat, 08 Mar 2025 16:52:00 GMT", 1, 1),
+        ("series", 0, None, None, None),
+    ]
+    lines = tuples(Extract(spark, str(tmp_path)).log.read(), "line_id", "line")
+    assert [line.removeprefix("2025-March-09-01-") for _, line in lines] == [
+        "51-00,extract,start",
+        "51-00,extract,end,0:00:00,a,b",
+        "52-00,extract,start",
+        "52-00,extract,end,0:00:00,a,b",
+        "53-00,extract,start",
+    ]
+
+
 def test_the_caller_chooses_years_groups_and_the_rule_for_a_group(series_fetches, countries):
     series = indicators.flatten_series(indicators.series_documents(series_fetches))
     assert tuples(indicators.year_columns(series, [1999, 2023]))[0][2:] == ("C0", None, 1.005)
