@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 from gleanery.operators.joins import full_join, join_summary
 from gleanery.operators.quality import ForeignKey
 from gleanery.plans.registry import all_queries
+from tests.awkward_tables import write_tables
 from tests.support import final_plan
 
 
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("tables"))
+
+
 @pytest.fixture
-def plan_of(spark, data_root, configure):
+def plan_of(spark, data_dir, configure):
     """A query's final plan when no table is small enough to be broadcast."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    return lambda name: final_plan(all_queries()[name].run(spark, str(data_root / "sf0.001")))
+    return lambda name: final_plan(all_queries()[name].run(spark, data_dir))
 
 
 @pytest.fixture

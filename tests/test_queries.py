@@ -21,10 +21,10 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="module")
-def data_dir(spark, tables, data_root, tmp_path_factory):
+def data_dir(request, spark, tables, tmp_path_factory):
     if tables in ("awkward", "empty"):
         return write_tables(tmp_path_factory.mktemp(tables), empty=tables == "empty")
-    return str(data_root / tables)
+    return str(request.getfixturevalue("data_root") / tables)
 
 
 @pytest.fixture(scope="module")
