@@ -27,7 +27,8 @@ _LEVELS_PER_PASS = 4
 # The recall holds for pairs whose nodes take this many passes to get small. Most take one.
 _PLANNED_PASSES = 2
 _MAX_TREES = 1000
-_PATH_SCHEMA = "doc_id long, node long, group long"
+_MEMBER = ["doc_id", "n_shingles"]
+_GROUP_SCHEMA = "doc_id long, n_shingles long, group long"
 
 
 class ChosenPaths:
@@ -79,8 +80,8 @@ class ChosenPaths:
                 pairs.append(np.array([near, near + gap]))
                 gap += 1
             roots = smallest_reachable(len(batch), *np.hstack(pairs))
-            paired, ids = np.flatnonzero(np.bincount(roots)[roots] > 1), batch["doc_id"]
-            yield pa.record_batch({"group": ids.take(roots[paired]), "doc_id": ids.take(paired)})
+            grouped = batch.select(_MEMBER).append_column("group", batch["doc_id"].take(roots))
+            yield grouped.filter(np.bincount(roots)[roots] > 1)
 
     def split_large(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A node holds a heap if its two drawn members are near each other.
@@ -95,12 +96,12 @@ class ChosenPaths:
             grouped = np.flatnonzero(distance <= 2 * self._max_distance)
             others = np.flatnonzero(distance > self._max_distance)
             rows, nodes = self.descend(tokens, others, batch["node"].to_numpy()[others])
-            for chosen, node, group in (
-                (grouped, pa.nulls(len(grouped), pa.int64()), batch["first_id"].take(grouped)),
-                (rows, nodes, pa.nulls(len(rows), pa.int64())),
+            for chosen, group, node in (
+                (grouped, batch["first_id"].take(grouped), pa.nulls(len(grouped), pa.int64())),
+                (rows, pa.nulls(len(rows), pa.int64()), pa.array(nodes)),
             ):
-                doc_ids = batch["doc_id"].take(chosen)
-                yield pa.record_batch({"doc_id": doc_ids, "node": node, "group": group})
+                members = batch.select(_MEMBER).take(chosen)
+                yield members.append_column("group", group).append_column("node", node)
 
     def _chance_of_parting(self, agreement: np.ndarray) -> np.ndarray:
         """How likely a pair with this share of equal tokens shares no node at the planned depth."""
@@ -112,38 +113,43 @@ class ChosenPaths:
 
 
 def candidate_groups(sketches: DataFrame, trees: ChosenPaths) -> DataFrame:
-    """``group`` and ``doc_id``: overlapping groups such that similar documents share one.
+    """``doc_id``, ``n_shingles`` and ``group``, such that similar documents share some group.
 
     A group is named by the smallest id found with it, so what several trees find coincides.
     """
-    sketches = sketches.select("doc_id", "signature")
-    paths, found = store(sketches.mapInArrow(trees.from_roots, "doc_id long, node long")), []
+    sketches = branching = sketches.select(*_MEMBER, "signature")
+    paths = store(sketches.mapInArrow(trees.from_roots, "doc_id long, node long"))
+    small, heaps, is_small = [], [], F.col("count") <= trees.node_size
     while True:
-        nodes = store(_nodes_with_pairs(paths))
-        small = paths.join(nodes.where(F.col("size") <= trees.node_size), "node", "left_semi")
-        leaves = small.join(sketches, "doc_id").repartition("node").sortWithinPartitions("node")
-        found.append(leaves.mapInArrow(trees.compare_small, "group long, doc_id long"))
-        large = nodes.where(F.col("size") > trees.node_size)
-        if large.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
-        for member in ("pivot", "probe"):
-            large = large.join(sketches.toDF(f"{member}_id", member), f"{member}_id")
-        members = paths.join(store(large), "node").join(sketches, "doc_id")
-        onward = store(members.mapInArrow(trees.split_large, _PATH_SCHEMA))
-        found.append(onward.where(F.col("group").isNotNull()).select("group", "doc_id"))
-        paths = onward.where(F.col("node").isNotNull()).drop("group")
-
-
-def _nodes_with_pairs(paths: DataFrame) -> DataFrame:
-    """The nodes with several documents: their size, smallest id and two members drawn by hash."""
-    draw = F.xxhash64("node", "doc_id")
-    nodes = paths.groupBy("node").agg(
-        F.count("*").alias("size"),
+        sizes = store(paths.groupBy("node").count().where(F.col("count") > 1))
+        paths = store(paths.join(sizes, "node"))
+        small.append(paths.where(is_small))
+        if (large := paths.where(~is_small)).count() == 0:
+            break
+        members = store(large.join(branching, "doc_id"))
+        onward = members.join(store(_pivots(members)), "node")
+        onward = store(onward.mapInArrow(trees.split_large, f"{_GROUP_SCHEMA}, node long"))
+        heaps.append(onward.where(F.col("group").isNotNull()).drop("node"))
+        paths = onward.where(F.col("node").isNotNull()).select("doc_id", "node")
+        branching = members.select(*_MEMBER, "signature").distinct()
+
+    # Most nodes recur with the same members in many trees, and are compared once.
+    ids = F.sort_array(F.collect_set("doc_id")).alias("ids")
+    lists = reduce(DataFrame.union, small).groupBy("node").agg(ids).select("ids").distinct()
+    leaves = lists.select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("doc_id"))
+    ordered = leaves.join(sketches, "doc_id").repartition("node").sortWithinPartitions("node")
+    found = ordered.mapInArrow(trees.compare_small, _GROUP_SCHEMA)
+    return reduce(DataFrame.union, heaps, found).distinct()
+
+
+def _pivots(members: DataFrame) -> DataFrame:
+    """Each node's smallest id, and the signatures of two members that are drawn by hash."""
+    drawn = F.struct(F.xxhash64("node", "doc_id", "signature"), "signature")
+    return members.groupBy("node").agg(
         F.min("doc_id").alias("first_id"),
-        F.min_by("doc_id", draw).alias("pivot_id"),
-        F.max_by("doc_id", draw).alias("probe_id"),
+        F.min(drawn)["signature"].alias("pivot"),
+        F.max(drawn)["signature"].alias("probe"),
     )
-    return nodes.where(F.col("pivot_id") != F.col("probe_id"))
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Connected components, of a table of links and of a few links in memory."""
 
+from itertools import cycle
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     node, root = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     edges = store(links.select(node, root).where(F.col("node") != F.col("root")).distinct())
+    steps = cycle([_small_star, _large_star])
     while not _are_stars(edges):
-        edges = store(_small_star(store(_large_star(edges))))
+        edges = store(next(steps)(edges))
     return edges
 
 

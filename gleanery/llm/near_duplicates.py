@@ -72,8 +72,7 @@ class NearDuplicates:
         originals = store(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
         copies = linkable.join(originals.select("digest", F.col("doc_id").alias("root")), "digest")
 
-        sizes = originals.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
-        members = store(candidate_groups(originals, trees).join(sizes, "doc_id"))
+        members = store(candidate_groups(originals, trees))
         wanted = members.select("doc_id").hint("shuffle_hash")
         texts = store(id_and_bytes(docs).join(wanted, "doc_id", "left_semi").distinct())
         links = self._confirm(members, texts).select("doc_id", "root")
@@ -81,21 +80,21 @@ class NearDuplicates:
 
     def _confirm(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Enough true links to connect all that is connected within any group."""
-        members = members.join(self._block_counts(members, "blocks"), "group")
+        block_counts = self._block_counts(members, "blocks")
+        members = members.join(block_counts, "group")
         is_scout = F.pmod(F.hash("doc_id"), F.col("blocks") * _MEMBERS_PER_SCOUT) == 0
         blocks = F.when(is_scout, _every("blocks")).otherwise(F.array(_own("blocks")))
         seated = members.select("*", is_scout.alias("scout"), F.explode(blocks).alias("block"))
         links = self._compare(seated.withColumn("cell", F.xxhash64("group", "block")), texts)
 
-        divided = members.where(F.col("blocks") > 1)
-        parts = links.join(divided, "group", "left_semi").groupBy("group", "root").count()
-        largest = F.max(F.struct("count", "root"))["root"].alias("root")
-        bulk = store(parts.groupBy("group").agg(largest))
-        if bulk.isEmpty():
+        if block_counts.where(F.col("blocks") > 1).count() == 0:
             return links
-        connected = links.join(bulk, ["group", "root"])
+        largest = F.max(F.struct("count", "part"))["part"].alias("part")
+        bulk = links.groupBy("group", "part").count().groupBy("group").agg(largest)
+        connected = links.join(store(bulk), ["group", "part"], "left_semi")
+        divided = members.where(F.col("blocks") > 1)
         strays = store(divided.join(connected, ["group", "doc_id"], "left_anti"))
-        if strays.isEmpty():
+        if strays.count() == 0:
             return links
         counts = self._block_counts(strays, "stray_blocks")
         cells = [
@@ -113,24 +112,30 @@ class NearDuplicates:
         return store(members.groupBy("group").agg(F.least(F.ceil(load), F.count("*")).alias(name)))
 
     def _compare(self, cells: DataFrame, texts: DataFrame) -> DataFrame:
-        """For each member of a cell the ``root`` of its component there: a scout if it has one."""
+        """Each member of a cell with the least id that it reaches there, ``root``.
+
+        ``part`` is the least scout that it reaches, which is the same in every block.
+        """
         threshold, width = Fraction(self.threshold).limit_denominator(10**6), self.shingle_words
 
-        def roots_of(cell: pa.RecordBatch) -> np.ndarray:
-            shared = shingles.overlaps(cell["text"], width)
+        def firsts_in(texts: pa.Array) -> np.ndarray:
+            shared = shingles.overlaps(texts, width)
             union = np.add.outer(shared.diagonal(), shared.diagonal()) - shared
             linked = shared * threshold.denominator >= union * threshold.numerator
-            return cell["doc_id"].to_numpy()[smallest_reachable(len(cell), *np.nonzero(linked))]
+            return smallest_reachable(len(texts), *np.nonzero(linked))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in whole_groups(batches, "cell"):
-                cuts = [*np.flatnonzero(run_starts(batch["cell"].to_numpy())), len(batch)]
-                roots = np.concatenate([roots_of(batch[a:b]) for a, b in pairwise(cuts)])
-                yield batch.select(["group", "doc_id"]).append_column("root", pa.array(roots))
+                cuts = pairwise([*np.flatnonzero(run_starts(batch["cell"].to_numpy())), len(batch)])
+                first = np.concatenate([a + firsts_in(batch["text"][a:b]) for a, b in cuts])
+                ids = batch["doc_id"].to_numpy()
+                np.minimum.at(least := ids.copy(), first, ids)
+                found = {"doc_id": ids, "part": ids[first], "root": least[first]}
+                yield pa.record_batch({"group": batch["group"], **found})
 
         filled = cells.select("cell", "group", "doc_id", "scout").join(texts, "doc_id")
         ordered = filled.repartition("cell").sortWithinPartitions("cell", F.desc("scout"), "doc_id")
-        return store(ordered.mapInArrow(run, "group long, doc_id long, root long"))
+        return store(ordered.mapInArrow(run, "group long, doc_id long, part long, root long"))
 
 
 def _own(blocks: str) -> Column:
