@@ -4,13 +4,18 @@ They let many tasks share the history of a very busy post. The key is that an ac
 overwrites both counts, so what is accepted after it no longer depends on anything earlier. A
 digest works out that sequel for every sighting that could be the first to be accepted. Once the
 state is known, applying the digest is a matter of picking the right one.
+
+Some histories do not shorten. Their digest then covers only the states that its first events make
+likely, which bounds its size, and says so if it meets another: the full one must then be used.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import accumulate, groupby, zip_longest
 from math import inf
+from operator import attrgetter
 from typing import NamedTuple
 
 from gleanery.jobs.forum.rules import (
@@ -18,6 +23,7 @@ from gleanery.jobs.forum.rules import (
     READING,
     SIGHTING,
     STORED,
+    UNCHANGED,
     Event,
     accept,
     advance,
@@ -25,6 +31,16 @@ from gleanery.jobs.forum.rules import (
     with_keyword,
 )
 
+# A brief digest keeps this many steps and peaks, and two more per view of the threshold.
+_KEPT = 32
+# All of a state that decides what happens next, but for its keywords.
+_COUNTERS = ("status", "view_count", "comment_count")
+_counters = attrgetter(*_COUNTERS)
+
+
+class NotCovered(LookupError):
+    """A brief digest has met a state for which it holds no answer."""
+
 
 class _Sequel(NamedTuple):
     """What rising counts alone make of the rest of a stretch, once one sighting is accepted.
@@ -48,8 +64,21 @@ class _Stretch(NamedTuple):
     endings: list[tuple[int, Event]]
 
 
-def make_digest(events: Sequence[Event], view_threshold: int) -> str:
-    """JSON steps, each a single event or a stretch, that do to any state what the events do."""
+def make_digests(events: Sequence[Event], view_threshold: int) -> tuple[str, str]:
+    """A brief and a full digest: JSON steps that do to a state what the events do."""
+    steps, kept = _steps(events, view_threshold), _KEPT + 2 * view_threshold
+    brief = [(form, _trimmed(s, kept) if form == "stretch" else s) for form, s in steps[:kept]]
+    if steps[kept:]:
+        brief.append(("table", _table(events, steps, kept, view_threshold)))
+    return json.dumps(brief, ensure_ascii=False), json.dumps(steps, ensure_ascii=False)
+
+
+def apply_digest(post: Event | None, digest: str, view_threshold: int) -> Event | None:
+    """The state that the digested events would have left, had they been applied one by one."""
+    return _apply(post, json.loads(digest), view_threshold)
+
+
+def _steps(events: Sequence[Event], view_threshold: int) -> list[tuple]:
     steps = []
     for role, group in groupby(_without_ignored(events), _role):
         run = list(group)
@@ -63,19 +92,59 @@ def make_digest(events: Sequence[Event], view_threshold: int) -> str:
             # Of several failures the last prevails, but an earlier one may store the post.
             storing = [e for e in run[:-1] if e.kind == SIGHTING][:1]
             steps += [("event", event) for event in (*storing, run[-1])]
-    return json.dumps(steps, ensure_ascii=False)
+    return steps
 
 
-def apply_digest(post: Event | None, digest: str, view_threshold: int) -> Event | None:
-    """The state that the digested events would have left, had they been applied one by one."""
-    for form, step in json.loads(digest):
+def _apply(post: Event | None, steps: Sequence, view_threshold: int) -> Event | None:
+    for form, step in steps:
         if form == "event":
             post = advance(post, Event(*step), view_threshold) or post
+        elif form == "table":
+            post = _look_up(post, *step, view_threshold)
         elif post.status not in BLOCKED:
             post = _cross(post, _Stretch(*step), view_threshold)
     return post
 
 
+def _trimmed(stretch: _Stretch, kept: int) -> _Stretch:
+    """The first peaks, and the highest one without its sequel."""
+    sequels = [*stretch.keywords.values(), *(peak[2] for peak in stretch.peaks[:kept])]
+    ends = {last for _, last, _ in sequels}
+    peaks = stretch.peaks[:kept] + [(*peak[:2], None) for peak in stretch.peaks[kept:][-1:]]
+    return _Stretch(peaks, stretch.keywords, [end for end in stretch.endings if end[0] in ends])
+
+
+def _table(events: Sequence[Event], steps: list[tuple], kept: int, view_threshold: int) -> tuple:
+    """What the later steps make of each state to which a sighting of the kept ones leads."""
+    healthy = [event for event in events if _role(event) == "healthy"]
+    keywords, states = sorted({event.keyword for event in healthy} - {""}), {}
+    for form, step in steps[:kept]:
+        accepted = [step] if form == "event" else [event for _, event in step.endings]
+        reached = [e._replace(keywords=keywords) for e in accepted if _role(e) == "healthy"]
+        reached += [_apply(post, [(form, step)], view_threshold) for post in states.values()]
+        states = {_counters(post): post for post in reached}
+    effects = []
+    for counters in list(states)[:kept]:
+        blank = Event(*[...] * len(Event._fields))._replace(**dict(zip(_COUNTERS, counters)))
+        end = _apply(blank._replace(keywords=keywords), steps[kept:], view_threshold)
+        effects.append((counters, {name: v for name, v in end._asdict().items() if v is not ...}))
+    highs = [max((getattr(e, name) for e in healthy), default=-inf) for name in _COUNTERS[1:]]
+    return keywords, None if "failure" in map(_role, events) else highs, effects
+
+
+def _look_up(
+    post: Event | None, keywords: list[str], highs: list | None, effects: list, view_threshold: int
+) -> Event:
+    if post and set(keywords) <= set(post.keywords):
+        if post.status == UNCHANGED and highs and not has_risen(post, *highs, view_threshold):
+            return post
+        for counters, effect in effects:
+            if tuple(counters) == _counters(post):
+                merged = reduce(with_keyword, effect["keywords"], post.keywords)
+                return post._replace(**effect | {"keywords": merged})
+    raise NotCovered
+
+
 def _role(event: Event) -> str:
     if event.kind in (STORED, READING):
         return event.kind
@@ -127,8 +196,10 @@ def _stretch(run: Sequence[Event], view_threshold: int) -> _Stretch:
 def _cross(post: Event, stretch: _Stretch, view_threshold: int) -> Event:
     """Enter at each new keyword, and at a rise before the first. The last entry sets the counts."""
     entries = [(k, _Sequel(*s)) for k, s in stretch.keywords.items() if k not in post.keywords]
-    rises = (_Sequel(*s) for *peak, s in stretch.peaks if has_risen(post, *peak, view_threshold))
-    rise = next(rises, None)
+    rise = next((s for *peak, s in stretch.peaks if has_risen(post, *peak, view_threshold)), ())
+    if rise is None:
+        raise NotCovered
+    rise = rise and _Sequel(*rise)
     if rise and (not entries or rise.section < entries[0][1].section):
         entries.insert(0, (None, rise))
     if not entries:

@@ -2,7 +2,7 @@
 
 An ordinary post's events are sorted into one task and folded there. A post with a large share of
 all events, such as a pinned one, is cut into slices of consecutive events. The slices are digested
-side by side, and only their digests are chained in order.
+side by side, and only their brief digests, whose size is bounded, are chained in order.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -14,15 +14,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.jobs.forum.digest import apply_digest, make_digest
+from gleanery.jobs.forum.digest import NotCovered, apply_digest, make_digests
 from gleanery.jobs.forum.rules import EVENT_SCHEMA, POSITION, STORED, Event, advance, make_event
 from gleanery.operators.apply import fold_sorted
 from gleanery.operators.ordered import Slices
+from gleanery.sources.scratch import materialize
 from gleanery.sources.tables import conform
 
 # Bounds the memory of a task, however long a slice is.
 _EVENTS_PER_DIGEST = 200_000
-_DIGEST_SCHEMA = "url string, slice int, tick timestamp_ntz, arrival bigint, item int, steps string"
+_DIGEST_SCHEMA = """
+    url string, slice int, tick timestamp_ntz, arrival bigint, item int, steps string, whole string
+"""
+_STUCK = "stuck"
 
 
 class _Digest(NamedTuple):
@@ -64,9 +68,22 @@ class History:
         return self._fold(rows, ["url", "slice"], _changes)
 
     def _chained(self) -> DataFrame:
-        """The state in which each slice finds its post and, under no slice, the final state."""
-        digests = self._fold(self._sliced, ["url", "slice"], _digests, _DIGEST_SCHEMA)
-        return self._fold(digests, ["url"], _chain)
+        """The state in which each slice finds its post and, under no slice, the final state.
+
+        Where a brief digest does not cover the state, the next attempt takes the full one. Each
+        further attempt does so for twice as many slices, so there are only a few.
+        """
+        digests = materialize(self._fold(self._sliced, ["url", "slice"], _digests, _DIGEST_SCHEMA))
+        reach = 1
+        while True:
+            states = materialize(self._fold(digests.drop("whole"), ["url"], _chain))
+            stuck = states.where(F.col("kind") == _STUCK).select("url", F.col("slice").alias("at"))
+            if stuck.isEmpty():
+                return states
+            is_wanted = (F.col("slice") - F.col("at")).between(0, reach - 1)
+            steps = F.when(is_wanted, F.col("whole")).otherwise(F.col("steps"))
+            digests = digests.join(stuck, "url", "left").withColumn("steps", steps).drop("at")
+            reach *= 2
 
     def _fold(
         self, rows: DataFrame, keys: list[str], fold: Callable, schema: str = EVENT_SCHEMA
@@ -96,10 +113,9 @@ def _changes(rows: Iterable[tuple], threshold: int) -> Iterator[Event]:
                 yield post
 
 
-def _digests(rows: Iterable[tuple], threshold: int) -> Iterator[_Digest]:
+def _digests(rows: Iterable[tuple], threshold: int) -> Iterator[tuple]:
     for events in batched(_events(rows), _EVENTS_PER_DIGEST):
-        last, steps = events[-1], make_digest(events, threshold)
-        yield _Digest(last.url, last.slice, last.tick, last.arrival, last.item, steps)
+        yield *attrgetter("url", "slice", *POSITION)(events[-1]), *make_digests(events, threshold)
 
 
 def _chain(rows: Iterable[tuple], threshold: int) -> Iterator[Event]:
@@ -108,6 +124,11 @@ def _chain(rows: Iterable[tuple], threshold: int) -> Iterator[Event]:
         if post:
             yield post._replace(kind=STORED, slice=number)
         for digest in digests:
-            post = apply_digest(post, digest.steps, threshold)
+            try:
+                post = apply_digest(post, digest.steps, threshold)
+            except NotCovered:
+                blank = make_event([None] * len(Event._fields))
+                yield blank._replace(url=digest.url, slice=number, kind=_STUCK)
+                return
     if post:
         yield post._replace(slice=None)

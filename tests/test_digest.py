@@ -1,11 +1,15 @@
 """A digest has the effect of its events on any state, wherever the history is cut."""
 
+from contextlib import suppress
 from functools import reduce
+from unittest.mock import patch
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gleanery.jobs.forum.digest import apply_digest, make_digest
+from gleanery.jobs.forum import digest
+from gleanery.jobs.forum.digest import NotCovered, apply_digest, make_digests
 from gleanery.jobs.forum.rules import BARE_FAILURE, READING, SIGHTING, Event, advance
 
 VIEWS, COMMENTS = st.integers(-1, 25), st.integers(-1, 3)
@@ -14,12 +18,14 @@ FAILURES = st.sampled_from(["FAILED", "BANNED"])
 HEALTHY = st.tuples(
     st.just(SIGHTING), st.sampled_from(["CHANGED", "UNCHANGED"]), COMMENTS, VIEWS, KEYWORDS
 )
+SAVED = st.tuples(st.just(READING), st.just("UNCHANGED"), st.none() | COMMENTS, VIEWS, st.none())
 OTHERS = st.one_of(
     st.tuples(st.just(SIGHTING), FAILURES, COMMENTS, VIEWS, KEYWORDS),
     st.tuples(st.sampled_from([BARE_FAILURE, READING]), FAILURES, st.none(), st.none(), st.none()),
-    st.tuples(st.just(READING), st.just("UNCHANGED"), st.none() | COMMENTS, VIEWS, st.none()),
+    SAVED,
 )
 RUNS = st.lists(st.lists(HEALTHY, max_size=40) | st.lists(OTHERS, max_size=3), max_size=5)
+MIXTURES = st.lists(st.tuples(HEALTHY, HEALTHY | SAVED), min_size=10, max_size=30)
 
 
 def history(rows):
@@ -34,23 +40,46 @@ def one_by_one(post, events, threshold):
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-@given(RUNS, st.sampled_from([0, 3, 10]))
-def test_digest_equals_applying_the_events_one_by_one(runs, threshold):
+@given(RUNS | MIXTURES, st.sampled_from([0, 3, 10]), st.integers(1, 8))
+def test_digest_equals_applying_the_events_one_by_one(runs, threshold, kept):
     events = history(row for run in runs for row in run)
     expected = one_by_one(None, events, threshold)
     for cut in range(len(events)):
         before = one_by_one(None, events[:cut], threshold)
-        assert apply_digest(before, make_digest(events[cut:], threshold), threshold) == expected
+        with patch.object(digest, "_KEPT", kept - 2 * threshold):
+            brief, full = make_digests(events[cut:], threshold)
+        assert apply_digest(before, full, threshold) == expected
+        with suppress(NotCovered):
+            assert apply_digest(before, brief, threshold) == expected
 
 
-def test_the_digest_of_a_pinned_post_does_not_grow_with_its_sightings():
-    def length(count):
-        rows = ((SIGHTING, "CHANGED", n // 50, 3 * n, "abc"[n % 3]) for n in range(count))
-        return len(make_digest(history(rows), 10))
+def commented(n):
+    return SIGHTING, "CHANGED", n // 50, 3 * n, "abc"[n % 3]
 
-    assert length(50_000) < 2 * length(500)
+
+def creeping(n):
+    return SIGHTING, "CHANGED", 1, 3 * n, "a"
+
+
+def read_in_turn(n):
+    return (READING, "UNCHANGED", 1, 3 * n, None) if n % 2 else creeping(n)
+
+
+def read_far_ahead(n):
+    return (READING, "UNCHANGED", 1, 10**9 + n, None) if n % 2 else creeping(n)
+
+
+@pytest.mark.parametrize("pattern", [commented, creeping, read_in_turn, read_far_ahead])
+def test_the_digest_of_a_pinned_post_does_not_grow_with_its_events(pattern):
+    events, lengths = history(map(pattern, range(50_101))), []
+    for count in (500, 50_000):
+        brief, _ = make_digests(events[101 : 101 + count], 10)
+        reached = apply_digest(one_by_one(None, events[:101], 10), brief, 10)
+        assert reached == one_by_one(None, events[: 101 + count], 10)
+        lengths.append(len(brief))
+    assert lengths[1] < 2 * lengths[0]
 
 
 def test_nothing_but_the_last_failure_is_kept_of_a_blocked_post():
     rows = [(SIGHTING, "FAILED" if n % 10 == 5 else "CHANGED", n, n, "a") for n in range(5_000)]
-    assert len(make_digest(history(rows), 10)) < 1_000
+    assert len(make_digests(history(rows), 10)[1]) < 1_000

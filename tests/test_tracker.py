@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gleanery.jobs.forum import digest
 from gleanery.jobs.forum.sightings import SIGHTING_SCHEMA
 from gleanery.jobs.forum.tracker import Tracker
 from tests import plain_tracker
@@ -55,6 +56,14 @@ def test_successive_and_repeated_loads_equal_one_load(tracker, load):
     assert_same_rows(records(tracker.posts()), list(plain_tracker.upsert(rows, 4).values()))
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_full_digests_take_over_where_brief_ones_do_not_reach(tracker, load, monkeypatch):
+    monkeypatch.setattr(digest, "_KEPT", -20)
+    rows = [sighting(n, 3 * n) for n in range(14)]
+    load(*rows)
+    assert tuples(tracker.posts(), "view_count", "checked_at") == [(36, at(12))]
+
+
 def test_a_late_sighting_is_applied_once_whatever_its_number_and_time(tracker, load):
     late = sighting(5, 90, keyword="b")
     load(sighting(10))
