@@ -18,8 +18,11 @@ from gleanery.jobs import (
     transit,
     tweets,
 )
+from gleanery.jobs.extract import Extract
 from gleanery.jobs.forum.archive import DAILY_FOLDERS, MINUTE_FOLDERS, Archive
+from gleanery.jobs.forum.consolidate import Consolidation
 from gleanery.jobs.forum.crawl import crawl_keywords
+from gleanery.jobs.forum.frontier import crawl_frontier
 from gleanery.jobs.forum.monitor import ForumMonitor
 from gleanery.jobs.forum.opinion import export_dashboard
 from gleanery.jobs.forum.tracker import Tracker
@@ -74,6 +77,12 @@ def forum_crawl(spark: SparkSession, pages: str, output: str) -> DataFrame:
     return crawl_keywords(read_parquet(spark, pages, spread=True), output).failed_links
 
 
+@_command
+def forum_frontier(spark: SparkSession, pages: str, output: str) -> DataFrame:
+    """Store where each poll of the search stopped, and the page that it must request next."""
+    return publish(crawl_frontier(read_parquet(spark, pages, spread=True)), f"{output}/frontier")
+
+
 @_command
 def track(spark: SparkSession, sightings: str, state: str, *, view_threshold: int) -> DataFrame:
     """Merge sightings into a tracker, and show the pending posts."""
@@ -90,12 +99,26 @@ def archive(spark: SparkSession, threads: str, output: str, *, daily: bool = Fal
     return target.manifest()
 
 
+@_command
+def consolidate(spark: SparkSession, archived: str, output: str) -> DataFrame:
+    """Fold newly archived readings into one row per post and per comment."""
+    consolidation = Consolidation(spark, output)
+    consolidation.take_in(Archive(spark, archived))
+    return consolidation.items()
+
+
 @_command
 def dashboard(spark: SparkSession, threads: str, output: str) -> DataFrame:
     """Export the five-minute series of views, activity and sentiment."""
     return export_dashboard(read_parquet(spark, threads, spread=True), output)
 
 
+@_command
+def extract(spark: SparkSession, fetches: str, state: str) -> DataFrame:
+    """Save and log new fetches, and show the date for each url's next conditional request."""
+    return Extract(spark, state).refresh(read_parquet(spark, fetches))
+
+
 @_command
 def load_gdp(spark: SparkSession, fetches: str, output: str) -> DataFrame:
     """Load GDP tables from fetched pages, and show the report by subregion."""
@@ -140,6 +163,15 @@ def transit_shares(
     return transit.destination_shares(flows, destination)
 
 
+@_command
+def transit_flows(
+    spark: SparkSession, flows_csv: str, destination: str, output: str, *, line_breaks: bool = False
+) -> DataFrame:
+    """Store every flow to a destination, numbered by its riders."""
+    flows = transit.read_flows(spark, flows_csv, line_breaks=line_breaks)
+    return publish(transit.destination_flows(flows, destination), f"{output}/flows")
+
+
 @_command
 def collect_posts(spark: SparkSession, feed: str, store: str, run: str) -> DataFrame:
     """Add unseen community posts to a store, and show the counts per month."""

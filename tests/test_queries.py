@@ -1,8 +1,10 @@
 """Every ready-made query against its SQL, its brute-force version or its guarantees."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gleanery.operators.ordered import MIN_SLICE_ROWS
 from gleanery.plans.registry import all_queries
@@ -12,6 +14,7 @@ from tests.awkward_tables import write_tables
 from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
+SCHEMA_LINES = Path(__file__).with_name("result_schemas.txt").read_text().splitlines()
 
 
 def pytest_generate_tests(metafunc):
@@ -52,3 +55,10 @@ def test_result(query, results, data_dir):
         assert_same_rows(result.to_pylist(), getattr(brute_force, query)(data_dir))
     else:
         getattr(guarantees, query)(result.to_pylist(), data_dir)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_column_names_and_types(query, results):
+    schema = from_arrow_schema(results[query].result().schema, prefer_timestamp_ntz=True)
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+    assert f"{query}: {columns}" in SCHEMA_LINES
