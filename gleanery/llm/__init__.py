@@ -1,6 +1,6 @@
 """Operators that prepare a corpus for training language models.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless stated otherwise:
 
 - a null text is an empty text, and a text of any length is processed whole;
 - every row gets a result, also if its id is null or the row is repeated;

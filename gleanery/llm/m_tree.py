@@ -65,7 +65,7 @@ class MTree:
             good = np.flatnonzero((child < 0) & (score >= best[1][query, -1]))
             low, high = barred[query[good]].T
             good = good[(vector[good] < low) | (vector[good] >= high)]
-            full = _keep_best(*best, query[good], vector[good], score[good])
+            full = _keep_best(best, query[good], vector[good], score[good])
             farthest[full] = _distance(squares[full], best[1][full, -1]) + margin[full]
 
     def _bulk_load(self) -> dict[str, np.ndarray]:
@@ -101,9 +101,10 @@ class MTree:
 
 
 def _keep_best(
-    numbers: np.ndarray, scores: np.ndarray, query: np.ndarray, number: np.ndarray, score: np.ndarray
+    best: list[np.ndarray], query: np.ndarray, number: np.ndarray, score: np.ndarray
 ) -> np.ndarray:
     """Merge new finds into the queries' lists, and return those of them whose list is full."""
+    numbers, scores = best
     changed, k = np.unique(query), numbers.shape[1]
     query = np.concatenate([query, changed.repeat(k)])
     number, score = np.append(number, numbers[changed]), np.append(score, scores[changed])

@@ -23,9 +23,9 @@ from gleanery.llm.arrays import Ragged, offsets_of, run_starts, structs
 from gleanery.llm.snippets import (
     PLACE,
     Anchors,
+    earliest_and_copies,
     excerpts,
     find_anchors,
-    later_copies,
     merge_spans,
     repeated_parts,
 )
@@ -39,6 +39,7 @@ _SNIPPET_SCHEMA = f"{_STRETCH_SCHEMA}, key long, lead int, frequent boolean"
 # An anchor is frequent if a probe of this share of the texts finds it this often. Only so many are
 # broadcast; any other then has less than a millionth of all occurrences.
 _PROBE_SHARE, _PROBE_HITS, _MAX_FREQUENT = 1 / 32, 12, 1_000_000
+_WINDOWS_PER_STRETCH = 1 << 20
 _SNIPPETS_PER_COMBINE = 1 << 17
 _SNIPPETS_PER_SORT = 1 << 13
 
@@ -59,7 +60,7 @@ def remove_repeats(
         raise ValueError("min_bytes must be positive")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc")
     version = F.xxhash64(utf8()).alias("version")
-    texts = docs.select(doc, version, F.lit(0).alias("start"), utf8().alias("text"))
+    texts = _stretches(docs.select(doc, version, utf8().alias("text")), min_bytes)
     found = _Search(texts, min_bytes, anchor=max(min_bytes // 3, 1)).run()
     put_off = found.where(F.col("text").isNotNull()).drop("end")
     if not put_off.isEmpty():
@@ -85,6 +86,14 @@ def removed_bytes(removed: Column | str = "removed") -> Column:
     return F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
 
 
+def _stretches(texts: DataFrame, window: int) -> DataFrame:
+    """Cut long texts so that each window lies in exactly one stretch, which begins at ``start``."""
+    last_start = F.greatest(F.length("text") - window, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last_start, F.lit(_WINDOWS_PER_STRETCH)))
+    stretch = F.substring("text", F.col("start") + 1, _WINDOWS_PER_STRETCH + window - 1)
+    return texts.withColumn("start", starts).select(*PLACE, stretch.alias("text"))
+
+
 class _Search:
     """One search for repeated windows in stretches of text, with anchors of one length."""
 
@@ -211,10 +220,10 @@ def _snippets(
 
 def _without_copies(snippets: pa.RecordBatch) -> list[pa.RecordBatch]:
     """The earliest of equal snippets, and the others as spans, since all their windows repeat."""
-    is_copy = later_copies(snippets)
+    earliest, is_copy = earliest_and_copies(snippets)
     copies = snippets.filter(is_copy)
     spans = _spans(copies, copies["start"].to_numpy(), copies["end"].to_numpy())
-    return [snippets.filter(~is_copy), spans]
+    return [snippets.take(earliest), spans]
 
 
 def _spans(snippets: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:

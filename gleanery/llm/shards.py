@@ -88,7 +88,7 @@ class ShardWriter:
 
 
 class ShardReader:
-    """Random access to a file. Document ``i`` has the ids from ``starts[i]`` to ``starts[i + 1]``."""
+    """Random access to a file. Document ``i`` has the ids ``starts[i]`` to ``starts[i + 1]``."""
 
     def __init__(self, file: pa.NativeFile):
         self._file = file

@@ -55,13 +55,16 @@ def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     """Short spans of ``data``, which may overlap, as a binary array."""
     lengths = ends - starts
     rows = _rows_from(data, starts, lengths.max(initial=1))
-    return Ragged(rows[np.arange(rows.shape[1]) < lengths[:, None]], offsets_of(lengths)).to_binary()
+    inside = np.arange(rows.shape[1]) < lengths[:, None]
+    return Ragged(rows[inside], offsets_of(lengths)).to_binary()
 
 
-def later_copies(snippets: pa.RecordBatch) -> np.ndarray:
-    """True for the snippets that equal an earlier one of the batch."""
+def earliest_and_copies(snippets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """One row for the earliest place of each text, and whether each row lies at a later place."""
     same_text = snippets["text"].dictionary_encode().indices.to_numpy()
-    return _not_earliest(same_text, _corpus_order(snippets))
+    is_copy = _not_earliest(same_text, _corpus_order(snippets))
+    _, firsts = np.unique(same_text[~is_copy], return_index=True)
+    return np.flatnonzero(~is_copy)[firsts], is_copy
 
 
 def repeated_parts(snippets: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:

@@ -67,7 +67,8 @@ def rows_with_repeats():
     return rows + [(number, rows[3][1]) for number in (-20, 200, 201, 201)]
 
 
-def test_passages_go_wherever_they_occur_again(spark, small_batches):
+def test_passages_go_wherever_they_occur_again(spark, small_batches, monkeypatch):
+    monkeypatch.setattr(repeats, "_WINDOWS_PER_STRETCH", 257)
     assert_as_brute_force(spark, rows_with_repeats(), 100)
 
 
