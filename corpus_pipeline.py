@@ -2,8 +2,14 @@
 
 Toxic documents go, one of each group of near duplicates stays, passages that have occurred before
 are cut out, secrets are redacted, and what is left is tokenised and packed.
+
+Every stage but the last passes on the columns that it gets, with ``n_chars`` kept in step with the
+text. A null text counts as empty and stays null, and a row without an id is kept. Of repeated rows
+one survives the second stage. Empty tables give an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +19,7 @@ from gleanery.llm.queries import read_documents, read_labels
 from gleanery.llm.randomness import RandomnessModel, samples_from
 from gleanery.llm.tasks import store
 from gleanery.llm.tokens import vocabulary_path
+from gleanery.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out all but the first occurrence of passages of 100 bytes. No row goes, even if empty."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     cut = repeats.remove_repeats(rows, min_bytes=100, whole_characters=True)
-    row = F.col("row").withField("text", F.col("kept").cast("string"))
+    text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
+    row = F.col("row").withField("text", text)
     return _recounted(cut.select(row.alias("row")).select("row.*"))
 
 
@@ -63,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    paths = parser.parse_args()
+    run(build_session(), paths.tables).write.parquet(paths.output)
