@@ -39,13 +39,14 @@ class StageLog:
         self._folder = Folder(spark, path)
 
     @contextmanager
-    def stage(self, name: str) -> Iterator[None]:
-        """Log the block's start and, unless it raises, its end and duration."""
+    def stage(self, name: str, url: str | None = None) -> Iterator[None]:
+        """Log the block's start and, unless it raises, its end, duration and fetched ``url``."""
         self._append(name, "start")
         started = time.monotonic()
         yield
         minutes, seconds = divmod(time.monotonic() - started, 60)
-        self._append(name, "end", f"{minutes // 60:.0f}:{minutes % 60:02.0f}:{seconds:09.6f}")
+        taken = f"{minutes // 60:.0f}:{minutes % 60:02.0f}:{seconds:09.6f}"
+        self._append(name, "end", f"{taken},{url}" if url else taken)
 
     def read(self) -> DataFrame:
         return read_text(self._folder.spark, self._folder.path).select(

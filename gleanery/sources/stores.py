@@ -164,9 +164,10 @@ class Batches:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def complete(self) -> dict[int, str]:
-        """The path of each complete batch, by ascending number."""
-        newest = ((n, self._batch(n).newest_version()) for n in self._folder.numbers("batch"))
+    def complete(self, *numbers: int) -> dict[int, str]:
+        """The path of each complete batch among the given ones, or among all in ascending order."""
+        wanted = numbers or self._folder.numbers("batch")
+        newest = ((number, self._batch(number).newest_version()) for number in wanted)
         return {number: folder.path for number, folder in newest if folder}
 
     def target(self, number: int) -> str | None:
@@ -196,7 +197,7 @@ class BatchLog:
 
     def read(self, *batches: int) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
-        complete = self._batches.complete()
+        complete = self._batches.complete(*batches)
         paths = [complete[number] for number in batches or complete]
         if not paths:
             return empty_table(self._spark, self._schema)

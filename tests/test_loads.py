@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.jobs import fetches, gdp, indicators
 from gleanery.jobs.community import FEED_SCHEMA, PostStore
 from gleanery.jobs.extract import Extract
-from gleanery.jobs.stage_log import StageLog, stage_statistics
+from gleanery.jobs.stage_log import StageLog, last_fetches, stage_statistics
 from gleanery.operators.apply import apply_to_groups
 from gleanery.sources.catalog import unique_name
 from gleanery.sources.files import write_csv
@@ -114,8 +114,9 @@ def test_a_stage_that_raises_is_logged_as_unfinished(spark, tmp_path):
     log = StageLog(spark, str(tmp_path))
     with pytest.raises(ZeroDivisionError), log.stage("load"):
         raise ZeroDivisionError
-    with log.stage("load"):
+    with log.stage("load", url="https://source.example/a,b"):
         pass
+    assert tuples(last_fetches(log.read()), "url") == [("https://source.example/a,b",)]
     ((*counts, median),) = tuples(
         stage_statistics(log.read()), "starts", "ends", "unfinished", "median_seconds"
     )
