@@ -7,8 +7,8 @@ from the words' ids. All of this streams through one stage without a shuffle.
 
 import base64
 import struct
-from array import array
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.arrays import Ragged
 from gleanery.llm.expressions import let, literal
-from gleanery.llm.merges import encode_words
+from gleanery.llm.merges import LONG_WORD, encode_words
 from gleanery.llm.tasks import id_and_bytes, in_full_tasks, sliced
-from gleanery.llm.tokens import ChunkCache, chunk_borders
+from gleanery.llm.tokens import CACHE_BYTES, TOKEN_SLICE_BYTES, ChunkCache, chunk_borders
 
 # What byte-level vocabularies take for a word. No merge reaches across two matches.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,7 +30,6 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _BLOCK_SCHEMA = (
     "restart boolean, words array<array<short>>, doc_ids array<long>, numbers array<binary>"
 )
-_BLOCK_BYTES = 4 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,18 +39,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Mapping[bytes, int], *, cache_bytes: int = 192 << 20
+    docs: DataFrame, ranks: Mapping[bytes, int], *, cache_bytes: int = CACHE_BYTES
 ) -> DataFrame:
     """``doc_id`` and ``ids`` for every row, repeated or not. A null or empty text has no ids.
 
-    A task forgets its words and starts anew when they take ``cache_bytes``, which changes no
-    result. Invalid UTF-8 reads as U+FFFD.
+    ``packed`` holds the same ids as little-endian 32-bit integers. Invalid UTF-8 reads as U+FFFD.
+    A task forgets its words when they take ``cache_bytes``, which changes no result.
     """
+    splitter = _Splitter(ranks)
     blocks = id_and_bytes(in_full_tasks(docs)).mapInArrow(
-        lambda batches: _number_words(batches, cache_bytes), _BLOCK_SCHEMA
+        lambda batches: _number_words(batches, splitter, cache_bytes), _BLOCK_SCHEMA
     )
     merged = blocks.withColumn("words", encode_words(F.col("words"), ranks))
-    return merged.mapInArrow(_assemble, "doc_id long, ids array<int>")
+    return merged.mapInArrow(_assemble, "doc_id long, ids array<int>, packed binary")
 
 
 def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
@@ -63,21 +63,38 @@ def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
     return F.array_join(parts, "").cast("binary")
 
 
-def _number_words(batches: Iterator[pa.RecordBatch], cache_bytes: int) -> Iterator[pa.RecordBatch]:
-    split, sent = regex.compile(WORD_PATTERN).findall, 0
-    new: dict[str, int] = {}
+class _Splitter:
+    """Splits text into words, and a long word further between bytes that no piece has in a row."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._pattern = regex.compile(WORD_PATTERN)
+        self._joinable = {pair for piece in ranks for pair in pairwise(piece)}
+
+    def words(self, text: bytes) -> list[bytes]:
+        words = [word.encode() for word in self._pattern.findall(text.decode(errors="replace"))]
+        return words if len(text) <= LONG_WORD else [p for word in words for p in self._parts(word)]
+
+    def _parts(self, word: bytes) -> list[bytes]:
+        cuts = (at for at, pair in enumerate(pairwise(word), 1) if pair not in self._joinable)
+        return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
+
+
+def _number_words(
+    batches: Iterator[pa.RecordBatch], splitter: _Splitter, cache_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    sent, new = 0, {}
 
     def number(chunk: bytes) -> bytes:
-        words = split(chunk.decode(errors="replace"))
+        words = splitter.words(chunk)
         return struct.pack(f"<{len(words)}I", *(new.setdefault(w, sent + len(new)) for w in words))
 
-    cache = ChunkCache(number, "<u4", cache_bytes)
-    for batch in sliced(batches, _BLOCK_BYTES):
+    cache = ChunkCache(number, cache_bytes)
+    for batch in sliced(batches, TOKEN_SLICE_BYTES):
         restart = cache.make_room()
         sent, new = 0 if restart else sent + len(new), {}
         texts = Ragged.of_binary(batch["text"])
         numbers = cache.apply(texts, chunk_borders(texts))
-        words = Ragged.of_binary(pa.array(new, pa.string()))
+        words = Ragged.of_binary(pa.array(new, pa.binary()))
         lists = {
             "words": Ragged(words.values.astype(np.int16), words.offsets).to_lists(),
             "doc_ids": batch["doc_id"],
@@ -88,14 +105,14 @@ def _number_words(batches: Iterator[pa.RecordBatch], cache_bytes: int) -> Iterat
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    word_ids, word_ends = array("i"), array("q", [0])
+    known = pa.array([], pa.binary())
     for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        if block["restart"][0].as_py():
-            word_ids, word_ends = array("i"), array("q", [0])
-        new = Ragged.of_lists(block["words"].flatten())
-        word_ends.frombytes((len(word_ids) + new.offsets[1:]).tobytes())
-        word_ids.frombytes(new.values.tobytes())
+        new = Ragged.of_lists(block["words"].flatten()).to_binary()
+        known = new if block["restart"][0].as_py() else pa.concat_arrays([known, new])
+        pa.default_memory_pool().release_unused()
         docs = Ragged.of_binary(block["numbers"].flatten(), "<u4")
-        words = Ragged(np.asarray(word_ids), np.asarray(word_ends)).take(docs.values)
+        words = Ragged.of_binary(known.take(docs.values), "<i4")
         ids = Ragged(words.values, words.offsets[docs.offsets])
-        yield pa.record_batch({"doc_id": block["doc_ids"].flatten(), "ids": ids.to_lists()})
+        yield pa.record_batch(
+            {"doc_id": block["doc_ids"].flatten(), "ids": ids.to_lists(), "packed": ids.to_binary()}
+        )

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, which Spark does not ensure inside lambdas."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    """``use(value)`` with the value computed once, which Spark does not ensure inside lambdas.
+
+    A fold over no elements binds the value without copying it or the result.
+    """
+    nothing = F.array().cast("array<int>")
+    return F.aggregate(nothing, value, lambda bound, _: bound, lambda bound: use(bound))
 
 
 def literal(value: Any, data_type: str) -> Column:

@@ -10,7 +10,7 @@ from gleanery.llm.expressions import let, literal
 # Spark searches a map entry by entry, so the ranks lie in this many tiny maps. It is a prime.
 _BUCKETS = 32_749
 # Beyond this many bytes, it is cheaper to merge all occurrences of a pair in one step.
-_LONG_WORD = 128
+LONG_WORD = 128
 
 # While a word is merged, each piece is one number. From the highest bits down it holds the rank of
 # its merge with the piece before it, its place and its id, so the least number is the next merge.
@@ -31,7 +31,7 @@ def encode_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
     def encode_word(word: Column, table: Column) -> Column:
         return let(
             F.transform(word, lambda byte: of_byte[byte]),
-            lambda ids: F.when(F.size(ids) > _LONG_WORD, _merge_in_sweeps(ids, table))
+            lambda ids: F.when(F.size(ids) > LONG_WORD, _merge_in_sweeps(ids, table))
             .otherwise(_merge_one_by_one(ids, table))
             .cast("array<int>"),
         )
@@ -71,7 +71,8 @@ def _merge_one_by_one(ids: Column, table: Column) -> Column:
             with_left.bitwiseOR(best.bitwiseAND(_BELOW_RANK - _ID_MASK)).bitwiseOR(joined),
             with_right.bitwiseOR(following.bitwiseAND(_BELOW_RANK)),
         )
-        return F.concat(F.slice(pieces, 1, at - 2), changed, F.slice(pieces, at + 2, _LONG_WORD))
+        before, after = F.slice(pieces, 1, at - 2), F.slice(pieces, at + 2, LONG_WORD)
+        return F.flatten(F.array(before, changed, after))
 
     def step(pieces: Column, _: Column) -> Column:
         def make(best: Column) -> Column:
@@ -110,4 +111,9 @@ def _merge_in_sweeps(ids: Column, table: Column) -> Column:
         )
         return F.when(word.best < _NO_MERGE, let(F.array_compact(swept), ranked)).otherwise(word)
 
-    return F.aggregate(ids, ranked(ids), sweep, lambda word: word.ids)
+    def sweeps(word: Column, power: Column) -> Column:
+        """A fold cannot stop early, so it gets steps in doubling numbers while it needs any."""
+        count = F.when(word.best < _NO_MERGE, F.pow(2, power)).otherwise(0).cast("int")
+        return F.aggregate(F.array_repeat(power, count), word, sweep)
+
+    return F.aggregate(F.lit(list(range(_ID_BITS + 1))), ranked(ids), sweeps, lambda w: w.ids)

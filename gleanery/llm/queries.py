@@ -9,6 +9,7 @@ from gleanery.llm import byte_bpe, packing, quality, repeats, secret_scan, toxic
 from gleanery.llm.learning import Classifier
 from gleanery.llm.near_duplicates import NearDuplicates
 from gleanery.llm.randomness import RandomnessModel, samples_from
+from gleanery.llm.tasks import use_small_batches
 from gleanery.llm.token_files import TokenFiles
 from gleanery.llm.tokens import vocabulary_path
 from gleanery.sources.scratch import new_folder
@@ -60,12 +61,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; the number of ids, and digests of ids and decoded bytes."""
+    use_small_batches(spark)
     ranks = byte_bpe.read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
-    as_integers = {rank.to_bytes(4, "little"): rank for rank in ranks.values()}
     return byte_bpe.encode(read_documents(spark, data_dir), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.decode("ids", as_integers), 256).alias("ids_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
     )
 

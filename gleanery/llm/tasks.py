@@ -10,16 +10,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.session import temporary_settings
+from gleanery.session import temporary_settings, unset_among
 from gleanery.sources.scratch import materialize
 
 # Text that is worked on at once. Arrays of several words per byte then still fit the CPU's caches.
 SLICE_BYTES = 1 << 20
 
 _FULL_TASK_BYTES = 128 << 20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a few MB at a time, unless it has made a choice of its own.
+
+    By default it is up to 64 MB, of which the JVM and each Python worker hold several copies.
+    """
+    for key, value in unset_among(spark, _SMALL_BATCHES).items():
+        spark.conf.set(key, value)
+
+
 def utf8(text: Column | str = "text") -> Column:
     """The bytes of a text, which are none for a null."""
     return F.coalesce(F.concat(text).cast("string"), F.lit("")).cast("binary")

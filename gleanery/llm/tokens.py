@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -20,11 +21,12 @@ from gleanery.llm.arrays import WHITE_SPACE, Ragged, byte_set
 from gleanery.llm.tasks import per_worker
 
 # Text that is cut into chunks at once. The more, the fewer lookups a frequent word costs.
-TOKEN_SLICE_BYTES = 2 << 20
+TOKEN_SLICE_BYTES = 3 << 20
+# Room for about one and a half million words.
+CACHE_BYTES = 48 << 20
 
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_BYTES_PER_CACHE_ENTRY = 130
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 # A tokenizer that gives this text other ids in chunks than whole gets whole texts.
@@ -51,31 +53,37 @@ def chunk_borders(texts: Ragged) -> np.ndarray:
 
 
 class ChunkCache:
-    """Replaces each chunk of a text by the numbers that ``translate`` gave when it first saw it."""
+    """Replaces each chunk of a text by the 32-bit numbers that ``translate`` once gave for it."""
 
-    def __init__(self, translate: Callable[[bytes], bytes], dtype: str, max_bytes: int = 128 << 20):
-        self._translate, self._dtype, self._max_bytes = translate, dtype, max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+    def __init__(self, translate: Callable[[bytes], bytes], max_bytes: int = CACHE_BYTES):
+        self._translate, self._max_bytes = translate, max_bytes
+        self._chunks = self._numbers = pa.array([], pa.binary())
 
     def make_room(self) -> bool:
         """Forget everything if the cache is full, and tell whether it was."""
-        if self._bytes <= self._max_bytes:
-            return False
-        self._known, self._bytes = {}, 0
-        return True
+        is_full = self._chunks.nbytes + self._numbers.nbytes > self._max_bytes
+        if is_full:
+            self._chunks = self._numbers = pa.array([], pa.binary())
+        return is_full
 
     def apply(self, texts: Ragged, borders: np.ndarray) -> Ragged:
         chunks = Ragged(texts.values, borders).to_binary().dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, distinct))
-        for place in [place for place, numbers in enumerate(found) if numbers is None]:
-            chunk = distinct[place]
-            found[place] = self._known[chunk] = self._translate(chunk)
-            self._bytes += _BYTES_PER_CACHE_ENTRY + len(chunk) + len(found[place])
-        numbers = Ragged.of_binary(pa.array(found, pa.binary()).take(chunks.indices), self._dtype)
+        numbers = Ragged.of_binary(self._look_up(chunks.dictionary).take(chunks.indices), "<u4")
         return Ragged(numbers.values, numbers.offsets[np.searchsorted(borders, texts.offsets)])
 
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._chunks) + np.arange(len(new))
+        translated = list(map(self._translate, new.to_numpy(zero_copy_only=False)))
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._numbers = pa.concat_arrays([self._numbers, pa.array(translated, pa.binary())])
+        # The allocator would hold on to the outgrown arrays.
+        pa.default_memory_pool().release_unused()
+        return self._numbers.take(entries)
+
 
 class Encoder:
     """Gives texts the ids that the tokenizer gives them whole, without special tokens.
@@ -89,7 +97,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model, self._spelling = self._tokenizer.model, _spelling(self._tokenizer)
-        self._cache = ChunkCache(self._encode_chunk, "<u4")
+        self._cache = ChunkCache(self._encode_chunk)
         probe = Ragged.of_binary(pa.array([_PROBE.encode()]))
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._may_cut = self._cache.apply(probe, chunk_borders(probe)).values.tolist() == whole

@@ -40,10 +40,10 @@ def test_a_tokenizer_that_minds_the_cuts_gets_whole_texts(vocabulary):
 
 def test_the_cache_asks_once_about_a_chunk_until_it_is_full():
     asked = []
-    cache = ChunkCache(lambda chunk: asked.append(chunk) or chunk, "u1", max_bytes=1)
+    cache = ChunkCache(lambda chunk: asked.append(chunk) or bytes([len(chunk), 0, 0, 0]), 1)
     texts = Ragged.of_binary(pa.array([b"to be or", b"to be"]))
     for _ in range(2):
-        assert cache.apply(texts, chunk_borders(texts)).to_binary() == texts.to_binary()
+        assert list(map(list, cache.apply(texts, chunk_borders(texts)))) == [[2, 3, 3], [2, 3]]
     assert asked == [b"to", b" be", b" or"]
     assert cache.make_room()
     cache.apply(texts, chunk_borders(texts))
