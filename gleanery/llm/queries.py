@@ -98,6 +98,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
+    FROM vectors AS q JOIN vectors AS c ON q.vec_id % 50 = 0 AND q.vec_id <> c.vec_id
+)
+SELECT query_id, (row_number() OVER best)::INT AS rank, vec_id, score FROM scores
+WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id) QUALIFY rank <= 5
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that has not seen a third of the labels."""
     return _scores(spark, data_dir, toxicity.fit, "toxic", _fold(3) == 1, threshold=0.7)
