@@ -9,7 +9,7 @@ from gleanery.jobs.forum.rules import CHANGED, FAILED, POSITION, STATUSES, UNCHA
 from gleanery.jobs.forum.sightings import SIGHTING_SCHEMA, as_events, is_usable
 from gleanery.operators.apply import NARROW_ROWS
 from gleanery.operators.ranking import latest_per_key
-from gleanery.session import temporary_settings
+from gleanery.session import side_by_side, temporary_settings
 from gleanery.sources.scratch import materialize
 from gleanery.sources.stores import GrowingTable, KeyedTable
 
@@ -50,8 +50,11 @@ class Tracker:
         they are returned, and kept in ``<path>/unusable``.
         """
         unusable = sightings.where(~is_usable()).distinct()
-        self._unusable.append_new(unusable, ["seq"])
-        self.merge(as_events(sightings, "seq", None, by_time=True), view_threshold)
+        side_by_side(
+            self._spark,
+            lambda: self._unusable.append_new(unusable, ["seq"]),
+            lambda: self.merge(as_events(sightings, "seq", None, by_time=True), view_threshold),
+        )
         return unusable
 
     def merge(self, events: DataFrame, view_threshold: int) -> None:

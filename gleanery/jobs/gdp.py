@@ -14,6 +14,7 @@ from gleanery.jobs.stage_log import StageLog
 from gleanery.jobs.web_pages import first_tables
 from gleanery.operators.apply import apply_to_groups
 from gleanery.operators.relational import numbered_items
+from gleanery.session import side_by_side
 from gleanery.sources.files import write_dataset
 from gleanery.sources.scratch import materialize
 from gleanery.sources.stores import publish
@@ -26,13 +27,20 @@ _ESTIMATORS = ("fund", "bank", "league")
 
 
 class GdpLoad(NamedTuple):
-    """The written records, the reports on them, and the pages that held no table."""
+    """The scraped tables, the written records, the pages that held no table, and two reports."""
 
+    tables: DataFrame
     countries: DataFrame
-    subregions: DataFrame
-    unmatched_names: DataFrame
     skipped_pages: DataFrame
 
+    @property
+    def subregions(self) -> DataFrame:
+        return subregion_report(self.countries)
+
+    @property
+    def unmatched_names(self) -> DataFrame:
+        return unmatched_names(self.tables)
+
 
 def load_gdp(fetches: DataFrame, output: str, table_class: str = TABLE_CLASS) -> GdpLoad:
     """Turn landed fetches into JSON records in ``<output>/countries``, replacing earlier ones.
@@ -42,12 +50,14 @@ def load_gdp(fetches: DataFrame, output: str, table_class: str = TABLE_CLASS) ->
     log = StageLog(fetches.sparkSession, f"{output}/log")
     with log.stage("extract"):
         tables = materialize(current_tables(fetches, table_class))
-        bare = tables.where(F.col("table").isNull()).drop("table")
-        skipped = publish(bare, f"{output}/skipped_pages", "json")
     with log.stage("transform_and_load"):
-        merged = country_figures(tables)
-        countries = write_dataset(merged, f"{output}/countries", "json", "overwrite")
-    return GdpLoad(countries, subregion_report(countries), unmatched_names(tables), skipped)
+        bare, records = tables.where(F.col("table").isNull()).drop("table"), f"{output}/countries"
+        countries, skipped = side_by_side(
+            fetches.sparkSession,
+            lambda: write_dataset(country_figures(tables), records, "json", "overwrite"),
+            lambda: publish(bare, f"{output}/skipped_pages", "json"),
+        )
+    return GdpLoad(tables, countries, skipped)
 
 
 def current_tables(fetches: DataFrame, table_class: str = TABLE_CLASS) -> DataFrame:

@@ -17,6 +17,7 @@ from gleanery.jobs.fetches import current_documents, delivered
 from gleanery.jobs.stage_log import StageLog
 from gleanery.operators.ranking import top_per_group
 from gleanery.operators.relational import with_costly_column
+from gleanery.session import side_by_side
 from gleanery.sources.catalog import NamedTable
 from gleanery.sources.files import read_csv
 from gleanery.sources.scratch import materialize
@@ -60,13 +61,15 @@ def load_indicators(
     countries = NamedTable(spark, f"{table_prefix}_countries", f"{output}/countries")
     with log.stage("extract"):
         parsed = materialize(_parsed(series_documents(fetches)))
+    with log.stage("load"):
         invalid = parsed.where(~F.col("is_json")).select("url", "fetch_id")
-        skipped = publish(invalid, f"{output}/skipped_documents", "json")
-    with log.stage("load_series"):
-        # In this order, a report on one year skips the row groups and pages of the others.
-        series.replace(_leaves(parsed).sortWithinPartitions("year"))
-    with log.stage("load_countries"):
-        countries.replace(read_countries(spark, countries_csv))
+        *_, skipped = side_by_side(
+            spark,
+            # In this order, a report on one year skips the row groups and pages of the others.
+            lambda: series.replace(_leaves(parsed).sortWithinPartitions("year")),
+            lambda: countries.replace(read_countries(spark, countries_csv)),
+            lambda: publish(invalid, f"{output}/skipped_documents", "json"),
+        )
     with log.stage("report"):
         means = top_means(series.read(), countries.read(), year, levels)
         report = publish(means, f"{output}/report")

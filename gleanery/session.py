@@ -1,8 +1,12 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # What some jobs need to give right results.
@@ -46,6 +50,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that small jobs use the cores that a large one leaves."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of the settings for which the session has made no choice of its own."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

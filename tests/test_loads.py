@@ -45,7 +45,7 @@ def test_the_indicator_load_replaces_its_tables(spark, tmp_path, series_fetches,
     assert tuples(load.skipped_documents) == [("down", 3)]
     logged = stage_statistics(StageLog(spark, f"{output}/log").read())
     assert tuples(logged, "stage", "starts", "ends", "unfinished") == [
-        (stage, 2, 2, 0) for stage in ("extract", "load_countries", "load_series", "report")
+        (stage, 2, 2, 0) for stage in ("extract", "load", "report")
     ]
 
 
