@@ -28,7 +28,10 @@ _LEVELS_PER_PASS = 4
 _PLANNED_PASSES = 2
 _MAX_TREES = 1000
 _MEMBER = ["doc_id", "n_shingles"]
-_GROUP_SCHEMA = "doc_id long, n_shingles long, group long"
+# ``node`` is the one reached by a document that descends, or else the group of its heap.
+_SPLIT_SCHEMA = """
+    doc_id long, n_shingles long, signature binary, descends boolean, node long, oddness long
+"""
 
 
 class ChosenPaths:
@@ -93,15 +96,18 @@ class ChosenPaths:
             tokens, pivots, probes = (signatures(batch[c]) for c in ("signature", "pivot", "probe"))
             has_heap = _distance(pivots, probes) <= self._max_distance
             distance = np.where(has_heap, _distance(tokens, pivots), np.inf)
+            oddness = np.count_nonzero((pivots == probes) & (tokens != pivots), axis=1)
+            # The drawn members are not measured against themselves.
+            oddness[(distance == 0) | (_distance(tokens, probes) == 0)] = self._max_distance
             grouped = np.flatnonzero(distance <= 2 * self._max_distance)
             others = np.flatnonzero(distance > self._max_distance)
-            rows, nodes = self.descend(tokens, others, batch["node"].to_numpy()[others])
-            for chosen, group, node in (
-                (grouped, batch["first_id"].take(grouped), pa.nulls(len(grouped), pa.int64())),
-                (rows, pa.nulls(len(rows), pa.int64()), pa.array(nodes)),
+            for descends, rows, reached in (
+                (False, grouped, batch["first_id"].take(grouped)),
+                (True, *self.descend(tokens, others, batch["node"].to_numpy()[others])),
             ):
-                members = batch.select(_MEMBER).take(chosen)
-                yield members.append_column("group", group).append_column("node", node)
+                own = {name: batch[name].take(rows) for name in (*_MEMBER, "signature")}
+                own["descends"] = np.full(len(rows), descends)
+                yield pa.record_batch(own | {"node": reached, "oddness": oddness[rows]})
 
     def _chance_of_parting(self, agreement: np.ndarray) -> np.ndarray:
         """How likely a pair with this share of equal tokens shares no node at the planned depth."""
@@ -115,41 +121,43 @@ class ChosenPaths:
 def candidate_groups(sketches: DataFrame, trees: ChosenPaths) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``group``, such that similar documents share some group.
 
-    A group is named by the smallest id found with it, so what several trees find coincides.
+    A group is named by the smallest id found with it, so what several trees find coincides. In a
+    heap, ``oddness`` counts the tokens in which a document departs from what is usual there.
     """
-    sketches = branching = sketches.select(*_MEMBER, "signature")
+    sketches = sketches.select(*_MEMBER, "signature")
     paths = store(sketches.mapInArrow(trees.from_roots, "doc_id long, node long"))
-    small, heaps, is_small = [], [], F.col("count") <= trees.node_size
-    while True:
-        sizes = store(paths.groupBy("node").count().where(F.col("count") > 1))
-        paths = store(paths.join(sizes, "node"))
-        small.append(paths.where(is_small))
-        if (large := paths.where(~is_small)).count() == 0:
-            break
-        members = store(large.join(branching, "doc_id"))
-        onward = members.join(store(_pivots(members)), "node")
-        onward = store(onward.mapInArrow(trees.split_large, f"{_GROUP_SCHEMA}, node long"))
-        heaps.append(onward.where(F.col("group").isNotNull()).drop("node"))
-        paths = onward.where(F.col("node").isNotNull()).select("doc_id", "node")
-        branching = members.select(*_MEMBER, "signature").distinct()
+    paths = store(paths.join(store(paths.groupBy("node").count().where("count > 1")), "node"))
+    is_small = F.col("count") <= trees.node_size
+    small, heaps = [paths.where(is_small).select("node", "doc_id")], []
+    large = paths.where(~is_small)
+    members = store(large.join(sketches, "doc_id")) if large.count() else None
+    while members is not None and (nodes := store(_large_nodes(members, trees.node_size))).count():
+        small.append(members.join(nodes, "node", "left_anti").select("node", "doc_id"))
+        split = store(members.join(nodes, "node").mapInArrow(trees.split_large, _SPLIT_SCHEMA))
+        heaps.append(split.where("NOT descends").select(*_MEMBER, "node", "oddness"))
+        members = split.where("descends")
 
     # Most nodes recur with the same members in many trees, and are compared once.
     ids = F.sort_array(F.collect_set("doc_id")).alias("ids")
-    lists = reduce(DataFrame.union, small).groupBy("node").agg(ids).select("ids").distinct()
+    listed = reduce(DataFrame.union, small).groupBy("node").agg(ids)
+    lists = listed.select("ids").where(F.size("ids") > 1).distinct()
     leaves = lists.select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("doc_id"))
     ordered = leaves.join(sketches, "doc_id").repartition("node").sortWithinPartitions("node")
-    found = ordered.mapInArrow(trees.compare_small, _GROUP_SCHEMA)
-    return reduce(DataFrame.union, heaps, found).distinct()
+    found = ordered.mapInArrow(trees.compare_small, "doc_id long, n_shingles long, group long")
+    grouped = reduce(DataFrame.union, heaps, found.withColumn("oddness", F.lit(None).cast("long")))
+    return grouped.groupBy(*_MEMBER, "group").agg(F.max("oddness").alias("oddness"))
 
 
-def _pivots(members: DataFrame) -> DataFrame:
-    """Each node's smallest id, and the signatures of two members that are drawn by hash."""
+def _large_nodes(members: DataFrame, node_size: int) -> DataFrame:
+    """Each large node's smallest id, and the signatures of two members that are drawn by hash."""
     drawn = F.struct(F.xxhash64("node", "doc_id", "signature"), "signature")
-    return members.groupBy("node").agg(
+    nodes = members.groupBy("node").agg(
+        F.count("*").alias("size"),
         F.min("doc_id").alias("first_id"),
         F.min(drawn)["signature"].alias("pivot"),
         F.max(drawn)["signature"].alias("probe"),
     )
+    return nodes.where(F.col("size") > node_size)
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:

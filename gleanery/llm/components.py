@@ -17,8 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of the component's size. A step is an aggregate and a join, so hubs can be split.
     """
     node, root = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
-    edges = store(links.select(node, root).where(F.col("node") != F.col("root")).distinct())
-    steps = cycle([_small_star, _large_star])
+    edges = store(_small_star(links.select(node, root).where(F.col("node") != F.col("root"))))
+    steps = cycle([_large_star, _small_star])
     while not _are_stars(edges):
         edges = store(next(steps)(edges))
     return edges

@@ -4,8 +4,8 @@ Copies of a text are represented by one of them. Chosen-path trees over MinHash
 the rest into groups (see ``chosen_paths``), links are confirmed there on the full sets, and only a
 spanning forest of them leaves a task.
 
-A large group is compared in blocks. A few scouts sit in all of its blocks and show which members
-are connected already; only the others are then compared with every block.
+A large group is compared in blocks. A few scouts, among them its most typical member, sit in all
+of its blocks and show which members are connected; only the others then meet every block.
 """
 
 from collections.abc import Iterator
@@ -80,23 +80,24 @@ class NearDuplicates:
 
     def _confirm(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Enough true links to connect all that is connected within any group."""
-        block_counts = self._block_counts(members, "blocks")
-        members = members.join(block_counts, "group")
-        is_scout = F.pmod(F.hash("doc_id"), F.col("blocks") * _MEMBERS_PER_SCOUT) == 0
+        typical = F.min_by("doc_id", F.struct(F.isnull("oddness"), "oddness", "doc_id"))
+        figures = self._block_count().alias("blocks"), typical.alias("typical")
+        groups = store(members.groupBy("group").agg(*figures))
+        members = members.join(groups, "group")
+        is_drawn = F.pmod(F.hash("doc_id"), F.col("blocks") * _MEMBERS_PER_SCOUT) == 0
+        is_scout = is_drawn | (F.col("doc_id") == F.col("typical"))
         blocks = F.when(is_scout, _every("blocks")).otherwise(F.array(_own("blocks")))
         seated = members.select("*", is_scout.alias("scout"), F.explode(blocks).alias("block"))
         links = self._compare(seated.withColumn("cell", F.xxhash64("group", "block")), texts)
 
-        if block_counts.where(F.col("blocks") > 1).count() == 0:
+        large = groups.where(F.col("blocks") > 1)
+        if large.count() == 0:
             return links
-        largest = F.max(F.struct("count", "part"))["part"].alias("part")
-        bulk = links.groupBy("group", "part").count().groupBy("group").agg(largest)
-        connected = links.join(store(bulk), ["group", "part"], "left_semi")
         divided = members.where(F.col("blocks") > 1)
-        strays = store(divided.join(connected, ["group", "doc_id"], "left_anti"))
+        strays = _strays(large, divided, links)
         if strays.count() == 0:
             return links
-        counts = self._block_counts(strays, "stray_blocks")
+        counts = store(strays.groupBy("group").agg(self._block_count().alias("stray_blocks")))
         cells = [
             rows.join(counts, "group").select("group", "doc_id", a.alias("a"), b.alias("b"))
             for rows, a, b in (
@@ -107,9 +108,9 @@ class NearDuplicates:
         placed = {"cell": F.xxhash64("group", "a", "b"), "scout": F.lit(False)}
         return links.union(self._compare(cells[0].union(cells[1]).withColumns(placed), texts))
 
-    def _block_counts(self, members: DataFrame, name: str) -> DataFrame:
+    def _block_count(self) -> Column:
         load = F.greatest(F.count("*") / self.node_size, F.sum("n_shingles") / _SHINGLES_PER_BLOCK)
-        return store(members.groupBy("group").agg(F.least(F.ceil(load), F.count("*")).alias(name)))
+        return F.least(F.ceil(load), F.count("*"))
 
     def _compare(self, cells: DataFrame, texts: DataFrame) -> DataFrame:
         """Each member of a cell with the least id that it reaches there, ``root``.
@@ -138,6 +139,15 @@ class NearDuplicates:
         return store(ordered.mapInArrow(run, "group long, doc_id long, part long, root long"))
 
 
+def _strays(groups: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members that their block did not connect with the largest part of their group."""
+    largest = F.max(F.struct("count", "part"))["part"].alias("part")
+    parts = links.groupBy("group", "part").count()
+    bulk = parts.groupBy("group").agg(largest).join(groups, "group", "left_semi")
+    connected = links.join(store(bulk), ["group", "part"], "left_semi")
+    return store(members.join(connected, ["group", "doc_id"], "left_anti"))
+
+
 def _own(blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
 

@@ -54,6 +54,15 @@ def test_heaps_and_boilerplate_that_overflow_nodes_and_blocks(spark):
     assert 50 < len(set(roots.values())) < 150
 
 
+def test_copies_that_resemble_only_their_original_need_no_second_comparison(spark, monkeypatch):
+    compare, calls = NearDuplicates._compare, []
+    monkeypatch.setattr(NearDuplicates, "_compare", lambda *a: calls.append(1) or compare(*a))
+    original = numbered("original", 104)
+    rows = [(n, f"{original} {numbered(n, 11)}") for n in range(400)] + [(400, original)]
+    found = NearDuplicates(0.85, node_size=32).components(corpus(spark, rows))
+    assert set(tuples(found, "component_id")) == {(0,)} and len(calls) == 1
+
+
 def test_the_trees_reach_their_recall_at_the_threshold():
     texts = [numbered(pair, count).encode() for pair in range(2000) for count in (104, 84)]
     tokens = shingles.signatures(shingles.sketch(pa.array(texts), 5).field("signature"))
