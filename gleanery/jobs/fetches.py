@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.text import all_matches
 from gleanery.operators.ordered import MAX, running
 from gleanery.operators.ranking import latest_per_key
-from gleanery.session import shuffle_partitions
+from gleanery.session import temporary_settings
 from gleanery.sources.scratch import materialize
 from gleanery.sources.stores import GrowingTable
 
@@ -30,12 +30,21 @@ def delivered(fetches: DataFrame, *kinds: str) -> DataFrame:
 def current_documents(delivered_fetches: DataFrame, per: str = "url") -> DataFrame:
     """The latest delivered document for each url, or for each value of ``per``.
 
-    A later 304 or failure brings no body, so the last saved document stays in use. Parsing one
-    costs far more than its size suggests, so they are dealt over all shuffle partitions.
+    A later 304 or failure brings no body, so the last saved document stays in use.
     """
     latest = latest_per_key(delivered_fetches, [per], FETCH_ORDER)
-    tasks = shuffle_partitions(latest.sparkSession)
-    return latest.select("kind", "url", "fetch_id", "body").repartition(tasks, "fetch_id")
+    return latest.select("kind", "url", "fetch_id", "body")
+
+
+def parse_once(parsed: DataFrame) -> DataFrame:
+    """Store what is made of the current documents, using every core for it.
+
+    Parsing costs far more than the size of the bodies suggests, by which adaptive execution would
+    merge them into fewer tasks.
+    """
+    unmerged = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with temporary_settings(parsed.sparkSession, unmerged):
+        return materialize(parsed)
 
 
 def resolve_fetches(fetches: DataFrame, document: Column) -> DataFrame:

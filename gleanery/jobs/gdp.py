@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import digits, plain_decimal, to_hundredths
 from gleanery.functions.text import squeeze, strip_footnotes
-from gleanery.jobs.fetches import current_documents, delivered
+from gleanery.jobs.fetches import current_documents, delivered, parse_once
 from gleanery.jobs.stage_log import StageLog
 from gleanery.jobs.web_pages import first_tables
 from gleanery.operators.apply import apply_to_groups
@@ -49,7 +49,7 @@ def load_gdp(fetches: DataFrame, output: str, table_class: str = TABLE_CLASS) ->
     """
     log = StageLog(fetches.sparkSession, f"{output}/log")
     with log.stage("extract"):
-        tables = materialize(current_tables(fetches, table_class))
+        tables = current_tables(fetches, table_class)
     with log.stage("transform_and_load"):
         bare, records = tables.where(F.col("table").isNull()).drop("table"), f"{output}/countries"
         countries, skipped = side_by_side(
@@ -64,7 +64,7 @@ def current_tables(fetches: DataFrame, table_class: str = TABLE_CLASS) -> DataFr
     """The table of each GDP url's current page, and of the one most recent page of regions."""
     source = F.when(F.col("kind") == "gdp", F.col("url"))
     pages = delivered(fetches, "gdp", "regions").withColumn("source", source)
-    return first_tables(current_documents(pages, per="source"), "body", table_class)
+    return parse_once(first_tables(current_documents(pages, per="source"), "body", table_class))
 
 
 def country_figures(tables: DataFrame) -> DataFrame:

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.documents import json_number, parse_document
 from gleanery.functions.text import non_empty
-from gleanery.jobs.fetches import current_documents, delivered
+from gleanery.jobs.fetches import current_documents, delivered, parse_once
 from gleanery.jobs.stage_log import StageLog
 from gleanery.operators.ranking import top_per_group
 from gleanery.operators.relational import with_costly_column
 from gleanery.session import side_by_side
 from gleanery.sources.catalog import NamedTable
 from gleanery.sources.files import read_csv
-from gleanery.sources.scratch import materialize
 from gleanery.sources.stores import publish
 
 SERIES = ["url", "indicator"]
@@ -60,7 +59,7 @@ def load_indicators(
     series = NamedTable(spark, f"{table_prefix}_series", f"{output}/series")
     countries = NamedTable(spark, f"{table_prefix}_countries", f"{output}/countries")
     with log.stage("extract"):
-        parsed = materialize(_parsed(series_documents(fetches)))
+        parsed = parse_once(_parsed(series_documents(fetches)))
     with log.stage("load"):
         invalid = parsed.where(~F.col("is_json")).select("url", "fetch_id")
         *_, skipped = side_by_side(
@@ -91,18 +90,18 @@ def flatten_series(documents: DataFrame) -> DataFrame:
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
+    nesting = "map<string, map<string, map<string, variant>>>"
     return with_costly_column(documents, "body", parse_document(F.col("body"))).select(
         "url",
         "fetch_id",
         F.col("body").isNotNull().alias("is_json"),
-        F.try_variant_get("body", "$.values", "variant").alias("values"),
+        F.try_variant_get("body", "$.values", nesting).alias("indicators"),
     )
 
 
 def _leaves(parsed: DataFrame) -> DataFrame:
-    indicators = F.try_variant_get("values", "$", "map<string, map<string, map<string, variant>>>")
     leaves = (
-        parsed.select("url", F.explode(indicators).alias("indicator", "areas"))
+        parsed.select("url", F.explode("indicators").alias("indicator", "areas"))
         .select(*SERIES, F.explode("areas").alias("area", "years"))
         .select(*SERIES, "area", F.explode("years").alias("year", "value"))
         .where(F.col("year").rlike(r"\A[0-9]{4}\z"))

@@ -8,7 +8,7 @@ from gleanery.plans.sql_parts import current_sql
 from gleanery.session import prepare
 from gleanery.sources.catalog import unique_name
 from gleanery.sources.files import write_csv
-from gleanery.sources.scratch import materialize, new_folder
+from gleanery.sources.scratch import new_folder
 from gleanery.sources.tables import conform, read_table
 
 _YEAR = 2024
@@ -156,7 +156,7 @@ def gdp_page_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gdp_subregion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subregion, the first five countries' mean forecast and how many reach 100 billion."""
-    tables = materialize(gdp.current_tables(_fetches(spark, data_dir)))
+    tables = gdp.current_tables(_fetches(spark, data_dir))
     return gdp.subregion_report(gdp.country_figures(tables))
 
 
@@ -167,7 +167,7 @@ def gdp_group_rule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         kept = group.sort_values(["fund_value", "row_no"]).head(5)
         return kept.assign(pos=range(1, len(kept) + 1), mean_value=kept["fund_value"].mean())
 
-    countries = gdp.country_figures(materialize(gdp.current_tables(_fetches(spark, data_dir))))
+    countries = gdp.country_figures(gdp.current_tables(_fetches(spark, data_dir)))
     needed = countries.select("url", "subregion", "row_no", "country", "fund_value")
     columns = "pos int, row_no int, country string, fund_value double, mean_value double"
     return gdp.per_subregion(needed, five_smallest, columns)
