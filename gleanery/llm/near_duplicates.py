@@ -81,7 +81,11 @@ class NearDuplicates:
     def _confirm(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Enough true links to connect all that is connected within any group."""
         typical = F.min_by("doc_id", F.struct(F.isnull("oddness"), "oddness", "doc_id"))
-        figures = self._block_count().alias("blocks"), typical.alias("typical")
+        # A first block costs the square of its size, so those are small. Strays are copied to each
+        # block that they meet, so those are wide.
+        wide = _block_count(self.node_size)
+        first = F.when(wide > 1, _block_count(self.node_size / 4)).otherwise(1)
+        figures = first.alias("blocks"), wide.alias("wide_blocks"), typical.alias("typical")
         groups = store(members.groupBy("group").agg(*figures))
         members = members.join(groups, "group")
         is_drawn = F.pmod(F.hash("doc_id"), F.col("blocks") * _MEMBERS_PER_SCOUT) == 0
@@ -97,21 +101,17 @@ class NearDuplicates:
         strays = _strays(large, divided, links)
         if strays.count() == 0:
             return links
-        counts = store(strays.groupBy("group").agg(self._block_count().alias("stray_blocks")))
+        counts = store(strays.groupBy("group").agg(wide.alias("stray_blocks")))
         cells = [
             rows.join(counts, "group").select("group", "doc_id", a.alias("a"), b.alias("b"))
             for rows, a, b in (
-                (divided, _own("blocks"), F.explode(_every("stray_blocks"))),
-                (strays, F.explode(_every("blocks")), _own("stray_blocks")),
+                (divided, _own("wide_blocks"), F.explode(_every("stray_blocks"))),
+                (strays, F.explode(_every("wide_blocks")), _own("stray_blocks")),
             )
         ]
         placed = {"cell": F.xxhash64("group", "a", "b"), "scout": F.lit(False)}
         return links.union(self._compare(cells[0].union(cells[1]).withColumns(placed), texts))
 
-    def _block_count(self) -> Column:
-        load = F.greatest(F.count("*") / self.node_size, F.sum("n_shingles") / _SHINGLES_PER_BLOCK)
-        return F.least(F.ceil(load), F.count("*"))
-
     def _compare(self, cells: DataFrame, texts: DataFrame) -> DataFrame:
         """Each member of a cell with the least id that it reaches there, ``root``.
 
@@ -148,6 +148,12 @@ def _strays(groups: DataFrame, members: DataFrame, links: DataFrame) -> DataFram
     return store(members.join(connected, ["group", "doc_id"], "left_anti"))
 
 
+def _block_count(size: float) -> Column:
+    """How many blocks of about ``size`` documents a group needs; more if they are very long."""
+    load = F.greatest(F.count("*") / size, F.sum("n_shingles") / _SHINGLES_PER_BLOCK)
+    return F.least(F.ceil(load), F.count("*"))
+
+
 def _own(blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
 
