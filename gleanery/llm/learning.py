@@ -16,6 +16,7 @@ from gleanery.llm.tasks import id_and_bytes, store, text_function, utf8
 Featurizer = Callable[[pa.Array], Ragged]
 
 _FOLDS = 4
+_TERMS_PER_LOOKUP = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,9 @@ class Examples:
     weights: np.ndarray
 
     def __getitem__(self, chosen: np.ndarray) -> "Examples":
-        rows = np.flatnonzero(chosen)
-        return Examples(self.terms.take(rows), self.labels[rows], self.weights[rows])
+        lengths = self.terms.lengths
+        terms = Ragged(self.terms.values[chosen.repeat(lengths)], offsets_of(lengths[chosen]))
+        return Examples(terms, self.labels[chosen], self.weights[chosen])
 
     def term_counts(self, at_least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The terms of that many examples, and how many negative and positive ones hold each."""
@@ -84,13 +86,21 @@ class TermTable:
 
     def number(self, sets: Ragged) -> Ragged:
         """The same sets as numbers, without the terms that are unknown."""
-        places = self._first[sets.values >> self._shift]
-        behind = np.flatnonzero(self._terms[places] < sets.values)
+        places = np.empty(len(sets.values), np.int32)
+        for first in range(0, len(places), _TERMS_PER_LOOKUP):
+            part = slice(first, first + _TERMS_PER_LOOKUP)
+            places[part] = self._places(sets.values[part])
+        known = places >= 0
+        counts = [np.count_nonzero(row) for row in Ragged(known, sets.offsets)]
+        return Ragged(places[known], offsets_of(np.array(counts)))
+
+    def _places(self, terms: np.ndarray) -> np.ndarray:
+        places = self._first[terms >> self._shift]
+        behind = np.flatnonzero(self._terms[places] < terms)
         while len(behind):
             places[behind] += 1
-            behind = behind[self._terms[places[behind]] < sets.values[behind]]
-        known = self._terms[places] == sets.values
-        return Ragged(places[known], offsets_of(sets.sums(known.astype(np.int32))))
+            behind = behind[self._terms[places[behind]] < terms[behind]]
+        return np.where(self._terms[places] == terms, places, -1)
 
 
 class Model(Protocol):
