@@ -136,6 +136,8 @@ def candidate_groups(sketches: DataFrame, trees: ChosenPaths) -> DataFrame:
         split = store(members.join(nodes, "node").mapInArrow(trees.split_large, _SPLIT_SCHEMA))
         heaps.append(split.where("NOT descends").select(*_MEMBER, "node", "oddness"))
         members = split.where("descends")
+    if members is not None:
+        small.append(members.select("node", "doc_id"))
 
     # Most nodes recur with the same members in many trees, and are compared once.
     ids = F.sort_array(F.collect_set("doc_id")).alias("ids")

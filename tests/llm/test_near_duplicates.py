@@ -25,6 +25,11 @@ def numbered(label, count):
     return " ".join(f"{label}w{number}" for number in range(count))
 
 
+def page(passages):
+    """A made-up text in which each shingle belongs to exactly one of the passages."""
+    return " a b c d ".join(["", *map(str, passages), ""])
+
+
 def assert_as_brute_force(spark, rows, finder):
     roots = plain.near_duplicate_roots(rows, round(100 * finder.threshold)) | {None: None}
     assert Counter(tuples(finder.components(corpus(spark, rows)))) == Counter(
@@ -54,6 +59,14 @@ def test_heaps_and_boilerplate_that_overflow_nodes_and_blocks(spark):
     assert 50 < len(set(roots.values())) < 150
 
 
+def test_a_pair_in_a_crowd_whose_nodes_all_get_small_in_the_last_pass(spark):
+    # The pair shares a node with about 78 other pages after one pass, and with about 10 after two.
+    rows = [(n, page(random.Random(n).sample(range(100), 60))) for n in range(600)]
+    rows += [(600, page(range(100))), (601, page(range(95)))]
+    roots = assert_as_brute_force(spark, rows, NearDuplicates(0.85, node_size=50))
+    assert roots[601] == 600
+
+
 def test_copies_that_resemble_only_their_original_need_no_second_comparison(spark, monkeypatch):
     compare, calls = NearDuplicates._compare, []
     monkeypatch.setattr(NearDuplicates, "_compare", lambda *a: calls.append(1) or compare(*a))
