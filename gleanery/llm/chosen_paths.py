@@ -6,11 +6,17 @@ thus expects to share one node at every depth, while less similar pairs soon par
 
 A small node is compared exhaustively by signature. A large one branches on, but for a heap of near
 copies, which no token would split: that is taken out together with all that could be linked to it.
+
+Every level is another chance for a similar pair to part. Documents that descend further than their
+trees were planned for therefore go through a new, larger forest, which is planned for more levels.
 """
 
 import math
+import sys
+from bisect import bisect_left
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +30,7 @@ from gleanery.llm.tasks import store, whole_groups
 
 # Levels that a document descends on its own, before the sizes of the nodes are counted again.
 _LEVELS_PER_PASS = 4
-# The recall holds for pairs whose nodes take this many passes to get small. Most take one.
+# The first forest is planned for so many passes, and each further one for so many more.
 _PLANNED_PASSES = 2
 _MAX_TREES = 1000
 _MEMBER = ["doc_id", "n_shingles"]
@@ -42,18 +48,25 @@ class ChosenPaths:
             raise ValueError("need 0 < threshold <= 1, 0 < recall < 1 and node_size > 1")
         self.node_size = node_size
         self._tokens, self._chance_of_more = int(1 / threshold), 1 / threshold % 1
-        # How likely a pair at the threshold differs in so many tokens, and then parts in one tree.
+        # How likely a pair at the threshold differs in so many tokens.
         n, distances = SIGNATURE_TOKENS, np.arange(SIGNATURE_TOKENS + 1)
         ways = np.array([math.comb(n, distance) for distance in distances], float)
         chances = ways * (1 - threshold) ** distances * threshold ** (n - distances)
-        parts = self._chance_of_parting(1 - distances / n)
+        self._recall, self._chances = recall, chances
         self._max_distance = int(np.searchsorted(np.cumsum(chances), 1 - (1 - recall) / 100))
-        parts[distances > self._max_distance] = 1
-        enough = (count for count in range(1, _MAX_TREES) if chances @ parts**count <= 1 - recall)
-        self.trees = next(enough, None)
-        if self.trees is None:
+        self.trees = self.trees_for(_PLANNED_PASSES)
+        if self.trees >= _MAX_TREES:
             raise ValueError("signatures are too short for this recall at this threshold")
 
+    def trees_for(self, passes: int) -> int:
+        """How many trees reach the recall if nodes take up to so many passes to get small."""
+        parts = self._chance_of_parting(passes)
+
+        def suffice(trees: int) -> bool:
+            return self._chances @ parts**trees <= 1 - self._recall
+
+        return bisect_left(range(sys.maxsize), True, lo=1, key=suffice)
+
     def descend(self, tokens: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> list[np.ndarray]:
         """The rows and nodes that are reached in one pass from rows of ``tokens`` at ``nodes``."""
         for _ in range(_LEVELS_PER_PASS):
@@ -65,10 +78,12 @@ class ChosenPaths:
             rows, nodes = rows[parent], combine(nodes[parent], token, tokens[rows[parent], token])
         return [rows, nodes.view(np.int64)]
 
-    def from_roots(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def from_roots(
+        self, numbers: range, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, everyone = signatures(batch["signature"]), np.arange(len(batch))
-            for root in mix(np.arange(self.trees)):
+            for root in mix(np.array(numbers)):
                 rows, nodes = self.descend(tokens, everyone, np.full(len(batch), root))
                 yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "node": nodes})
 
@@ -109,13 +124,14 @@ class ChosenPaths:
                 own["descends"] = np.full(len(rows), descends)
                 yield pa.record_batch(own | {"node": reached, "oddness": oddness[rows]})
 
-    def _chance_of_parting(self, agreement: np.ndarray) -> np.ndarray:
-        """How likely a pair with this share of equal tokens shares no node at the planned depth."""
-        parted = np.zeros_like(agreement)
-        for _ in range(_PLANNED_PASSES * _LEVELS_PER_PASS):
+    def _chance_of_parting(self, passes: int) -> np.ndarray:
+        """By the tokens in which a pair differs, how likely one tree loses it in so many passes."""
+        distances = np.arange(SIGNATURE_TOKENS + 1)
+        agreement, parted = 1 - distances / SIGNATURE_TOKENS, np.zeros(len(distances))
+        for _ in range(passes * _LEVELS_PER_PASS):
             by_token = 1 - agreement * (1 - parted)
             parted = by_token**self._tokens * (1 - self._chance_of_more * (1 - by_token))
-        return parted
+        return np.where(distances > self._max_distance, 1, parted)
 
 
 def candidate_groups(sketches: DataFrame, trees: ChosenPaths) -> DataFrame:
@@ -125,19 +141,16 @@ def candidate_groups(sketches: DataFrame, trees: ChosenPaths) -> DataFrame:
     heap, ``oddness`` counts the tokens in which a document departs from what is usual there.
     """
     sketches = sketches.select(*_MEMBER, "signature")
-    paths = store(sketches.mapInArrow(trees.from_roots, "doc_id long, node long"))
-    paths = store(paths.join(store(paths.groupBy("node").count().where("count > 1")), "node"))
-    is_small = F.col("count") <= trees.node_size
-    small, heaps = [paths.where(is_small).select("node", "doc_id")], []
-    large = paths.where(~is_small)
-    members = store(large.join(sketches, "doc_id")) if large.count() else None
-    while members is not None and (nodes := store(_large_nodes(members, trees.node_size))).count():
-        small.append(members.join(nodes, "node", "left_anti").select("node", "doc_id"))
-        split = store(members.join(nodes, "node").mapInArrow(trees.split_large, _SPLIT_SCHEMA))
-        heaps.append(split.where("NOT descends").select(*_MEMBER, "node", "oddness"))
-        members = split.where("descends")
-    if members is not None:
-        small.append(members.select("node", "doc_id"))
+    small, heaps, pending, numbers = [], [], sketches, range(0)
+    for passes in count(_PLANNED_PASSES, _PLANNED_PASSES):
+        numbers = range(numbers.stop, numbers.stop + trees.trees_for(passes))
+        reached, splits = _grow(pending, trees, numbers)
+        small += reached
+        heaps += [s.where("NOT descends").select(*_MEMBER, "node", "oddness") for s in splits]
+        if len(splits) < passes:
+            break
+        # A pair has had its chance unless both of its documents went deeper than planned.
+        pending = store(splits[passes - 1].where("descends").select(*sketches.columns).distinct())
 
     # Most nodes recur with the same members in many trees, and are compared once.
     ids = F.sort_array(F.collect_set("doc_id")).alias("ids")
@@ -150,6 +163,26 @@ def candidate_groups(sketches: DataFrame, trees: ChosenPaths) -> DataFrame:
     return grouped.groupBy(*_MEMBER, "group").agg(F.max("oddness").alias("oddness"))
 
 
+def _grow(
+    sketches: DataFrame, trees: ChosenPaths, numbers: range
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The members of these trees' small nodes, and the outcome of each pass after the first."""
+    paths = store(sketches.mapInArrow(partial(trees.from_roots, numbers), "doc_id long, node long"))
+    paths = store(paths.join(store(paths.groupBy("node").count().where("count > 1")), "node"))
+    is_small = F.col("count") <= trees.node_size
+    small, splits = [paths.where(is_small).select("node", "doc_id")], []
+    large = paths.where(~is_small)
+    members = store(large.join(sketches, "doc_id")) if large.count() else None
+    while members is not None and (nodes := store(_large_nodes(members, trees.node_size))).count():
+        small.append(members.join(nodes, "node", "left_anti").select("node", "doc_id"))
+        split = store(members.join(nodes, "node").mapInArrow(trees.split_large, _SPLIT_SCHEMA))
+        splits.append(split)
+        members = split.where("descends")
+    if members is not None:
+        small.append(members.select("node", "doc_id"))
+    return small, splits
+
+
 def _large_nodes(members: DataFrame, node_size: int) -> DataFrame:
     """Each large node's smallest id, and the signatures of two members that are drawn by hash."""
     drawn = F.struct(F.xxhash64("node", "doc_id", "signature"), "signature")

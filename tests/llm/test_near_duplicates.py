@@ -89,6 +89,18 @@ def test_the_trees_reach_their_recall_at_the_threshold():
     assert len(found) / 2000 > 0.975
 
 
+def test_the_recall_holds_in_crowds_whose_nodes_branch_deep(spark):
+    rows, pairs = [], range(0, 15_000, 100)
+    for first in pairs:
+        words, rng = numbered(first, 100).split(), random.Random(first)
+        # A pair exactly at the threshold, and a crowd that is not quite similar to either of them.
+        texts = [words[:92], words[7:], *(rng.sample(words[7:92], 64) for _ in range(98))]
+        rows += [(first + n, " ".join(text)) for n, text in enumerate(texts)]
+    finder = NearDuplicates(0.85, shingle_words=1, recall=0.8, node_size=3)
+    roots = dict(tuples(finder.components(corpus(spark, rows)), "doc_id", "component_id"))
+    assert sum(roots[first] == roots[first + 1] for first in pairs) >= finder.recall * len(pairs)
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(0).sample(range(60), 60)
     links = [*pairwise(path), *((500, leaf) for leaf in range(100, 130)), (7, 7), (900, 900)]
