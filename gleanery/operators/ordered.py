@@ -9,7 +9,7 @@ group is, the plan is a plain window.
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -38,6 +38,10 @@ MIN = Accumulator(F.min, F.least)
 MAX = Accumulator(F.max, F.greatest)
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+
+
 class Slices:
     """Where the large groups of a table are cut into slices of about equal size; false if none is.
 
@@ -71,7 +75,6 @@ class Slices:
         """Add each row's slice: a number that never falls along the order, or null if not cut.
 
         This is a binary search, unrolled into one projection per step so that Spark compiles it.
-        Filter on ``is_cut`` rather than on the number, which Catalyst would inline step by step.
         """
         cut = F.col("_cut")
         pairs = []
@@ -88,7 +91,9 @@ class Slices:
             pivots = F.from_json(F.lit(f"[{listed}]"), self._cut_type)
             pivot = F.try_element_at(pivots, F.col(name) + 1)
             rows = rows.withColumn("_cut", pivot).withColumn(name, narrowed)
-        return rows.drop("_cut", "_group")
+        # Catalyst traces a filter or a join key back through the steps, and multiplies its size at
+        # each of them. It stops at a generator.
+        return rows.drop("_cut", "_group").withColumn(name, F.explode(F.array(name)))
 
 
 def running(
@@ -208,7 +213,7 @@ def _cut_points(points: DataFrame, order: Sequence[Column]) -> list[Row]:
     """
     spark = points.sparkSession
     slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    smallest = min_slice_rows(spark)
     probes = min(_PROBES_PER_SLICE, smallest)
     # One scan draws enough probes for the smallest slices, and so also tells the table's size.
     drawn = points.sample(probes / smallest, seed=0).persist()

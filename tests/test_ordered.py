@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.ordered import (
     MAX,
+    MIN_SLICE_ROWS,
     SUM,
     Slices,
     exact_quantiles,
@@ -96,3 +97,10 @@ def test_top_rows_keep_ties_only_on_request(spark, configure, threshold):
     for ties, places in ((True, [1, 2, 3, 4, 5, 5]), (False, [1, 2, 3, 4, 5])):
         kept = top_per_group(table, ["key"], 5, [F.desc("value")], ties=ties)
         assert Counter(tuples(kept, "value", "pos")) == Counter(list(zip(values, places)) * 2)
+
+
+def test_hundreds_of_slices_can_be_planned(spark, configure):
+    configure({MIN_SLICE_ROWS: "40", "spark.sql.shuffle.partitions": "64"})
+    rows = spark.range(20_000, numPartitions=2).selectExpr("id DIV 9 AS a", "id % 9 AS b", "id")
+    numbered = number_rows(rows, "n", ["a", "b", "id"])
+    assert numbered.where("n = id + 1").count() == 20_000
