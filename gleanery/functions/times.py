@@ -56,6 +56,15 @@ def clock_seconds(text: Column) -> Column:
     return F.when(well_formed, hours * 3600 + minutes * 60 + seconds)
 
 
+def clock_text(seconds: Column) -> Column:
+    """Write a duration as ``clock_seconds`` reads it, with microseconds if it has any."""
+    micros = F.greatest(F.rint(seconds * 1e6).try_cast("bigint"), F.lit(0))
+    whole, fraction = F.call_function("div", micros, F.lit(10**6)), micros % 10**6
+    parts = F.floor(whole / 3600), F.floor(whole / 60) % 60, whole % 60
+    clock = F.format_string("%d:%02d:%02d", *parts)
+    return F.when(fraction > 0, F.format_string("%s.%06d", clock, fraction)).otherwise(clock)
+
+
 def http_date(utc: Column) -> Column:
     """Format a UTC time as in ``Mon, 03 Feb 2025 04:05:06 GMT``."""
     day = utc.cast("date")

@@ -1,10 +1,11 @@
-"""Finding the top of every branch in a forest given as parent pointers."""
+"""Following pointers through a table, in a number of joins that is the logarithm of the way."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gleanery.session import side_by_side
 from gleanery.sources.scratch import materialize
 
 # Up to this many unfinished nodes, their pointers are broadcast to pick out the ancestors.
@@ -42,6 +43,24 @@ def branch_tops(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     return reduce(DataFrame.union, [*finished, cycles]).drop("_done")
 
 
+def reached_from(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Every ``node`` on the ways that lead from ``starts`` along ``links``, the starts included.
+
+    ``links`` gives a ``node`` at most one ``next``, and has no cycles. Each pass doubles both the
+    known part of every way and the length of every link.
+    """
+    reached = starts
+    while True:
+        further = reached.join(links, "node").select(F.col("next").alias("node"))
+        onward = links.select(F.col("node").alias("via"), "next")
+        doubled = links.withColumnRenamed("next", "via").join(onward, "via").drop("via")
+        steps = (partial(materialize, rows) for rows in (further, doubled))
+        further, links = side_by_side(links.sparkSession, *steps)
+        if further.isEmpty():
+            return reached
+        reached = reached.union(further)
+
+
 def _skip_ahead(walking: DataFrame, ancestors: DataFrame, key: str) -> DataFrame:
     ways = ancestors.select(F.col(key).alias("_next"), F.struct(*_WAY, "_done").alias("_above"))
     above, pointer = F.col("_above"), F.col("top_parent")
