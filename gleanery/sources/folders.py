@@ -38,6 +38,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a pattern such as ``day={1,2}/*``."""
+        found = self._system.globStatus((self / pattern)._path) or ()
+        return [entry.getPath().toString() for entry in found]
+
     def numbers(self, label: str) -> list[int]:
         """The numbers ``n`` of the subfolders called ``label=n``, ascending."""
         parts = (name.partition("=") for name in self.names())

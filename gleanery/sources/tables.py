@@ -51,6 +51,10 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return conform(spark.range(0).drop("id"), schema).limit(0)
 
 
+def one_row(spark: SparkSession, **values: str | int) -> DataFrame:
+    return spark.sql("VALUES (0)").select(*(F.lit(v).alias(name) for name, v in values.items()))
+
+
 def _leaves_cores_idle(rows: DataFrame, folder: Folder, cores: int) -> bool:
     if not folder.exists() or (size := folder.size()) >= cores * _ROW_GROUP_BYTES:
         return False
