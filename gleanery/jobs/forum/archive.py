@@ -1,6 +1,7 @@
 """The archive of thread records: Parquet datasets of posts and of comments, and their manifest."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,15 +12,19 @@ from gleanery.functions.numbers import signed_integer
 from gleanery.jobs.forum.threads import THREAD_SCHEMA, distinct_records, with_labels
 from gleanery.operators.ranking import latest_per_key
 from gleanery.operators.relational import numbered_items
-from gleanery.sources.folders import Folder
+from gleanery.session import side_by_side
+from gleanery.sources.daily import ChangeFeed, DailyDataset
 from gleanery.sources.scratch import materialize
-from gleanery.sources.tables import conform, empty_table
+from gleanery.sources.tables import conform
 
 # Layouts of the folders. A folder per minute and keyword list suits a busy archive; a quiet one
 # would end up with a file per post.
 MINUTE_FOLDERS = ("check_date", "check_hour", "check_minute", "keyword_dir", "platform_dir")
 DAILY_KEYWORD_FOLDERS = ("check_date", "keyword_dir", "platform_dir")
 DAILY_FOLDERS = ("check_date", "platform_dir")
+DATE_FOLDERS = ("check_date",)
+
+TARGET_FILE_BYTES = 128 << 20
 
 MANIFEST_KEY = ["checked_at", "keyword_key", "platform"]
 
@@ -37,7 +42,7 @@ _SCHEMAS = {
     """,
     "manifest": """
         checked_at timestamp_ntz, keyword_key string, platform string, posts_saved bigint,
-        comments_saved bigint, location string, entered_at timestamp
+        comments_saved bigint, location string, comments_location string, entered_at timestamp
     """,
 }
 _ROW_KEYS = {"posts": ["record_id"], "comments": ["record_id", "pos"]}
@@ -69,9 +74,18 @@ class Archive:
         if tuple(folders[:1]) != MINUTE_FOLDERS[:1] or not set(folders) <= set(MINUTE_FOLDERS):
             raise ValueError(f"folders must be 'check_date' and then any of {MINUTE_FOLDERS[1:]}")
         self._spark = spark
-        self._root = Folder(spark, path)
         values = _folder_values()
         self._folders = {name: values[name] for name in folders}
+        self._datasets = {
+            name: DailyDataset(
+                spark,
+                f"{path}/{name}",
+                f"{schema}, {_SECOND} bigint",
+                self._folders if name in _ROW_KEYS else {"check_date": values["check_date"]},
+                [*MANIFEST_KEY, *_ROW_KEYS.get(name, ())],
+            )
+            for name, schema in _SCHEMAS.items()
+        }
 
     def posts(self, days: Sequence[str] | None = None) -> DataFrame:
         """All posts, or those checked on the given days, written ``yyyy-MM-dd``."""
@@ -86,9 +100,38 @@ class Archive:
         return self.posts().join(counts, "record_id", "left").fillna({"comments_saved": 0})
 
     def manifest(self) -> DataFrame:
-        """What lies where: one row per check time, keyword list and platform."""
+        """What lies where: one row per check time, keyword list and platform.
+
+        ``location`` is the folder of its posts, and ``comments_location`` that of their comments.
+        """
         return _current(self._read("manifest"))
 
+    def contents(self) -> DataFrame:
+        """The rows, records and characters of content, per ``dataset`` and ``check_date``."""
+        day, size = F.col("checked_at").cast("date"), F.zeroifnull(F.length("content"))
+        figures = day.alias("check_date"), "record_id", size.alias("chars")
+        both = (self._read(n).select(F.lit(n).alias("dataset"), *figures) for n in _ROW_KEYS)
+        return (
+            DataFrame.union(*both)
+            .groupBy("dataset", "check_date")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("record_id").alias("record_count"),
+                F.sum("chars").alias("content_chars"),
+            )
+        )
+
+    def files(self) -> DataFrame:
+        """The number of data ``files`` and their ``bytes``, per ``dataset`` and ``check_date``."""
+        listed = (self._datasets[n].files().withColumn("dataset", F.lit(n)) for n in _ROW_KEYS)
+        days = DataFrame.union(*listed).withColumn("check_date", F.col("day").cast("date"))
+        totals = F.count("*").alias("files"), F.sum("bytes").alias("bytes")
+        return days.groupBy("dataset", "check_date").agg(*totals)
+
+    def changes(self, name: str, reader: str) -> ChangeFeed:
+        """What ``posts`` or ``comments`` have gained, for the reader with that path."""
+        return ChangeFeed(self._spark, self._datasets[name], f"{reader}/{name}")
+
     def append(self, threads: DataFrame) -> None:
         """Add the posts and comments that are not archived yet. A rerun fills in any gap.
 
@@ -98,7 +141,7 @@ class Archive:
         for name, rows in load.datasets.items():
             stored = self._read(name, load.days, load.is_in_span)
             self._write(name, rows.join(stored, _ROW_KEYS[name], "left_anti"), load.tasks, "append")
-        self._enter(load.days, load.is_in_span)
+        self._enter(load.days, load.tasks, load.is_in_span)
 
     def replace(self, threads: DataFrame) -> None:
         """Write records in place of their archived versions, rewriting only their folders.
@@ -115,7 +158,25 @@ class Archive:
             emptied = touched.select(*folders).subtract(kept.select(*folders).distinct())
             blanked = kept.unionByName(emptied, allowMissingColumns=True)
             self._write(name, blanked, load.tasks, "overwrite")
-        self._enter(load.days)
+        self._enter(load.days, load.tasks)
+
+    def compact(
+        self, days: Sequence[str] | None = None, target_bytes: int = TARGET_FILE_BYTES
+    ) -> None:
+        """Merge the small files of the given days, or of all, into files of about the target size.
+
+        No row changes, and a day that is compact already is not touched. After a stop, every row is
+        still there once and the manifest leads to it; a rerun finishes the work. The replaced files
+        stay until you expire them; see ``superseded``.
+        """
+        steps = (partial(self._datasets[name].compact, days, target_bytes) for name in _ROW_KEYS)
+        side_by_side(self._spark, *steps)
+        self._enter(days, self._spark.sparkContext.defaultParallelism)
+        self._datasets["manifest"].compact(days, target_bytes)
+
+    def superseded(self) -> list[str]:
+        """The folders that compaction has replaced. Nothing is lost by removing them."""
+        return [path for dataset in self._datasets.values() for path in dataset.superseded()]
 
     def _prepare(self, threads: DataFrame) -> _Load:
         records = materialize(_typed_records(threads).withColumns(self._folders))
@@ -138,48 +199,28 @@ class Archive:
     def _read(
         self, name: str, days: Sequence[str] | None = None, wanted: Column | str = "true"
     ) -> DataFrame:
-        """A dataset, or only the folders of some days, which spares listing the others."""
-        root, schema = self._root / name, _SCHEMAS[name]
-        stored = [day for day in root.names() if days is None or day.split("=")[-1] in days]
-        if not stored:
-            return empty_table(self._spark, schema)
-        reader = self._spark.read.schema(f"{schema}, {_SECOND} bigint")
-        rows = reader.parquet(*(f"{root.path}/{day}" for day in stored), recursiveFileLookup=True)
+        rows = self._datasets[name].read(days)
         return rows.where(wanted).where(F.col("checked_at").isNotNull()).drop(_SECOND)
 
     def _write(self, name: str, rows: DataFrame, tasks: int, mode: str) -> None:
-        # Ranges give a small folder one file and split a large one over many tasks.
-        order = [*self._folders, *MANIFEST_KEY, *_ROW_KEYS[name]]
-        (
-            rows.repartitionByRange(tasks, *order)
-            .sortWithinPartitions(*order)
-            .withColumn(_SECOND, _second())
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet((self._root / name).path, mode, list(self._folders), "snappy")
-        )
+        self._datasets[name].write(rows.withColumn(_SECOND, _second()), tasks, mode)
 
-    def _enter(self, days: Sequence[str], wanted: Column | str = "true") -> None:
+    def _enter(self, days: Sequence[str] | None, tasks: int, wanted: Column | str = "true") -> None:
         """Append a manifest row for each key of these days that has none, or an outdated one."""
         posts, comments = (
             self._read(name, days, wanted).select(*MANIFEST_KEY, F.lit(name).alias("dataset"))
             for name in _ROW_KEYS
         )
-        steps = (F.concat(F.lit(f"{name}="), value) for name, value in self._folders.items())
         entries = (
             posts.union(comments)
             .groupBy(*MANIFEST_KEY)
             .agg(*(F.count_if(F.col("dataset") == n).alias(f"{n}_saved") for n in _ROW_KEYS))
-            .withColumn("location", F.concat_ws("/", F.lit((self._root / "posts").path), *steps))
+            .withColumn("location", self._datasets["posts"].location())
+            .withColumn("comments_location", self._datasets["comments"].location())
         )
         entered = _current(self._read("manifest", days, wanted))
-        unknown = entries.join(entered, entries.columns, "left_anti").withColumns(
-            {
-                "entered_at": F.current_timestamp(),
-                "check_date": self._folders["check_date"],
-                _SECOND: _second(),
-            }
-        )
-        unknown.write.parquet((self._root / "manifest").path, "append", "check_date")
+        unknown = entries.join(entered, entries.columns, "left_anti")
+        self._write("manifest", unknown.withColumn("entered_at", F.now()), tasks, "append")
 
 
 def _current(entries: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.jobs.forum.archive import Archive
+from gleanery.sources import receipts
+from gleanery.sources.keyed import KeyedTable
 from gleanery.sources.scratch import materialize
-from gleanery.sources.stores import KeyedTable
 
 # An item remembers the rows that its text and its label come from, so late records can be merged.
 _ROW = "checked_at: timestamp_ntz, record_id: bigint, pos: int"
@@ -14,6 +15,7 @@ _ITEM_SCHEMA = f"""
     first_checked_at timestamp_ntz, latest struct<{_ROW}>, label struct<{_ROW}, sentiment: string>
 """
 _KEYS = {"post": ["url"], "comment": ["url", "created_at", "content"]}
+_FEED = "records"
 
 
 class Consolidation:
@@ -24,21 +26,31 @@ class Consolidation:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._files_read = f"{path}/files_read"
         self._tables = {
-            kind: KeyedTable(spark, f"{path}/{kind}s", _ITEM_SCHEMA, keys, "record_id bigint")
+            kind: KeyedTable(spark, f"{path}/{kind}s", _ITEM_SCHEMA, keys)
             for kind, keys in _KEYS.items()
         }
 
     def take_in(self, archive: Archive) -> None:
-        """Merge the records that have been archived since the last run."""
-        posts = archive.posts()
+        """Merge the records that have been archived since the last run, reading only new files."""
         # The archive writes comments first, so those listed after their post are complete.
-        rows = {"post": posts.withColumn("pos", F.lit(0)), "comment": archive.comments()}
+        posts = archive.changes("posts", self._files_read)
+        comments = archive.changes("comments", self._files_read)
+        if not posts.paths and not comments.paths:
+            return
+        rows = {"post": posts.rows.withColumn("pos", F.lit(0)), "comment": comments.rows}
+        listed = posts.rows.select("record_id", "url")
         for kind, table in self._tables.items():
-            records = table.unseen(posts.select("record_id", "url"))
+            records = table.unseen(listed, "record_id", _FEED)
             unseen = rows[kind].drop("url").join(records, "record_id")
             new = materialize(_items(unseen, _KEYS[kind]))
-            table.upsert(_merged(table.matching(new).unionByName(new), _KEYS[kind]), records)
+            merged = _merged(table.matching(new).unionByName(new), _KEYS[kind])
+            table.upsert(merged, receipts.issue(_FEED, records.select("record_id")))
+        # Comments whose post is still to be written keep their file in the feed.
+        strays = comments.rows.select("record_id", "file").join(listed, "record_id", "left_anti")
+        comments.acknowledge(self._tables["comment"].unseen(strays.dropna(), "record_id", _FEED))
+        posts.acknowledge()
 
     def items(self) -> DataFrame:
         """Posts and comments with their latest label, and whether the latest reading shows them."""

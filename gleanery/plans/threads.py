@@ -1,9 +1,10 @@
 """Thread records: their sentiment labels, the reports on those, and their archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.jobs.forum import classify, opinion
-from gleanery.jobs.forum.archive import DAILY_FOLDERS, MANIFEST_KEY, Archive
+from gleanery.jobs.forum.archive import DAILY_FOLDERS, DATE_FOLDERS, MANIFEST_KEY, Archive
 from gleanery.jobs.forum.consolidate import Consolidation
 from gleanery.jobs.forum.threads import LABELS, distinct_records, labelled_texts
 from gleanery.plans.sql_parts import integer_sql, listed_sql, pieces_sql, trim_sql
@@ -185,6 +186,27 @@ FROM placed GROUP BY url, kind, if(pos = 0, NULL, own_created_at), if(pos = 0, N
 """
 
 
+def thread_archive_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rows and files, after five appends to an archive and its compaction."""
+    archive, loads = Archive(spark, new_folder(spark, "archive"), DATE_FOLDERS), 5
+    threads = _threads(spark, data_dir)
+    for load in range(loads):
+        archive.append(threads.where(F.pmod("record_id", F.lit(loads)) == load))
+    key = ["dataset", "check_date"]
+    before = archive.files().toDF(*key, "files_before", "bytes_before")
+    archive.compact()
+    after = archive.files().select(*key, F.col("files").alias("files_after"))
+    return archive.contents().join(before, key).join(after, key)
+
+
+ARCHIVE_CONTENTS_SQL = f"""{_TEXTS_SQL}
+SELECT if(pos = 0, 'posts', 'comments') AS dataset, checked_at::DATE AS check_date,
+       count(*) AS row_count, count(DISTINCT record_id) AS record_count,
+       sum(length(coalesce(own_content, '')))::BIGINT AS content_chars
+FROM texts GROUP BY ALL
+"""
+
+
 def stream_thread_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of what lies where, after a stream has archived each landed record once."""
     folder = new_folder(spark, "archive")
@@ -192,7 +214,7 @@ def stream_thread_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     threads = _threads(spark, data_dir)
     landing = replay_table(threads, f"{folder}/landing", "record_id")
     start_archiving(spark, landing, archive, f"{folder}/checkpoint").awaitTermination()
-    return archive.manifest()
+    return archive.manifest().drop("comments_location")
 
 
 def _threads(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:

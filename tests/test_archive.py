@@ -1,13 +1,16 @@
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.jobs.forum.archive import DAILY_FOLDERS, Archive
+from gleanery.jobs.forum.archive import DAILY_FOLDERS, DATE_FOLDERS, Archive
 from gleanery.jobs.forum.consolidate import Consolidation
 from gleanery.jobs.forum.threads import THREAD_SCHEMA
-from gleanery.sources.stores import KeyedTable
+from gleanery.sources.daily import DailyDataset
+from gleanery.sources.folders import Folder
+from gleanery.sources.keyed import KeyedTable
 from tests.samples import START, at, thread
 from tests.support import fail_once, final_plan, frame, tuples
 
@@ -21,7 +24,7 @@ def test_posts_and_comments_lie_in_folders_by_minute_keywords_and_platform(spark
     odd_lists = [[], ["A/S 100%"], ["A/S_100%"], ["x" * 500], None]
     others = (thread(n, keywords=keywords) for n, keywords in enumerate(odd_lists, 2))
     archive.replace(threads(spark, thread(1, keywords=["a", "b"]), *others))
-    minute = "check_date=2025-03-09/check_hour=01/check_minute=51"
+    minute = "check_date=2025-03-09/version=0/check_hour=01/check_minute=51"
     folder = f"{minute}/keyword_dir=a-b/platform_dir=north"
     for dataset in ("posts", "comments"):
         (path,) = (tmp_path / dataset / folder).glob("*.parquet")
@@ -117,3 +120,89 @@ def test_consolidation_takes_late_records_once_even_after_a_stop(spark, tmp_path
         ("comment", "two", "neutral", 2, at(1), at(5), True),
         ("post", "body", "positive", 2, at(1), at(5), True),
     ]
+
+
+def test_consolidation_reads_only_new_files_and_waits_for_a_missing_post(
+    spark, tmp_path, monkeypatch
+):
+    archive = Archive(spark, str(tmp_path / "archive"), DATE_FOLDERS)
+    consolidation = Consolidation(spark, str(tmp_path / "items"))
+    archive.append(threads(spark, thread(5, url="u")))
+    consolidation.take_in(archive)
+    old = {path: path.read_bytes() for path in tmp_path.glob("archive/[pc]*/**/*.parquet")}
+
+    def take_in_without_the_old_files():
+        for path in old:
+            path.write_bytes(b"Corrupted for the test, so that reading it fails.")
+        consolidation.take_in(archive)
+        for path, content in old.items():
+            path.write_bytes(content)
+        return tuples(consolidation.items(), "content", "readings")
+
+    late = threads(spark, thread(1, ("one",), url="u"))
+    with fail_once(monkeypatch, Archive, "_write", call=2):
+        archive.append(late)
+    assert take_in_without_the_old_files() == [("body", 1), ("one", 1), ("two", 1)]
+    archive.append(late)
+    assert take_in_without_the_old_files() == [("body", 2), ("one", 2), ("two", 1)]
+    archive.compact()
+    assert take_in_without_the_old_files() == [("body", 2), ("one", 2), ("two", 1)]
+    assert archive.changes("comments", str(tmp_path / "items" / "files_read")).paths == []
+
+
+def test_fifty_appends_compact_to_as_many_files_as_their_size_calls_for(spark, tmp_path):
+    folders = {"day": F.lit("2025-03-09"), "is_common": F.col("id") % 100 != 0}
+    dataset = DailyDataset(spark, str(tmp_path), "id bigint, text string", folders, ["id"])
+    for load in range(50):
+        rows = spark.range(100 * load, 100 * load + 100, numPartitions=1)
+        dataset.write(rows.withColumn("text", F.sha2(F.col("id").cast("string"), 512)), tasks=1)
+    sizes = dataset.files().groupBy("folder").agg(F.count("*"), F.sum("bytes"))
+    (_, *small), (_, *large) = tuples(sizes)
+    assert small[0] == large[0] == 50
+    before = tuples(dataset.read())
+    assert dataset.compact(None, target_bytes=large[1] // 3 + 1) == ["2025-03-09"]
+    assert tuples(dataset.files().groupBy("folder").count(), "count") == [(1,), (3,)]
+    assert tuples(dataset.read()) == before
+    assert dataset.superseded() == [str(tmp_path / "day=2025-03-09" / "version=0")]
+
+
+def test_compaction_survives_stops_spares_compact_days_and_takes_late_records(
+    spark, tmp_path, monkeypatch
+):
+    archive = Archive(spark, str(tmp_path), DATE_FOLDERS)
+    archive.append(threads(spark, thread(1), thread(1500), thread(3000)))
+    archive.append(threads(spark, thread(2, ("same", "same")), thread(1501)))
+    rows = tuples(archive.posts()), tuples(archive.comments())
+
+    def assert_whole():
+        assert (tuples(archive.posts()), tuples(archive.comments())) == rows
+        for column, own in zip(("location", "comments_location"), rows):
+            folders = {Path(folder) for (folder,) in tuples(archive.manifest(), column)}
+            files = [path for folder in folders for path in folder.glob("*.parquet")]
+            assert sum(pq.read_metadata(path).num_rows for path in files) == len(own)
+
+    def files_of_posts():
+        per_day = archive.files().where("dataset = 'posts'")
+        return [files for _, files in tuples(per_day, "check_date", "files")]
+
+    for owner, step in ((Folder, "create_file"), (Archive, "_enter")):
+        with fail_once(monkeypatch, owner, step):
+            archive.compact(["2025-03-09"])
+        assert_whole()
+    assert files_of_posts() == [1, 2, 1]
+    archive.compact()
+    written = sorted(tmp_path.rglob("*.parquet"))
+    archive.compact()
+    assert files_of_posts() == [1, 1, 1] and sorted(tmp_path.rglob("*.parquet")) == written
+    assert not any("2025-03-11" in path for path in archive.superseded())
+    for path in archive.superseded():
+        shutil.rmtree(path)
+    assert_whole()
+
+    archive.append(threads(spark, thread(1), thread(3)))
+    archive.replace(threads(spark, thread(2, title="corrected")))
+    assert tuples(archive.posts(["2025-03-09"]), "record_id", "title") == [
+        (1, "title"),
+        (2, "corrected"),
+        (3, "title"),
+    ]

@@ -65,7 +65,8 @@ def test_the_detail_step_loses_and_repeats_nothing_wherever_it_stops(monitor, pa
     archive = monitor.archive
     assert tuples(archive.posts(), "content", "view_count") == [("first\nsecond", 103)]
     assert tuples(archive.comments(), "content", "sentiment") == [("hello", "positive")]
-    assert tuples(archive.manifest().drop("location")) == [(at(3), "a", "forum", 1, 1)]
+    entries = archive.manifest().drop("location", "comments_location")
+    assert tuples(entries) == [(at(3), "a", "forum", 1, 1)]
 
 
 def test_a_crawl_replaces_its_output_and_reports_links_without_a_page(pages, tmp_path):

@@ -141,4 +141,5 @@ def test_the_manifest_follows_late_records_and_not_repeated_ones(spark, landing,
         forum.start_archiving(spark, landing, archive, checkpoint).awaitTermination()
     land(landing, THREAD_SCHEMA, thread(1), thread(2, ("only",), checked_at=at(1)))
     forum.start_archiving(spark, landing, archive, checkpoint).awaitTermination()
-    assert tuples(archive.manifest().drop("location")) == [(at(1), "a", "north", 2, 3)]
+    entries = archive.manifest().drop("location", "comments_location")
+    assert tuples(entries) == [(at(1), "a", "north", 2, 3)]
