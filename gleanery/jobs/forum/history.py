@@ -1,41 +1,25 @@
 """Applying the tracker's rules to every post's events, exactly and in parallel.
 
-An ordinary post's events are sorted into one task and folded there. A post with a large share of
-all events, such as a pinned one, is cut into slices of consecutive events. The slices are digested
-side by side, and only their brief digests, whose size is bounded, are chained in order.
+An ordinary post's events are gathered in one row and folded by ``aggregate``. A post with too many
+for that, such as a pinned one, is shared between tasks; see ``chains``.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from itertools import batched, groupby
-from operator import attrgetter, itemgetter
-from typing import NamedTuple
+from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gleanery.jobs.forum.digest import NotCovered, apply_digest, make_digests
-from gleanery.jobs.forum.rules import EVENT_SCHEMA, POSITION, STORED, Event, advance, make_event
-from gleanery.operators.apply import fold_sorted
-from gleanery.operators.ordered import Slices
+from gleanery.functions.arrays import append_absent, scan
+from gleanery.jobs.forum import rules
+from gleanery.jobs.forum.chains import LongHistories
+from gleanery.jobs.forum.rules import CHANGE_SCHEMA, EVENT_SCHEMA, POSITION, STORED
+from gleanery.operators.ordered import min_slice_rows
 from gleanery.sources.scratch import materialize
 from gleanery.sources.tables import conform
 
-# Bounds the memory of a task, however long a slice is.
-_EVENTS_PER_DIGEST = 200_000
-_DIGEST_SCHEMA = """
-    url string, slice int, tick timestamp_ntz, arrival bigint, item int, steps string, whole string
-"""
-_STUCK = "stuck"
-
-
-class _Digest(NamedTuple):
-    url: str
-    slice: int
-    tick: int
-    arrival: int
-    item: int
-    steps: str
+# One row holds a history of up to this many of the session's smallest slices.
+_SLICES_PER_ROW = 5
 
 
 class History:
@@ -46,89 +30,58 @@ class History:
             raise ValueError("the view threshold must not be negative")
         self._threshold = view_threshold
         states = stored.withColumn("kind", F.lit(STORED))
-        both = events.unionByName(states, allowMissingColumns=True)
-        rows = conform(both, EVENT_SCHEMA)
-        self._slices = Slices(events, ["url"], POSITION)
-        self._ordinary = rows.where(~self._slices.is_cut())
-        # Copies of one event cannot be cut apart, so they are merged before the shuffle.
-        self._sliced = self._slices.numbered(rows.where(self._slices.is_cut()).distinct(), "slice")
+        rows = conform(events, EVENT_SCHEMA).union(conform(states, EVENT_SCHEMA))
+        limit = _SLICES_PER_ROW * min_slice_rows(events.sparkSession)
+        busy = events.groupBy("url").count().where(F.col("count") > limit).select("url")
+        self._long = None
+        if not busy.isEmpty():
+            busy = materialize(busy)
+            long, rows = (rows.join(busy, "url", how) for how in ("left_semi", "left_anti"))
+            self._long = LongHistories(long, view_threshold, block_size=isqrt(limit))
+        event = F.struct(*rows.drop("url").columns)
+        # Gathering before the shuffle would combine next to nothing, and sort every row twice.
+        by_post = rows.repartition("url").groupBy("url")
+        self._short = by_post.agg(F.sort_array(F.collect_set(event)).alias("events"))
 
     def final_states(self) -> DataFrame:
         """The last state of each post that the events change."""
-        states = self._fold(self._ordinary, ["url"], _final_state)
-        if self._slices:
-            states = states.union(self._chained().where(F.col("slice").isNull()))
-        return states.where(F.col("kind") != STORED)
+        last = F.aggregate("events", _no_post(), self._advance)
+        states = self._as_rows(F.array(last))
+        return states.unionByName(self._long.final_states()) if self._long else states
 
     def changes(self) -> DataFrame:
         """The state after every event that changes one, with the change as its ``kind``."""
-        rows = self._ordinary
-        if self._slices:
-            rows = rows.union(self._sliced).union(self._chained().where(F.col("slice").isNotNull()))
-        return self._fold(rows, ["url", "slice"], _changes)
-
-    def _chained(self) -> DataFrame:
-        """The state in which each slice finds its post and, under no slice, the final state.
-
-        Where a brief digest does not cover the state, the next attempt takes the full one. Each
-        further attempt does so for twice as many slices, so there are only a few.
-        """
-        digests = materialize(self._fold(self._sliced, ["url", "slice"], _digests, _DIGEST_SCHEMA))
-        reach = 1
-        while True:
-            states = materialize(self._fold(digests.drop("whole"), ["url"], _chain))
-            stuck = states.where(F.col("kind") == _STUCK).select("url", F.col("slice").alias("at"))
-            if stuck.isEmpty():
-                return states
-            is_wanted = (F.col("slice") - F.col("at")).between(0, reach - 1)
-            steps = F.when(is_wanted, F.col("whole")).otherwise(F.col("steps"))
-            digests = digests.join(stuck, "url", "left").withColumn("steps", steps).drop("at")
-            reach *= 2
-
-    def _fold(
-        self, rows: DataFrame, keys: list[str], fold: Callable, schema: str = EVENT_SCHEMA
-    ) -> DataFrame:
-        return fold_sorted(rows, keys, POSITION, partial(fold, threshold=self._threshold), schema)
-
-
-def _events(rows: Iterable[tuple]) -> Iterator[Event]:
-    """The sorted rows as events. Copies lie next to each other and count once."""
-    return map(make_event, map(itemgetter(0), groupby(rows)))
-
-
-def _final_state(rows: Iterable[tuple], threshold: int) -> Iterator[Event]:
-    post = None
-    for event in _events(rows):
-        post = advance(post, event, threshold) or post
-    if post:
-        yield post
-
-
-def _changes(rows: Iterable[tuple], threshold: int) -> Iterator[Event]:
-    post = None
-    for event in _events(rows):
-        if changed := advance(post, event, threshold):
-            post = changed
-            if post.kind != STORED:
-                yield post
-
-
-def _digests(rows: Iterable[tuple], threshold: int) -> Iterator[tuple]:
-    for events in batched(_events(rows), _EVENTS_PER_DIGEST):
-        yield *attrgetter("url", "slice", *POSITION)(events[-1]), *make_digests(events, threshold)
-
-
-def _chain(rows: Iterable[tuple], threshold: int) -> Iterator[Event]:
-    post = None
-    for number, digests in groupby(map(_Digest._make, rows), attrgetter("slice")):
-        if post:
-            yield post._replace(kind=STORED, slice=number)
-        for digest in digests:
-            try:
-                post = apply_digest(post, digest.steps, threshold)
-            except NotCovered:
-                blank = make_event([None] * len(Event._fields))
-                yield blank._replace(url=digest.url, slice=number, kind=_STUCK)
-                return
-    if post:
-        yield post._replace(slice=None)
+
+        def if_changed(post: Column, index: Column) -> Column:
+            event = F.get("events", index - 1)
+            own, last = (F.struct(*(row[name] for name in POSITION)) for row in (event, post))
+            return F.when(own == last, post)
+
+        posts = scan(F.col("events"), _no_post(), self._advance)
+        states = self._as_rows(F.transform(posts, if_changed))
+        return states.unionByName(self._long.changes()) if self._long else states
+
+    def _as_rows(self, posts: Column) -> DataFrame:
+        return self._short.select("url", F.inline(posts)).where(F.col("kind") != STORED)
+
+    def _advance(self, post: Column, event: Column) -> Column:
+        is_known = F.array_contains(post.keywords, event.keyword)
+
+        def state_after(kind: str | None) -> Column:
+            if kind is None:
+                return post
+            names = ("post_id", *rules.STANDING, *rules.TIMES, "keywords")
+            *fields, keywords = rules.written(kind, post, event, names)
+            if "keyword" in rules.WRITES[kind]:
+                grown = append_absent(post.keywords, event.keyword)
+                keywords = F.when(is_known, post.keywords).otherwise(grown).alias("keywords")
+            place = (event[name].alias(name) for name in POSITION)
+            return F.struct(*place, F.lit(kind).alias("kind"), *fields, keywords)
+
+        has_new_keyword = (event.keyword != "") & ~is_known
+        return rules.decide(post, event, has_new_keyword, self._threshold, state_after)
+
+
+def _no_post() -> Column:
+    fields = [field for field in StructType.fromDDL(CHANGE_SCHEMA) if field.name != "url"]
+    return F.lit(None).cast(StructType(fields))

@@ -11,7 +11,7 @@ from gleanery.jobs.forum.archive import MINUTE_FOLDERS, Archive
 from gleanery.jobs.forum.pages import ForumSite, latest_pages, read_posts, search_results
 from gleanery.jobs.forum.rules import BANNED, CHANGED, FAILED, READING, SAVE, UNCHANGED
 from gleanery.jobs.forum.sightings import MAX_AGE, as_events, is_complete, is_recent, position
-from gleanery.jobs.forum.tracker import Tracker
+from gleanery.jobs.forum.tracker import Load, Tracker
 from gleanery.sources.scratch import materialize
 from gleanery.sources.stores import GrowingTable
 
@@ -45,7 +45,7 @@ class ForumMonitor:
 
     def search(self, pages: DataFrame, view_threshold: int) -> None:
         """The search step: merge the recent posts that result pages list into the tracker."""
-        self.tracker.merge(self._sightings(pages, by_time=True), view_threshold)
+        self.tracker.merge([self._sightings(pages, by_time=True)], view_threshold)
 
     def detail(self, pages: DataFrame) -> None:
         """The detail step: archive the latest page of each pending post, then acknowledge it.
@@ -69,14 +69,14 @@ class ForumMonitor:
         readings = self._readings(pages.where(F.col("kind") == "post"))
         place = position("page_id", None, by_time=False)
         outcomes = readings.select("url", "status", *_COUNTS, F.lit(READING).alias("kind"), *place)
-        sightings = self._sightings(pages, by_time=False)
-        events = self.tracker.unseen(sightings.unionByName(outcomes, allowMissingColumns=True))
-        changes = self.tracker.changes(events, view_threshold)
+        read = Load("post_pages", pages.select("page_id"), outcomes)
+        loads = [self._sightings(pages, by_time=False), read]
+        changes = self.tracker.changes(loads, view_threshold)
         saves = changes.where(F.col("kind") == SAVE).select(
             F.col("arrival").alias("page_id"), F.struct("*").alias("tracked")
         )
         self._save(readings.join(saves, "page_id"))
-        self.tracker.commit(events, changes)
+        self.tracker.commit(loads, changes)
 
     def posts_with_latest_save(self) -> DataFrame:
         """The tracker, with each post's number of ``saves`` and some columns of the last one."""
@@ -91,12 +91,13 @@ class ForumMonitor:
         )
         return self.tracker.posts().join(saved, "url", "left").fillna({"saves": 0})
 
-    def _sightings(self, pages: DataFrame, by_time: bool) -> DataFrame:
+    def _sightings(self, pages: DataFrame, by_time: bool) -> Load:
         """The listed posts as tracker events. Broken items and pages go to the quarantine."""
         items = materialize(search_results(pages, self._site)).withColumn("status", F.lit(CHANGED))
         unfit = items.where(~is_complete()).fillna({"pos": 0})
         self.quarantine.append_new(unfit, ["page_id", "pos"])
-        return as_events(items.where(is_recent(self._max_age)), "page_id", "pos", by_time)
+        events = as_events(items.where(is_recent(self._max_age)), "page_id", "pos", by_time)
+        return Load("search_pages", pages.select("page_id"), events)
 
     def _readings(self, post_pages: DataFrame) -> DataFrame:
         """Each page's post, with the ``status`` that reading it leads to."""

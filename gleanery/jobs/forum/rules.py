@@ -1,11 +1,13 @@
-"""The tracker's rules: what one event does to the state of one post.
+"""The tracker's rules, as Spark expressions: what one event does to the state of one post.
 
 A sighting is compared with the last *accepted* one, not with the previous one, so that small gains
 add up. That makes a post's history a fold, which no window function can express.
 """
 
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 CHANGED, UNCHANGED, FAILED, BANNED = STATUSES = ("CHANGED", "UNCHANGED", "FAILED", "BANNED")
 BLOCKED = (FAILED, BANNED)
@@ -17,82 +19,68 @@ STORED, SIGHTING, BARE_FAILURE, READING = "stored", "sighting", "bare_failure",
 # Kinds of change that an event can cause.
 INSERT, UPDATE, STATUS, SAVE = "insert", "update", "status", "save"
 
-EVENT_SCHEMA = """
-    url string, slice int, tick timestamp_ntz, arrival bigint, item int, status string,
-    comment_count bigint, view_count bigint, created_at timestamp_ntz, checked_at timestamp_ntz,
-    keyword string, keywords array<string>, post_id string, kind string
+POST_SCHEMA = """
+    url string, post_id string, status string, comment_count bigint, view_count bigint,
+    created_at timestamp_ntz, checked_at timestamp_ntz, keywords array<string>
 """
+# A post's state just after the event at this position, and the kind of change that led to it.
+CHANGE_SCHEMA = f"tick timestamp_ntz, arrival bigint, item int, kind string, {POST_SCHEMA}"
+EVENT_SCHEMA = f"{CHANGE_SCHEMA}, keyword string"
 
 # A post's events are applied in this order. Events that are equal in it are copies.
 POSITION = ["tick", "arrival", "item"]
 
-
-class Event(NamedTuple):
-    """An event, or a post's state just after the event at the same position."""
-
-    url: str
-    slice: int | None
-    tick: int
-    arrival: int
-    item: int
-    status: str
-    comment_count: int | None
-    view_count: int | None
-    created_at: int | None
-    checked_at: int | None
-    keyword: str | None
-    keywords: list[str] | None
-    post_id: str | None
-    kind: str
-
-
-# Several times faster than ``Event._make`` and ``_replace``, for what runs on nearly every row.
-make_event = partial(tuple.__new__, Event)
-
-
-def advance(post: Event | None, event: Event, view_threshold: int) -> Event | None:
-    """The post's next state, with the change as its ``kind``; ``None`` if nothing changes."""
-    if event.kind == STORED:
-        return event
-    if post is None:
-        is_complete = event.kind == SIGHTING
-        return event._replace(kind=INSERT, keywords=[event.keyword]) if is_complete else None
-    if event.kind == READING:
-        return _after_reading(post, event)
-    if event.status in BLOCKED:
-        return moved(post, event, kind=STATUS, status=event.status, checked_at=event.checked_at)
-    if post.status in BLOCKED:
-        return None
-    new_keyword = event.keyword != "" and event.keyword not in post.keywords
-    if new_keyword or has_risen(post, event.view_count, event.comment_count, view_threshold):
-        return accept(post, event, with_keyword(post.keywords, event.keyword))
-    return None
-
-
-def has_risen(post: Event, views: int, comments: int, view_threshold: int) -> bool:
-    return views > post.view_count + view_threshold or comments > post.comment_count
-
-
-def accept(post: Event, sighting: Event, keywords: list[str]) -> Event:
-    """The state takes everything from the sighting but its keywords and the post's id."""
-    return make_event(sighting[:-3] + (keywords, post.post_id, UPDATE))
-
-
-def with_keyword(keywords: list[str], keyword: str) -> list[str]:
-    return keywords if keyword in keywords else [*keywords, keyword]
-
-
-def moved(post: Event, event: Event, **changes) -> Event:
-    """The state at the event's position, with the given changes."""
-    return post._replace(tick=event.tick, arrival=event.arrival, item=event.item, **changes)
-
-
-def _after_reading(post: Event, reading: Event) -> Event | None:
-    """A page counts only while its post is pending. A count that it lacks keeps the stored one."""
-    if post.status == UNCHANGED:
-        return None
-    if reading.status in BLOCKED:
-        return moved(post, reading, kind=STATUS, status=reading.status)
-    counts = {"view_count": reading.view_count, "comment_count": reading.comment_count}
-    known = {name: count for name, count in counts.items() if count is not None}
-    return moved(post, reading, kind=SAVE, status=UNCHANGED, **known)
+# A post's standing is all of its state that the rules look at, but for its keywords.
+STANDING = ("status", "comment_count", "view_count")
+TIMES = ("created_at", "checked_at")
+
+# What each kind of change takes from its event. A value that the event lacks stays as it is.
+WRITES = {
+    STORED: ("post_id", *STANDING, *TIMES, "keywords"),
+    INSERT: ("post_id", *STANDING, *TIMES, "keyword"),
+    UPDATE: (*STANDING, *TIMES, "keyword"),
+    STATUS: ("status", "checked_at"),
+    SAVE: STANDING,
+}
+
+
+def decide(
+    post: Column,
+    event: Column,
+    has_new_keyword: Column,
+    view_threshold: int,
+    outcome: Callable[[str | None], Column],
+) -> Column:
+    """The ``outcome`` of the kind of change that the event causes; of ``None`` if it causes none.
+
+    A post without a status is not stored yet. A page counts only while its post is pending.
+    """
+    is_reading, nothing = event.kind == READING, outcome(None)
+    first = F.when(event.kind == STORED, outcome(STORED))
+    first = first.when(event.kind == SIGHTING, outcome(INSERT)).otherwise(nothing)
+    is_news = has_risen(post, event, view_threshold) | has_new_keyword
+    return (
+        F.when(post.status.isNull(), first)
+        .when(is_reading & (post.status == UNCHANGED), nothing)
+        .when(is_blocked(event), outcome(STATUS))
+        .when(is_reading, outcome(SAVE))
+        .when(~is_blocked(post) & is_news, outcome(UPDATE))
+        .otherwise(nothing)
+    )
+
+
+def written(kind: str, post: Column, event: Column, names: Sequence[str]) -> list[Column]:
+    """The named fields of the post after a change of this kind."""
+    return [
+        (F.coalesce(event[name], post[name]) if name in WRITES[kind] else post[name]).alias(name)
+        for name in names
+    ]
+
+
+def is_blocked(row: Column) -> Column:
+    return row.status.isin(*BLOCKED)
+
+
+def has_risen(post: Column, seen: Column, view_threshold: int) -> Column:
+    enough_views = F.try_add(post.view_count, F.lit(view_threshold))
+    return (seen.view_count > enough_views) | (seen.comment_count > post.comment_count)

@@ -7,7 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.arrays import extend_absent
 from gleanery.jobs.forum.rules import BARE_FAILURE, BLOCKED, SIGHTING, STATUSES
+from gleanery.operators.joins import join_summary
 
 SIGHTING_SCHEMA = """
     seq bigint, url string, post_id string, status string, comment_count bigint, view_count bigint,
@@ -86,5 +88,28 @@ def keyword_reach(sightings: DataFrame) -> DataFrame:
     )
 
 
+def backfill_keywords(records: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Append to each record's ``keywords`` the absent phrases that ever found its ``url``.
+
+    They come in the order of their first arrival, and ``added`` counts them. A post's sightings are
+    reduced to one per phrase before they are shuffled.
+    """
+    arrivals = F.sort_array(F.collect_list(F.struct("seq", "keyword")))
+    phrases = (
+        sightings.where(F.col("keyword") != "")
+        .groupBy("url", "keyword")
+        .agg(F.min("seq").alias("seq"))
+        .groupBy("url")
+        .agg(arrivals["keyword"].alias("_phrases"))
+    )
+    return (
+        join_summary(records, phrases, "url", "left")
+        .withColumn("_own", F.zeroifnull(F.array_size("keywords")))
+        .withColumn("keywords", extend_absent(F.col("keywords"), F.col("_phrases")))
+        .withColumn("added", (F.size("keywords") - F.col("_own")).cast("bigint"))
+        .select(*records.drop("added").columns, "added")
+    )
+
+
 def _all_filled(names: tuple[str, ...]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))

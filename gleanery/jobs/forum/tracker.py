@@ -1,38 +1,60 @@
 """The tracker: a stored table with one row per post, which says whose page is worth reading."""
 
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import signed_integer
 from gleanery.jobs.forum.history import History
-from gleanery.jobs.forum.rules import CHANGED, FAILED, POSITION, STATUSES, UNCHANGED
+from gleanery.jobs.forum.rules import (
+    CHANGED,
+    EVENT_SCHEMA,
+    FAILED,
+    POSITION,
+    POST_SCHEMA,
+    STANDING,
+    STATUSES,
+    TIMES,
+    UNCHANGED,
+)
 from gleanery.jobs.forum.sightings import SIGHTING_SCHEMA, as_events, is_usable
-from gleanery.operators.apply import NARROW_ROWS
 from gleanery.operators.ranking import latest_per_key
-from gleanery.session import side_by_side, temporary_settings
+from gleanery.session import side_by_side
+from gleanery.sources import receipts
+from gleanery.sources.keyed import KeyedTable
 from gleanery.sources.scratch import materialize
-from gleanery.sources.stores import GrowingTable, KeyedTable
+from gleanery.sources.stores import GrowingTable
+from gleanery.sources.tables import conform, one_row
+
+SIGHTING_FEED = "sightings"
+
+
+class Load(NamedTuple):
+    """The ``events`` that a feed's input gave. Their ``arrival`` is one of its ``ids``.
 
-POST_SCHEMA = """
-    url string, post_id string, status string, comment_count bigint, view_count bigint,
-    created_at timestamp_ntz, checked_at timestamp_ntz, keywords array<string>
-"""
+    Input that gave no event has its id listed too, so that it leaves no gap in the receipts.
+    """
 
-# What tells an event from all others, whenever it comes.
-_RECEIPT_SCHEMA = "arrival bigint, item int, kind string"
-_ACKNOWLEDGED = ("status", "comment_count", "view_count", "created_at", "checked_at")
+    feed: str
+    ids: DataFrame
+    events: DataFrame
 
 
 class Tracker:
     """The tracker stored under ``path``; a missing one is empty.
 
     It remembers which events it has had, so every load can be repeated. An event that it has not
-    had is applied with its load, however late that is. A change writes only the posts it affects.
+    had is applied with its load, however late that is. A change reads only the folders that its
+    urls hash to, and writes only the posts that it affects.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._table = KeyedTable(spark, f"{path}/posts", POST_SCHEMA, ["url"], _RECEIPT_SCHEMA)
+        self._table = KeyedTable(spark, f"{path}/posts", POST_SCHEMA, ["url"], order=["status"])
         self._unusable = GrowingTable(spark, f"{path}/unusable", SIGHTING_SCHEMA)
 
     def posts(self) -> DataFrame:
@@ -42,6 +64,10 @@ class Tracker:
         """The posts that need a detail read. Failed and banned ones are tried again."""
         return self.posts().where(F.col("status") != UNCHANGED)
 
+    def receipts(self) -> DataFrame:
+        """The ids that each feed has delivered, as intervals. A gap is input yet to come."""
+        return self._table.receipts()
+
     def upsert(self, sightings: DataFrame, view_threshold: int) -> DataFrame:
         """Merge a load of sightings in the order of their check times.
 
@@ -50,44 +76,38 @@ class Tracker:
         they are returned, and kept in ``<path>/unusable``.
         """
         unusable = sightings.where(~is_usable()).distinct()
+        events = as_events(sightings, "seq", None, by_time=True)
+        load = Load(SIGHTING_FEED, sightings.select("seq"), events)
         side_by_side(
             self._spark,
             lambda: self._unusable.append_new(unusable, ["seq"]),
-            lambda: self.merge(as_events(sightings, "seq", None, by_time=True), view_threshold),
+            lambda: self.merge([load], view_threshold),
         )
         return unusable
 
-    def merge(self, events: DataFrame, view_threshold: int) -> None:
+    def merge(self, loads: Sequence[Load], view_threshold: int) -> None:
         """Apply the events that are new, and store the result."""
-        new = self.unseen(events)
-        with temporary_settings(self._spark, NARROW_ROWS):
-            self._table.upsert(self._history(new, view_threshold).final_states(), new)
+        self._table.upsert(self._history(loads, view_threshold).final_states(), _receipts(loads))
 
-    def unseen(self, events: DataFrame) -> DataFrame:
-        return self._table.unseen(events)
+    def changes(self, loads: Sequence[Load], view_threshold: int) -> DataFrame:
+        """Every change that the new events cause, without storing any; see ``commit``."""
+        return materialize(self._history(loads, view_threshold).changes())
 
-    def changes(self, unseen: DataFrame, view_threshold: int) -> DataFrame:
-        """Every change that new events cause, without storing any; see ``commit``."""
-        with temporary_settings(unseen.sparkSession, NARROW_ROWS):
-            return materialize(self._history(unseen, view_threshold).changes())
-
-    def commit(self, unseen: DataFrame, changes: DataFrame) -> None:
+    def commit(self, loads: Sequence[Load], changes: DataFrame) -> None:
         """Store the states that the changes end in, once whatever they call for has been done."""
-        self._table.upsert(latest_per_key(changes, ["url"], POSITION), unseen)
+        self._table.upsert(latest_per_key(changes, ["url"], POSITION), _receipts(loads))
 
     def take(self, size: int) -> DataFrame:
         """Hand out the ``size`` longest-waiting changed posts, and mark them as unchanged."""
         changed = self.posts().where(F.col("status") == CHANGED)
         batch = materialize(changed.orderBy("checked_at", "url").limit(size))
-        self.set_status(batch.select("url"), UNCHANGED)
+        self._table.patch(batch.withColumn("status", F.lit(UNCHANGED)))
         return batch
 
     def set_status(self, urls: DataFrame, status: str) -> None:
         """Give the listed posts a status, and also their ``checked_at`` if ``urls`` has that."""
-        if status not in STATUSES:
-            raise ValueError(f"status must be one of {STATUSES}, not {status!r}")
         listed = urls.select(*(name for name in ("url", "checked_at") if name in urls.columns))
-        self.acknowledge(listed.withColumn("status", F.lit(status)))
+        self.acknowledge(listed.withColumn("status", F.lit(_valid(status))))
 
     def acknowledge(self, outcomes: DataFrame) -> None:
         """Overwrite status, counts and times by ``url``. Unknown urls are ignored.
@@ -95,12 +115,33 @@ class Tracker:
         A value that is null, or whose column ``outcomes`` lacks, leaves the stored one. Of several
         outcomes for a url the one checked last applies.
         """
-        given = [name for name in _ACKNOWLEDGED if name in outcomes.columns]
+        given = [name for name in (*STANDING, *TIMES) if name in outcomes.columns]
         single = latest_per_key(outcomes, ["url"], given[::-1])
-        joined = self.posts().join(single.select("url", F.struct(*given).alias("new")), "url")
+        new = materialize(single.select("url", F.struct(*given).alias("new")))
+        joined = self._table.matching(new).join(new, "url")
         self._table.upsert(joined.withColumns({c: F.coalesce(f"new.{c}", c) for c in given}))
 
-    def _history(self, events: DataFrame, view_threshold: int) -> History:
+    def look_up(self, url: str) -> DataFrame:
+        """The post with this url as it is now; no row if it is not tracked."""
+        return self._table.matching(one_row(self._spark, url=url))
+
+    def mark(self, url: str, status: str, checked_at: datetime | None = None) -> None:
+        """Give one post a status, and a check time if there is one. An unknown url is ignored."""
+        self._change(url, status=_valid(status), checked_at=checked_at)
+
+    def refresh(self, url: str, comment_count: int, view_count: int, created_at: datetime) -> None:
+        """Store what one post's own page shows, after which it is no longer pending."""
+        counts = {"comment_count": comment_count, "view_count": view_count}
+        self._change(url, status=UNCHANGED, created_at=created_at, **counts)
+
+    def _change(self, url: str, **values: str | int | datetime | None) -> None:
+        # As text, a time reaches its column without passing through any time zone.
+        given = {name: F.lit(str(value)) for name, value in values.items() if value is not None}
+        self._table.patch(self.look_up(url).withColumns(given))
+
+    def _history(self, loads: Sequence[Load], view_threshold: int) -> History:
+        new = (self._table.unseen(load.events, "arrival", load.feed) for load in loads)
+        events = reduce(DataFrame.union, (conform(rows, EVENT_SCHEMA) for rows in new))
         return History(events, self._table.matching(events), view_threshold)
 
 
@@ -119,3 +160,13 @@ def reading_outcomes(threads: DataFrame) -> DataFrame:
         *(F.when(success, F.col(name)).alias(name) for name in ("created_at", *counts)),
         F.when(~success, F.col("checked_at")).alias("checked_at"),
     )
+
+
+def _receipts(loads: Sequence[Load]) -> DataFrame:
+    return reduce(DataFrame.union, (receipts.issue(load.feed, load.ids) for load in loads))
+
+
+def _valid(status: str) -> str:
+    if status not in STATUSES:
+        raise ValueError(f"status must be one of {STATUSES}, not {status!r}")
+    return status

@@ -1,12 +1,15 @@
 """The per-post tracker, fed with the sightings that crawlers hand in."""
 
+from datetime import datetime
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.jobs.forum.sightings import keyword_reach
+from gleanery.jobs.forum.sightings import backfill_keywords, keyword_reach
 from gleanery.jobs.forum.tracker import Tracker, reading_outcomes
 from gleanery.sources.scratch import new_folder
-from gleanery.sources.tables import read_table
+from gleanery.sources.tables import one_row, read_table
 from gleanery.streaming.files import replay_table
 from gleanery.streaming.forum import change_log, start_tracking
 
@@ -38,6 +41,64 @@ def tracker_acknowledge(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracker.posts()
 
 
+def tracker_change_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five changes of single posts, each looked up right afterwards, and then the whole tracker."""
+    tracker = _loaded_tracker(spark, data_dir)
+    first, last = tracker.posts().agg(F.min("url"), F.max("url")).first()
+    counts = {"comment_count": 0, "view_count": 7}
+    calls = [
+        (first, partial(tracker.mark, status="BANNED")),
+        (last, partial(tracker.mark, status="FAILED", checked_at=datetime(2025, 4, 1))),
+        (first, partial(tracker.refresh, **counts, created_at=datetime(2025, 3, 1))),
+        (last, partial(tracker.mark, status="CHANGED")),
+        (f"{last}#", partial(tracker.mark, status="FAILED")),
+    ]
+    answers = []
+    for number, (url, change) in enumerate(calls if first is not None else (), 1):
+        change(url)
+        asked = one_row(spark, call_no=number, url=url)
+        answers.append(asked.join(tracker.look_up(url), "url", "left"))
+    whole = tracker.posts().select(F.lit(len(calls) + 1).alias("call_no"), "*")
+    return reduce(DataFrame.union, [*answers, whole])
+
+
+def tracker_feed_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrival numbers that the tracker has had, as intervals, after a load and a late one."""
+    tracker = Tracker(spark, new_folder(spark, "tracker"))
+    sightings = read_table(spark, data_dir, "post_observations")
+    is_early = F.coalesce(F.col("checked_at") < "2025-03-17", F.lit(False))
+    for is_due in (~is_early, is_early):
+        tracker.upsert(sightings.where(is_due), _VIEW_THRESHOLD)
+    return tracker.receipts()
+
+
+TRACKER_FEED_RECEIPTS_SQL = """
+SELECT 'sightings' AS feed, min(seq) AS first, max(seq) AS last
+FROM (SELECT seq, seq::HUGEINT - dense_rank() OVER (ORDER BY seq) AS island FROM post_observations)
+GROUP BY island, seq >> 20
+"""
+
+
+def thread_keyword_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved post's keywords, completed by every search phrase that ever found the post."""
+    records = read_table(spark, data_dir, "forum_threads").select("record_id", "url", "keywords")
+    return backfill_keywords(records.distinct(), read_table(spark, data_dir, "post_observations"))
+
+
+THREAD_KEYWORD_BACKFILL_SQL = """
+WITH records AS (SELECT DISTINCT record_id, url, coalesce(keywords, []) AS own FROM forum_threads),
+phrases AS (
+    SELECT url, keyword, min(seq) AS seq FROM post_observations WHERE keyword <> '' GROUP BY ALL
+),
+absent AS (
+    SELECT record_id, list(keyword ORDER BY seq) AS new FROM records JOIN phrases USING (url)
+    WHERE NOT list_contains(own, keyword) GROUP BY record_id
+)
+SELECT record_id, url, own || coalesce(new, []) AS keywords, coalesce(len(new), 0) AS added
+FROM records LEFT JOIN absent USING (record_id)
+"""
+
+
 def stream_tracker_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a post's state, as a stream logs them while the sightings arrive."""
     folder = new_folder(spark, "tracker")

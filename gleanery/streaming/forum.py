@@ -15,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.jobs.forum.archive import Archive
 from gleanery.jobs.forum.monitor import ForumMonitor
 from gleanery.jobs.forum.pages import PAGE_SCHEMA
+from gleanery.jobs.forum.rules import POST_SCHEMA
 from gleanery.jobs.forum.sightings import MAX_AGE, SIGHTING_SCHEMA, as_events, is_recent
 from gleanery.jobs.forum.threads import THREAD_SCHEMA
-from gleanery.jobs.forum.tracker import POST_SCHEMA, Tracker
+from gleanery.jobs.forum.tracker import SIGHTING_FEED, Load, Tracker
 from gleanery.sources.scratch import materialize
 from gleanery.sources.stores import BatchLog
 from gleanery.streaming.files import Landing, start_batches
@@ -37,17 +38,18 @@ def start_tracking(
 ) -> StreamingQuery:
     """Apply sightings of recent posts as they arrive, and log every change of a post's state."""
     tracker, log = Tracker(spark, f"{path}/tracker"), change_log(spark, path)
-    stream = sightings.read(spark, SIGHTING_SCHEMA)
-    recent = stream.where(F.coalesce(is_recent(max_age), F.lit(True)))
 
-    def track(events: DataFrame, batch: int) -> None:
-        unseen = tracker.unseen(materialize(events, reader=spark))
-        changes = tracker.changes(unseen, view_threshold)
-        log.write(changes.withColumnsRenamed({"arrival": "seq", "kind": "action"}), batch)
-        tracker.commit(unseen, changes)
+    def track(batch: DataFrame, number: int) -> None:
+        landed = materialize(batch, reader=spark)
+        recent = landed.where(F.coalesce(is_recent(max_age), F.lit(True)))
+        events = as_events(recent, "seq", None, by_time=False)
+        loads = [Load(SIGHTING_FEED, landed.select("seq"), events)]
+        changes = tracker.changes(loads, view_threshold)
+        log.write(changes.withColumnsRenamed({"arrival": "seq", "kind": "action"}), number)
+        tracker.commit(loads, changes)
 
-    events = as_events(recent, "seq", None, by_time=False)
-    return start_batches(events, track, sightings, f"{path}/checkpoint")
+    stream = sightings.read(spark, SIGHTING_SCHEMA)
+    return start_batches(stream, track, sightings, f"{path}/checkpoint")
 
 
 def start_monitor(
@@ -58,8 +60,7 @@ def start_monitor(
     def follow(batch: DataFrame, _: int) -> None:
         monitor.follow(batch, view_threshold)
 
-    stream = pages.read(spark, PAGE_SCHEMA).where(F.col("kind").isin("search", "post"))
-    return start_batches(stream, follow, pages, checkpoint)
+    return start_batches(pages.read(spark, PAGE_SCHEMA), follow, pages, checkpoint)
 
 
 def start_archiving(

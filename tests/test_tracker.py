@@ -5,7 +5,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gleanery.jobs.forum import digest
 from gleanery.jobs.forum.sightings import SIGHTING_SCHEMA
 from gleanery.jobs.forum.tracker import Tracker
 from tests import plain_tracker
@@ -57,11 +56,16 @@ def test_successive_and_repeated_loads_equal_one_load(tracker, load):
 
 
 @pytest.mark.usefixtures("tiny_slices")
-def test_full_digests_take_over_where_brief_ones_do_not_reach(tracker, load, monkeypatch):
-    monkeypatch.setattr(digest, "_KEPT", -20)
-    rows = [sighting(n, 3 * n) for n in range(14)]
-    load(*rows)
-    assert tuples(tracker.posts(), "view_count", "checked_at") == [(36, at(12))]
+def test_small_gains_add_up_across_the_blocks_of_a_long_history(tracker, load):
+    load(*(sighting(n, 3 * n) for n in range(22)))
+    assert tuples(tracker.posts(), "view_count", "checked_at") == [(60, at(20))]
+
+
+def test_skipped_sightings_leave_no_gap_in_the_receipts(tracker, load):
+    load(sighting(1), sighting(2, url=None), sighting(3, keyword=None), sighting(5))
+    assert tuples(tracker.receipts(), "first", "last") == [(1, 3), (5, 5)]
+    load(sighting(4))
+    assert tuples(tracker.receipts(), "first", "last") == [(1, 5)]
 
 
 def test_a_late_sighting_is_applied_once_whatever_its_number_and_time(tracker, load):
@@ -80,7 +84,7 @@ def test_a_change_writes_only_the_posts_that_it_affects(spark, tmp_path, tracker
         return numbers.withColumns({"seq": F.col("n") + first, "url": F.col("n").cast("string")})
 
     def rows_written():
-        files = tmp_path.glob("tracker/posts/*/[fc]*/*.parquet")
+        files = tmp_path.glob("tracker/posts/*/rows/*/*.parquet")
         return sum(pq.read_metadata(file).num_rows for file in files)
 
     tracker.upsert(sightings(0, 100_000, 100), 10)
@@ -96,6 +100,28 @@ def test_a_change_writes_only_the_posts_that_it_affects(spark, tmp_path, tracker
     assert tracker.posts().where("status = 'FAILED' AND view_count = 200").count() == 100
 
 
+def test_changing_a_post_reads_only_the_folder_of_its_url(spark, tmp_path, tracker, load):
+    load(*(sighting(n, url=f"u{n}") for n in range(100)))
+    (own,) = tracker.look_up("u7").inputFiles()
+    files = tmp_path.glob("tracker/posts/*/rows/*/*.parquet")
+    others = {path: path.read_bytes() for path in files if not own.endswith(str(path))}
+    assert len(others) >= 7
+    for path in others:
+        path.write_bytes(b"Corrupted for the test, so that reading it fails.")
+
+    load(sighting(200, 500, url="u7"))
+    tracker.set_status(frame(spark, "url string", [("u7",)]), "BANNED")
+    tracker.mark("u7", "FAILED", checked_at=at(40))
+    assert tuples(tracker.look_up("u7"), "status", "view_count") == [("FAILED", 500)]
+    tracker.refresh("u7", comment_count=0, view_count=7, created_at=at(30))
+
+    for path, content in others.items():
+        path.write_bytes(content)
+    tracker.mark("unknown", "FAILED")
+    assert tracker.look_up("unknown").isEmpty() and tracker.pending().count() == 99
+    assert tuples(tracker.look_up("u7")) == [("u7", "1", "UNCHANGED", 0, 7, at(30), at(40), ["a"])]
+
+
 def test_unusable_rows_are_reported_and_kept_once(spark, tmp_path, load):
     rows = [sighting(1, url=None), sighting(2, status=None), sighting(3, checked_at=None)]
     load(*rows, *rows)
