@@ -12,7 +12,7 @@ from gleanery.functions.times import epoch_date, month_label
 from gleanery.operators.joins import join_summary
 from gleanery.operators.ranking import earliest_per_key, latest_per_key, top_per_group
 from gleanery.operators.trees import branch_tops
-from gleanery.sources.stores import GrowingTable
+from gleanery.sources.keyed import IndexedRecords
 
 FEED_SCHEMA = """
     seq bigint, item_id string, kind string, community string, post_id string, parent_id string,
@@ -25,10 +25,10 @@ _STORE_SCHEMA = (
 
 
 class PostStore:
-    """Every post ever seen, as JSON records. The first sighting wins."""
+    """Every post ever seen, as JSON records with an index of their ids. The first sighting wins."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = GrowingTable(spark, path, _STORE_SCHEMA, "json")
+        self._table = IndexedRecords(spark, path, _STORE_SCHEMA, "id")
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -37,7 +37,7 @@ class PostStore:
         """Add the unseen posts under the name ``run``. Repeating a run stores nothing twice."""
         posts = _first_sightings(feed, "post").withColumnRenamed("item_id", "id")
         records = posts.withColumns({"month": month_label(_created_on()), "run": F.lit(run)})
-        self._table.append_new(records, ["id"])
+        self._table.append_new(records)
 
     def monthly_counts(self, run: str) -> DataFrame:
         """Per community and month: the posts that ``run`` added, the others, and all of them."""

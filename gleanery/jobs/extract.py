@@ -3,67 +3,113 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.times import month_name_text
+from gleanery.functions.times import clock_text, month_name_text
 from gleanery.jobs.fetches import FETCH_ORDER, is_delivered
-from gleanery.jobs.stage_log import last_fetches, parse_log
+from gleanery.jobs.stage_log import parse_log, request_date
 from gleanery.operators.ordered import number_rows
 from gleanery.operators.ranking import latest_per_key
+from gleanery.sources import receipts
+from gleanery.sources.keyed import KeyedTable
 from gleanery.sources.scratch import materialize
-from gleanery.sources.stores import BatchLog, KeyedTable
+from gleanery.sources.stores import BatchLog
+from gleanery.sources.tables import conform, one_row
 
 KINDS = ("series", "gdp", "regions")
 
-_DOCUMENT_SCHEMA = "url string, kind string, fetch_id bigint, chars bigint, body string"
+_FETCH_SCHEMA = """
+    url string, http_status int, fetched_at timestamp_ntz, fetch_id bigint, taken_seconds double
+"""
+_DOCUMENT_SCHEMA = """
+    url string, kind string, fetched_at timestamp_ntz, fetch_id bigint, chars bigint, body string
+"""
 # Beside each line, the log notes the fetch that it is about.
 _LOG_SCHEMA = "line_id bigint, log_name string, line string, fetch_id bigint, fetched_url string"
-# Landed fetches do not say how long they took.
-_NO_TIME = "0:00:00"
+_SUMMARY_SCHEMA = """
+    url string, logged_fetches bigint, last_end struct<line_id: bigint, time: timestamp_ntz>
+"""
+# The summary has receipts for the fetches that the log holds, and for the batches of the log.
+_FETCHES, _BATCHES = "fetches", "batches"
 
 
 class Extract:
-    """The newest document of each url and the log of all fetches, kept under ``path``."""
+    """The newest document of each url and the log of all fetches, kept under ``path``.
+
+    A run logs one batch of lines, reads that back and merges it into a summary per url. What it
+    costs therefore does not grow with the log.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self.documents = KeyedTable(spark, f"{path}/documents", _DOCUMENT_SCHEMA, ["url"])
         self.log = BatchLog(spark, f"{path}/log", _LOG_SCHEMA)
+        self._summary = KeyedTable(spark, f"{path}/summary", _SUMMARY_SCHEMA, ["url"])
 
     def refresh(self, fetches: DataFrame) -> DataFrame:
         """Take in the fetches that are not logged yet, and return ``next_requests``.
 
-        Only status 200 replaces a document. A url that no log line could hold is skipped. The log
-        is written last, so a run that stops before it starts over.
+        Only status 200 replaces a document, and never a newer one. A url that no log line could
+        hold is skipped. A fetch took its ``taken_seconds``, or no time if that is not known. A run
+        that stops before it has logged starts over; one that stops later is finished by the next.
         """
-        usable = fetches.where(F.col("kind").isin(*KINDS) & F.col("url").rlike(r"\A[^\r\n]+\z"))
-        logged = self.log.read()
-        narrow = usable.select("url", "http_status", *FETCH_ORDER)
-        new = materialize(narrow.join(logged, "fetch_id", "left_anti"))
+        last_batch, last_line = self.log.last_batch(), 0
+        if last_batch:
+            logged = self.log.read(last_batch)
+            (last_line,) = logged.agg(F.max("line_id")).first()
+            asked = one_row(self._spark, batch=last_batch)
+            if not self._summary.unseen(asked, "batch", _BATCHES).isEmpty():
+                self._summarize(last_batch, logged.select("fetch_id"))
 
-        newest = latest_per_key(new.where(is_delivered()), ["url"], FETCH_ORDER)
-        saved = fetches.join(materialize(newest), "fetch_id", "left_semi").fillna({"body": ""})
-        self.documents.upsert(saved.withColumn("chars", F.length("body")))
-
-        (last_line,) = logged.agg(F.zeroifnull(F.max("line_id"))).first()
-        self.log.write(_lines(new, last_line), max(self.log.batches(), default=0) + 1)
+        usable = fetches.where(F.col("kind").isin(*KINDS) & F.col("url").rlike(r"\A[^\r\n]+\z"))
+        new = self._summary.unseen(conform(usable, _FETCH_SCHEMA), "fetch_id", _FETCHES)
+        new, batch = materialize(new), (last_batch or 0) + 1
+        if not new.isEmpty():
+            self._save(new.where(is_delivered()), fetches)
+            self.log.write(_lines(new, last_line), batch)
+            self._summarize(batch, fetches.select("fetch_id"))
         return self.next_requests()
 
     def next_requests(self) -> DataFrame:
         """Per url its finished fetches, the date to send with the next, and its saved document."""
-        log = self.log.read()
-        counts = parse_log(log).groupBy(F.col("fetched_url").alias("url"))
+        since = request_date(F.col("last_end.time")).alias("if_modified_since")
         saved = self.documents.read().select(
             "url", F.col("fetch_id").alias("saved_fetch_id"), F.col("chars").alias("saved_chars")
         )
-        return (
-            counts.agg(F.count_if(F.col("status") == "end").alias("logged_fetches"))
-            .join(last_fetches(log).select("url", "if_modified_since"), "url", "left")
-            .join(saved, "url", "left")
+        logged = self._summary.read().select("url", "logged_fetches", since)
+        return logged.join(saved, "url", "left")
+
+    def _save(self, delivered: DataFrame, fetches: DataFrame) -> None:
+        """Store the bodies of the fetches that are newer than all others of their url."""
+        offered, stored = (
+            rows.select("url", *FETCH_ORDER, F.lit(rows is not delivered).alias("is_stored"))
+            for rows in (delivered, self.documents.matching(delivered))
+        )
+        newest = latest_per_key(offered.union(stored), ["url"], [*FETCH_ORDER, "is_stored"])
+        winners = materialize(newest.where(~F.col("is_stored")).select("fetch_id"))
+        saved = fetches.join(winners, "fetch_id", "left_semi").fillna({"body": ""})
+        self.documents.upsert(saved.withColumn("chars", F.length("body")))
+
+    def _summarize(self, batch: int, fetch_ids: DataFrame) -> None:
+        is_end = F.col("status") == "end"
+        lines = self.log.read(batch)
+        fetched = parse_log(lines).select(
+            F.coalesce("url", "fetched_url").alias("url"),
+            is_end.cast("bigint").alias("logged_fetches"),
+            F.when(is_end, F.struct("line_id", "time")).alias("last_end"),
         )
+        earlier = self._summary.matching(lines.select(F.col("fetched_url").alias("url")))
+        merges = {"logged_fetches": F.sum, "last_end": F.max}
+        totals = (merge(name).alias(name) for name, merge in merges.items())
+        issued = receipts.issue(_FETCHES, fetch_ids)
+        issued = issued.union(receipts.issue(_BATCHES, one_row(self._spark, batch=batch)))
+        self._summary.upsert(fetched.union(earlier).groupBy("url").agg(*totals), issued)
 
 
 def _lines(fetches: DataFrame, last_line: int) -> DataFrame:
     """A start line for every fetch, and an end line with its url if it was answered."""
     head = F.concat(month_name_text(F.col("fetched_at")), F.lit(",extract,"))
-    end = F.when(F.col("http_status").isNotNull(), F.concat(head, F.lit(f"end,{_NO_TIME},"), "url"))
+    taken = clock_text(F.zeroifnull("taken_seconds"))
+    is_answered = F.col("http_status").isNotNull()
+    end = F.when(is_answered, F.concat(head, F.concat_ws(",", F.lit("end"), taken, "url")))
     pair = F.posexplode(F.array_compact(F.array(F.concat(head, F.lit("start")), end)))
     lines = number_rows(fetches, "number", FETCH_ORDER).select("*", pair.alias("is_end", "line"))
     line_id = last_line + 2 * F.col("number") - 1 + F.col("is_end")

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.times import (
@@ -112,5 +112,10 @@ def last_fetches(log: DataFrame) -> DataFrame:
     """Each url's last line, with its time as the date for the next conditional request."""
     fetches = parse_log(log).where(F.col("url") != "")
     lines = fetches.select("url", "line_id", F.col("time").alias("logged_at"))
-    since = http_date(F.col("logged_at") - LOCAL_OFFSET)
+    since = request_date(F.col("logged_at"))
     return latest_per_key(lines, ["url"], ["line_id"]).withColumn("if_modified_since", since)
+
+
+def request_date(logged_at: Column) -> Column:
+    """A logged time as the date of a conditional request."""
+    return http_date(logged_at - LOCAL_OFFSET)

@@ -15,6 +15,8 @@ _REQUIRED = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Accept the JVM's other character sets, such as EUC-KR.
     "spark.sql.legacy.javaCharsets": "true",
+    # Decode a byte that such a set lacks as the CSV reader does, to a replacement character.
+    "spark.sql.legacy.codingErrorAction": "true",
 }
 _SETTINGS = {
     **_REQUIRED,

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gleanery.sources import csv_records
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Quotes are doubled and backslashes are ordinary, as in RFC 4180. Blanks belong to their value.
@@ -30,26 +32,30 @@ def read_csv(
     encoding: str = "UTF-8",
     separator: str = ",",
     line_breaks: bool = True,
+    split: bool | None = None,
 ) -> DataFrame:
     """Read quoted CSV files. Short rows are padded with nulls.
 
     ``schema`` names and types the columns by position; without it, the types are inferred in an
     extra pass. ``names`` renames the leading columns, with ``None`` for those to leave alone.
-    A file whose values may hold ``line_breaks`` cannot be split between tasks, so turn that off
-    for files that hold none. Encodings such as EUC-KR need a prepared session (see ``session``).
+    Encodings such as EUC-KR need a prepared session (see ``session``).
+
+    Spark gives a file whose values may hold ``line_breaks`` to one task, so turn that off for files
+    that hold none. With ``split`` and a schema, tasks share such a file all the same, at the price
+    of a shuffle (see ``csv_records``). By default they do if one file would hold up the others.
     """
-    rows = spark.read.csv(
-        path,
-        schema=schema,
-        inferSchema=schema is None,
-        header=header,
-        encoding=encoding,
-        sep=separator,
-        multiLine=line_breaks,
-        nullValue=_NULL_MARKER,
-        recursiveFileLookup=True,
-        **_CSV_DIALECT,
-    )
+    dialect = {"sep": separator, "nullValue": _NULL_MARKER, **_CSV_DIALECT}
+    records = None
+    if line_breaks and schema and split is not False:
+        if split or csv_records.has_dominant_file(spark, path):
+            records = csv_records.read_records(spark, path, encoding, separator, header)
+    if records:
+        options = {name: str(value) for name, value in dialect.items()}
+        rows = records.select(F.inline(F.array(F.from_csv("text", schema, options))))
+    else:
+        layout = {"header": header, "encoding": encoding, "multiLine": line_breaks}
+        reader = spark.read.options(inferSchema=not schema, recursiveFileLookup=True)
+        rows = reader.csv(path, schema, **layout, **dialect)
     if len(names) > len(rows.columns):
         raise ValueError(f"{len(names)} names given for {len(rows.columns)} columns")
     renamed = dict(enumerate(names))

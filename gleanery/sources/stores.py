@@ -5,21 +5,13 @@ Each store expects one writer at a time, and none ever removes a file.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gleanery.operators.ranking import latest_per_key
 from gleanery.sources.files import write_dataset
 from gleanery.sources.folders import Folder
-from gleanery.sources.scratch import materialize
 from gleanery.sources.tables import conform, empty_table
 
-# A keyed table is compacted after this many upserts, or when they outweigh its full copy.
-_MAX_UPSERTS = 100
-
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write a run's result as the next ``version=n`` under ``path``, and read it back."""
@@ -76,88 +68,6 @@ class SnapshotTable:
         self.write(kept.unionByName(conform(rows, self._schema)))
 
 
-class KeyedTable:
-    """A Parquet table with one row per key, whose upserts write only the rows that change.
-
-    Each goes to a folder ``commit=n``. Readers lay them over the last full copy, and now and then
-    an upsert writes a new full copy. An upsert may carry ``receipts``: the ids of the input that it
-    was made from. They count only once its rows do, so that a job can take each input exactly once.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], receipts: str = ""
-    ):
-        self._spark, self._folder = spark, Folder(spark, path)
-        self._schema, self._keys, self._receipt_schema = schema, list(keys), receipts
-
-    def read(self) -> DataFrame:
-        return self._rows(self._commits())
-
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows that have no receipt. Only receipts in the range of their ids are read."""
-        if not (commits := self._commits()):
-            return rows
-        receipts = self._receipts(commits)
-        number = F.col(receipts.columns[0])
-        low, high = rows.agg(F.min(number), F.max(number)).first()
-        near = receipts.where(number.between(low, high))
-        return materialize(rows.join(near, receipts.columns, "left_anti"))
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of ``rows``. Nulls in keys are equal."""
-        return self._by_key(self.read(), rows.select(*self._keys).distinct(), "left_semi")
-
-    def upsert(self, rows: DataFrame, receipts: DataFrame | None = None) -> None:
-        """Store ``rows``, one per key, in place of the stored rows with the same keys."""
-        commits, number = self._commits(), max(self._folder.numbers("commit"), default=0) + 1
-        sizes = [commit.size() for commit in commits]
-        is_full = not commits or len(commits) > _MAX_UPSERTS or sum(sizes[1:]) > sizes[0]
-        target, rows = self._folder / f"commit={number}", conform(rows, self._schema)
-        if is_full and commits:
-            changed = materialize(rows)
-            rows = self._by_key(self._rows(commits), changed, "left_anti").union(changed)
-        parts = [] if receipts is None else [conform(receipts, self._receipt_schema)]
-        if is_full and commits and self._receipt_schema:
-            parts.append(self._receipts(commits))
-        if parts:
-            reduce(DataFrame.union, parts).write.parquet((target / "receipts").path)
-        written = target / ("full" if is_full else "changes")
-        rows.withColumn("_commit", F.lit(number)).write.parquet(written.path)
-
-    def _commits(self) -> list[Folder]:
-        """The last complete full copy, and the complete upserts since."""
-        since = []
-        for number in reversed(self._folder.numbers("commit")):
-            commit = self._folder / f"commit={number}"
-            if (commit / "full").is_complete():
-                return [commit, *since]
-            if (commit / "changes").is_complete():
-                since.append(commit)
-        return []
-
-    def _rows(self, commits: list[Folder]) -> DataFrame:
-        full = self._load(commits[:1], "full", self._schema)
-        if len(commits) < 2:
-            return full
-        changes = self._load(commits[1:], "changes", f"{self._schema}, _commit int")
-        latest = latest_per_key(changes, self._keys, ["_commit"]).drop("_commit")
-        return self._by_key(full, changes, "left_anti").union(latest)
-
-    def _receipts(self, commits: list[Folder]) -> DataFrame:
-        issued = [commit for commit in commits if (commit / "receipts").exists()]
-        return self._load(issued, "receipts", self._receipt_schema)
-
-    def _load(self, commits: list[Folder], part: str, schema: str) -> DataFrame:
-        if not commits:
-            return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*((c / part).path for c in commits))
-
-    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        keys = others.select(*(F.col(key).alias(f"_{key}") for key in self._keys))
-        same = (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys)
-        return rows.join(keys, reduce(and_, same), how)
-
-
 class Batches:
     """Numbered folders ``batch=n``. Each attempt at a batch writes a ``version`` of its own."""
 
@@ -170,6 +80,10 @@ class Batches:
         newest = ((number, self._batch(number).newest_version()) for number in wanted)
         return {number: folder.path for number, folder in newest if folder}
 
+    def last(self) -> int | None:
+        """The number of the last complete batch."""
+        return next(filter(self.complete, reversed(self._folder.numbers("batch"))), None)
+
     def target(self, number: int) -> str | None:
         """Where to write a batch; ``None`` if it is complete already."""
         batch = self._batch(number)
@@ -195,6 +109,9 @@ class BatchLog:
         """The numbers of the complete batches, ascending."""
         return list(self._batches.complete())
 
+    def last_batch(self) -> int | None:
+        return self._batches.last()
+
     def read(self, *batches: int) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
         complete = self._batches.complete(*batches)

@@ -5,15 +5,16 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.jobs import fetches, gdp, indicators
+from gleanery.jobs import extract, fetches, gdp, indicators
 from gleanery.jobs.community import FEED_SCHEMA, PostStore
 from gleanery.jobs.extract import Extract
 from gleanery.jobs.stage_log import StageLog, last_fetches, stage_statistics
 from gleanery.operators.apply import apply_to_groups
 from gleanery.sources.catalog import unique_name
 from gleanery.sources.files import write_csv
+from gleanery.sources.stores import BatchLog
 from tests.samples import FETCH_SCHEMA, country, feed_item, fetch, html_table
-from tests.support import file_lines, frame, tuples
+from tests.support import fail_once, file_lines, frame, tuples
 
 VALUES = {f"C{n}": value for n, value in enumerate([10, 9, 8, 7, 6, 6, 1])}
 
@@ -83,6 +84,30 @@ def test_the_extract_step_logs_each_fetch_once_with_its_url(spark, tmp_path):
     ]
 
 
+def test_a_late_fetch_keeps_the_newer_document_and_a_run_parses_only_its_own_lines(
+    spark, tmp_path, monkeypatch
+):
+    parse, parsed = extract.parse_log, []
+    monkeypatch.setattr(extract, "parse_log", lambda log: parsed.append(log.count()) or parse(log))
+    step = Extract(spark, str(tmp_path))
+    step.refresh(frame(spark, FETCH_SCHEMA, [fetch(5, "gdp", "newer"), fetch(6, "series", "{}")]))
+    late = frame(spark, FETCH_SCHEMA, [fetch(1, "gdp", "older")])
+    requests = step.refresh(late.withColumn("taken_seconds", F.lit(3661.25)))
+    assert tuples(requests, "logged_fetches", "saved_fetch_id") == [(1, 6), (2, 5)]
+    assert tuples(step.documents.read(), "body") == [("newer",), ("{}",)]
+    assert tuples(step.log.read(), "line_id", "line")[-1][1].endswith(",end,1:01:01.250000,gdp")
+    assert parsed == [4, 2]
+
+
+def test_the_extract_step_logs_and_counts_once_wherever_it_stops(spark, tmp_path, monkeypatch):
+    step, landed = Extract(spark, str(tmp_path)), frame(spark, FETCH_SCHEMA, [fetch(1, "gdp", "a")])
+    for afterwards in (False, True):
+        with fail_once(monkeypatch, BatchLog, "write", afterwards=afterwards):
+            step.refresh(landed)
+    assert tuples(step.refresh(landed), "logged_fetches", "saved_fetch_id") == [(1, 1)]
+    assert step.log.read().count() == 2
+
+
 def test_the_caller_chooses_years_groups_and_the_rule_for_a_group(series_fetches, countries):
     series = indicators.flatten_series(indicators.series_documents(series_fetches))
     assert tuples(indicators.year_columns(series, [1999, 2023]))[0][2:] == ("C0", None, 1.005)
@@ -142,7 +167,7 @@ def test_a_rerun_adds_no_post_to_the_store(spark, tmp_path):
     feed = frame(spark, FEED_SCHEMA, [feed_item(2, "p", title="later"), feed_item(1, "p")])
     for run in ("first", "second"):
         PostStore(spark, str(tmp_path)).add(feed, run)
-    (record,) = map(json.loads, file_lines(tmp_path))
+    (record,) = map(json.loads, file_lines(tmp_path / "records"))
     assert (record["id"], record["title"], record["month"]) == ("p", None, "2023-11")
     assert tuples(PostStore(spark, str(tmp_path)).monthly_counts("second")) == [
         ("c", "2023-11", 1, 0, 1)

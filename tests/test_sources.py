@@ -1,3 +1,4 @@
+import csv
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -5,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from gleanery.jobs import transit
-from gleanery.sources import stores, tables
+from gleanery.sources import csv_records, tables
 from gleanery.sources.files import (
     has_line_breaks,
     read_csv,
@@ -15,7 +16,7 @@ from gleanery.sources.files import (
 )
 from gleanery.sources.folders import OwnedFolder
 from gleanery.sources.scratch import materialize, new_folder, scratch_scope, shared_root
-from gleanery.sources.stores import BatchLog, GrowingTable, KeyedTable, SnapshotTable, publish
+from gleanery.sources.stores import BatchLog, GrowingTable, SnapshotTable, publish
 from gleanery.sources.tables import conform, read_parquet
 from tests.support import file_lines, final_plan, frame, tuples
 
@@ -26,13 +27,19 @@ SCHEMA = "key int, text string"
     ("encoding", "letter", "separator"),
     [("UTF-8", "😀", ","), ("ISO-8859-1", "é", "\t"), ("EUC-KR", "가", ",")],
 )
-def test_every_mix_of_special_characters_survives_csv(spark, tmp_path, encoding, letter, separator):
+@pytest.mark.parametrize("split", [False, True], ids=["whole files", "split files"])
+def test_every_mix_of_special_characters_survives_csv(
+    spark, tmp_path, configure, encoding, letter, separator, split
+):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
     characters = ["", '"', ",", "\t", "\\", "\n", "\r", " ", "#", "\0", letter]
     texts = [None, "NA", "null", *sorted({"".join(mix) for mix in product(characters, repeat=3)})]
     rows = frame(spark, "a string, n int, b string", [(t, n, t) for n, t in enumerate(texts)])
     path, options = str(tmp_path / "csv"), {"encoding": encoding, "separator": separator}
     write_csv(rows.coalesce(2), path, header=False, **options)
-    read_back = read_csv(spark, path, "a string, n int, b string", header=False, **options)
+    options |= {"header": False, "split": split}
+    read_back = read_csv(spark, path, "a string, n int, b string", **options)
+    assert ("from_csv" in final_plan(read_back)) == split
     assert tuples(read_back, "n", "a", "b") == tuples(rows, "n", "a", "b")
 
 
@@ -53,6 +60,33 @@ def test_one_file_without_line_breaks_is_shared_between_tasks(spark, tmp_path, c
     assert not has_line_breaks(flows) and has_line_breaks(frame(spark, SCHEMA, [(1, "a\rb")]))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_file_with_quoted_line_breaks_is_shared_between_tasks(
+    spark, tmp_path, configure, monkeypatch, line_end
+):
+    configure({"spark.sql.files.maxPartitionBytes": "400"})
+    monkeypatch.setattr(csv_records, "_SMALL_BYTES", 1000)
+    store, stored = csv_records.materialize, []
+    monkeypatch.setattr(csv_records, "materialize", lambda r: stored.append(store(r)) or stored[-1])
+    # One value is several splits long.
+    texts = ["plain", 'say "a,\n\nb"\n', "\n", '"\n"'] * 50 + ["long\n" * 400, "last"]
+    with open(tmp_path / "one.csv", "w", encoding="utf-8-sig", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerows([("k\ney", "text"), *enumerate(texts), ()])
+    assert tuples(read_csv(spark, str(tmp_path), SCHEMA)) == list(enumerate(texts))
+    assert len(stored[0].inputFiles()) > 10
+
+
+@pytest.mark.parametrize(
+    "content", ['1,5" disk\n2,"a\nb"\n3,c', '1,disk 5"\n2,x\n3,disk 8"', '1,a\n2,"b', "1,a\r2,b\r"]
+)
+def test_files_with_irregular_quotes_or_line_ends_are_read_whole(spark, tmp_path, content):
+    (tmp_path / "odd.csv").write_text(content, newline="")
+    path = str(tmp_path)
+    split, whole = (read_csv(spark, path, SCHEMA, header=False, split=s) for s in (True, False))
+    assert tuples(split) == tuples(whole) and whole.count() > 1
+
+
 def test_found_csv_is_typed_renamed_by_position_and_padded(spark, tmp_path):
     (tmp_path / "cars.csv").write_bytes(b',mpg,gears\r\n"Model, A",21.5,4\r\nB,18\r\n')
     rows = read_csv(spark, str(tmp_path), names=["name", None, "gear"])
@@ -112,21 +146,6 @@ def test_a_snapshot_table_passes_over_an_unfinished_version(spark, tmp_path):
     assert tuples(table.read()) == [(1, "new"), (2, "kept"), (3, "added")]
 
 
-def test_a_keyed_table_keeps_rows_and_receipts_across_stops_and_compactions(
-    spark, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(stores, "_MAX_UPSERTS", 1)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], receipts="id bigint")
-    for number, key in enumerate([1, None, None, 2]):
-        table.upsert(frame(spark, SCHEMA, [(key, f"v{number}")]), spark.range(number, number + 1))
-    failing = spark.range(4, 5).selectExpr("1 AS key", "string(raise_error(id)) AS text")
-    with pytest.raises(Exception, match="USER_RAISED"):
-        table.upsert(failing, spark.range(4, 5))
-    assert len(list(tmp_path.glob("*/full/_SUCCESS"))) == 2
-    assert tuples(table.read()) == [(None, "v2"), (1, "v0"), (2, "v3")]
-    assert tuples(table.unseen(spark.range(6))) == [(4,), (5,)]
-
-
 def test_a_batch_log_writes_each_batch_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), SCHEMA)
     (tmp_path / "batch=0" / "version=1").mkdir(parents=True)
