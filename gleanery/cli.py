@@ -25,6 +25,8 @@ from gleanery.jobs.forum.crawl import crawl_keywords
 from gleanery.jobs.forum.frontier import crawl_frontier
 from gleanery.jobs.forum.monitor import ForumMonitor
 from gleanery.jobs.forum.opinion import export_dashboard
+from gleanery.jobs.forum.sightings import backfill_keywords
+from gleanery.jobs.forum.threads import distinct_records
 from gleanery.jobs.forum.tracker import Tracker
 from gleanery.jobs.profile import TableProfile
 from gleanery.plans.registry import all_queries
@@ -91,6 +93,22 @@ def track(spark: SparkSession, sightings: str, state: str, *, view_threshold: in
     return tracker.pending()
 
 
+@_command
+def post(spark: SparkSession, state: str, url: str, *, status: str = "") -> DataFrame:
+    """Show one tracked post, after giving it STATUS if that is given."""
+    tracker = Tracker(spark, state)
+    if status:
+        tracker.mark(url, status)
+    return tracker.look_up(url)
+
+
+@_command
+def backfill(spark: SparkSession, threads: str, sightings: str, output: str) -> DataFrame:
+    """Store thread records with every search phrase that has found their post."""
+    records, found = read_parquet(spark, threads), read_parquet(spark, sightings)
+    return publish(backfill_keywords(distinct_records(records), found), f"{output}/threads")
+
+
 @_command
 def archive(spark: SparkSession, threads: str, output: str, *, daily: bool = False) -> DataFrame:
     """Archive thread records in folders by minute or by day, and show the manifest."""
@@ -99,6 +117,17 @@ def archive(spark: SparkSession, threads: str, output: str, *, daily: bool = Fal
     return target.manifest()
 
 
+@_command
+def compact(
+    spark: SparkSession, archived: str, *, daily: bool = False, days: str = "", target_mb: int = 128
+) -> DataFrame:
+    """Merge an archive's small files, for all or the comma-separated DAYS; name what can expire."""
+    target = Archive(spark, archived, DAILY_FOLDERS if daily else MINUTE_FOLDERS)
+    target.compact(days.split(",") if days else None, target_mb << 20)
+    print(*target.superseded(), sep="\n")
+    return target.files()
+
+
 @_command
 def consolidate(spark: SparkSession, archived: str, output: str) -> DataFrame:
     """Fold newly archived readings into one row per post and per comment."""

@@ -11,9 +11,8 @@ from gleanery.functions.numbers import digits, plain_decimal, to_hundredths
 from gleanery.functions.text import squeeze, strip_footnotes
 from gleanery.jobs.fetches import current_documents, delivered, parse_once
 from gleanery.jobs.stage_log import StageLog
-from gleanery.jobs.web_pages import first_tables
 from gleanery.operators.apply import apply_to_groups
-from gleanery.operators.relational import numbered_items
+from gleanery.operators.scrape import scrape_table
 from gleanery.session import side_by_side
 from gleanery.sources.files import write_dataset
 from gleanery.sources.scratch import materialize
@@ -51,7 +50,8 @@ def load_gdp(fetches: DataFrame, output: str, table_class: str = TABLE_CLASS) ->
     with log.stage("extract"):
         tables = current_tables(fetches, table_class)
     with log.stage("transform_and_load"):
-        bare, records = tables.where(F.col("table").isNull()).drop("table"), f"{output}/countries"
+        bare = tables.where(F.col("row_pos").isNull()).select("kind", "url", "fetch_id", "error")
+        records = f"{output}/countries"
         countries, skipped = side_by_side(
             fetches.sparkSession,
             lambda: write_dataset(country_figures(tables), records, "json", "overwrite"),
@@ -61,10 +61,11 @@ def load_gdp(fetches: DataFrame, output: str, table_class: str = TABLE_CLASS) ->
 
 
 def current_tables(fetches: DataFrame, table_class: str = TABLE_CLASS) -> DataFrame:
-    """The table of each GDP url's current page, and of the one most recent page of regions."""
+    """The table rows of each GDP url's current page, and of the most recent page of regions."""
     source = F.when(F.col("kind") == "gdp", F.col("url"))
     pages = delivered(fetches, "gdp", "regions").withColumn("source", source)
-    return parse_once(first_tables(current_documents(pages, per="source"), "body", table_class))
+    current = current_documents(pages, per="source")
+    return parse_once(scrape_table(current, "body", f"table.{table_class}"))
 
 
 def country_figures(tables: DataFrame) -> DataFrame:
@@ -124,8 +125,7 @@ def unmatched_names(tables: DataFrame) -> DataFrame:
 
 def _country_rows(tables: DataFrame) -> DataFrame:
     """The rows below the headers, without the world total that leads each GDP table."""
-    body = F.filter("table", lambda row: ~row["is_header"])
-    rows = numbered_items(tables, body, ["kind", "url"], name="row_no", start=0)
+    rows = tables.withColumnRenamed("body_pos", "row_no").dropna(subset="row_no")
     is_world_total = (F.col("kind") == "gdp") & (F.col("row_no") == 0)
     return rows.where(~is_world_total).withColumn("country", _cell(0))
 

@@ -1,13 +1,15 @@
 """Short messages labelled negative or positive: their terms, their tags and a model of them."""
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import WHITESPACE, all_matches, prose_tokens
-from gleanery.operators.apply import apply_to_column
+from gleanery.operators.apply import apply_to_batches, apply_to_chunks
 from gleanery.operators.classifier import Training, learn_labels
 from gleanery.operators.terms import base_forms, count_words, most_frequent, stopwords
 from gleanery.sources.files import read_csv, write_csv
@@ -19,18 +21,21 @@ TWEET_SCHEMA = (
 )
 NEGATIVE, POSITIVE = 0, 4
 MAX_LENGTH = 280
+CHUNK_ROWS = 200_000
 
 # Terms that are frequent under both labels and say nothing about either.
 FILLER_TERMS = ("get", "day", "http")
 
 _TAG = re.compile(f"(?<![^{WHITESPACE}])[@#][^{WHITESPACE}]*")
+_LONG_PIECE = re.compile(f"[^{WHITESPACE}]{{3,}}")
 
 
-def read_tweets(spark: SparkSession, path: str, *, line_breaks: bool = True) -> DataFrame:
-    """Read headerless ISO-8859-1 CSV files. Only one without ``line_breaks`` can be split."""
-    return read_csv(
-        spark, path, TWEET_SCHEMA, header=False, encoding=ENCODING, line_breaks=line_breaks
-    )
+def read_tweets(
+    spark: SparkSession, path: str, *, line_breaks: bool = True, split: bool | None = None
+) -> DataFrame:
+    """Read headerless ISO-8859-1 CSV files; see ``read_csv`` for the options."""
+    options = {"encoding": ENCODING, "line_breaks": line_breaks, "split": split}
+    return read_csv(spark, path, TWEET_SCHEMA, header=False, **options)
 
 
 def write_tweets(tweets: DataFrame, path: str) -> None:
@@ -46,11 +51,9 @@ def top_terms(
     Tokens of three or more characters are lower-cased and reduced to their root. Stopwords are
     removed after that, and then contractions and host names.
     """
-    polarity, word = F.col("polarity"), F.col("word")
-    label = F.when(polarity == NEGATIVE, "negative").otherwise("positive")
-    labelled = tweets.where(polarity.isin(NEGATIVE, POSITIVE)).withColumn("label", label)
+    word = F.col("word")
     terms = (
-        count_words(labelled, prose_tokens(F.col("text")), ["label"])
+        count_words(_labelled(tweets), prose_tokens(F.col("text")), ["label"])
         .where(F.length(word) >= 3)
         .withColumn("word", F.lower(word))
         .join(base_forms(word_lists, "root"), "word", "left")
@@ -62,24 +65,47 @@ def top_terms(
     return most_frequent(terms.select("label", "term", "occurrences"), k, ["label"], "term")
 
 
-def mentions_and_hashtags(text: str | None) -> list[str]:
-    """The pieces of a valid message that start with ``@`` or ``#``."""
-    if text is None:
-        raise ValueError("the message has no text")
-    if len(text) > MAX_LENGTH:
-        raise ValueError(f"the message is longer than {MAX_LENGTH} characters")
-    return _TAG.findall(text)
+def count_pieces(chunk: pd.DataFrame) -> pd.DataFrame:
+    """How often, and in how many texts, each piece of three or more characters occurs."""
+    occurrences, holders = Counter(), Counter()
+    for pieces in map(_LONG_PIECE.findall, chunk["text"].dropna()):
+        occurrences.update(pieces)
+        holders.update(set(pieces))
+    counts = [(token, count, holders[token]) for token, count in occurrences.items()]
+    return pd.DataFrame(counts, columns=["token", "occurrences", "tweet_count"])
+
+
+def vocabularies(
+    tweets: DataFrame,
+    count: Callable[[pd.DataFrame], pd.DataFrame] = count_pieces,
+    max_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Each label's tokens, summed up from what the caller's function counts in whole chunks."""
+    columns = "token string, occurrences bigint, tweet_count bigint"
+    texts = _labelled(tweets).select("label", "text")
+    sums = (F.sum(name).alias(name) for name in ("occurrences", "tweet_count"))
+    counted = apply_to_chunks(texts, "label", count, columns, max_rows)
+    return counted.groupBy("label", "token").agg(*sums, F.count("*").alias("chunk_count"))
+
+
+def mentions_and_hashtags(texts: list[str | None]) -> list[list[str]]:
+    """The pieces of each message that start with ``@`` or ``#``, if all messages are valid."""
+    if None in texts:
+        raise ValueError("a message has no text")
+    if max(map(len, texts)) > MAX_LENGTH:
+        raise ValueError(f"a message is longer than {MAX_LENGTH} characters")
+    return list(map(_TAG.findall, texts))
 
 
 def tokenize(
-    rows: DataFrame, column: str, tokenizer: Callable[[str | None], Iterable[str]]
+    rows: DataFrame, column: str, tokenizer: Callable[[list[str | None]], Iterable[list[str]]]
 ) -> DataFrame:
-    """Run the caller's tokeniser over a column, keeping the other columns beside each ``token``.
+    """Run the caller's tokeniser over batches of a column, with the others beside each ``token``.
 
     A text on which it fails gives one row that has ``failed`` and an ``error``.
     """
     kept = [name for name in rows.columns if name != column]
-    results = apply_to_column(rows, column, lambda text: list(tokenizer(text)), "array<string>")
+    results = apply_to_batches(rows, column, tokenizer, "array<string>")
     failed = F.col("error").isNotNull()
     return (
         results.where(failed | (F.size("result") > 0))
@@ -112,3 +138,9 @@ def learn_polarity(tweets: DataFrame, output: str, hold_out_every: int = 5) -> T
         F.when(p_positive >= 0.5, POSITIVE).otherwise(NEGATIVE).alias("predicted"),
     )
     return training._replace(predictions=predictions)
+
+
+def _labelled(tweets: DataFrame) -> DataFrame:
+    polarity = F.col("polarity")
+    label = F.when(polarity == NEGATIVE, "negative").otherwise("positive")
+    return tweets.where(polarity.isin(NEGATIVE, POSITIVE)).withColumn("label", label)

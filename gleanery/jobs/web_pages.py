@@ -1,18 +1,16 @@
 """Links and tables of any web page. A page that breaks gives one row, with its ``error``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import squeeze, trim
 from gleanery.operators.scrape import (
-    GRID,
     LINK_TEXT,
     attribute,
     each,
-    first,
     items_or_error,
     scrape,
-    written_out,
+    scrape_table,
 )
 
 
@@ -25,19 +23,12 @@ def extract_links(pages: DataFrame, anchors: str = "a[href]") -> DataFrame:
     )
 
 
-def first_tables(pages: DataFrame, html: str, table_class: str) -> DataFrame:
-    """Replace ``html`` by ``table``: the raw rows of the first table of the class, or null."""
-    scraped = scrape(pages, html, {"table": first(f"table.{table_class}", GRID)})
-    return scraped.withColumn("table", written_out(F.col("table")))
-
-
-def cell_texts(cells: Column) -> Column:
-    """The cells of a row as a reader sees them, with each run of white space as one blank."""
-    return F.transform(cells, squeeze)
-
-
 def extract_table_rows(pages: DataFrame, key: str, html: str, table_class: str) -> DataFrame:
-    """One row per row of each page's first table of the class, with its spans written out."""
-    tables = first_tables(pages.select(key, html), html, table_class)
-    rows = items_or_error(tables, F.col("table"), [key]).withColumnRenamed("pos", "row_pos")
-    return rows.withColumn("cells", cell_texts(F.col("cells")))
+    """One row per row of each page's first table of the class, with its spans written out.
+
+    Cells are as a reader sees them, with each run of white space as one blank.
+    """
+    rows = scrape_table(pages.select(key, html), html, f"table.{table_class}")
+    cells = F.transform("cells", squeeze).alias("cells")
+    told = rows.dropna(how="all", subset=["row_pos", "error"])
+    return told.select(key, "row_pos", "is_header", cells, "error")

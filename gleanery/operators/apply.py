@@ -5,22 +5,22 @@ Rows cross in Arrow batches, and only the columns that a function needs become P
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import batched, chain, groupby
-from operator import itemgetter
+from itertools import batched, groupby
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-# Settings under which to run a fold over narrow rows. Spark otherwise measures the Arrow batch
-# after every row, which costs more than the fold; the limit on rows per batch still applies.
-NARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
-
-_OUTPUT_BATCH_ROWS = 10_000
+_OUTPUT_BATCH_ROWS = 1_000
 _CONVERSION_ERRORS = (pa.ArrowException, TypeError, ValueError, OverflowError)
+_ERROR = StructField("error", StringType())
+
+# A result, or else why there is none.
+_Outcome = tuple[Any, str | None]
 
 
 def apply_to_column(
@@ -38,26 +38,108 @@ def apply_to_column(
     ``error`` says why; other rows are not affected. ``threads`` calls run at once in each task,
     which pays off for functions that wait on a network.
     """
-    kept = [field for field in rows.schema if field.name != column]
-    added = [StructField(name, DataType.fromDDL(result_type)), StructField("error", StringType())]
-    arrow_type = to_arrow_schema(StructType(added)).field(name).type
 
-    def attempt(value: Any) -> tuple[Any, str | None]:
+    def attempt(value: Any) -> _Outcome:
         try:
             return function(value), None
         except Exception as error:
             return None, _describe(error)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outcomes(values: list) -> list[_Outcome]:
         with ThreadPoolExecutor(threads) as pool:
-            each = pool.map if threads > 1 else map
-            for batch in batches:
-                outcomes = list(each(attempt, batch.column(column).to_pylist()))
-                results, errors = _outcome_arrays(outcomes, arrow_type)
-                extended = batch.append_column(name, results).append_column("error", errors)
-                yield extended.remove_column(batch.schema.get_field_index(column))
+            return list((pool.map if threads > 1 else map)(attempt, values))
+
+    return _with_outcomes(rows, column, outcomes, result_type, name)
+
+
+def apply_to_batches(
+    rows: DataFrame,
+    column: str,
+    function: Callable[[list], Iterable],
+    result_type: str,
+    *,
+    name: str = "result",
+    batch_size: int = 256,
+) -> DataFrame:
+    """Like ``apply_to_column``, for a function that gives one result for each value of a list.
+
+    It is called once per batch of up to ``batch_size`` values. A batch on which it fails is halved
+    and tried again until the rows at fault stand alone, so one of them costs about twice the
+    logarithm of that size in further calls.
+    """
+
+    def attempt(values: Sequence) -> list[_Outcome]:
+        try:
+            results = list(function(list(values)))
+            if len(results) != len(values):
+                raise ValueError(f"{len(results)} results for {len(values)} values")
+            return [(result, None) for result in results]
+        except Exception as error:
+            if len(values) == 1:
+                return [(None, _describe(error))]
+        return attempt(values[: len(values) // 2]) + attempt(values[len(values) // 2 :])
+
+    def outcomes(values: list) -> list[_Outcome]:
+        return [outcome for batch in batched(values, batch_size) for outcome in attempt(batch)]
+
+    return _with_outcomes(rows, column, outcomes, result_type, name)
+
+
+def apply_to_chunks(
+    rows: DataFrame,
+    by: str,
+    function: Callable[[pd.DataFrame], pd.DataFrame],
+    columns: str,
+    max_rows: int,
+) -> DataFrame:
+    """Column ``by`` beside the ``columns`` of all rows that ``function`` returns for each chunk.
+
+    Every row lies in one chunk, and a chunk has 1 to ``max_rows`` rows that are equal in ``by``.
+    Each task cuts its own rows into chunks, so nothing is shuffled and no value is too frequent.
+    """
+    if max_rows < 1:
+        raise ValueError("a chunk needs room for a row")
+    added = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(added)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, by, max_rows):
+            made = function(chunk.to_pandas(integer_object_nulls=True))
+            if len(made):
+                table = pa.Table.from_pandas(made, arrow_schema, preserve_index=False)
+                yield from table.add_column(0, by, pa.repeat(chunk[by][0], len(made))).to_batches()
+
+    return rows.sortWithinPartitions(by).mapInArrow(run, StructType([rows.schema[by], *added]))
+
+
+def expand_column(
+    rows: DataFrame, column: str, generate: Callable[[Any], Iterable[tuple]], columns: str
+) -> DataFrame:
+    """Replace ``column`` by the ``columns`` of every tuple that ``generate`` yields for its value.
+
+    Tuples leave the task as they are made, so a value may give any number of them. If the generator
+    raises, one more row follows that has only an ``error``.
+    """
+    kept = [field for field in rows.schema if field.name != column]
+    added = StructType([*StructType.fromDDL(columns), _ERROR])
+    types, blank = to_arrow_schema(added).types, [None] * (len(added) - 1)
+
+    def made(values: list) -> Iterator[tuple]:
+        for place, value in enumerate(values):
+            try:
+                yield from ((place, *item, None) for item in generate(value))
+            except Exception as error:
+                yield place, *blank, _describe(error)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = batch.drop_columns(column)
+            for some in batched(made(batch[column].to_pylist()), _OUTPUT_BATCH_ROWS):
+                places, *fields = zip(*some)
+                arrays = [*others.take(list(places)).columns, *map(pa.array, fields, types)]
+                yield pa.record_batch(arrays, [*others.schema.names, *added.names])
 
-    return rows.mapInArrow(run, StructType(kept + added))
+    return rows.mapInArrow(run, StructType([*kept, *added]))
 
 
 def apply_to_groups(
@@ -76,48 +158,46 @@ def apply_to_groups(
     return rows.groupBy(*keys).applyInPandas(run, schema)
 
 
-def fold_sorted(
+def _with_outcomes(
     rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    fold: Callable[[Iterator[tuple]], Iterable[tuple]],
-    schema: str,
+    column: str,
+    outcomes: Callable[[list], list[_Outcome]],
+    result_type: str,
+    name: str,
 ) -> DataFrame:
-    """Pass each group's rows, as an iterator of tuples in ``order``, to ``fold``.
-
-    Spark sorts and spills; a task holds one batch at a time however long a group is. A group still
-    goes to one task, so ``keys`` should include a slice number if one can be hot. Timestamps come
-    and go as whole microseconds.
-    """
-    output = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(output)
-    group_of = itemgetter(*(rows.columns.index(key) for key in keys))
+    kept = [field for field in rows.schema if field.name != column]
+    result = StructField(name, DataType.fromDDL(result_type))
+    arrow_type = to_arrow_type(result.dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tuples = chain.from_iterable(zip(*map(_values, batch.columns)) for batch in batches)
-        folded = chain.from_iterable(fold(group) for _, group in groupby(tuples, group_of))
-        for chunk in batched(folded, _OUTPUT_BATCH_ROWS):
-            yield pa.record_batch([list(values) for values in zip(*chunk)], schema=arrow_schema)
-
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, output)
-
-
-def _values(array: pa.Array) -> list:
-    """The array as Python objects. Going through pandas is several times faster for flat types."""
-    if array.null_count == len(array):
-        return [None] * len(array)
-    if pa.types.is_timestamp(array.type):
-        array = array.cast(pa.int64())
-    if pa.types.is_integer(array.type):
-        return array.to_pandas(integer_object_nulls=True).tolist()
-    if pa.types.is_string(array.type):
-        return array.to_numpy(zero_copy_only=False).tolist()
-    return array.to_pylist()
-
-
-def _outcome_arrays(
-    outcomes: list[tuple[Any, str | None]], result_type: pa.DataType
-) -> tuple[pa.Array, pa.Array]:
+        for batch in batches:
+            results, errors = _outcome_arrays(outcomes(batch[column].to_pylist()), arrow_type)
+            extended = batch.append_column(name, results).append_column("error", errors)
+            yield extended.remove_column(batch.schema.get_field_index(column))
+
+    return rows.mapInArrow(run, StructType([*kept, result, _ERROR]))
+
+
+def _chunks(batches: Iterable[pa.RecordBatch], by: str, max_rows: int) -> Iterator[pa.Table]:
+    """Batches that are sorted ``by`` a column, as tables with one value of it each."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        codes = batch[by].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        _, starts, lengths = np.unique(codes, return_index=True, return_counts=True)
+        return map(batch.slice, starts, lengths)
+
+    pieces = (piece for batch in batches for piece in runs(batch))
+    for _, alike in groupby(pieces, lambda piece: piece[by][0].as_py()):
+        held: list[pa.RecordBatch] = []
+        for piece in alike:
+            while len(piece) > (room := max_rows - sum(map(len, held))):
+                yield pa.Table.from_batches([*held, piece[:room]])
+                held, piece = [], piece[room:]
+            held.append(piece)
+        yield pa.Table.from_batches(held)
+
+
+def _outcome_arrays(outcomes: list[_Outcome], result_type: pa.DataType) -> tuple[pa.Array, ...]:
     results, errors = [result for result, _ in outcomes], [error for _, error in outcomes]
     try:
         converted = pa.array(results, result_type)

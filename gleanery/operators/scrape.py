@@ -4,18 +4,23 @@ Python only finds the elements and hands back their raw text, parsing each page
 its fields. Trimming, typing, filtering and flattening are left to Spark expressions.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import count
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import WHITESPACE
-from gleanery.operators.apply import apply_to_column
+from gleanery.operators.apply import apply_to_column, expand_column
 from gleanery.operators.markup import Element, parse, selector
 
-# A table with more cells than this fits in no Spark row. Its page is marked as broken.
-_CELLS_PER_PAGE = 2**26
+# What a table's row is handed over as: runs of adjacent positions with the same text.
+_ROW_COLUMNS = """
+    row_pos int, body_pos int, is_header boolean, runs array<struct<text: string, width: int>>
+"""
+# Spark's own limit on a row, and what an element of a list takes there besides its text.
+_ROW_BYTES, _CELL_BYTES = 2**31 - 16, 16
 
 
 class Field(NamedTuple):
@@ -34,6 +39,28 @@ def scrape(pages: DataFrame, html: str, fields: Mapping[str, Field]) -> DataFram
     return parsed.select("*", "_page.*").drop("_page")
 
 
+def scrape_table(pages: DataFrame, html: str, css: str) -> DataFrame:
+    """Replace column ``html`` by one row for each row of the first table that matches.
+
+    ``cells`` has a raw text in every position that its spans cover. ``row_pos`` counts the rows
+    from 1, and ``body_pos`` those that are not ``is_header`` from 0. Rows are made one by one, so
+    a table may have any size. A page without the table gives one row without a ``row_pos``, as does
+    a page that broke, which also has an ``error``. So has a single row that is too wide for Spark,
+    in place of its cells.
+    """
+    wanted = selector(css)
+
+    def rows(text: str | None) -> Iterator[tuple]:
+        table = next(wanted.find(parse(text)), None)
+        return table_rows(table) if table else iter([(None,) * 4])
+
+    cells = F.transform("runs", lambda run: F.array_repeat(run["text"], run["width"]))
+    is_too_wide = F.col("row_pos").isNotNull() & F.col("runs").isNull()
+    error = F.when(is_too_wide, "more cells than a row can hold").otherwise(F.col("error"))
+    packed = expand_column(pages, html, rows, _ROW_COLUMNS)
+    return packed.withColumns({"cells": F.flatten(cells), "error": error}).drop("runs")
+
+
 def items_or_error(scraped: DataFrame, items: Column, keep: Sequence[str]) -> DataFrame:
     """One row per item with its ``pos``, and for a page that broke one with only its ``error``."""
     rows = scraped.select(*keep, "error", F.posexplode_outer(items).alias("_index", "_item"))
@@ -90,25 +117,15 @@ def _runs(cells: list[Element], above: list[_Run]) -> list[_Run]:
     return runs + taken[::-1]
 
 
-def _grid(table: Element) -> list[tuple]:
-    grid, runs, size = [], [], 0
-    for row in (e for e in table.descendants() if e.tag == "tr" and e.closest("table") is table):
-        cells = _cells(row)
-        runs = _runs(cells, runs)
-        if (size := size + sum(run.width for run in runs)) > _CELLS_PER_PAGE:
-            raise ValueError("the table has more cells than a row can hold")
-        grid.append((all(cell.tag == "th" for cell in cells), [(r.text, r.width) for r in runs]))
-    return grid
-
-
-def written_out(grid: Column) -> Column:
-    """A ``GRID`` as rows of ``cells``, with a text in every position that its spans cover."""
-
-    def row(packed: Column) -> Column:
-        cells = F.transform(packed["runs"], lambda run: F.array_repeat(run["text"], run["width"]))
-        return F.struct(packed["is_header"].alias("is_header"), F.flatten(cells).alias("cells"))
-
-    return F.transform(grid, row)
+def table_rows(table: Element) -> Iterator[tuple]:
+    """Each row's two positions, whether it is a header, and its texts with their widths."""
+    own = (e for e in table.descendants() if e.tag == "tr" and e.closest("table") is table)
+    runs, body_positions = [], count()
+    for position, cells in enumerate(map(_cells, own), 1):
+        runs, is_header = _runs(cells, runs), all(cell.tag == "th" for cell in cells)
+        size = sum(run.width * (len(run.text.encode()) + _CELL_BYTES) for run in runs)
+        texts = [(run.text, run.width) for run in runs] if size < _ROW_BYTES else None
+        yield position, None if is_header else next(body_positions), is_header, texts
 
 
 # All the text inside an element, with nothing put in at tags.
@@ -119,10 +136,6 @@ LINES = Field(_lines)
 LINK_TEXT = Field(_link_text)
 # The texts of a table row's own cells.
 CELLS = Field(lambda row: [_text(cell) for cell in _cells(row)], "array<string>")
-# A table's rows, each as runs of positions with the same text; see ``written_out``.
-GRID = Field(
-    _grid, "array<struct<is_header: boolean, runs: array<struct<text: string, width: int>>>>"
-)
 
 
 def attribute(name: str) -> Field:

@@ -27,7 +27,8 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the data table in every delivered page of GDP figures or regions."""
     landed = read_table(spark, data_dir, "source_fetches", spread=True)
     pages = fetches.delivered(landed, "gdp", "regions")
-    return unbroken(web_pages.extract_table_rows(pages, "fetch_id", "body", gdp.TABLE_CLASS))
+    rows = web_pages.extract_table_rows(pages, "fetch_id", "body", gdp.TABLE_CLASS)
+    return rows.dropna(subset="row_pos").drop("error")
 
 
 def fetch_resolve_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,36 @@ def text_batch_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     return tweets.tokenize(texts, "text", tweets.mentions_and_hashtags)
 
 
+def tweet_chunk_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sentiment's vocabulary, from a Python function that counts whole chunks of tweets."""
+    messages = read_table(spark, data_dir, "tweets", spread=True)
+    return tweets.vocabularies(messages, tweets.count_pieces, max_rows=200_000)
+
+
+TWEET_VOCABULARIES_SQL = f"""
+SELECT if(polarity = 0, 'negative', 'positive') AS label, token, count(*) AS occurrences,
+       count(DISTINCT line) AS tweet_count
+FROM (
+    SELECT polarity, line, {pieces_sql("text")} AS token
+    FROM (SELECT *, row_number() OVER () AS line FROM tweets WHERE polarity IN (0, 4))
+) WHERE length(token) >= 3 GROUP BY ALL
+"""
+
+
+def tweet_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tweets as typed rows, from CSV files that tasks share despite quoted line breaks."""
+    path = f"{new_folder(spark, 'tweets')}/csv"
+    tweets.write_tweets(read_table(spark, data_dir, "tweets"), path)
+    return tweets.read_tweets(spark, path, split=True)
+
+
+TWEET_CSV_INGEST_SQL = r"""
+SELECT tweet_id, polarity,
+       regexp_replace(COLUMNS('^(posted|flag|user_name|text)$'), '[^\x00-\xff]', '?', 'g') AS '\1'
+FROM tweets
+"""
+
+
 def tweet_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tweet's polarity according to a model trained on four fifths of them."""
     messages = read_table(spark, data_dir, "tweets")

@@ -50,6 +50,24 @@ def tracker_acknowledge(data_dir):
     return posts
 
 
+def tracker_change_by_url(data_dir):
+    if not (posts := {post["url"]: post for post in tracker_upsert(data_dir)}):
+        return []
+    first, last, rows = min(posts), max(posts), []
+    fresh = {"comment_count": 0, "view_count": 7, "created_at": datetime(2025, 3, 1)}
+    calls = [
+        (first, {"status": "BANNED"}),
+        (last, {"status": "FAILED", "checked_at": datetime(2025, 4, 1)}),
+        (first, {"status": "UNCHANGED", **fresh}),
+        (last, {"status": "CHANGED"}),
+    ]
+    for number, (url, values) in enumerate(calls, 1):
+        posts[url].update(values)
+        rows.append(posts[url] | {"call_no": number})
+    rows.append(dict.fromkeys(rows[0]) | {"call_no": 5, "url": f"{last}#"})
+    return rows + [post | {"call_no": 6} for post in posts.values()]
+
+
 def stream_tracker_changes(data_dir):
     return plain_tracker.change_log(stored(data_dir, "post_observations"))
 

@@ -3,13 +3,18 @@
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from math import isfinite
+from math import ceil, isfinite
 from pathlib import Path
 from statistics import mean
 
 import pyarrow.parquet as pq
 
-from gleanery.plans.threads import THREAD_ARCHIVE_EXPORT_SQL, THREAD_ATTACH_SENTIMENT_SQL
+from gleanery.plans.text import TWEET_VOCABULARIES_SQL
+from gleanery.plans.threads import (
+    ARCHIVE_CONTENTS_SQL,
+    THREAD_ARCHIVE_EXPORT_SQL,
+    THREAD_ATTACH_SENTIMENT_SQL,
+)
 from tests.support import assert_same_rows, run_sql, stored
 
 LABELS = ("positive", "negative", "neutral")
@@ -81,6 +86,18 @@ def text_batch_tokenize(rows, data_dir):
     assert_same_rows(rows, expected)
 
 
+def tweet_chunk_apply(rows, data_dir):
+    assert all(1 <= row.pop("chunk_count") <= row["tweet_count"] for row in rows)
+    assert_same_rows(rows, run_sql(data_dir, TWEET_VOCABULARIES_SQL).to_pylist())
+
+
+def thread_archive_compact(rows, data_dir):
+    for row in rows:
+        most = min(row.pop("files_before"), ceil(row.pop("bytes_before") / 2**27))
+        assert 1 <= row.pop("files_after") <= most
+    assert_same_rows(rows, run_sql(data_dir, ARCHIVE_CONTENTS_SQL).to_pylist())
+
+
 def tweet_sentiment_model(rows, data_dir):
     polarities = defaultdict(set)
     for tweet in stored(data_dir, "tweets"):

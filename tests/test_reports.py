@@ -52,8 +52,8 @@ def test_word_counts_are_written_sorted_and_unquoted(spark, tmp_path, whole_file
 
 
 def test_a_tokeniser_that_fails_or_returns_nonsense_marks_only_its_row(spark):
-    def tokenizer(text):
-        yield from {"good": ["a", "b"], "nothing": [], "numbers": [1]}[text]
+    def tokenizer(texts):
+        return ({"good": ["a", "b"], "nothing": [], "numbers": [1]}[text] for text in texts)
 
     rows = frame(spark, "n int, text string", enumerate(["good", "nothing", "numbers", "unknown"]))
     assert tuples(tweets.tokenize(rows.coalesce(1), "text", tokenizer).drop("error")) == [

@@ -3,12 +3,12 @@
 from time import process_time
 
 import pytest
+from pyspark.sql import functions as F
 
 from gleanery.jobs.forum.pages import PAGE_SCHEMA, ForumSite, post_articles, search_results
 from gleanery.jobs.web_pages import extract_links, extract_table_rows
 from gleanery.operators.markup import parse, selector
 from gleanery.operators.scrape import (
-    GRID,
     LINES,
     LINK_TEXT,
     TEXT,
@@ -17,6 +17,8 @@ from gleanery.operators.scrape import (
     each,
     first,
     scrape,
+    scrape_table,
+    table_rows,
     text_without,
 )
 from tests.samples import page
@@ -29,7 +31,7 @@ def texts(css, html, field=TEXT):
 
 
 def grid(html):
-    rows = first("table", GRID).read(parse(html))
+    rows = [row[2:] for row in table_rows(parse(html).first("table"))]
     return [(head, [text for text, width in runs for _ in range(width)]) for head, runs in rows]
 
 
@@ -102,6 +104,14 @@ def test_wide_spans_are_written_out_in_full_or_reported(spark):
     assert "more cells" in absurd[-1]
 
 
+def test_a_table_of_any_size_keeps_all_of_its_rows(spark):
+    html = "<table class=t><tr><td rowspan=7000 colspan=10000>a" + "<tr><td>b" * 6999
+    pages = frame(spark, "page_id bigint, html string", [(1, html), (2, "<p>no table")])
+    rows = scrape_table(pages, "html", "table.t")
+    assert tuples(rows.groupBy("page_id").agg(F.count("row_pos"))) == [(1, 7000), (2, 0)]
+    assert tuples(rows.where("row_pos = 7000"), "cells") == [(["a"] * 10_000 + ["b"],)]
+
+
 def test_stray_tags_below_unclosed_ones_take_linear_time():
     def seconds(count):
         started = process_time()
