@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+NO_SCORE = np.iinfo(np.int64).min
 
 _ODD = 0x9E3779B97F4A7C15
 
@@ -91,6 +92,28 @@ class Ragged:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
 
+class Leaders:
+    """Per query the ``k`` best ``ids`` so far, by falling ``scores`` and then by rising id."""
+
+    def __init__(self, queries: int, k: int):
+        self.ids, self.scores = np.zeros((queries, k), np.int64), np.full((queries, k), NO_SCORE)
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        good = scores >= self.scores[queries, -1]
+        changed, k = np.unique(queries[good]), self.ids.shape[1]
+        queries = np.append(queries[good], changed.repeat(k))
+        ids = np.append(ids[good], self.ids[changed])
+        scores = np.append(scores[good], self.scores[changed])
+        order = np.lexsort((ids, ~scores, queries))
+        top = order[np.flatnonzero(run_starts(queries[order]))[:, None] + np.arange(k)]
+        self.ids[changed], self.scores[changed] = ids[top], scores[top]
+
+    def listed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, id and score of every place that is taken."""
+        taken = self.scores > NO_SCORE
+        return taken.nonzero()[0], self.ids[taken], self.scores[taken]
+
+
 def structs(**fields: pa.Array | np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -1,17 +1,30 @@
 """The corpus operators with production parameters, bound to a folder of tables."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.llm import byte_bpe, packing, quality, repeats, secret_scan, toxicity, vector_search
+from gleanery.llm import (
+    byte_bpe,
+    packing,
+    quality,
+    repeats,
+    secret_scan,
+    toxicity,
+    vector_search,
+    whitening,
+)
+from gleanery.llm.exact_duplicates import ExactDuplicates
 from gleanery.llm.learning import Classifier
+from gleanery.llm.lexical_search import TERM, LexicalIndex
 from gleanery.llm.near_duplicates import NearDuplicates
 from gleanery.llm.randomness import RandomnessModel, samples_from
 from gleanery.llm.tasks import use_small_batches
 from gleanery.llm.token_files import TokenFiles
 from gleanery.llm.tokens import vocabulary_path
+from gleanery.llm.vectors import quantize
 from gleanery.sources.scratch import new_folder
 from gleanery.sources.tables import read_table
 
@@ -112,6 +125,69 @@ WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id) QUALIFY rank
 """
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four leading components of the distinct ones, at unit variance."""
+    vectors = _read_vectors(spark, data_dir)
+    fitted = whitening.fit(vectors, components=4)
+    rows = fitted.apply(vectors).withColumn("deviation", fitted.deviation())
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fitted.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(fitted.explained).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that BM25 ranks highest for each item of the benchmark."""
+    path = f"{new_folder(spark, 'lexical')}/index"
+    index = LexicalIndex.build(read_documents(spark, data_dir), path)
+    return index.search(read_table(spark, data_dir, "benchmark"), 20)
+
+
+_TERMS_SQL = f"""unnest(regexp_extract_all(
+    translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '{TERM}'
+)) AS term"""
+
+BENCHMARK_RANKINGS_SQL = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, {_TERMS_SQL} FROM documents) GROUP BY doc_id, term
+),
+totals AS (SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS terms FROM postings),
+scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * docs // terms)))
+    )::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS_SQL} FROM benchmark) JOIN postings USING (term), totals
+    GROUP BY item_id, doc_id HAVING score > 0
+)
+SELECT item_id, (row_number() OVER best)::INT AS rank, doc_id, score FROM scores
+WINDOW best AS (PARTITION BY item_id ORDER BY score DESC, doc_id) QUALIFY rank <= 20
+"""
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for white space, and whether it stays."""
+    finder, docs = ExactDuplicates(), read_documents(spark, data_dir)
+    groups = finder.groups(docs.select("doc_id", "text", finder.digest().alias("text_sha256")))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+EXACT_DUPLICATE_GROUPS_SQL = r"""
+SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+       doc_id = keep_id AS kept, sha256(plain) AS text_sha256
+FROM (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[ \t-\r]+', ' ', 'g') AS plain FROM documents
+) WINDOW equal AS (PARTITION BY plain)
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that has not seen a third of the labels."""
     return _scores(spark, data_dir, toxicity.fit, "toxic", _fold(3) == 1, threshold=0.7)
@@ -122,6 +198,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(spark, data_dir, quality.fit, "quality", _fold(5) == 0, threshold=0.3)
 
 
+def _read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    vector = quantize("embedding", 256).alias("vector")
+    return read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+
+
 def _fold(count: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % count
 

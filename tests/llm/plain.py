@@ -1,7 +1,9 @@
 """Brute-force versions of the operators, for one machine and small input."""
 
+import math
 import re
 import struct
+from collections import Counter
 from itertools import combinations
 from operator import mul
 
@@ -90,3 +92,28 @@ def best_matches(queries, vectors, k):
         scores = [(-sum(map(mul, query, v)), other) for other, v in vectors if other != own]
         found += [(own, rank, other, -s) for rank, (s, other) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found)
+
+
+def ranked_documents(items, rows, k):
+    """Item id, rank, document id and score, by integer BM25."""
+
+    def terms(text):
+        return re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
+
+    docs = [(n, Counter(terms(text))) for n, text in rows if n is not None and terms(text)]
+    holders = Counter(term for _, counts in docs for term in counts)
+    total, found = sum(counts.total() for _, counts in docs), []
+
+    def score(asked, counts):
+        length = 75 + 25 * counts.total() * len(docs) // total
+        return sum(
+            math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * holders[term] + 1)))
+            * (10**9 * counts[term] // (1000 * counts[term] + 12 * length))
+            for term in asked
+            if term in counts
+        )
+
+    for item, asked in ((item, terms(text)) for item, text in items):
+        best = sorted((-score(asked, counts), n) for n, counts in docs)[:k]
+        found += [(item, rank, n, -s) for rank, (s, n) in enumerate(best, 1) if s]
+    return found
