@@ -108,13 +108,14 @@ class LongHistories:
         )
         entry = F.coalesce(F.col("entry").standing, _bare_standing(None))
         pairs = F.arrays_zip("events", scan(F.col("events"), entry, self._step))
-        met = blocks.join(entries, ["url", "block"]).select("url", F.inline(pairs))
+        # Broadcast, the blocks would be folded in the few tasks that the narrow entries need.
+        met = blocks.join(entries.hint("shuffle_hash"), ["url", "block"])
         event, post = F.col("event"), F.col("post")
         kind = rules.decide(post, event, event.is_new, self._threshold, F.lit)
         is_open = post.status.isNull() | ~(rules.is_blocked(post) | rules.is_blocked(event))
         own = ("n", *POSITION, *TIMES, "post_id", "keyword", "keywords")
         return (
-            met.toDF("url", "event", "post")
+            met.select("url", F.inline(pairs).alias("event", "post"))
             .where(event.isNotNull())
             .select(
                 "url",

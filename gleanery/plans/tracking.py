@@ -59,7 +59,7 @@ def tracker_change_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
         asked = one_row(spark, call_no=number, url=url)
         answers.append(asked.join(tracker.look_up(url), "url", "left"))
     whole = tracker.posts().select(F.lit(len(calls) + 1).alias("call_no"), "*")
-    return reduce(DataFrame.union, [*answers, whole])
+    return reduce(DataFrame.unionByName, answers, whole)
 
 
 def tracker_feed_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
