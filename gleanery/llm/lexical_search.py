@@ -10,15 +10,16 @@ Each run of a few MB of documents becomes a shard where it is read, so neither t
 are ever shuffled. Weights are applied at search time, from the shards' counts added up.
 """
 
+import math
 import re
 import string
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,8 @@ _IS_TERM_BYTE = np.array([bool(re.match(TERM, chr(byte))) for byte in range(256)
 # Queries descend a treap together while their rows hold about this many postings in all.
 _POSTINGS_IN_STEP = 1 << 20
 
-_SHARD_SCHEMA = "doc_ids array<long>, terms array<binary>, holders array<int>, treap binary"
+# ``terms`` are the treap's rows, with blanks between them, and ``holders`` their numbers of points.
+_SHARD_SCHEMA = "doc_ids array<long>, terms binary, holders binary, treap binary"
 _FOUND_SCHEMA = "number long, doc_id long, score long"
 
 
@@ -80,30 +82,39 @@ class LexicalIndex:
         number = F.monotonically_increasing_id().alias("number")
         items = store(items.select(number, "item_id", F.col("text").cast("string")))
         found = [empty_table(self._spark, _FOUND_SCHEMA)]
-        for block in _blocks(self._weighted_terms(items), block_bytes):
-            shared = self._spark.sparkContext.broadcast(block)
-            found.append(store(self._shards.mapInArrow(partial(_search, shared, k), _FOUND_SCHEMA)))
-            shared.unpersist()
+        for block in _blocks(_terms_of(items), block_bytes):
+            found.append(self._scan(partial(_search, k), self._weighted(block), _FOUND_SCHEMA))
         order = [F.desc("score"), "doc_id"]
         best = top_per_group(reduce(DataFrame.union, found), ["number"], k, order, name="rank")
         return best.join(items, "number").select("item_id", "rank", "doc_id", "score")
 
-    def _weighted_terms(self, items: DataFrame) -> DataFrame:
-        """Per query the ``terms`` that the index holds, each with its weight times its repeats."""
-        lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-        term = F.explode(F.regexp_extract_all(lower, F.lit(TERM), 0).cast("array<binary>"))
-        asked = store(items.select("number", term.alias("term")).groupBy("number", "term").count())
+    def _weighted(self, block: pa.RecordBatch) -> pa.RecordBatch:
+        """The block with each term's weight times its repeats as its ``factor``."""
         (documents,) = self._shards.agg(F.zeroifnull(F.sum(F.size("doc_ids")))).first()
-        rarity = F.lit(2.0 * documents + 2) / (2 * F.sum("holders") + 1)
-        weights = (
-            self._shards.select(F.inline(F.arrays_zip(F.col("terms").alias("term"), "holders")))
-            .join(asked, "term", "left_semi")
-            .groupBy("term")
-            .agg(F.floor(1000 * F.ln(rarity)).alias("weight"))
-        )
-        weighted = F.struct("term", (F.col("weight") * F.col("count")).alias("factor"))
-        known = asked.join(store(weights.where(F.col("weight") > 0)), "term")
-        return known.groupBy("number").agg(F.collect_list(weighted).alias("terms"))
+        asked = block["term"].dictionary_encode()
+        counted = self._scan(_count_holders, asked.dictionary, "term long, holders long")
+        terms, sums = counted.groupBy("term").agg(F.sum("holders")).toArrow().columns
+        holders = np.bincount(terms.to_numpy(), sums.to_numpy(), len(asked.dictionary))
+        weights = [math.floor(1000 * math.log((2 * documents + 2) / (2 * n + 1))) for n in holders]
+        factors = np.array(weights)[asked.indices] * block["repeats"].to_numpy()
+        return block.append_column("factor", pa.array(factors)).filter(factors > 0)
+
+    def _scan(self, function: Callable, argument: object, schema: str) -> DataFrame:
+        """What ``function`` makes of a broadcast argument and each task's shards."""
+        shared = self._spark.sparkContext.broadcast(argument)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield function(shared.value, (row for batch in batches for row in zip(*batch.columns)))
+
+        result = store(self._shards.mapInArrow(run, schema))
+        shared.unpersist()
+        return result
+
+
+def _terms_of(items: DataFrame) -> DataFrame:
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    terms = F.regexp_extract_all(lower, F.lit(TERM), 0).cast("array<binary>")
+    return items.dropna(subset="text").select("number", terms)
 
 
 def _term_counts(array: pa.Array) -> pa.Array:
@@ -128,12 +139,12 @@ def _shard(batch: pa.RecordBatch, documents: int, terms: int) -> pa.RecordBatch
     impacts = 10**9 * repeats // (1000 * repeats + damping[columns])
 
     # With rare terms in neighbouring rows, large cells of the grid stay empty.
-    holders = np.bincount(numbers).astype(np.int32)
+    holders = np.bincount(numbers).astype("<i4")
     order = np.argsort(-holders, kind="stable")
     treap = K2Treap.build(np.argsort(order)[numbers], columns, impacts)
-    lists = {"doc_ids": ids, "terms": vocabulary.take(order), "holders": holders[order]}
-    row = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()}
-    return pa.record_batch(row | {"treap": [treap.to_bytes()]})
+    listed = pa.ListArray.from_arrays([0, len(order)], vocabulary.take(order))
+    rows = {"terms": pc.binary_join(listed, b" "), "holders": [holders[order].tobytes()]}
+    return pa.record_batch({"doc_ids": [ids.to_numpy()], **rows, "treap": [treap.to_bytes()]})
 
 
 def _numbered_terms(texts: Ragged) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -147,11 +158,12 @@ def _numbered_terms(texts: Ragged) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _blocks(queries: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Whole queries as rows of ``number``, ``term`` and ``factor``, one block at a time."""
+    """Whole queries as rows of ``number``, ``term`` and ``repeats``, one block at a time."""
     rows, size = [], 0
     for number, terms in queries.toLocalIterator():
-        rows += ({"number": number, "term": bytes(term), "factor": by} for term, by in terms)
-        size += sum(len(term) + 20 for term, _ in terms)
+        for term, repeats in Counter(map(bytes, terms)).items():
+            rows.append({"number": number, "term": term, "repeats": repeats})
+            size += len(term) + 28
         if size >= block_bytes:
             yield pa.RecordBatch.from_pylist(rows)
             rows, size = [], 0
@@ -159,20 +171,28 @@ def _blocks(queries: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def _search(
-    block: Broadcast, k: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _look_up(terms: pa.Array, vocabulary: pa.Scalar, holders: pa.Scalar) -> list[np.ndarray]:
+    """Each term's row in a shard, and how many of its documents hold the term."""
+    listed = pc.split_pattern(vocabulary, " ").values
+    rows = pc.index_in(terms, listed).fill_null(-1).to_numpy().astype(np.int64)
+    return [rows, np.frombuffer(holders.as_buffer(), "<i4")[rows] * (rows >= 0)]
+
+
+def _count_holders(terms: pa.Array, shards: Iterator[tuple]) -> pa.RecordBatch:
+    totals = sum((_look_up(terms, *shard[1:3])[1] for shard in shards), np.zeros(len(terms), int))
+    return pa.record_batch({"term": np.flatnonzero(totals), "holders": totals[totals > 0]})
+
+
+def _search(k: int, block: pa.RecordBatch, shards: Iterator[tuple]) -> pa.RecordBatch:
     """A task's best documents. What it has found in one shard prunes the search of the next."""
-    numbers, queries = np.unique(block.value["number"], return_inverse=True)
-    terms, factors = block.value["term"], block.value["factor"].to_numpy()
-    leaders = Leaders(len(numbers), k)
-    for ids, vocabulary, holders, data in (row for batch in batches for row in zip(*batch.columns)):
+    numbers, queries = np.unique(block["number"], return_inverse=True)
+    leaders, factors = Leaders(len(numbers), k), block["factor"].to_numpy()
+    for ids, vocabulary, holders, data in shards:
         treap, ids = K2Treap.from_bytes(data.as_py()), ids.values.to_numpy()
-        rows = pc.index_in(terms, vocabulary.values).fill_null(-1).to_numpy().astype(np.int64)
-        known = np.flatnonzero(rows >= 0)
-        postings = np.bincount(queries[known], holders.values.to_numpy()[rows[known]])
+        rows, counts = _look_up(block["term"], vocabulary, holders)
+        known, postings = np.flatnonzero(counts), np.bincount(queries, counts)
         steps = (np.cumsum(postings) // _POSTINGS_IN_STEP)[queries[known]]
         for some in (known[steps == step] for step in np.unique(steps)):
             treap.search(queries[some], rows[some], factors[some], ids, leaders)
     query, ids, scores = leaders.listed()
-    yield pa.record_batch({"number": numbers[query], "doc_id": ids, "score": scores})
+    return pa.record_batch({"number": numbers[query], "doc_id": ids, "score": scores})
