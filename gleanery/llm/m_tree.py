@@ -5,12 +5,16 @@ Euclidean distance are then those with the highest inner product. Scores are exa
 distances only rule out pages and entries, with a margin for rounding.
 """
 
+from io import BytesIO
+
 import numpy as np
 
-from gleanery.llm.arrays import mix, run_starts
+from gleanery.llm.arrays import NO_SCORE, Leaders, mix
+
+# A score that a long cannot hold is given as this, with its sign.
+OVERFLOW = 2**63 - 1
 
 _ENTRY = np.dtype([("vector", "i8"), ("child", "i8"), ("radius", "f8"), ("to_parent", "f8")])
-_NO_SCORE = np.iinfo(np.int64).min + 1
 
 
 class MTree:
@@ -19,30 +23,41 @@ class MTree:
     One that routes also has a child page, and a radius that covers all that lies below it.
     """
 
-    def __init__(self, vectors: np.ndarray, page_size: int = 64):
+    def __init__(self, vectors: np.ndarray, page_size: int = 64, **pages: np.ndarray):
         self._vectors, self._page_size = vectors, page_size
         squares = _squared_lengths(vectors)
-        self._square = float(squares.max())
-        self._points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
-        self._pages = self._bulk_load()
+        self._square = squares.max()
+        self._points = np.column_stack([vectors, np.sqrt(self._square - squares)])
+        self._pages = pages or self._bulk_load()
         self.distances_computed = 0
 
-    def search(self, queries: np.ndarray, k: int, barred: np.ndarray) -> list[np.ndarray]:
-        """Per query the numbers of its ``k`` best vectors, -1 for none, and their scores.
+    def to_bytes(self) -> bytes:
+        narrow = np.min_scalar_type(-int(np.abs(self._vectors).max(initial=0)) - 1)
+        np.savez(data := BytesIO(), vectors=self._vectors.astype(narrow), **self._pages)
+        return data.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "MTree":
+        return cls(**np.load(BytesIO(data)))
+
+    def search(
+        self, queries: np.ndarray, k: int, barred: np.ndarray, floors: np.ndarray | int = NO_SCORE
+    ) -> Leaders:
+        """Per query the numbers of its ``k`` best vectors; those below its floor may be missing.
 
         Ties go to the lower number, and a query never gets the numbers in its ``barred`` range.
         Queries advance in step, each opening the page with the least lower bound in its own queue.
         """
-        squares = _squared_lengths(queries) + self._square
-        margin, farthest = 1e-6 * np.sqrt(squares), np.full(len(queries), np.finfo(float).max)
+        squares, best = _squared_lengths(queries) + self._square, Leaders(len(queries), k)
         exact = _narrowest_exact_type(squares.max())
         vectors, queries = self._vectors.astype(exact), queries.astype(exact)
-        best = [np.full((len(queries), k), filler) for filler in (-1, _NO_SCORE)]
         queue = np.full((len(queries), len(self._pages["child"])), np.inf)
         to_router = np.zeros(queue.shape)
         queue[:, 0] = 0
         while True:
-            page = queue.argmin(axis=1)
+            lowest, page = np.maximum(best.scores[:, -1], floors), queue.argmin(axis=1)
+            farthest = _distance(squares, np.where(lowest > -OVERFLOW, lowest, -squares))
+            farthest += 1e-6 * np.sqrt(squares)
             active = np.flatnonzero(queue[np.arange(len(page)), page] <= farthest)
             if not len(active):
                 return best
@@ -51,22 +66,22 @@ class MTree:
             # By the triangle inequality, stored distances rule out entries without computing any.
             gap = np.abs(self._pages["to_parent"][page] - to_router[active, page, None])
             row, slot = np.nonzero(gap - self._pages["radius"][page] <= farthest[active, None])
-            query, entry = active[row], page[row] * self._page_size + slot
+            query, entry = active[row], page[row] * gap.shape[1] + slot
             vector, child = self._pages["vector"].take(entry), self._pages["child"].take(entry)
             products = np.einsum("ij,ij->i", queries.take(query, 0), vectors.take(vector, 0))
-            score = products.astype(np.int64)
-            self.distances_computed += len(score)
+            self.distances_computed += len(products)
 
             routes = np.flatnonzero(child >= 0)
-            distance, below = _distance(squares[query[routes]], score[routes]), child[routes]
+            distance, below = _distance(squares[query[routes]], products[routes]), child[routes]
             to_router[query[routes], below] = distance
             queue[query[routes], below] = distance - self._pages["radius"].take(entry[routes])
 
-            good = np.flatnonzero((child < 0) & (score >= best[1][query, -1]))
+            bounded = products.clip(-OVERFLOW, OVERFLOW) if exact is object else products
+            score = bounded.astype(np.int64)
+            good = np.flatnonzero((child < 0) & (score >= lowest[query]))
             low, high = barred[query[good]].T
             good = good[(vector[good] < low) | (vector[good] >= high)]
-            full = _keep_best(best, query[good], vector[good], score[good])
-            farthest[full] = _distance(squares[full], best[1][full, -1]) + margin[full]
+            best.offer(query[good], vector[good], score[good])
 
     def _bulk_load(self) -> dict[str, np.ndarray]:
         pages, waiting = [], [(np.arange(len(self._points)), None)]
@@ -100,27 +115,14 @@ class MTree:
         return np.linalg.norm(self._points[others] - self._points[one], axis=1)
 
 
-def _keep_best(
-    best: list[np.ndarray], query: np.ndarray, number: np.ndarray, score: np.ndarray
-) -> np.ndarray:
-    """Merge new finds into the queries' lists, and return those of them whose list is full."""
-    numbers, scores = best
-    changed, k = np.unique(query), numbers.shape[1]
-    query = np.concatenate([query, changed.repeat(k)])
-    number, score = np.append(number, numbers[changed]), np.append(score, scores[changed])
-    order = np.lexsort((number, -score, query))
-    top = order[np.flatnonzero(run_starts(query[order]))[:, None] + np.arange(k)]
-    numbers[changed], scores[changed] = number[top], score[top]
-    return changed[numbers[changed, -1] >= 0]
-
-
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)
+    return np.square(vectors, dtype=float).sum(axis=1)
 
 
 def _distance(squares: np.ndarray, score: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(squares - 2.0 * score, 0))
+    return np.sqrt(np.maximum(squares - 2 * score.astype(float), 0))
 
 
 def _narrowest_exact_type(bound: float) -> type:
-    return np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else np.int64
+    limits = ((2**24, np.float32), (2**53, np.float64), (2**63, np.int64))
+    return next((kind for limit, kind in limits if bound < limit), object)

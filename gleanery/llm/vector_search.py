@@ -1,29 +1,45 @@
-"""Exact top-k search by inner product: M-trees over shards of the vectors, and blocks of queries.
+"""Exact top-k search by inner product, in an M-tree whose subtrees are the rows of a table.
 
-Vectors come as ``vec_id`` and ``vector``, an array of integers.
+Vectors come as ``vec_id`` and ``vector``, an array of integers. Each goes to the nearest of some
+routing vectors, and those of one router form one or more shards. A shard's tree is built once, and
+is stored with its centre and covering radius. Queries are broadcast past the shards in blocks.
+Each first searches a shard of its best router, and then only the shards whose radius allows a
+score as high as those that it has found.
 """
 
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import batched
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.arrays import Ragged
-from gleanery.llm.m_tree import MTree
+from gleanery.llm.arrays import NO_SCORE, Leaders, offsets_of
+from gleanery.llm.expressions import literal
+from gleanery.llm.m_tree import OVERFLOW, MTree
 from gleanery.llm.tasks import store
+from gleanery.llm.vectors import as_matrix, is_whole
 from gleanery.operators.ranking import top_per_group
+from gleanery.sources.tables import empty_table
 
 _QUERIES_IN_STEP = 256
+_MAX_ROUTERS = 1024
+_SHARD_SCHEMA = "shard long, centre array<double>, radius double, ids array<long>, tree binary"
+_FOUND_SCHEMA = "number long, query_id long, vec_id long, score long"
 
 
-def quantize(vector: Column | str, scale: float) -> Column:
-    """The floor of each component times ``scale``; null where that is not a finite long."""
-
-    def scaled(component: Column) -> Column:
-        value = component.cast("double") * scale
-        return F.when(F.abs(value) < 2.0**63, F.floor(value))
+class _Block(NamedTuple):
+    """Queries with their first shards and, once those are searched, their ``k``-th scores there."""
 
-    return F.transform(vector, scaled)
+    numbers: np.ndarray
+    ids: np.ndarray
+    vectors: np.ndarray
+    homes: np.ndarray
+    floors: np.ndarray | None = None
 
 
 def top_k(
@@ -32,72 +48,101 @@ def top_k(
     k: int,
     *,
     shard_size: int = 4096,
-    block_size: int = 32_768,
+    block_size: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Ties go to the smaller id, and a query does not find rows with its own id. Rows without an id
-    take no part, nor do vectors that are null, hold a null, or are so long (2 ** 31) that scores
-    could overflow. A vector with fewer components is padded with zeros. Repeated rows are separate
-    candidates, and separate queries. A task holds about one shard and one block at a time.
+    take no part, nor do vectors that are null or hold a null. A vector with fewer components is
+    padded with zeros. Repeated rows are separate candidates, and separate queries. It is an error
+    if a long cannot hold a score of the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, vectors = _numbered(queries), _numbered(vectors)
-    blocks, shards = queries.count() // block_size + 1, vectors.count() // shard_size + 1
-
-    def cells(rows: DataFrame, own: str, count: int, other: str, other_count: int) -> GroupedData:
-        placed = rows.withColumn(own, F.pmod(F.hash("number"), F.lit(count)))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        return copied.repartition(blocks * shards, "block", "shard").groupBy("block", "shard")
-
-    found = (
-        cells(queries, "block", blocks, "shard", shards)
-        .cogroup(cells(vectors, "shard", shards, "block", blocks))
-        .applyInArrow(
-            lambda block, shard: _search(block, shard, k),
-            "number long, query_id long, vec_id long, score long",
-        )
-    )
-    best = top_per_group(found, ["number"], k, [F.desc("score"), "vec_id"], name="rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    spark, queries, vectors = vectors.sparkSession, _numbered(queries), _numbered(vectors)
+    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    found, order = [empty_table(spark, _FOUND_SCHEMA)], [F.desc("score"), "vec_id"]
+
+    def search(block: _Block) -> DataFrame:
+        shared = spark.sparkContext.broadcast(block)
+        found.append(store(shards.mapInArrow(partial(_search, shared, k), _FOUND_SCHEMA)))
+        shared.unpersist()
+        return found[-1]
+
+    if count:
+        routers = _routers(vectors, min(4 * count // shard_size + 1, _MAX_ROUTERS), width)
+        shards, firsts = _shards(vectors, routers, shard_size)
+        for rows in batched(queries.toLocalIterator(), block_size):
+            numbers, ids, own = zip(*sorted(rows))
+            own, numbers = as_matrix(pa.array(own, pa.list_(pa.int64())), width), np.array(numbers)
+            block = _Block(numbers, np.array(ids), own, firsts[(own @ routers.T).argmax(axis=1)])
+            first = search(block).groupBy("number").agg(F.min("score"), F.count("*").alias("found"))
+            filled, lowest, _ = first.where(F.col("found") == k).toArrow().columns
+            floors = np.full(len(numbers), NO_SCORE)
+            floors[numbers.searchsorted(filled.to_numpy())] = lowest.to_numpy()
+            search(block._replace(floors=floors))
+    best = top_per_group(reduce(DataFrame.union, found), ["number"], k, order, name="rank")
+    too_large = F.raise_error(F.format_string("a score of query %d exceeds a long", "query_id"))
+    score = F.when(F.abs("score") == OVERFLOW, too_large).otherwise(F.col("score"))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
     """The rows that take part, each with a number that stays the same when a task runs again."""
-    vector = F.col("vector").cast("array<long>")
-    square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(F.col("vec_id").isNotNull() & (square < 2.0**62))
-    number = F.monotonically_increasing_id().alias("number")
-    return store(usable.select(number, F.col("vec_id").cast("long"), vector))
-
-
-def _search(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    shard = shard.sort_by("vec_id")
-    found, scores = np.full((2, len(block), min(k, len(shard))), -1)
-    if found.size:
-        queries, vectors = _matrices(block, shard)
-        own, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-        barred = np.column_stack([ids.searchsorted(own), ids.searchsorted(own, "right")])
-        tree = MTree(vectors)
-        for first in range(0, len(queries), _QUERIES_IN_STEP):
-            part = slice(first, first + _QUERIES_IN_STEP)
-            found[part], scores[part] = tree.search(queries[part], found.shape[1], barred[part])
-    query, place = np.nonzero(found >= 0)
-    return pa.table(
-        {
-            "number": block["number"].take(query),
-            "query_id": block["vec_id"].take(query),
-            "vec_id": shard["vec_id"].take(found[query, place]),
-            "score": scores[query, place],
-        }
-    )
-
-
-def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    sides = [Ragged.of_lists(table["vector"].combine_chunks()) for table in tables]
-    places = np.arange(max(side.lengths.max() for side in sides))
-    matrices = [np.zeros((len(side), len(places)), np.int64) for side in sides]
-    for matrix, side in zip(matrices, sides):
-        matrix[places < side.lengths[:, None]] = side.values
-    return matrices
+    usable = rows.where(F.col("vec_id").isNotNull() & is_whole())
+    typed = F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")
+    return store(usable.select(F.monotonically_increasing_id().alias("number"), *typed))
+
+
+def _routers(vectors: DataFrame, count: int, width: int) -> np.ndarray:
+    drawn = vectors.orderBy(F.xxhash64("number")).limit(count).toArrow()["vector"]
+    return np.unique(as_matrix(drawn.combine_chunks(), width), axis=0).astype(float)
+
+
+def _shards(vectors: DataFrame, routers: np.ndarray, size: int) -> tuple[DataFrame, np.ndarray]:
+    """The stored shards, and the first of each router. A crowded router's are split by hash."""
+
+    def nearest(array: pa.Array) -> pa.Array:
+        products = as_matrix(array, routers.shape[1]) @ routers.T
+        return pa.array((2 * products - (routers**2).sum(axis=1)).argmax(axis=1))
+
+    def build(members: pa.Table) -> pa.Table:
+        members = members.sort_by("vec_id")
+        matrix = as_matrix(members["vector"].combine_chunks(), routers.shape[1])
+        centre = matrix.mean(axis=0)
+        cover = {"centre": [centre], "radius": [np.linalg.norm(matrix - centre, axis=1).max()]}
+        content = {"ids": [members["vec_id"].to_numpy()], "tree": [MTree(matrix).to_bytes()]}
+        return pa.table({"shard": members["shard"][:1], **cover, **content})
+
+    routed = store(vectors.withColumn("router", F.arrow_udf(nearest, "long")("vector")))
+    counts = dict(routed.groupBy("router").count().collect())
+    firsts = offsets_of(np.array([-(-counts.get(n, 0) // size) for n in range(len(routers))]))
+    first, end = (literal(firsts.tolist(), "array<long>")[F.col("router") + n] for n in (0, 1))
+    placed = routed.withColumn("shard", first + F.pmod(F.xxhash64("number"), end - first))
+    grouped = placed.repartition(int(firsts[-1]), "shard").groupBy("shard")
+    return store(grouped.applyInArrow(build, _SHARD_SCHEMA)), firsts
+
+
+def _search(
+    shared: Broadcast, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's best finds for a block: in the queries' first shards, or else in all others."""
+    block: _Block = shared.value
+    leaders, lengths = Leaders(len(block.ids), k), np.linalg.norm(block.vectors, axis=1)
+    shards = (row for batch in batches for row in zip(*batch.columns))
+    for shard, centre, radius, ids, data in shards:
+        is_wanted, floors = block.homes == shard.as_py(), leaders.scores[:, -1]
+        if block.floors is not None:
+            centre, floors = centre.values.to_numpy(), np.maximum(floors, block.floors)
+            reach = radius.as_py() + 1e-9 * (radius.as_py() + np.linalg.norm(centre))
+            is_wanted = ~is_wanted & (block.vectors @ centre + lengths * reach >= floors)
+        if not is_wanted.any():
+            continue
+        tree, ids = MTree.from_bytes(data.as_py()), ids.values.to_numpy()
+        for some in map(np.array, batched(np.flatnonzero(is_wanted), _QUERIES_IN_STEP)):
+            own = np.column_stack([ids.searchsorted(block.ids[some], s) for s in ("left", "right")])
+            query, place, scores = tree.search(block.vectors[some], k, own, floors[some]).listed()
+            leaders.offer(some[query], ids[place], scores)
+    query, ids, scores = leaders.listed()
+    columns = [block.numbers[query], block.ids[query], ids, scores]
+    yield pa.record_batch(columns, ["number", "query_id", "vec_id", "score"])

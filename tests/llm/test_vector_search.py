@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from gleanery.llm.m_tree import MTree
-from gleanery.llm.vector_search import quantize, top_k
+from gleanery.llm.vector_search import top_k
+from gleanery.llm.vectors import quantize
 from tests.llm import plain
 from tests.support import frame, tuples
 
@@ -14,17 +15,40 @@ def test_the_tree_is_exact_for_vectors_of_any_length_and_with_ties(reach):
     rng = np.random.default_rng(reach)
     vectors = rng.integers(-reach, reach, (500, 4)) // rng.integers(1, 4, (500, 1))
     barred = np.column_stack([np.arange(60), np.arange(60) + 1])
-    found, scores = MTree(vectors, page_size=5).search(vectors[:60], 5, barred)
+    found = MTree.from_bytes(MTree(vectors, page_size=5).to_bytes()).search(vectors[:60], 5, barred)
     rows = list(enumerate(vectors.tolist()))
-    listed = [(q, r + 1, found[q, r], scores[q, r]) for q in range(60) for r in range(5)]
+    listed = [(q, r + 1, found.ids[q, r], found.scores[q, r]) for q in range(60) for r in range(5)]
     assert listed == plain.best_matches(rows[:60], rows, 5)
 
 
-def test_bounds_spare_most_distances_on_clustered_vectors():
+def clustered():
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(40, 16))
     centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
-    vectors = (centres[rng.integers(40, size=4000)] + rng.normal(size=(4000, 16))).astype(np.int64)
+    return (centres[rng.integers(40, size=4000)] + rng.normal(size=(4000, 16))).astype(np.int64)
+
+
+def test_covering_radii_spare_most_shards_on_clustered_vectors(spark, monkeypatch):
+    visits, trees = (spark.sparkContext.accumulator(0) for _ in range(2))
+    search, load = MTree.search, MTree._bulk_load
+    monkeypatch.setattr(MTree, "search", lambda *a: visits.add(len(a[1])) or search(*a))
+    monkeypatch.setattr(MTree, "_bulk_load", lambda tree: trees.add(1) or load(tree))
+    rows = list(enumerate(clustered().tolist()))
+    table = frame(spark, SCHEMA, rows)
+    found = top_k(table.where("vec_id < 20"), table, 5, shard_size=200)
+    assert tuples(found) == plain.best_matches(rows[:20], rows, 5)
+    assert 40 < trees.value < 100 and visits.value < 0.3 * 20 * trees.value
+
+
+def test_long_vectors_take_part_unless_a_score_of_the_result_overflows(spark):
+    table = frame(spark, SCHEMA, enumerate([[256], [2**40], [128], [2**40]]))
+    assert tuples(top_k(table.where("vec_id = 0"), table, 1)) == [(0, 1, 1, 2**48)]
+    with pytest.raises(Exception, match="query 1 exceeds a long"):
+        top_k(table.where("vec_id = 1"), table, 1).collect()
+
+
+def test_bounds_spare_most_distances_on_clustered_vectors():
+    vectors = clustered()
     tree = MTree(vectors)
     tree.search(vectors[:50], 5, np.zeros((50, 2), int))
     assert tree.distances_computed < 0.15 * 50 * 4000
@@ -34,7 +58,8 @@ def test_shards_and_blocks_give_the_result_of_brute_force(spark):
     rows = list(enumerate(np.random.default_rng(0).integers(-4, 5, (200, 3)).tolist()))
     rows += [(n, [3, 3, 3]) for n in range(200, 300)]
     rows += [(300, []), (310, [9]), (320, [1, 1, 1, 50]), (330, [9, 9, 9]), (330, [9, 9, 9])]
-    unusable = [(None, [9, 9, 9]), (400, None), (410, [9, None, 9]), (420, [2**40, 0, 0])]
+    rows += [(420, [2**40, 0, 0])]
+    unusable = [(None, [9, 9, 9]), (400, None), (410, [9, None, 9])]
     table = frame(spark, SCHEMA, rows + unusable)
     found = top_k(table.where("vec_id % 10 = 0"), table, 5, shard_size=120, block_size=20)
     assert tuples(found) == plain.best_matches([row for row in rows if row[0] % 10 == 0], rows, 5)
@@ -47,6 +72,8 @@ def test_fewer_candidates_than_asked_for(spark, rows):
 
 
 def test_quantising_rounds_down_and_refuses_what_is_not_finite(spark):
-    components = [0.5, -0.001, float("nan"), float("-inf"), None, 3e38]
-    table = frame(spark, "embedding array<float>", [(components,)])
-    assert table.select(quantize("embedding", 256)).first()[0] == [128, -1, *[None] * 4]
+    components = [0.5, -0.001, float("nan"), float("-inf"), None]
+    table = frame(spark, "embedding array<float>, huge array<float>", [(components, [3e38])])
+    assert table.select(quantize("embedding", 256)).first()[0] == [128, -1, *[None] * 3]
+    with pytest.raises(Exception, match="exceeds a long"):
+        table.select(quantize("huge", 256)).first()
