@@ -4,6 +4,7 @@ Three rules find the secrets of known form. Besides, any long token that Markov
 random string (see ``randomness``) is a secret of the kind ``random``.
 """
 
+import codecs
 import operator
 from collections.abc import Callable
 
@@ -41,20 +42,32 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, *, threshold: float =
 def redact(
     docs: DataFrame, model: RandomnessModel, *, threshold: float = 0.5, marker: str = "<SECRET>"
 ) -> DataFrame:
-    """Replace each secret in ``text``, or run of overlapping ones, by ``marker``. Null stays."""
+    """Replace each secret in ``text``, or run of overlapping ones, by ``marker``. Null stays.
+
+    A text with secrets is cut as UTF-32, where a place is found without walking up to it. The time
+    is therefore linear in its length, however many secrets it holds.
+    """
     text = F.col("text")
 
-    def rewrite(secrets: Column, reach: Column) -> Column:
+    def rewrite(secrets: Column, reach: Column, wide: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
         def up_to_secret(secret: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reach, at - 1), F.lit(0))
-            kept = F.substring(text, done + 1, secret.start - done)
-            return F.when(secret.start >= done, F.concat(kept, F.lit(marker)))
+            marked = F.concat(between(done, secret.start), F.lit(marker))
+            return F.when(secret.start >= done, marked)
 
-        rest = F.substr(text, F.coalesce(F.array_max(reach), F.lit(0)) + 1)
+        rest = between(F.array_max(reach), F.length(text))
         return F.concat(F.array_join(F.transform(secrets, up_to_secret), ""), rest)
 
     def redacted(secrets: Column) -> Column:
-        return let(running(secrets["end"], F.greatest), lambda reach: rewrite(secrets, reach))
+        def cut(reach: Column) -> Column:
+            return let(F.encode(text, "UTF-32"), lambda wide: rewrite(secrets, reach, wide))
+
+        rewritten = let(running(secrets["end"], F.greatest), cut)
+        return F.when(F.size(secrets) > 0, rewritten).otherwise(text)
 
     return docs.withColumn("text", let(_secrets(text, model, threshold), redacted))
 

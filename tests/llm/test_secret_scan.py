@@ -2,6 +2,8 @@
 
 import random
 import string
+import time
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +71,25 @@ def test_redaction_replaces_overlapping_secrets_once_and_nothing_else(spark, mod
     ]
 
 
+def test_redacting_a_long_text_takes_about_as_long_as_scanning_it(spark, model):
+    docs = corpus(spark, [(1, "\ufeffé🙂 a line of a leaked log, password=hunter2" * 16_000)], 1)
+    started = time.monotonic()
+    assert tuples(find_secrets(docs, model), F.size("secrets")) == [(16_000,)]
+    scanned = time.monotonic()
+    wanted = "\ufeffé🙂 a line of a leaked log, password=<SECRET>" * 16_000
+    assert tuples(redact(docs, model), "text") == [(wanted,)]
+    assert time.monotonic() - scanned < 5 * (scanned - started)
+
+
+def test_a_score_is_the_mean_log_ratio_of_adjacent_characters(spark, model):
+    samples = [KEY, "get_user_account", "é🙂x", "a", ""]
+    scored = tuples(frame(spark, "sample string", zip(samples)), "*", model.score(F.col("sample")))
+    for sample, score in scored:
+        codes = [min(ord(character), 127) for character in sample]
+        ratios = [model.log_ratios[128 * a + b] for a, b in pairwise(codes)]
+        assert score == pytest.approx(sum(ratios) / max(len(ratios), 1))
+
+
 def test_without_samples_only_the_rules_apply(spark):
     untrained = RandomnessModel.fit(samples_from(corpus(spark, [])))
     (row,) = records(find_secrets(corpus(spark, [(1, f"{KEY} {HEX}")]), untrained))
