@@ -4,8 +4,9 @@ A node of a tree selects 1 / threshold of the minwise tokens on average, and sen
 one child per selected token, by the value that the document has for it. A pair at the threshold
 thus expects to share one node at every depth, while less similar pairs soon part.
 
-A small node is compared exhaustively by signature. A large one branches on, but for a heap of near
-copies, which no token would split: that is taken out together with all that could be linked to it.
+A small node is compared exhaustively by signature. A large one is thinned out once (see ``crowds``)
+and branches on, but for a heap of near copies, which no token would split: that is taken out
+together with all that could be linked to it.
 
 Every level is another chance for a similar pair to part. Documents that descend further than their
 trees were planned for therefore go through a new, larger forest, which is planned for more levels.
@@ -14,7 +15,7 @@ trees were planned for therefore go through a new, larger forest, which is plann
 import math
 import sys
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import count
 
@@ -134,7 +135,11 @@ class ChosenPaths:
         return np.where(distances > self._max_distance, 1, parted)
 
 
-def candidate_groups(sketches: DataFrame, trees: ChosenPaths) -> DataFrame:
+def candidate_groups(
+    sketches: DataFrame,
+    trees: ChosenPaths,
+    thin_out: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``group``, such that similar documents share some group.
 
     A group is named by the smallest id found with it, so what several trees find coincides. In a
@@ -144,7 +149,14 @@ def candidate_groups(sketches: DataFrame, trees: ChosenPaths) -> DataFrame:
     small, heaps, pending, numbers = [], [], sketches, range(0)
     for passes in count(_PLANNED_PASSES, _PLANNED_PASSES):
         numbers = range(numbers.stop, numbers.stop + trees.trees_for(passes))
-        reached, splits = _grow(pending, trees, numbers)
+        settled, large = _first_pass(pending, trees, numbers)
+        small.append(settled)
+        if large.count() == 0:
+            break
+        if pending is sketches:
+            settled, large = thin_out(large)
+            small.append(settled)
+        reached, splits = _branch(store(large.join(pending, "doc_id")), trees)
         small += reached
         heaps += [s.where("NOT descends").select(*_MEMBER, "node", "oddness") for s in splits]
         if len(splits) < passes:
@@ -159,28 +171,39 @@ def candidate_groups(sketches: DataFrame, trees: ChosenPaths) -> DataFrame:
     leaves = lists.select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("doc_id"))
     ordered = leaves.join(sketches, "doc_id").repartition("node").sortWithinPartitions("node")
     found = ordered.mapInArrow(trees.compare_small, "doc_id long, n_shingles long, group long")
-    grouped = reduce(DataFrame.union, heaps, found.withColumn("oddness", F.lit(None).cast("long")))
+    grouped = found.withColumn("oddness", F.lit(None).cast("long"))
+    if heaps:
+        grouped = grouped.union(_merged(reduce(DataFrame.union, heaps)))
     return grouped.groupBy(*_MEMBER, "group").agg(F.max("oddness").alias("oddness"))
 
 
-def _grow(
-    sketches: DataFrame, trees: ChosenPaths, numbers: range
-) -> tuple[list[DataFrame], list[DataFrame]]:
-    """The members of these trees' small nodes, and the outcome of each pass after the first."""
+def _first_pass(sketches: DataFrame, trees: ChosenPaths, numbers: range) -> list[DataFrame]:
+    """``node`` and ``doc_id`` of these trees' small nodes, and of their large ones."""
     paths = store(sketches.mapInArrow(partial(trees.from_roots, numbers), "doc_id long, node long"))
     paths = store(paths.join(store(paths.groupBy("node").count().where("count > 1")), "node"))
     is_small = F.col("count") <= trees.node_size
-    small, splits = [paths.where(is_small).select("node", "doc_id")], []
-    large = paths.where(~is_small)
-    members = store(large.join(sketches, "doc_id")) if large.count() else None
-    while members is not None and (nodes := store(_large_nodes(members, trees.node_size))).count():
+    return [paths.where(side).select("node", "doc_id") for side in (is_small, ~is_small)]
+
+
+def _branch(members: DataFrame, trees: ChosenPaths) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The members of the small nodes that these branch into, and the outcome of each pass."""
+    small, splits = [], []
+    while (nodes := store(_large_nodes(members, trees.node_size))).count():
         small.append(members.join(nodes, "node", "left_anti").select("node", "doc_id"))
         split = store(members.join(nodes, "node").mapInArrow(trees.split_large, _SPLIT_SCHEMA))
         splits.append(split)
         members = split.where("descends")
-    if members is not None:
-        small.append(members.select("node", "doc_id"))
-    return small, splits
+    return [*small, members.select("node", "doc_id")], splits
+
+
+def _merged(heaps: DataFrame) -> DataFrame:
+    """Let each group join the first one that holds its own first member.
+
+    Every tree finds a slightly different part of a heap, which is thus settled only once.
+    """
+    firsts = heaps.groupBy(F.col("doc_id").alias("node")).agg(F.min("node").alias("group"))
+    joined = heaps.join(firsts.hint("rebalance"), "node", "left")
+    return joined.select(*_MEMBER, F.coalesce("group", "node"), "oddness")
 
 
 def _large_nodes(members: DataFrame, node_size: int) -> DataFrame:

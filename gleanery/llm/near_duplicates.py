@@ -5,7 +5,8 @@ the rest into groups (see ``chosen_paths``), links are confirmed there on the fu
 spanning forest of them leaves a task.
 
 A large group is compared in blocks. A few scouts, among them its most typical member, sit in all
-of its blocks and show which members are connected; only the others then meet every block.
+of its blocks and show which members are connected. Only the others, the strays, then meet further
+blocks, ever more at a time, until they are connected too or have met all.
 """
 
 from collections.abc import Iterator
@@ -18,14 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm import shingles
+from gleanery.llm import crowds, shingles
 from gleanery.llm.arrays import run_starts
 from gleanery.llm.chosen_paths import ChosenPaths, candidate_groups
 from gleanery.llm.components import connected_components, smallest_reachable
+from gleanery.llm.sieve import texts_of
 from gleanery.llm.tasks import id_and_bytes, store, text_function, whole_groups
 
 _SHINGLES_PER_BLOCK = 500_000
 _MEMBERS_PER_SCOUT = 16
+# Each time, strays meet this many times as many blocks as before.
+_WIDENING = 8
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,10 @@ class NearDuplicates:
         kept = docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
         return kept.dropDuplicates(["doc_id", "text"]).to(docs.schema)
 
+    @property
+    def _fraction(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def _sketches(self, docs: DataFrame) -> DataFrame:
         width = self.shingle_words
         sketch = text_function(lambda texts: shingles.sketch(texts, width), shingles.SKETCH_TYPE)
@@ -72,10 +80,11 @@ class NearDuplicates:
         originals = store(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
         copies = linkable.join(originals.select("digest", F.col("doc_id").alias("root")), "digest")
 
-        members = store(candidate_groups(originals, trees))
-        wanted = members.select("doc_id").hint("shuffle_hash")
-        texts = store(id_and_bytes(docs).join(wanted, "doc_id", "left_semi").distinct())
-        links = self._confirm(members, texts).select("doc_id", "root")
+        def thin_out(large: DataFrame) -> tuple[DataFrame, DataFrame]:
+            return crowds.thin_out(large, docs, self._fraction, self.shingle_words, self.node_size)
+
+        members = store(candidate_groups(originals, trees, thin_out))
+        links = self._confirm(members, texts_of(docs, members)).select("doc_id", "root")
         return connected_components(links.union(copies.select("doc_id", "root")))
 
     def _confirm(self, members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -98,26 +107,21 @@ class NearDuplicates:
         if large.count() == 0:
             return links
         divided = members.where(F.col("blocks") > 1)
-        strays = _strays(large, divided, links)
-        if strays.count() == 0:
-            return links
-        counts = store(strays.groupBy("group").agg(wide.alias("stray_blocks")))
-        cells = [
-            rows.join(counts, "group").select("group", "doc_id", a.alias("a"), b.alias("b"))
-            for rows, a, b in (
-                (divided, _own("wide_blocks"), F.explode(_every("stray_blocks"))),
-                (strays, F.explode(_every("wide_blocks")), _own("stray_blocks")),
-            )
-        ]
-        placed = {"cell": F.xxhash64("group", "a", "b"), "scout": F.lit(False)}
-        return links.union(self._compare(cells[0].union(cells[1]).withColumns(placed), texts))
+        strays, blocks = _strays(large, divided, links), range(_WIDENING)
+        while strays.count():
+            found = self._compare(_meetings(divided, strays, blocks, wide), texts)
+            links, connected = links.union(found), found.where("reaches_scout")
+            unfinished = strays.where(F.col("wide_blocks") > blocks.stop)
+            strays = store(unfinished.join(connected, ["group", "doc_id"], "left_anti"))
+            blocks = range(blocks.stop, blocks.stop * _WIDENING)
+        return links
 
     def _compare(self, cells: DataFrame, texts: DataFrame) -> DataFrame:
         """Each member of a cell with the least id that it reaches there, ``root``.
 
-        ``part`` is the least scout that it reaches, which is the same in every block.
+        ``part`` is the least scout that it reaches, if any, which is the same in every block.
         """
-        threshold, width = Fraction(self.threshold).limit_denominator(10**6), self.shingle_words
+        threshold, width = self._fraction, self.shingle_words
 
         def firsts_in(texts: pa.Array) -> np.ndarray:
             shared = shingles.overlaps(texts, width)
@@ -132,11 +136,30 @@ class NearDuplicates:
                 ids = batch["doc_id"].to_numpy()
                 np.minimum.at(least := ids.copy(), first, ids)
                 found = {"doc_id": ids, "part": ids[first], "root": least[first]}
+                found["reaches_scout"] = batch["scout"].take(first)
                 yield pa.record_batch({"group": batch["group"], **found})
 
         filled = cells.select("cell", "group", "doc_id", "scout").join(texts, "doc_id")
         ordered = filled.repartition("cell").sortWithinPartitions("cell", F.desc("scout"), "doc_id")
-        return store(ordered.mapInArrow(run, "group long, doc_id long, part long, root long"))
+        schema = "group long, doc_id long, part long, root long, reaches_scout boolean"
+        return store(ordered.mapInArrow(run, schema))
+
+
+def _meetings(members: DataFrame, strays: DataFrame, blocks: range, count: Column) -> DataFrame:
+    """Cells in which the strays meet some wide blocks, whose connected members are the scouts."""
+    counts = store(strays.groupBy("group").agg(count.alias("stray_blocks")))
+    guests = strays.withColumn("scout", F.lit(False))
+    hosts = members.where(_own("wide_blocks").between(blocks.start, blocks.stop - 1))
+    hosts = hosts.join(guests.select("group", "doc_id", "scout"), ["group", "doc_id"], "left")
+    visited = F.sequence(F.lit(blocks.start), F.least("wide_blocks", F.lit(blocks.stop)) - 1)
+    cells = (
+        rows.join(counts, "group").select("group", "doc_id", "scout", a.alias("a"), b.alias("b"))
+        for rows, a, b in (
+            (hosts.fillna({"scout": True}), _own("wide_blocks"), F.explode(_every("stray_blocks"))),
+            (guests, F.explode(visited), _own("stray_blocks")),
+        )
+    )
+    return DataFrame.union(*cells).withColumn("cell", F.xxhash64("group", "a", "b"))
 
 
 def _strays(groups: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:

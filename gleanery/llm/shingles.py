@@ -30,16 +30,20 @@ _LONG_WORD = 128
 _MATRIX_CELLS = 1 << 22
 
 
-def sketch(array: pa.Array, width: int) -> pa.Array:
-    """For each text the size of its set, a digest of its bytes, and its minwise tokens."""
+def hashed_sets(array: pa.Array, width: int) -> Ragged:
+    """Each text's distinct shingles, as signed 64-bit hashes."""
     texts = Ragged.of_binary(array)
     data, starts, ends = _words(texts)
     hashes = mix(SpanHashes(data).of(starts, ends))
     for word in np.flatnonzero(ends - starts > _LONG_WORD):
         hashes[word] = int.from_bytes(hashlib.sha256(data[starts[word] : ends[word]]).digest()[:8])
     columns, offsets = _shingles(Ragged(hashes, np.searchsorted(starts, texts.offsets)), width)
-    sets = Ragged(combine(*columns), offsets).distinct()
+    return Ragged(combine(*columns).view(np.int64), offsets).distinct()
+
 
+def sketch(array: pa.Array, width: int) -> pa.Array:
+    """For each text the size of its set, a digest of its bytes, and its minwise tokens."""
+    texts, sets = Ragged.of_binary(array), hashed_sets(array, width)
     tokens = np.zeros((len(sets), SIGNATURE_TOKENS), "<u2")
     filled, short = sets.lengths > 0, sets.values.astype(np.uint32) | 1
     for token, factor in enumerate(mix(np.arange(SIGNATURE_TOKENS)).astype(np.uint32) | 1):

@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.llm.tasks import id_and_bytes, store
+
 # The filter is a table of at most this many 64-bit words, which bounds its broadcast at 16 MB.
 _MAX_WORDS = 1 << 20
 _IDS_PER_WORD, _BITS_PER_ID = 2, 4
@@ -24,3 +26,10 @@ def sift(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     table = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
     passes = (word == table.word) & (table.bits.bitwiseAND(bits) == bits)
     return docs.join(table, passes, "left_semi"), docs.join(table, passes, "left_anti")
+
+
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct ``doc_id`` and ``text``, as bytes, of exactly the wanted ids; stored."""
+    ids = wanted.select("doc_id")
+    likely, _ = sift(id_and_bytes(docs), ids)
+    return store(likely.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").distinct())

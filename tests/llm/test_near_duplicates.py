@@ -76,6 +76,29 @@ def test_copies_that_resemble_only_their_original_need_no_second_comparison(spar
     assert set(tuples(found, "component_id")) == {(0,)} and len(calls) == 1
 
 
+def test_the_rows_compared_only_double_when_a_crowd_and_a_heap_do(spark, monkeypatch):
+    compare, compared = NearDuplicates._compare, []
+
+    def counted(*arguments):
+        compared.append(compare(*arguments))
+        return compared[-1]
+
+    def rows_compared(count):
+        """Pages with one passage, every tenth of which has a twin, and ever more edited copies."""
+        own = [numbered(n, 10 + n % 51) for n in range(count)]
+        texts = [f"{numbered('passage', 60)} {words}" for words in own]
+        texts += [f"{text} twin" for text in texts[::10]]
+        texts += [edited(numbered("heap", 150), n, 1 + n % 6) for n in range(count)]
+        compared.clear()
+        found = NearDuplicates(0.85, node_size=32).components(corpus(spark, enumerate(texts)))
+        roots = [root for _, root in tuples(found, "doc_id", "component_id")]
+        assert roots[: count + count // 10] == [*range(count), *range(0, count, 10)]
+        return sum(rows.count() for rows in compared)
+
+    monkeypatch.setattr(NearDuplicates, "_compare", counted)
+    assert rows_compared(6_000) < 2.3 * rows_compared(3_000)
+
+
 def test_the_trees_reach_their_recall_at_the_threshold():
     texts = [numbered(pair, count).encode() for pair in range(2000) for count in (104, 84)]
     tokens = shingles.signatures(shingles.sketch(pa.array(texts), 5).field("signature"))
