@@ -86,15 +86,20 @@ class TermTable:
 
     def number(self, sets: Ragged) -> Ragged:
         """The same sets as numbers, without the terms that are unknown."""
-        places = np.empty(len(sets.values), np.int32)
-        for first in range(0, len(places), _TERMS_PER_LOOKUP):
-            part = slice(first, first + _TERMS_PER_LOOKUP)
-            places[part] = self._places(sets.values[part])
+        places = self.places(sets.values)
         known = places >= 0
         counts = [np.count_nonzero(row) for row in Ragged(known, sets.offsets)]
         return Ragged(places[known], offsets_of(np.array(counts)))
 
-    def _places(self, terms: np.ndarray) -> np.ndarray:
+    def places(self, terms: np.ndarray) -> np.ndarray:
+        """Each term's number, or -1 if it is unknown."""
+        places = np.empty(len(terms), np.int32)
+        for first in range(0, len(places), _TERMS_PER_LOOKUP):
+            part = slice(first, first + _TERMS_PER_LOOKUP)
+            places[part] = self._look_up(terms[part])
+        return places
+
+    def _look_up(self, terms: np.ndarray) -> np.ndarray:
         places = self._first[terms >> self._shift]
         behind = np.flatnonzero(self._terms[places] < terms)
         while len(behind):

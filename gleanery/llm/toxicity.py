@@ -2,6 +2,10 @@
 
 Each term has a weight and a short vector. The inner product of two vectors says what the terms
 mean together beyond their weights, as an insult does with the mention of a group.
+
+Every term takes part, also one that tells nothing on its own. Those share a table by their hash,
+and count the less the more of them a text has. A term that leans to the toxic class has a place of
+its own and counts in a text of any length.
 """
 
 from functools import partial
@@ -9,15 +13,19 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from gleanery.llm.arrays import Ragged
+from gleanery.llm.arrays import Ragged, offsets_of
 from gleanery.llm.features import words_and_stems
 from gleanery.llm.learning import Classifier, Examples, TermTable, sample_examples, sigmoid
 
-# The machine takes the terms that lean most clearly to the toxic class, in standard errors. A term
-# counts fully from the second figure on, less below it, and not at all below the first.
-_MAX_TERMS, _LEAST_LEANING, _CLEAR_LEANING = 20_000, 2.5, 8.0
-_STEPS, _BATCH, _RATE = 400, 128, 0.3
-_SHRINK_WEIGHTS, _SHRINK_VECTORS = 1e-4, 1e-2
+# How clearly a term leans to the toxic class, in standard errors, if it gets a place of its own,
+# and if it counts fully.
+_LEAST_LEANING, _CLEAR_LEANING = 2.5, 8.0
+_SHARED_PLACES = 1 << 14
+# Each term of a text counts at least this much, divided by their number.
+_PRESENCE = 8.0
+_STEPS, _BATCH, _BATCH_TERMS, _RATE = 400, 128, 40_000, 0.3
+# A vector is pulled towards 0 in proportion to what its term counts, but by a least share.
+_SHRINK_WEIGHTS, _SHRINK_VECTORS, _LEAST_SHRINK = 1e-4, 1e-2, 0.1
 
 
 def fit(
@@ -46,45 +54,56 @@ class FactorizationMachine:
     """Fitted to the logistic loss by AdaGrad on small batches."""
 
     def __init__(self, examples: Examples, factors: int):
-        terms, self._values = _chosen_terms(examples)
+        terms, values = _leaning_terms(examples)
         rng, self._table = np.random.default_rng(0), TermTable(terms)
-        self._bias, self._weights = np.zeros(1), np.zeros(len(terms))
-        self._vectors = rng.normal(0, 0.05, (len(terms), factors))
+        self._values = np.append(values, np.zeros(_SHARED_PLACES)).astype(np.float32)
+        self._bias, self._weights = np.zeros(1, np.float32), np.zeros_like(self._values)
+        self._vectors = rng.normal(0, 0.05, (factors, len(self._values))).astype(np.float32)
         parameters = self._bias, self._weights, self._vectors
         squares = [np.full_like(parameter, 1e-4) for parameter in parameters]
-        numbers = self._table.number(examples.terms)
-        for _ in range(_STEPS if len(numbers) else 0):
-            rows = rng.integers(len(numbers), size=_BATCH)
-            slopes = self._slopes(numbers.take(rows), examples.labels[rows])
+        places = self._places(examples.terms)
+        for _ in range(_STEPS if len(places) else 0):
+            rows = rng.integers(len(places), size=_BATCH)
+            rows = rows[offsets_of(places.lengths[rows])[:-1] < _BATCH_TERMS]
+            slopes = self._slopes(places.take(rows), examples.labels[rows])
             for parameter, square, slope in zip(parameters, squares, slopes):
                 square += slope**2
                 parameter -= _RATE * slope / np.sqrt(square)
 
     def margins(self, terms: Ragged) -> np.ndarray:
-        return self._forward(self._table.number(terms))[0]
+        places = self._places(terms)
+        return self._forward(places, self._inputs(places))[0].astype(float)
+
+    def _places(self, terms: Ragged) -> Ragged:
+        own = self._table.places(terms.values)
+        shared = (len(self._table) + terms.values % _SHARED_PLACES).astype(own.dtype)
+        return Ragged(np.where(own < 0, shared, own), terms.offsets)
+
+    def _inputs(self, places: Ragged) -> np.ndarray:
+        least = _PRESENCE / np.maximum(places.lengths, _PRESENCE, dtype=np.float32)
+        return np.maximum(self._values.take(places.values), least.repeat(places.lengths))
 
-    def _forward(self, numbers: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, places: Ragged, inputs: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The margins, and each row's sum of vectors. All pairs together take linear time."""
-        values = self._values[numbers.values]
-        vectors = self._vectors.take(numbers.values, 0) * values[:, None]
-        summed = numbers.sums(vectors)
-        own = values * self._weights[numbers.values] - np.einsum("ij,ij->i", vectors, vectors) / 2
-        return self._bias + numbers.sums(own) + (summed**2).sum(axis=1) / 2, summed
-
-    def _slopes(self, numbers: Ragged, labels: np.ndarray) -> list[np.ndarray]:
-        margins, summed = self._forward(numbers)
+        terms, lengths = places.values, np.square(self._vectors).sum(axis=0)
+        summed = [places.sums(inputs * factor.take(terms)) for factor in self._vectors]
+        own = inputs * (self._weights.take(terms) - inputs * lengths.take(terms) / 2)
+        return self._bias + places.sums(own) + sum(map(np.square, summed)) / 2, summed
+
+    def _slopes(self, places: Ragged, labels: np.ndarray) -> list[np.ndarray]:
+        inputs, per_place = self._inputs(places), partial(np.bincount, minlength=len(self._values))
+        margins, summed = self._forward(places, inputs)
         errors = (sigmoid(margins) - labels) / len(labels)
-        rows, terms = numbers.rows(), numbers.values
-        pull = errors[rows] * self._values[terms]
-        of_weights = np.bincount(terms, pull, len(self._table))
-        of_vectors = (_SHRINK_VECTORS - of_weights * self._values)[:, None] * self._vectors
-        for factor, column in enumerate(summed.T):
-            of_vectors[:, factor] += np.bincount(terms, pull * column[rows], len(self._table))
-        return [errors.sum(), of_weights + _SHRINK_WEIGHTS * self._weights, of_vectors]
+        terms, pull = places.values.astype(int), errors.repeat(places.lengths) * inputs
+        shrink = _SHRINK_VECTORS * np.maximum(self._values, _LEAST_SHRINK)
+        of_vectors = (shrink - per_place(terms, pull * inputs)).astype(np.float32) * self._vectors
+        for slope, totals in zip(of_vectors, summed):
+            slope += per_place(terms, pull * totals.repeat(places.lengths))
+        return [errors.sum(), per_place(terms, pull) + _SHRINK_WEIGHTS * self._weights, of_vectors]
 
 
-def _chosen_terms(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of the model, and the value that each has where it occurs."""
+def _leaning_terms(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
+    """The terms with a place of their own, and the value that each has where it occurs."""
     terms, negative, positive = examples.term_counts(at_least=2)
     counts, share = negative + positive, (positive.sum() + 1) / ((negative + positive).sum() + 2)
     deviance = sum(
@@ -92,6 +111,5 @@ def _chosen_terms(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
         for found, expected in ((positive, share), (negative, 1 - share))
     )
     leaning = np.sqrt(np.abs(deviance)) * (positive > counts * share)
-    chosen = np.sort(np.argsort(-leaning, kind="stable")[:_MAX_TERMS])
-    chosen = chosen[leaning[chosen] > _LEAST_LEANING]
+    chosen = leaning > _LEAST_LEANING
     return terms[chosen], np.interp(leaning[chosen], [_LEAST_LEANING, _CLEAR_LEANING], [0, 1])

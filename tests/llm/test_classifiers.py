@@ -1,6 +1,8 @@
 """The insults and groups here are made-up words."""
 
 import random
+from itertools import combinations
+from operator import eq, gt
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,7 @@ import pytest
 from gleanery.llm import quality, toxicity
 from gleanery.llm.arrays import Ragged
 from gleanery.llm.features import words_and_shapes, words_and_stems
-from gleanery.llm.learning import TermTable, sample_examples
+from gleanery.llm.learning import Examples, TermTable, sample_examples
 from tests.llm.corpora import ODD_ROWS, corpus, ordinary_rows, prose
 from tests.support import frame, records, tuples
 
@@ -36,6 +38,55 @@ def test_the_machine_learns_pairs_that_additive_weights_miss(spark):
     assert held_out_accuracy(spark, toxicity.fit, examples, factors=0) < 0.9
 
 
+@pytest.mark.parametrize(
+    ("insults", "contexts", "is_toxic"),
+    [(["grumphy", "snarkle"], ["zibbers", "wommels"], eq), (["", "grumphy"], ["", "quoting"], gt)],
+    ids=["only certain pairs", "unless in context"],
+)
+def test_terms_that_tell_nothing_alone_still_count_in_pairs(spark, insults, contexts, is_toxic):
+    rng, examples = random.Random(0), []
+    for number in range(1200):
+        a, b = rng.randrange(2), rng.randrange(2)
+        examples.append((f"{prose(number, 20)} {insults[a]} {contexts[b]}", int(is_toxic(a, b))))
+    assert held_out_accuracy(spark, toxicity.fit, examples) > 0.95
+
+
+def few_examples(featurize):
+    labels = np.arange(24) % 3 == 0
+    texts = [(prose(n % 10, 9) + " grumphy" * int(own)).encode() for n, own in enumerate(labels)]
+    return Examples(featurize(pa.array(texts)), labels, np.ones(len(labels)))
+
+
+def test_the_machine_s_margin_is_the_sum_over_all_terms_and_pairs():
+    examples = few_examples(words_and_stems)
+    machine = toxicity.FactorizationMachine(examples, factors=4)
+    places, vectors = machine._places(examples.terms), machine._vectors.T
+    inputs = Ragged(machine._inputs(places), places.offsets)
+    for margin, *row in zip(machine.margins(examples.terms), places, inputs):
+        singles = sum(x * machine._weights[i] for i, x in zip(*row))
+        both = combinations(zip(*row), 2)
+        pairs = sum(x * y * vectors[i] @ vectors[j] for (i, x), (j, y) in both)
+        assert margin == pytest.approx(machine._bias[0] + singles + pairs, abs=1e-4)
+
+
+def test_coordinate_descent_reaches_the_solution_of_a_plain_dual_solver(monkeypatch):
+    monkeypatch.setattr(quality, "_TOLERANCE", 1e-6)
+    monkeypatch.setattr(quality, "_MAX_PASSES", 5_000)
+    examples = few_examples(words_and_shapes)
+    terms = np.unique(examples.terms.values)
+    holds = np.array([np.isin(terms, row) for row in examples.terms])
+    holds, signs = holds[:, holds.sum(axis=0) >= 3], np.where(examples.labels, 1, -1)
+    good, bad = (holds[signs == sign].sum(axis=0) + 1 for sign in (1, -1))
+    scaled = holds * np.log(good / good.sum() / (bad / bad.sum()))
+    scaled /= np.linalg.norm(scaled, axis=1, keepdims=True)
+    kernel, multipliers = scaled @ scaled.T + 1, np.zeros(len(signs))
+    for _ in range(20_000):
+        margins = kernel @ (signs * multipliers)
+        multipliers = np.clip(multipliers + 0.02 * (1 - signs * margins), 0, 1)
+    fitted = quality.NaiveBayesSvm(examples, cost=1.0)
+    assert fitted.margins(examples.terms) == pytest.approx(margins, abs=1e-3)
+
+
 def test_junk_is_told_from_prose(spark):
     rng = random.Random(0)
     spoilers = [
@@ -48,6 +99,7 @@ def test_junk_is_told_from_prose(spark):
         (text, 1) if number % 5 else (rng.choice(spoilers)(text.split()), 0)
         for number, text in enumerate(texts)
     ]
+    examples.append((prose("long", 200_000), 1))
     assert held_out_accuracy(spark, quality.fit, examples) > 0.98
 
 

@@ -19,6 +19,7 @@ SPOILED = {
     202: f"{prose(202, 80)}<{PASSAGE}>",
     203: f"é{PASSAGE}è{prose(203, 80)}",
     204: "my password: hunter2hunter2 is safe",
+    205: f"{prose(205, 60_000)} token=hunter2",
 }
 
 
@@ -49,6 +50,7 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path, ou
     assert dict(set(final) - set(distinct)) == {
         203: f"éè{prose(203, 80)}",
         204: "my password: <SECRET> is safe",
+        205: f"{prose(205, 60_000)} token=<SECRET>",
         2**62: "a",
     }
     assert len(final) == len(distinct)
