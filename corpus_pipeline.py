@@ -5,7 +5,8 @@ are cut out, secrets are redacted, and what is left is tokenised and packed.
 
 Every stage but the last passes on the columns that it gets, with ``n_chars`` kept in step with the
 text. A null text counts as empty and stays null, and a row without an id is kept. Of repeated rows
-one survives the second stage. Empty tables give an empty result.
+one survives the second stage, and ties go to the smaller id. A text of any length is processed
+whole. Empty tables give an empty result.
 """
 
 import argparse

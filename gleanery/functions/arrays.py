@@ -26,18 +26,19 @@ def extend_absent(items: Column, values: Column) -> Column:
 def scan(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
     """Like ``aggregate``, but gives ``start`` and then the state after every item."""
 
-    def last(listed: Column) -> Column:
-        return F.element_at(listed, -1)
-
-    def extended(states: Column, item: Column) -> Column:
-        return F.concat(states, F.array(step(last(states), item)))
-
-    def with_item(parts: Column, item: Column) -> Column:
-        is_full = F.size(last(parts)) >= _STEPS_PER_PART
-        opened = F.concat(parts, F.array(F.array(step(last(last(parts)), item))))
-        continued = F.concat(
-            F.slice(parts, 1, F.size(parts) - 1), F.array(extended(last(parts), item))
-        )
-        return F.when(is_full, opened).otherwise(continued)
-
-    return F.flatten(F.aggregate(items, F.array(F.array(start)), with_item))
+    def progress(parts: Column, part: Column, state: Column) -> Column:
+        return F.struct(parts.alias("parts"), part.alias("part"), state.alias("state"))
+
+    def with_item(done: Column, item: Column) -> Column:
+        is_full, latest = F.size(done.part) >= _STEPS_PER_PART, F.array(done.state)
+        parts = F.when(is_full, F.concat(done.parts, F.array(done.part))).otherwise(done.parts)
+        part = F.when(is_full, latest).otherwise(F.concat(done.part, latest))
+        return progress(parts, part, step(done.state, item))
+
+    def joined(done: Column) -> Column:
+        return F.concat(F.flatten(done.parts), done.part, F.array(done.state))
+
+    # Behind a condition, the start has a type that allows the later states to be null.
+    first = F.when(items.isNotNull(), start)
+    none = F.array_repeat(first, 0)
+    return F.aggregate(items, progress(F.array(none), none, first), with_item, joined)

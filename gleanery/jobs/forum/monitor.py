@@ -97,7 +97,9 @@ class ForumMonitor:
         unfit = items.where(~is_complete()).fillna({"pos": 0})
         self.quarantine.append_new(unfit, ["page_id", "pos"])
         events = as_events(items.where(is_recent(self._max_age)), "page_id", "pos", by_time)
-        return Load("search_pages", pages.select("page_id"), events)
+        # A page that broke gets no receipt, so that it can be handed in again.
+        taken = pages.select("page_id").join(items.dropna(subset="error"), "page_id", "left_anti")
+        return Load("search_pages", taken, events)
 
     def _readings(self, post_pages: DataFrame) -> DataFrame:
         """Each page's post, with the ``status`` that reading it leads to."""

@@ -84,6 +84,7 @@ def test_pages_that_break_the_reader_are_reported(spark, monitor, tmp_path, monk
     pages = frame(spark, PAGE_SCHEMA, rows)
     monitor.follow(pages, 10)
     assert tuples(monitor.quarantine.read().dropna(subset="error"), "page_id") == [(1,), (2,)]
+    assert tuples(monitor.tracker.receipts()) == [("post_pages", 1, 3), ("search_pages", 2, 3)]
     assert tuples(post_articles(pages, ForumSite()), "like_count") == [(None,)]
     crawl = crawl_keywords(pages, str(tmp_path / "crawl"))
     assert tuples(crawl.failed_links) == [("a", f"{SITE}/search", "broken")]
