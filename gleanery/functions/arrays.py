@@ -5,9 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Appending copies a list, so ``scan`` grows lists of this length and joins them once.
-_STEPS_PER_PART = 128
-
 
 def append_absent(items: Column, value: Column) -> Column:
     """The list with ``value`` at its end, unless it holds that already or the value is null.
@@ -24,21 +21,27 @@ def extend_absent(items: Column, values: Column) -> Column:
 
 
 def scan(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """Like ``aggregate``, but gives ``start`` and then the state after every item."""
+    """Like ``aggregate``, but gives ``start`` and then the state after every item.
+
+    Spark copies a fold's state at each step, so appending to a list there would be quadratic. Each
+    of log2(n) passes instead fills in the states half-way between those that are known.
+    """
+    # As the element of a list, the items are computed once, however often they are read.
+    return F.get(F.transform(F.array(items), lambda bound: _scan(bound, start, step)), 0)
+
+
+def _scan(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    count = F.size(items)
 
-    def progress(parts: Column, part: Column, state: Column) -> Column:
-        return F.struct(parts.alias("parts"), part.alias("part"), state.alias("state"))
+    def refined(states: Column, power: Column) -> Column:
+        stride = F.call_function("shiftleft", F.lit(1), power)
 
-    def with_item(done: Column, item: Column) -> Column:
-        is_full, latest = F.size(done.part) >= _STEPS_PER_PART, F.array(done.state)
-        parts = F.when(is_full, F.concat(done.parts, F.array(done.part))).otherwise(done.parts)
-        part = F.when(is_full, latest).otherwise(F.concat(done.part, latest))
-        return progress(parts, part, step(done.state, item))
+        def with_next(state: Column, index: Column) -> Column:
+            done = 2 * index * stride
+            later = F.aggregate(F.slice(items, done + 1, stride), state, step)
+            return F.when(done + stride <= count, F.array(state, later)).otherwise(F.array(state))
 
-    def joined(done: Column) -> Column:
-        return F.concat(F.flatten(done.parts), done.part, F.array(done.state))
+        return F.flatten(F.transform(states, with_next))
 
-    # Behind a condition, the start has a type that allows the later states to be null.
-    first = F.when(items.isNotNull(), start)
-    none = F.array_repeat(first, 0)
-    return F.aggregate(items, progress(F.array(none), none, first), with_item, joined)
+    powers = F.sequence(F.log2(count + 1).cast("int"), F.lit(0))
+    return F.aggregate(powers, F.array(F.when(items.isNotNull(), start)), refined)
