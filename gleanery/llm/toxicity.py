@@ -75,9 +75,10 @@ class FactorizationMachine:
         return self._forward(places, self._inputs(places))[0].astype(float)
 
     def _places(self, terms: Ragged) -> Ragged:
-        own = self._table.places(terms.values)
-        shared = (len(self._table) + terms.values % _SHARED_PLACES).astype(own.dtype)
-        return Ragged(np.where(own < 0, shared, own), terms.offsets)
+        places = self._table.places(terms.values)
+        shared = {"out": places, "where": places < 0, "casting": "unsafe"}
+        np.add(np.remainder(terms.values, _SHARED_PLACES, **shared), len(self._table), **shared)
+        return Ragged(places, terms.offsets)
 
     def _inputs(self, places: Ragged) -> np.ndarray:
         least = _PRESENCE / np.maximum(places.lengths, _PRESENCE, dtype=np.float32)
