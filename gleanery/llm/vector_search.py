@@ -64,7 +64,7 @@ def top_k(
     found, order = [empty_table(spark, _FOUND_SCHEMA)], [F.desc("score"), "vec_id"]
 
     def search(block: _Block) -> DataFrame:
-        shared = spark.sparkContext.broadcast(block)
+        shared = spark.sparkContext.broadcast(tuple(block))
         found.append(store(shards.mapInArrow(partial(_search, shared, k), _FOUND_SCHEMA)))
         shared.unpersist()
         return found[-1]
@@ -127,7 +127,7 @@ def _search(
     shared: Broadcast, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task's best finds for a block: in the queries' first shards, or else in all others."""
-    block: _Block = shared.value
+    block = _Block(*shared.value)
     leaders, lengths = Leaders(len(block.ids), k), np.linalg.norm(block.vectors, axis=1)
     shards = (row for batch in batches for row in zip(*batch.columns))
     for shard, centre, radius, ids, data in shards:

@@ -50,10 +50,11 @@ class Whitening:
 
         Entries beyond the fitted dimension lie along no component, and so do not count.
         """
-        shared = vectors.sparkSession.sparkContext.broadcast(self)
+        # A broadcast names its classes, which executors would have to import; plain values do not.
+        shared = vectors.sparkSession.sparkContext.broadcast(vars(self))
 
         def whiten(array: pa.Array) -> pa.Array:
-            whitened = shared.value._whitened(array)
+            whitened = Whitening(**shared.value)._whitened(array)
             offsets = np.arange(len(array) + 1) * whitened.shape[1]
             return Ragged(whitened.ravel(), offsets).to_lists()
 
