@@ -25,6 +25,7 @@ from gleanery.jobs.forum.sightings import SIGHTING_SCHEMA, as_events, is_usable
 from gleanery.operators.ranking import latest_per_key
 from gleanery.session import side_by_side
 from gleanery.sources import receipts
+from gleanery.sources.heads import Head
 from gleanery.sources.keyed import KeyedTable
 from gleanery.sources.scratch import materialize
 from gleanery.sources.stores import GrowingTable
@@ -56,6 +57,8 @@ class Tracker:
         self._spark = spark
         self._table = KeyedTable(spark, f"{path}/posts", POST_SCHEMA, ["url"], order=["status"])
         self._unusable = GrowingTable(spark, f"{path}/unusable", SIGHTING_SCHEMA)
+        is_changed = F.col("status") == CHANGED
+        self._queue = Head(spark, f"{path}/queue", self._table, is_changed, ["checked_at", "url"])
 
     def posts(self) -> DataFrame:
         return self._table.read()
@@ -98,9 +101,11 @@ class Tracker:
         self._table.upsert(latest_per_key(changes, ["url"], POSITION), _receipts(loads))
 
     def take(self, size: int) -> DataFrame:
-        """Hand out the ``size`` longest-waiting changed posts, and mark them as unchanged."""
-        changed = self.posts().where(F.col("status") == CHANGED)
-        batch = materialize(changed.orderBy("checked_at", "url").limit(size))
+        """Hand out the ``size`` longest-waiting changed posts, and mark them as unchanged.
+
+        One scan finds many batches. The calls after it read only what has changed in between.
+        """
+        batch = self._queue.first(size)
         self._table.patch(batch.withColumn("status", F.lit(UNCHANGED)))
         return batch
 

@@ -56,6 +56,20 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._rows(self._commits())
 
+    def version(self) -> int:
+        """A number that rises with every complete commit."""
+        return max((commit.number for commit in self._all_commits()), default=0)
+
+    def with_changes_since(self, rows: DataFrame, version: int) -> DataFrame | None:
+        """Some ``rows`` that were read at ``version``, with every later upsert laid over them.
+
+        Only those upserts are read. Once a full copy has replaced them, the answer is ``None``.
+        """
+        later = [commit for commit in self._all_commits() if commit.number > version]
+        if any(commit.kind == _FULL for commit in later):
+            return None
+        return self._overlaid(rows, [commit for commit in later if commit.kind == _CHANGES])
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows with the keys of ``rows``, read from those keys' buckets only.
 
@@ -129,20 +143,25 @@ class KeyedTable:
     def _commits(self) -> list[_Commit]:
         """The last full copy, and the complete commits that hold the changes since."""
         commits: list[_Commit] = []
-        marks = self._folder.glob("commit=*/_*-buckets")
-        named = (re.search(r"=(\d+)/_(\w+)-in-(\d+)-buckets$", mark).groups() for mark in marks)
-        for commit in sorted(_Commit(int(n), kind, int(count)) for n, kind, count in named):
+        for commit in self._all_commits():
             kept = {_FULL: 0, _MERGED: 1, _CHANGES: None}[commit.kind]
             commits = [*commits[:kept], commit]
         return commits
 
+    def _all_commits(self) -> list[_Commit]:
+        marks = self._folder.glob("commit=*/_*-buckets")
+        named = (re.search(r"=(\d+)/_(\w+)-in-(\d+)-buckets$", mark).groups() for mark in marks)
+        return sorted(_Commit(int(n), kind, int(count)) for n, kind, count in named)
+
     def _rows(self, commits: list[_Commit], buckets: set[int] | None = None) -> DataFrame:
         part = "rows" if buckets is None else f"rows/bucket={_any_of(buckets)}"
-        full = self._load(commits[:1], part, self._schema)
-        if len(commits) < 2:
-            return full
-        changed = self._load(commits[1:], part, self._schema)
-        return self._by_key(full, changed, "left_anti").union(self._latest(commits[1:], part))
+        return self._overlaid(self._load(commits[:1], part, self._schema), commits[1:], part)
+
+    def _overlaid(self, rows: DataFrame, commits: list[_Commit], part: str = "rows") -> DataFrame:
+        if not commits:
+            return rows
+        changed = self._load(commits, part, self._schema)
+        return self._by_key(rows, changed, "left_anti").union(self._latest(commits, part))
 
     def _latest(self, commits: list[_Commit], part: str = "rows") -> DataFrame:
         versions = self._load(commits, part, f"{self._schema}, _commit int")

@@ -139,6 +139,19 @@ def test_each_batch_takes_other_posts_and_never_a_failed_one(tracker, load):
     assert tuples(tracker.pending(), "url") == [("u0",)]
 
 
+def test_further_batches_read_only_what_has_changed(tmp_path, tracker, load):
+    load(*(sighting(n, url=f"u{n}") for n in range(1, 100)))
+    assert tuples(tracker.take(2), "url") == [("u1",), ("u2",)]
+    tracker.mark("u3", "BANNED")
+    tracker.mark("u99", "CHANGED", checked_at=at(0))
+    for path in tmp_path.glob("tracker/posts/commit=1/rows/*/*.parquet"):
+        path.write_bytes(b"Corrupted for the test, so that reading it fails.")
+    assert tuples(tracker.take(2), "url") == [("u4",), ("u99",)]
+    assert tuples(tracker.take(2), "url") == [("u5",), ("u6",)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        tracker.posts().count()
+
+
 def test_statuses_are_set_by_url_with_or_without_a_check_time(spark, tracker, load):
     load(sighting(1))
     listed = [("u", at(8)), ("u", at(9)), ("unknown", at(9))]
