@@ -38,6 +38,8 @@ class Consolidation:
         posts = archive.changes("posts", self._files_read)
         comments = archive.changes("comments", self._files_read)
         if not posts.paths and not comments.paths:
+            comments.acknowledge()
+            posts.acknowledge()
             return
         rows = {"post": posts.rows.withColumn("pos", F.lit(0)), "comment": comments.rows}
         listed = posts.rows.select("record_id", "url")

@@ -13,6 +13,8 @@ from gleanery.sources.stores import GrowingTable
 from gleanery.sources.tables import conform, empty_table
 
 _FILE_SCHEMA = "day string, folder string, file string, path string, bytes bigint"
+# The files that each compaction read, and those that it wrote.
+_LINEAGE_SCHEMA = "day string, version int, file string, is_source boolean"
 
 
 class DailyDataset:
@@ -38,6 +40,7 @@ class DailyDataset:
         self._folders, self._order = dict(folders), list(order)
         self._day, *others = folders
         self._levels = [self._day, "version", *others]
+        self._lineage = GrowingTable(spark, f"{path}/_upkeep/lineage", _LINEAGE_SCHEMA)
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The rows of some days, which spares listing the others."""
@@ -52,16 +55,13 @@ class DailyDataset:
 
     def files(self, days: Sequence[str] | None = None) -> DataFrame:
         """Each current data ``file``, with its ``day``, ``folder``, ``path`` and ``bytes``."""
-        if not (homes := self._homes(days)):
-            return empty_table(self._spark, _FILE_SCHEMA)
-        file = F.col("_metadata.file_path")
-        return self._spark.read.load(homes, "binaryFile", recursiveFileLookup=True).select(
-            F.regexp_extract("path", f".*/{self._day}=([^/]+)/version=", 1).alias("day"),
-            _parent(file).alias("folder"),
-            file.alias("file"),
-            "path",
-            F.col("length").alias("bytes"),
-        )
+        return self._files_in(self._homes(days))
+
+    def copies_of(self, files: DataFrame) -> DataFrame:
+        """Each ``file`` that a compaction wrote from none but the given ``files``."""
+        lineage, is_source = self._lineage.read(), F.col("is_source")
+        others = lineage.where(is_source).join(files, "file", "left_anti").select("day", "version")
+        return lineage.where(~is_source).join(others, others.columns, "left_anti").select("file")
 
     def location(self) -> Column:
         """The folder in which a row lies now."""
@@ -94,12 +94,14 @@ class DailyDataset:
         if not crowded:
             return []
         fresh = {day: max(self._day_folder(day).numbers("version")) + 1 for day in crowded}
-        rows = self.read_paths(self._homes(list(crowded)))
+        homes = self._homes(list(crowded))
+        rows = self.read_paths(homes)
         rows = rows.withColumn("folder", _parent(F.col("file"))).join(plan.drop("day"), "folder")
         # A folder's rows are dealt out to neighbouring tasks, each of which writes one file.
         tasks = sum(crowded.values())
         task = F.pmod(F.hash("folder"), F.lit(tasks)) + F.pmod(F.hash(*self._order), "needed")
         self._write(self._placed(rows.repartitionById(tasks, task.cast("int")), fresh), "append")
+        self._record_lineage(homes, fresh)
         for day, version in fresh.items():
             self._day_folder(day).create_file(f"_current-{version}", "")
         return sorted(fresh)
@@ -113,6 +115,24 @@ class DailyDataset:
             if number < current
         ]
 
+    def _files_in(self, homes: list[str]) -> DataFrame:
+        if not homes:
+            return empty_table(self._spark, _FILE_SCHEMA)
+        file = F.col("_metadata.file_path")
+        return self._spark.read.load(homes, "binaryFile", recursiveFileLookup=True).select(
+            F.regexp_extract("path", f".*/{self._day}=([^/]+)/version=", 1).alias("day"),
+            _parent(file).alias("folder"),
+            file.alias("file"),
+            "path",
+            F.col("length").alias("bytes"),
+        )
+
+    def _record_lineage(self, homes: list[str], fresh: Mapping[str, int]) -> None:
+        sides = {True: homes, False: [self._home(day, version) for day, version in fresh.items()]}
+        files = (self._files_in(own).withColumn("is_source", F.lit(s)) for s, own in sides.items())
+        lineage = DataFrame.union(*files).withColumn("version", _version(F.col("day"), fresh))
+        self._lineage.append(lineage.hint("rebalance"))
+
     def _versions(self) -> dict[str, int]:
         """The current version of each day that has been compacted."""
         marks = self._root.glob(f"{self._day}=*/_current-*")
@@ -121,11 +141,11 @@ class DailyDataset:
 
     def _homes(self, days: Sequence[str] | None) -> list[str]:
         versions, stored = self._versions(), (name.partition("=")[2] for name in self._root.names())
-        return [
-            f"{self._root.path}/{self._day}={day}/version={versions.get(day, 0)}"
-            for day in stored
-            if days is None or day in days
-        ]
+        wanted = (day for day in stored if days is None or day in days)
+        return [self._home(day, versions.get(day, 0)) for day in wanted]
+
+    def _home(self, day: str, version: int) -> str:
+        return f"{self._root.path}/{self._day}={day}/version={version}"
 
     def _day_folder(self, day: str) -> Folder:
         return self._root / f"{self._day}={day}"
@@ -144,19 +164,27 @@ class DailyDataset:
 class ChangeFeed:
     """The files that a dataset has gained since a reader, whose place ``path`` keeps, last looked.
 
-    ``rows`` are those of the new files, whatever their day. A file that compaction or a replacement
-    has written is new as well, so the reader must know rows again that it has had.
+    ``rows`` are those of the new files, whatever their day. A compacted day is passed over if the
+    reader has had every file that went into it. Otherwise its files are new, as are those that a
+    replacement has written, so the reader must know rows again that it has had.
     """
 
     def __init__(self, spark: SparkSession, dataset: DailyDataset, path: str):
         self._done = GrowingTable(spark, path, "file string")
-        self._new = materialize(dataset.files().join(self._done.read(), "file", "left_anti"))
+        done = self._done.read()
+        copies = dataset.copies_of(done).withColumn("is_copy", F.lit(True))
+        unread = dataset.files().join(done, "file", "left_anti")
+        self._new = materialize(unread.join(copies, "file", "left"))
         # One path per new file, as Spark itself keeps for any read.
-        self.paths = [path for (path,) in self._new.select("path").collect()]
+        listed = self._new.select("path", "is_copy").collect()
+        self._has_news = bool(listed)
+        self.paths = [path for path, is_copy in listed if not is_copy]
         self.rows = dataset.read_paths(self.paths)
 
     def acknowledge(self, unfinished: DataFrame | None = None) -> None:
         """Never offer these files again, but for those that the ``unfinished`` rows came from."""
+        if not self._has_news:
+            return
         done = self._new
         if unfinished:
             done = done.join(unfinished.select("file").distinct(), "file", "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.jobs.forum.archive import DAILY_FOLDERS, DATE_FOLDERS, Archive
 from gleanery.jobs.forum.consolidate import Consolidation
 from gleanery.jobs.forum.threads import THREAD_SCHEMA
-from gleanery.sources.daily import DailyDataset
+from gleanery.sources.daily import ChangeFeed, DailyDataset
 from gleanery.sources.folders import Folder
 from gleanery.sources.keyed import KeyedTable
 from tests.samples import START, at, thread
@@ -150,6 +150,34 @@ def test_consolidation_reads_only_new_files_and_waits_for_a_missing_post(
     assert archive.changes("comments", str(tmp_path / "items" / "files_read")).paths == []
 
 
+def test_a_feed_passes_over_a_compacted_day_only_if_it_has_had_all_of_it(
+    spark, tmp_path, monkeypatch
+):
+    folders = {"day": F.when(F.col("id") % 2 == 0, "2025-03-09").otherwise("2025-03-10")}
+    dataset = DailyDataset(spark, str(tmp_path / "rows"), "id bigint", folders, ["id"])
+
+    def append(*ids):
+        dataset.write(frame(spark, "id bigint", zip(ids)), tasks=1)
+
+    def news(reader="reader"):
+        feed = ChangeFeed(spark, dataset, str(tmp_path / reader))
+        feed.acknowledge()
+        return [number for (number,) in tuples(feed.rows, "id")]
+
+    append(0, 1)
+    append(2, 3)
+    assert news() == [0, 1, 2, 3]
+    append(5)
+    with fail_once(monkeypatch, Folder, "create_file"):
+        dataset.compact(None, 1 << 20)
+    assert dataset.compact(None, 1 << 20) == ["2025-03-09", "2025-03-10"]
+    append(4)
+    assert news() == [1, 3, 4, 5]
+    assert dataset.compact(None, 1 << 20) == ["2025-03-09"]
+    assert news() == []
+    assert news("another reader") == [0, 1, 2, 3, 4, 5]
+
+
 def test_fifty_appends_compact_to_as_many_files_as_their_size_calls_for(spark, tmp_path):
     folders = {"day": F.lit("2025-03-09"), "is_common": F.col("id") % 100 != 0}
     dataset = DailyDataset(spark, str(tmp_path), "id bigint, text string", folders, ["id"])
