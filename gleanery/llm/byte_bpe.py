@@ -7,13 +7,16 @@ from the words' ids. All of this streams through one stage without a shuffle.
 
 import base64
 import struct
+import sys
 from collections.abc import Iterator, Mapping
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,15 +42,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Mapping[bytes, int], *, cache_bytes: int = CACHE_BYTES
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    *,
+    cache_bytes: int = CACHE_BYTES,
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """``doc_id`` and ``ids`` for every row, repeated or not. A null or empty text has no ids.
 
     ``packed`` holds the same ids as little-endian 32-bit integers. Invalid UTF-8 reads as U+FFFD.
-    A task forgets its words when they take ``cache_bytes``, which changes no result.
+    A task forgets its words when they take ``cache_bytes``, which changes no result. Given the
+    stored size of ``docs`` as ``table_bytes``, small partitions are merged to share their words.
     """
     splitter = _Splitter(ranks)
-    blocks = id_and_bytes(in_full_tasks(docs)).mapInArrow(
+    if table_bytes is not None:
+        docs = in_full_tasks(docs, table_bytes)
+    blocks = id_and_bytes(docs).mapInArrow(
         lambda batches: _number_words(batches, splitter, cache_bytes), _BLOCK_SCHEMA
     )
     merged = blocks.withColumn("words", encode_words(F.col("words"), ranks))
@@ -68,17 +78,33 @@ class _Splitter:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._pattern = regex.compile(WORD_PATTERN)
+        self._newer = _newer_characters()
         self._joinable = {pair for piece in ranks for pair in pairwise(piece)}
 
     def words(self, text: bytes) -> list[bytes]:
-        words = [word.encode() for word in self._pattern.findall(text.decode(errors="replace"))]
+        words = [word.encode() for word in self._matches(text.decode(errors="replace"))]
         return words if len(text) <= LONG_WORD else [p for word in words for p in self._parts(word)]
 
+    def _matches(self, text: str) -> list[str]:
+        if text.isascii() or self._newer.isdisjoint(text):
+            return self._pattern.findall(text)
+        masked = "".join("\N{REPLACEMENT CHARACTER}" if c in self._newer else c for c in text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _parts(self, word: bytes) -> list[bytes]:
         cuts = (at for at, pair in enumerate(pairwise(word), 1) if pair not in self._joinable)
         return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
 
 
+@cache
+def _newer_characters() -> frozenset[str]:
+    """The letters and numbers that tiktoken's Unicode tables lack, and that it splits as signs."""
+    pattern, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    own = regex.findall(pattern, "".join(map(chr, range(sys.maxunicode + 1))))
+    probe = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    return frozenset(own).difference(probe.decode(probe.encode_ordinary("".join(own))))
+
+
 def _number_words(
     batches: Iterator[pa.RecordBatch], splitter: _Splitter, cache_bytes: int
 ) -> Iterator[pa.RecordBatch]:
@@ -88,12 +114,12 @@ def _number_words(
         words = splitter.words(chunk)
         return struct.pack(f"<{len(words)}I", *(new.setdefault(w, sent + len(new)) for w in words))
 
-    cache = ChunkCache(number, cache_bytes)
+    chunks = ChunkCache(number, cache_bytes)
     for batch in sliced(batches, TOKEN_SLICE_BYTES):
-        restart = cache.make_room()
+        restart = chunks.make_room()
         sent, new = 0 if restart else sent + len(new), {}
         texts = Ragged.of_binary(batch["text"])
-        numbers = cache.apply(texts, chunk_borders(texts))
+        numbers = chunks.apply(texts, chunk_borders(texts))
         words = Ragged.of_binary(pa.array(new, pa.binary()))
         lists = {
             "words": Ragged(words.values.astype(np.int16), words.offsets).to_lists(),

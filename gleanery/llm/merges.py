@@ -1,6 +1,7 @@
 """The ranked merges of byte-level BPE, as folds of Spark's higher-order functions."""
 
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,8 +25,7 @@ def encode_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
 
     The adjacent pieces whose joined bytes have the lowest rank merge first, and of equals the left.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) > _ID_MASK:
-        raise ValueError("a vocabulary needs a rank for each of the 256 bytes, all below 2 ** 24")
+    _check_ranks(ranks)
     of_byte = literal([ranks[bytes([byte])] for byte in range(256)], "array<long>")
 
     def encode_word(word: Column, table: Column) -> Column:
@@ -39,6 +39,20 @@ def encode_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
     return let(_rank_map(ranks), lambda table: F.transform(words, lambda w: encode_word(w, table)))
 
 
+def _check_ranks(ranks: Mapping[bytes, int]) -> None:
+    """Refuse a vocabulary for which short and long words would merge by different rules."""
+    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) > _ID_MASK:
+        raise ValueError("a vocabulary needs a rank for each of the 256 bytes, all below 2 ** 24")
+    for piece, rank in ranks.items():
+        parts = [piece[at : at + 1] for at in range(len(piece))]
+        while len(parts) > 2:
+            merges = [ranks.get(left + right, rank) for left, right in pairwise(parts)]
+            if min(merges) >= rank:
+                raise ValueError(f"the piece {piece!r} ranks before its own parts")
+            at = merges.index(min(merges))
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+
 def _rank_map(ranks: Mapping[bytes, int]) -> Column:
     """The shifted rank of every pair of pieces that joins to a piece."""
     buckets: list[dict[int, int]] = [{} for _ in range(_BUCKETS)]

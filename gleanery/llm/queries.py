@@ -21,12 +21,13 @@ from gleanery.llm.learning import Classifier
 from gleanery.llm.lexical_search import TERM, LexicalIndex
 from gleanery.llm.near_duplicates import NearDuplicates
 from gleanery.llm.randomness import RandomnessModel, samples_from
-from gleanery.llm.tasks import use_small_batches
+from gleanery.llm.tasks import small_batches, store
 from gleanery.llm.token_files import TokenFiles
 from gleanery.llm.tokens import vocabulary_path
 from gleanery.llm.vectors import quantize
+from gleanery.sources.folders import Folder
 from gleanery.sources.scratch import new_folder
-from gleanery.sources.tables import read_table
+from gleanery.sources.tables import read_table, table_path
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +75,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; the number of ids, and digests of ids and decoded bytes."""
-    use_small_batches(spark)
     ranks = byte_bpe.read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
-    return byte_bpe.encode(read_documents(spark, data_dir), ranks).select(
+    size = Folder(spark, table_path(data_dir, "documents")).size()
+    digests = byte_bpe.encode(read_documents(spark, data_dir), ranks, table_bytes=size).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
     )
+    with small_batches(spark):
+        return store(digests)
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Running NumPy code in Spark tasks, a bounded piece of a partition at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import Any
 
@@ -21,13 +22,12 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session hand Python a few MB at a time, unless it has made a choice of its own.
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Python gets a few MB at a time, unless the session has chosen a size.
 
     By default it is up to 64 MB, of which the JVM and each Python worker hold several copies.
     """
-    for key, value in unset_among(spark, _SMALL_BATCHES).items():
-        spark.conf.set(key, value)
+    return temporary_settings(spark, unset_among(spark, _SMALL_BATCHES))
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -46,14 +46,13 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def in_full_tasks(rows: DataFrame) -> DataFrame:
+def in_full_tasks(rows: DataFrame, table_bytes: int) -> DataFrame:
     """Merge small partitions, for work that gets cheaper the more of the table a task has seen.
 
     Partitions of Spark's usual size stay as they are, and no core is left without one.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(min(max(size // _FULL_TASK_BYTES, cores), 2**31 - 1))
+    return rows.coalesce(min(max(table_bytes // _FULL_TASK_BYTES, cores), 2**31 - 1))
 
 
 def slices(*texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:

@@ -26,6 +26,21 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, small_batches,
     )
 
 
+def test_characters_of_all_ages_split_as_in_tiktoken(spark):
+    ranks = TINY | {b"'s": 259}
+    # Recent letters and a recent digit, and a spread over all planes that have any.
+    codes = [0x88F, 0x323B0, 0x11DE0, *range(0, 0xD800, 61), *range(0xE000, 0x40000, 61)]
+    text = "".join(f"{chr(code)}'s " for code in codes)
+    (row,) = records(encode(corpus(spark, [(1, text)]), ranks, table_bytes=len(text)))
+    plain = tiktoken.Encoding("own", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert row["ids"] == plain.encode_ordinary(text)
+
+
+def test_a_piece_that_ranks_before_its_parts_is_refused(spark):
+    with pytest.raises(ValueError, match="xyz.*before its own parts"):
+        encode(corpus(spark, []), TINY | {b"xyz": 259, b"xy": 260})
+
+
 def test_the_lowest_rank_merges_first_and_the_left_of_equals(spark):
     docs = frame(spark, "doc_id long, text string", [(1, "abc"), (2, "aaa"), (3, "a" * 201)])
     encoded = encode(docs, TINY)
