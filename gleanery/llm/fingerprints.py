@@ -6,12 +6,15 @@ another, shared paragraphs cancel. A cell that is left with one paragraph gives
 that out of its other cells uncovers the next. This peeling needs about 1.3 cells per differing
 paragraph, however long the documents are.
 
-A paragraph is a line that is not blank, without the ASCII white space around it. All functions
-here are column functions, so rows and their other columns are left as they are.
+A paragraph is a line that is not blank, without the ASCII white space around it. A line of over
+2 KiB counts as several, cut at places that its own bytes choose, so that an edit changes only the
+piece that it falls in. All functions here are column functions, so rows and their other columns
+are left as they are.
 """
 
 import base64
 import hashlib
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +29,9 @@ DEFAULT_CELLS = 24
 
 _HASHES = 3
 _GROWTH = 4
+_LONG_LINE, _MIN_PIECE = 2048, 64
+# A window of eight bytes marks a cut if its product with this odd number starts with nine zeros.
+_WINDOW, _MULTIPLIER, _ZERO_BITS = 8, np.uint64(0x9E3779B97F4A7C15), 9
 # Each field is a sum that wraps around.
 _CELL = np.dtype([("count", "<i2"), ("digest", "<i8"), ("size", "<i4"), ("check", "<i4")])
 _DIFFERENCE_TYPE = "struct<likeness: double, removed: array<long>, added: array<long>, cells: int>"
@@ -106,13 +112,22 @@ def _paragraphs(texts: pa.Array) -> _Paragraphs:
     found = {
         (row, paragraph_digest(paragraph)): len(paragraph)
         for row, text in enumerate(texts.to_pylist())
-        for paragraph in map(bytes.strip, text.split(b"\n"))
+        for line in map(bytes.strip, text.split(b"\n"))
+        for paragraph in (_pieces(line) if len(line) > _LONG_LINE else (line,))
         if paragraph
     }
     rows, digests = np.array(list(found), np.int64).reshape(-1, 2).T
     return _Paragraphs(rows, digests, np.fromiter(found.values(), np.int64), np.ones_like(rows))
 
 
+def _pieces(line: bytes) -> list[bytes]:
+    """Cut before each marked window that does not closely follow another one."""
+    windows = np.ndarray(len(line) - _WINDOW + 1, "<u8", line, strides=(1,))
+    marks = np.flatnonzero(windows * _MULTIPLIER < 1 << 64 - _ZERO_BITS)
+    cuts = marks[np.diff(marks, prepend=0) >= _MIN_PIECE].tolist()
+    return [line[start:end] for start, end in pairwise([0, *cuts, len(line)])]
+
+
 def _tables(paragraphs: _Paragraphs, count: int, cells: int) -> np.ndarray:
     tables = np.zeros((count, cells), _CELL)
     _add(tables, paragraphs)

@@ -117,3 +117,18 @@ def ranked_documents(items, rows, k):
         best = sorted((-score(asked, counts), n) for n, counts in docs)[:k]
         found += [(item, rank, n, -s) for rank, (s, n) in enumerate(best, 1) if s]
     return found
+
+
+def paragraphs(text):
+    """The distinct lines of a text, with those of over 2,048 bytes cut at their marked windows."""
+    found = set()
+    for line in map(bytes.strip, (text or "").encode().split(b"\n")):
+        start = last_mark = 0
+        for at in range(len(line) - 7 if len(line) > 2048 else 0):
+            if int.from_bytes(line[at : at + 8], "little") * 0x9E3779B97F4A7C15 % 2**64 < 2**55:
+                if at - last_mark >= 64:
+                    found.add(line[start:at])
+                    start = at
+                last_mark = at
+        found.add(line[start:])
+    return found - {b""}

@@ -7,16 +7,15 @@ from gleanery.llm.fingerprints import (
     paragraph_digest,
 )
 from tests.llm.corpora import ODD_ROWS, prose
+from tests.llm.plain import paragraphs
 from tests.support import frame, records
 
 LONG = prose("long", 30_000)
 PAIRS = [(a, b) for _, a in ODD_ROWS for _, b in ODD_ROWS]
 PAIRS += [(prose(n, 10 * n), f"{prose(n, 6 * n)}\n{prose(-n - 1, 3 * n)}") for n in range(100)]
 PAIRS += [(LONG, f"{LONG}\nmore"), (LONG, prose("other", 30_000)), ("a\nb\na\n", " b\r\n\na")]
-
-
-def paragraphs(text):
-    return {line.strip() for line in (text or "").encode().split(b"\n")} - {b""}
+ONE_LINE = " ".join(prose("line", 2_000).split())
+PAIRS[:0] = [(ONE_LINE, ONE_LINE[5_000:]), ("\0" * 3_000, "\0" * 4_000), ("漢" * 900, ONE_LINE)]
 
 
 @pytest.fixture
@@ -44,6 +43,13 @@ def test_stored_fingerprints_say_the_same_or_that_they_are_too_small(versions):
         assert row["quick"] == (row["full"] if row["full"]["cells"] == 24 else None)
 
 
+def test_an_edit_of_a_long_line_changes_only_its_piece(spark):
+    edits = [(ONE_LINE, f"{ONE_LINE[:at]}word{ONE_LINE[at:]}") for at in (0, 7_000, len(ONE_LINE))]
+    difference = compare_fingerprints(fingerprint("old"), fingerprint("new"))
+    for row in records(frame(spark, "old string, new string", edits).select(difference.alias("d"))):
+        assert 0.75 < row["d"]["likeness"] < 1 and len(row["d"]["removed"]) == 1
+
+
 def test_what_is_no_fingerprint_compares_to_null_and_no_rows_to_none(spark):
     odd = frame(spark, "a string, b string", [(None, None), ("AAAA", "?")])
     assert records(odd.select(compare_fingerprints("a", "b").alias("x"))) == [{"x": None}] * 2
