@@ -6,13 +6,20 @@ Training and scoring use only Spark's own functions. The models are a table of 1
 import math
 import string
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.expressions import let, literal
 from gleanery.llm.sampling import draw
+from gleanery.sources.scratch import materialize
+
+# Shorter strings have too few transitions to be judged.
+MIN_LENGTH = 20
+# Samples never show every kind of identifier, so no threshold is lower than this.
+_LEAST_THRESHOLD = 0.5
+_HELD_OUT_ONE_IN = 5
 
 # Characters are their ASCII codes, and all others count as the last of these.
 _CODES = 128
@@ -21,23 +28,51 @@ _KIND = [next((a for a in _ALPHABETS if chr(code) in a), "") for code in range(_
 # A transition gets this much of its chance from those between the same kinds of character.
 _BY_KIND = 0.3
 
+# What identifiers hold besides words: acronyms, sizes and versions, and the tags of builds.
+_ACRONYMS = """
+    AES API CBC CPU CRC CSV DNS EC GCM GPU HMAC HTML HTTP ID IO IPv JDBC JSON JWT LDAP MD PKCS RGB
+    RPC RSA SDK SHA SQL SSH SSL TCP TLS UDP URL UTF XML
+""".split()
+_NUMBERS = "1 2 3 4 5 6 8 16 32 64 128 256 384 512 1024 2048 V1 V2 V3".split()
+_TAGS = """
+    aarch64 amd64 arm64 cfg cpp ctx gcc gnu i386 jdk17 lib linux msg musl pkg py3 rc1 src std tmp
+    utf8 v1 v2 v3 win32 x64 x86_64
+""".split()
+
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """For each pair of characters, the log of how much likelier it is in a random string."""
+    """For each pair of characters, the log of how much likelier it is in a random string.
+
+    A string whose score reaches ``threshold`` is taken for random.
+    """
 
     log_ratios: tuple[float, ...]
+    threshold: float = _LEAST_THRESHOLD
 
     @classmethod
-    def fit(cls, samples: DataFrame) -> "RandomnessModel":
-        """Learn from ``sample`` strings labelled by ``is_random``. Rows with a null are ignored."""
-        steps = samples.select("is_random", F.explode(_transitions(F.col("sample"))).alias("step"))
-        counts = steps.groupBy("is_random", "step").count().collect()
-        ordinary, random = (
-            _chances(Counter({step: n for is_random, step, n in counts if is_random == label}))
-            for label in (False, True)
-        )
-        return cls(tuple(round(math.log(a / b), 3) for a, b in zip(random, ordinary)))
+    def fit(cls, samples: DataFrame, false_alarms: float = 0.01) -> "RandomnessModel":
+        """Learn from ``sample`` strings labelled by ``is_random``. Rows with a null are ignored.
+
+        The threshold comes from a trial fit without a fifth of the ordinary samples, of which it
+        flags at most the share ``false_alarms``.
+        """
+        samples = materialize(samples.select("sample", "is_random").dropna())
+        is_held_out = ~F.col("is_random") & (F.xxhash64("sample") % _HELD_OUT_ONE_IN == 0)
+        trial = cls(_log_ratios(samples.where(~is_held_out)))
+        threshold = trial.calibrated(samples.where(is_held_out), false_alarms).threshold
+        return cls(_log_ratios(samples), threshold)
+
+    def calibrated(self, identifiers: DataFrame, false_alarms: float) -> "RandomnessModel":
+        """With the least threshold, in hundredths, that flags at most this share of ``sample``."""
+        judged = identifiers.where(F.length("sample") >= MIN_LENGTH)
+        hundredths = F.floor(100 * self.score(F.col("sample"))).alias("hundredths")
+        counts = dict(judged.select(hundredths).groupBy("hundredths").count().collect())
+        allowed = false_alarms * sum(counts.values())
+        for score in sorted(counts, reverse=True):
+            if (allowed := allowed - counts[score]) < 0:
+                return replace(self, threshold=max((score + 1) / 100, _LEAST_THRESHOLD))
+        return replace(self, threshold=_LEAST_THRESHOLD)
 
     def score(self, candidate: Column) -> Column:
         """The log-likelihood ratio per transition: above 0, the string is more likely random."""
@@ -52,8 +87,9 @@ class RandomnessModel:
 def samples_from(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     """Labelled samples for a corpus that comes without any, from a bounded draw of its documents.
 
-    Ordinary samples are runs of the documents' words, spelled as identifiers and paths are. Random
-    ones are digests of those runs in the alphabets that keys are written in.
+    Ordinary samples are runs of the documents' words, spelled as identifiers and paths are, some
+    with acronyms, numbers and build tags among them. Random ones are digests of those runs in the
+    alphabets that keys are written in.
     """
     ids = docs.select("doc_id").distinct()
     drawn = docs.join(F.broadcast(draw(ids, max_documents, ids.count())), "doc_id", "left_semi")
@@ -61,7 +97,15 @@ def samples_from(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     phrases = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(phrase), 0)).alias("run"))
     words, lot = F.regexp_replace("run", "[^A-Za-z]+", " "), F.crc32(F.col("run").cast("binary"))
     abridged = F.regexp_replace(words, r"(\w{4})\w+", "$1")
+    acronyms, numbers, tags = (
+        [_one_of(choices, F.col("run"), turn) for turn in range(2)]
+        for choices in (_ACRONYMS, _NUMBERS, _TAGS)
+    )
+    first, last = (F.substring_index(words, " ", end) for end in (1, -1))
     identifiers = F.array(
+        F.concat(acronyms[0], numbers[0], F.initcap(first), acronyms[1], F.initcap(last)),
+        F.concat_ws("_", acronyms[0], F.upper(first), acronyms[1], numbers[1], F.upper(last)),
+        F.concat_ws("-", first, tags[0], F.lower(numbers[0]), last, tags[1]),
         *(F.translate(words, " ", joint) for joint in ("", "_", "-", "/")),
         *(F.translate(F.initcap(spelled), " ", "") for spelled in (words, abridged)),
         F.translate(F.upper(words), " ", "_"),
@@ -76,6 +120,21 @@ def samples_from(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     return both.select("sample", (F.col("label") == 1).alias("is_random"))
 
 
+def _log_ratios(samples: DataFrame) -> tuple[float, ...]:
+    steps = samples.select("is_random", F.explode(_transitions(F.col("sample"))).alias("step"))
+    counts = steps.groupBy("is_random", "step").count().collect()
+    ordinary, random = (
+        _chances(Counter({step: n for is_random, step, n in counts if is_random == label}))
+        for label in (False, True)
+    )
+    return tuple(round(math.log(a / b), 3) for a, b in zip(random, ordinary))
+
+
+def _one_of(choices: list[str], run: Column, turn: int) -> Column:
+    lot = F.xxhash64(run, F.lit(choices[0]), F.lit(turn))
+    return literal(choices, "array<string>")[F.pmod(lot, F.lit(len(choices)))]
+
+
 def _transitions(text: Column) -> Column:
     """Each pair of adjacent characters as one number."""
 

@@ -1,7 +1,8 @@
 """Finding and redacting secrets, with Spark's own functions only and without a shuffle.
 
 Three rules find the secrets of known form. Besides, any long token that Markov models take for a
-random string (see ``randomness``) is a secret of the kind ``random``.
+random string (see ``randomness``) is a secret of the kind ``random``. A UUID is random too, but
+it names things, so it is a secret only where a rule finds it.
 """
 
 import codecs
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.expressions import let, running
-from gleanery.llm.randomness import RandomnessModel
+from gleanery.llm.randomness import MIN_LENGTH, RandomnessModel
 
 # Per kind of secret a pattern that ends with the secret as its one group, and its least length.
 RULES = {
@@ -25,22 +26,29 @@ RULES = {
 }
 KINDS = (*RULES, "random")
 
-_LONG_TOKEN = "([A-Za-z0-9+/_-]{20,}={0,2})"
+_LONG_TOKEN = f"([A-Za-z0-9+/_-]{{{MIN_LENGTH},}}={{0,2}})"
+_UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, *, threshold: float = 0.5) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, *, threshold: float | None = None
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, by start and then by kind.
 
     Places count code points from 0, and the end is exclusive. Secrets of one kind are leftmost and
     do not overlap; those of different kinds may. A token is ``random`` if its score reaches
-    ``threshold`` and no rule has found that very span. A null or empty text has no secrets, and
-    every row is scanned on its own, whatever its id.
+    ``threshold``, by default the model's own, and no rule has found that very span. A null or empty
+    text has no secrets, and every row is scanned on its own, whatever its id.
     """
     return docs.withColumn("secrets", _secrets(F.col("text"), model, threshold))
 
 
 def redact(
-    docs: DataFrame, model: RandomnessModel, *, threshold: float = 0.5, marker: str = "<SECRET>"
+    docs: DataFrame,
+    model: RandomnessModel,
+    *,
+    threshold: float | None = None,
+    marker: str = "<SECRET>",
 ) -> DataFrame:
     """Replace each secret in ``text``, or run of overlapping ones, by ``marker``. Null stays.
 
@@ -72,8 +80,15 @@ def redact(
     return docs.withColumn("text", let(_secrets(text, model, threshold), redacted))
 
 
-def _secrets(text: Column, model: RandomnessModel, threshold: float) -> Column:
+def _secrets(text: Column, model: RandomnessModel, threshold: float | None) -> Column:
     text = F.coalesce(text.cast("string"), F.lit(""))
+    least = model.threshold if threshold is None else threshold
+
+    def is_random(token: Column) -> Column:
+        return let(
+            F.regexp_replace(token, _UUID, ""),
+            lambda rest: (F.length(rest) >= MIN_LENGTH) & (model.score(rest) >= least),
+        )
 
     def spans(pattern: str, counts: Callable[[Column], Column]) -> Column:
         return F.filter(_matches(text, pattern), lambda match: counts(match.value))["span"]
@@ -82,7 +97,7 @@ def _secrets(text: Column, model: RandomnessModel, threshold: float) -> Column:
         return spans(pattern, lambda value: F.length(value) >= length)
 
     def with_random(by_rule: Column) -> Column:
-        random = spans(_LONG_TOKEN, lambda token: model.score(token) >= threshold)
+        random = spans(_LONG_TOKEN, is_random)
         return F.array_append(by_rule, F.array_except(random, F.flatten(by_rule)))
 
     def sortable(span: Column, kind: Column) -> Column:

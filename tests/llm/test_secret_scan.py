@@ -1,8 +1,11 @@
 """All keys and passwords here are made up for the tests."""
 
+import math
 import random
 import string
 import time
+import uuid
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -59,6 +62,50 @@ def test_held_out_keys_and_identifiers_are_told_apart(spark, model):
     assert wrong.count() <= 6
 
 
+def test_uuids_and_names_with_acronyms_and_versions_are_spared(spark, model):
+    rng = random.Random(2)
+    uuids = [str(uuid.UUID(int=rng.getrandbits(128), version=4)) for _ in range(50)]
+    names = """
+        AES256GCMEncryptionKeyV2 libstdc++-v3-x86_64-linux-gnu ISO8601DateTimeFormatterV4
+        X509CertificateChainBuilder TLS_ECDHE_RSA_WITH_AES_128_GCM_SHA256 glibc-2_31-ppc64le-static
+    """.split()
+    spared = [*names, *uuids, uuids[0].upper(), f"/accounts/{uuids[1]}/settings/profile"]
+    secret = [f"token={uuids[2]}", f"{uuids[3]}-{KEY}"]
+    redacted = tuples(redact(corpus(spark, enumerate(spared + secret)), model), "doc_id", "text")
+    assert [text for _, text in redacted] == [*spared, "token=<SECRET>", "<SECRET>"]
+
+
+def test_the_threshold_is_the_least_that_keeps_false_alarms_within_their_share(spark, model):
+    rng = random.Random(3)
+    codes = ["part_" + "".join(rng.choices(string.hexdigits, k=18)) for _ in range(400)]
+    identifiers = frame(spark, "sample string", zip([*codes, None, KEY[:10]]))
+    strict = model.calibrated(identifiers, false_alarms=0.05)
+    docs = corpus(spark, enumerate(codes))
+    own, lower = (
+        find_secrets(docs, strict, threshold=threshold).where(F.size("secrets") > 0).count()
+        for threshold in (None, strict.threshold - 0.01)
+    )
+    assert own <= 20 < lower and strict.threshold > model.threshold
+
+
+def test_the_fitted_ratios_are_those_of_two_plain_markov_models(spark):
+    kinds = [string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-="]
+    kind = {character: own for own in kinds for character in own}
+
+    def chance(sample, a, b):
+        followers = Counter(second for first, second in pairwise(sample) if first == a)
+        alike = [kind[second] for first, second in pairwise(sample) if kind[first] == kind[a]]
+        by_kind = 0.99 * (alike.count(kind[b]) + 1) / (len(alike) + 5) / len(kind[b]) + 0.01 / 128
+        return 0.7 * (followers[b] + by_kind) / (followers.total() + 1) + 0.3 * by_kind
+
+    name = "get_user_account_balance_V2"
+    rows = [(KEY, True), (name, False), (None, True), ("unlabelled", None)]
+    fitted = RandomnessModel.fit(frame(spark, "sample string, is_random boolean", rows))
+    for a, b in pairwise(KEY + name):
+        wanted = math.log(chance(KEY, a, b) / chance(name, a, b))
+        assert fitted.log_ratios[128 * ord(a) + ord(b)] == pytest.approx(wanted, abs=0.001)
+
+
 def test_redaction_replaces_overlapping_secrets_once_and_nothing_else(spark, model):
     rows = [(1, f'é token = "x{HEX}." and {KEY}'), (2, HEX), (3, "clean"), (4, None), (5, "")]
     docs = corpus(spark, rows)
