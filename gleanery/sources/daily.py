@@ -58,10 +58,22 @@ class DailyDataset:
         return self._files_in(self._homes(days))
 
     def copies_of(self, files: DataFrame) -> DataFrame:
-        """Each ``file`` that a compaction wrote from none but the given ``files``."""
+        """Each ``file`` that one or more compactions made from none but the given ``files``."""
         lineage, is_source = self._lineage.read(), F.col("is_source")
-        others = lineage.where(is_source).join(files, "file", "left_anti").select("day", "version")
-        return lineage.where(~is_source).join(others, others.columns, "left_anti").select("file")
+        written = lineage.where(~is_source)
+        origins = written.select("file", F.col("version").alias("origin"))
+        others = lineage.where(is_source).join(files, "file", "left_anti")
+
+        # A version has other rows if it read another appended file, or one of a version that has.
+        def extend(mixed: Column, step: Column) -> Column:
+            has_others = step.origin.isNull() | F.array_contains(mixed, step.origin)
+            return F.when(has_others, F.array_append(mixed, step.version)).otherwise(mixed)
+
+        steps = F.sort_array(F.collect_set(F.struct("version", "origin"))).alias("steps")
+        per_day = others.join(origins, "file", "left").groupBy("day").agg(steps)
+        versions = F.aggregate("steps", F.array().cast("array<int>"), extend)
+        mixed = per_day.select("day", F.explode(versions).alias("version"))
+        return written.join(mixed, mixed.columns, "left_anti").select("file")
 
     def location(self) -> Column:
         """The folder in which a row lies now."""
@@ -164,9 +176,9 @@ class DailyDataset:
 class ChangeFeed:
     """The files that a dataset has gained since a reader, whose place ``path`` keeps, last looked.
 
-    ``rows`` are those of the new files, whatever their day. A compacted day is passed over if the
-    reader has had every file that went into it. Otherwise its files are new, as are those that a
-    replacement has written, so the reader must know rows again that it has had.
+    ``rows`` are those of the new files, whatever their day. A day is passed over, however often it
+    was compacted, if the reader has had every file that went into it. Otherwise its files are new,
+    as are those that a replacement has written, so the reader must know rows again that it has had.
     """
 
     def __init__(self, spark: SparkSession, dataset: DailyDataset, path: str):

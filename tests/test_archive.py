@@ -178,6 +178,26 @@ def test_a_feed_passes_over_a_compacted_day_only_if_it_has_had_all_of_it(
     assert news("another reader") == [0, 1, 2, 3, 4, 5]
 
 
+def test_a_feed_follows_a_day_through_several_compactions(spark, tmp_path):
+    folders = {"day": F.lit("2025-03-09")}
+    dataset = DailyDataset(spark, str(tmp_path / "rows"), "id bigint", folders, ["id"])
+
+    def news(reader):
+        feed = ChangeFeed(spark, dataset, str(tmp_path / reader))
+        feed.acknowledge()
+        return [number for (number,) in tuples(feed.rows, "id")]
+
+    dataset.write(spark.range(30), tasks=3)
+    assert news("behind") == list(range(30))
+    dataset.write(spark.range(30, 40), tasks=1)
+    assert news("current") == list(range(40))
+    (size,) = dataset.files().agg(F.sum("bytes")).first()
+    for target_bytes in (size // 2 + 1, size):
+        assert dataset.compact(None, target_bytes) == ["2025-03-09"]
+    assert news("current") == []
+    assert news("behind") == list(range(40))
+
+
 def test_fifty_appends_compact_to_as_many_files_as_their_size_calls_for(spark, tmp_path):
     folders = {"day": F.lit("2025-03-09"), "is_common": F.col("id") % 100 != 0}
     dataset = DailyDataset(spark, str(tmp_path), "id bigint, text string", folders, ["id"])
