@@ -22,7 +22,7 @@ class TableProfile:
     ) -> "TableProfile":
         """Profile CSV files with a header, inferring the types. ``names`` renames by position.
 
-        ``options`` are those of ``read_csv``; ``line_breaks=False`` lets tasks share a file.
+        ``options`` are those of ``read_csv``; ``line_breaks=False`` gives the cheapest read.
         """
         return cls(read_csv(spark, path, names=names, **options))
 

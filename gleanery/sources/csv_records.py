@@ -6,16 +6,22 @@ to the split in which that value opens, after which every split holds whole reco
 """
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.sources.folders import Folder
-from gleanery.sources.scratch import materialize
+from gleanery.sources.scratch import materialize, new_folder
 
 # One task reads this much sooner than several can find the records in it.
 _SMALL_BYTES = 64 << 20
 _QUOTED = '(?:[^"]++|"")*+'
+# ``monotonically_increasing_id`` starts each partition at a multiple of this.
+_IDS_PER_PARTITION = 1 << 33
+
+_MAX_PROBED_FILES, _PROBED_BYTES = 32, 64 << 10
+_LINE_BREAK = r"\r\n|\r|\n"
 
 
 def has_dominant_file(spark: SparkSession, path: str | list[str]) -> bool:
@@ -28,6 +34,28 @@ def has_dominant_file(spark: SparkSession, path: str | list[str]) -> bool:
     return bool(files.agg(F.max("length") > F.greatest(2 * share, F.lit(_SMALL_BYTES))).first()[0])
 
 
+def mistaken_line_end(
+    spark: SparkSession, path: str | list[str], encoding: str, separator: str
+) -> str | None:
+    """The line end that all the files share, if Spark would guess another one for any of them.
+
+    It takes a file's first line break for its line end, even a quoted one. The true one follows
+    the first record. Only the starts of a few files are looked at; more files are left to Spark.
+    """
+    files = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    if len(files) > _MAX_PROBED_FILES or _is_wide(encoding):
+        return None
+    comma, ends, is_mistaken = re.escape(separator), set(), False
+    field = rf'(?:"{_QUOTED}"|[^"\r\n{comma}]*+)'
+    for file in files:
+        start = Folder(spark, unquote(file)).head(_PROBED_BYTES).decode("utf-8-sig", "replace")
+        if not (record := re.match(f"{field}(?:{comma}{field})*+({_LINE_BREAK})", start)):
+            return None
+        ends.add(record[1])
+        is_mistaken |= re.search(_LINE_BREAK, start)[0] != record[1]
+    return ends.pop() if is_mistaken and len(ends) == 1 else None
+
+
 def read_records(
     spark: SparkSession, path: str | list[str], encoding: str, separator: str, header: bool
 ) -> DataFrame | None:
@@ -36,7 +64,7 @@ def read_records(
     Gives ``None`` for files whose records cannot be told this way: those with a stray or unclosed
     quote, those whose records end in a bare carriage return, and those in UTF-16 or UTF-32.
     """
-    if re.match("utf.?(16|32)", encoding, re.IGNORECASE):
+    if _is_wide(encoding):
         return None
     lines = materialize(_lines(spark, path, encoding, separator))
     splits = materialize(_splits(lines))
@@ -60,6 +88,23 @@ def read_records(
     return records.where((F.col("text") != "") & ~is_header).select("text")
 
 
+def write_parts(records: DataFrame, columns: int, separator: str) -> str:
+    """A scratch folder with one UTF-8 file per task, from which Spark can infer types in parallel.
+
+    Each file begins with a header of so many ``columns``, since its first record may be short.
+    """
+    path = f"{new_folder(records.sparkSession, 'csv')}/parts"
+    header = separator.join(f"c{place}" for place in range(columns)) + "\n"
+    is_first = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    headed = records.select(F.concat(F.when(is_first, header).otherwise(""), "text"))
+    headed.write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
+    return path
+
+
+def _is_wide(encoding: str) -> bool:
+    return bool(re.match("utf.?(16|32)", encoding, re.IGNORECASE))
+
+
 def _lines(spark: SparkSession, path: str | list[str], encoding: str, separator: str) -> DataFrame:
     """A line with an odd number of quotes has a ``turn``: whether it can open or close a value."""
     text, comma = F.col("text"), re.escape(separator)

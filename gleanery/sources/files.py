@@ -41,21 +41,29 @@ def read_csv(
     Encodings such as EUC-KR need a prepared session (see ``session``).
 
     Spark gives a file whose values may hold ``line_breaks`` to one task, so turn that off for files
-    that hold none. With ``split`` and a schema, tasks share such a file all the same, at the price
-    of a shuffle (see ``csv_records``). By default they do if one file would hold up the others.
+    that hold none. With ``split``, tasks share such a file all the same, at the price of a shuffle
+    (see ``csv_records``). By default they do if one file would hold up the others.
     """
     dialect = {"sep": separator, "nullValue": _NULL_MARKER, **_CSV_DIALECT}
+    common = {"multiLine": line_breaks, "recursiveFileLookup": True, **dialect}
+    layout = {"header": header, "encoding": encoding, **common}
+    if line_breaks:
+        layout["lineSep"] = csv_records.mistaken_line_end(spark, path, encoding, separator)
     records = None
-    if line_breaks and schema and split is not False:
+    if line_breaks and split is not False:
         if split or csv_records.has_dominant_file(spark, path):
             records = csv_records.read_records(spark, path, encoding, separator, header)
-    if records:
+    if not records:
+        rows = spark.read.csv(path, schema, inferSchema=not schema, **layout)
+    elif schema:
         options = {name: str(value) for name, value in dialect.items()}
         rows = records.select(F.inline(F.array(F.from_csv("text", schema, options))))
     else:
-        layout = {"header": header, "encoding": encoding, "multiLine": line_breaks}
-        reader = spark.read.options(inferSchema=not schema, recursiveFileLookup=True)
-        rows = reader.csv(path, schema, **layout, **dialect)
+        # Without inference, Spark reads no further than the first record for the names.
+        rows = spark.read.csv(path, **layout)
+        parts = csv_records.write_parts(records, len(rows.columns), separator)
+        typed = spark.read.csv(parts, header=True, inferSchema=True, **common)
+        rows = typed.toDF(*rows.columns) if typed.columns else rows
     if len(names) > len(rows.columns):
         raise ValueError(f"{len(names)} names given for {len(rows.columns)} columns")
     renamed = dict(enumerate(names))

@@ -57,6 +57,14 @@ class Folder:
         versions = (self / f"version={number}" for number in reversed(self.numbers("version")))
         return next(filter(Folder.is_complete, versions), None)
 
+    def head(self, size: int) -> bytes:
+        """The first bytes of the file at this path."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def create_file(self, name: str, text: str) -> None:
         """Write a small new file; fails if it exists."""
         stream = self._system.create((self / name)._path, False)

@@ -87,9 +87,50 @@ def test_files_with_irregular_quotes_or_line_ends_are_read_whole(spark, tmp_path
     assert tuples(split) == tuples(whole) and whole.count() > 1
 
 
-def test_found_csv_is_typed_renamed_by_position_and_padded(spark, tmp_path):
+@pytest.mark.parametrize(("header", "encoding"), [(True, "EUC-KR"), (False, "UTF-8")])
+def test_types_are_inferred_from_all_of_a_shared_file(spark, tmp_path, configure, header, encoding):
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    configure({"spark.sql.files.maxPartitionBytes": "400", **unmerged})
+    # Most records are short, and only the last one shows that two columns need wider types.
+    rows = [(n, f'가 "{n}",\n', n, "2025-03-09", "true")[: 2 if n % 5 else 5] for n in range(300)]
+    rows.append((2**40, "last", 0.5, "2025-03-10", "false"))
+    with open(tmp_path / "one.csv", "w", encoding=encoding, newline="") as file:
+        csv.writer(file).writerows([("id", "글\n", "a.b", "day", "day")] * header + rows)
+    options = {"header": header, "encoding": encoding}
+    split, whole = (read_csv(spark, str(tmp_path), split=s, **options) for s in (True, False))
+    assert [kind for _, kind in split.dtypes] == ["bigint", "string", "double", "date", "boolean"]
+    assert split.columns == whole.columns and len(split.inputFiles()) > 4
+    assert tuples(split) == tuples(whole) and split.count() == len(rows)
+
+
+@pytest.mark.parametrize(("quoted", "line_end"), [("\n", "\r\n"), ("\r", "\n"), ("\r\n", "\n")])
+def test_a_quoted_line_break_is_not_taken_for_the_line_end(spark, tmp_path, quoted, line_end):
+    rows = list(enumerate([f"a{quoted}b", "plain", "c\r\nd\r", "last"]))
+    for name, own in (("100% a+b.csv", rows[:3]), ("other.csv", rows[3:])):
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows(own)
+    for split in (False, True):
+        assert tuples(read_csv(spark, str(tmp_path), SCHEMA, header=False, split=split)) == rows
+
+
+def test_files_with_different_line_ends_each_keep_their_own(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'1,"a\nb"\r\n2,"c"\r\n')
+    (tmp_path / "b.csv").write_bytes(b"3,d\n4,e\n")
+    rows = read_csv(spark, str(tmp_path), SCHEMA, header=False)
+    assert tuples(rows) == [(1, "a\nb"), (2, "c"), (3, "d"), (4, "e")]
+
+
+@pytest.mark.parametrize("content", ["", "a,b\n"])
+def test_a_shared_file_without_records_keeps_its_columns(spark, tmp_path, content):
+    (tmp_path / "one.csv").write_text(content)
+    split, whole = (read_csv(spark, str(tmp_path), split=s) for s in (True, False))
+    assert split.dtypes == whole.dtypes and split.isEmpty()
+
+
+@pytest.mark.parametrize("split", [False, True], ids=["whole files", "split files"])
+def test_found_csv_is_typed_renamed_by_position_and_padded(spark, tmp_path, split):
     (tmp_path / "cars.csv").write_bytes(b',mpg,gears\r\n"Model, A",21.5,4\r\nB,18\r\n')
-    rows = read_csv(spark, str(tmp_path), names=["name", None, "gear"])
+    rows = read_csv(spark, str(tmp_path), names=["name", None, "gear"], split=split)
     assert rows.dtypes == [("name", "string"), ("mpg", "double"), ("gear", "int")]
     assert tuples(rows) == [("B", 18.0, None), ("Model, A", 21.5, 4)]
 
