@@ -7,6 +7,7 @@ depends on the dimension alone, reaches the driver, where ``qdwh`` splits it int
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,11 @@ from gleanery.llm.qdwh import leading_eigenpairs
 from gleanery.llm.tasks import store
 from gleanery.llm.vectors import as_matrix, is_whole
 
-# A smaller share of the total variance cannot be told from rounding errors.
-_LEAST_SHARE = 1e-13
+# A covariance is rounded relative to its greatest variance, so one pass is trusted only with the
+# components of at least this share of that. The rest are measured again without them.
+_SHARE_PER_PASS = 1e-4
+# A smaller share of the total variance cannot be told from rounding errors even then.
+_LEAST_SHARE = 1e-20
 
 
 @dataclass(frozen=True)
@@ -85,8 +89,11 @@ class Whitening:
         offsets = 2.0 * ((entries >> 1) - (self.origin >> 1)) + ((entries & 1) - (self.origin & 1))
         return offsets - self.remainders / max(self.count, 1)
 
+    def _along(self, directions: np.ndarray, array: pa.Array) -> np.ndarray:
+        return self._centred(array) @ directions
+
     def _whitened(self, array: pa.Array) -> np.ndarray:
-        return self._centred(array) @ (self.axes / np.sqrt(self.variances))
+        return self._along(self.axes / np.sqrt(self.variances), array)
 
 
 def fit(vectors: DataFrame, components: int) -> Whitening:
@@ -96,6 +103,9 @@ def fit(vectors: DataFrame, components: int) -> Whitening:
     A direction without variance cannot be whitened: there are fewer components if the vectors
     span fewer dimensions, and none for an empty table. Components of equal variance are some
     orthonormal basis of their subspace. The largest entry of each axis is positive.
+
+    Components far smaller than the first, as beside a huge outlier, take further passes over the
+    vectors. Only a share of the total variance below 1e-20 counts as none.
     """
     if components < 1:
         raise ValueError("at least one component is needed")
@@ -106,15 +116,32 @@ def fit(vectors: DataFrame, components: int) -> Whitening:
     mean = np.array([divmod(int(total), count) for _, total in sums], np.int64).reshape(-1, 2)
     fitted = Whitening(count, *mean.T)
 
-    covariance = _mean_products(distinct, fitted._centred, len(mean), count)
-    variances, axes = leading_eigenpairs(covariance, components)
-    varies = variances > _LEAST_SHARE * covariance.trace()
-    signs = [np.sign(max(axis, key=abs)) for axis in axes.T[varies]]
-    fitted = replace(fitted, axes=axes[:, varies] * signs, variances=variances[varies])
+    total, variances, axes = _components(distinct, fitted, min(components, len(mean)))
+    signs = [np.sign(max(axis, key=abs)) for axis in axes.T]
+    fitted = replace(fitted, axes=axes * signs, variances=variances, total_variance=total)
 
     achieved = _mean_products(distinct, fitted._whitened, len(signs), count)
     error = float(np.abs(achieved - np.eye(len(signs))).max(initial=0))
-    return replace(fitted, total_variance=float(covariance.trace()), identity_error=error)
+    return replace(fitted, identity_error=error)
+
+
+def _components(
+    vectors: DataFrame, centre: Whitening, wanted: int
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The total variance, and up to ``wanted`` falling variances with their axes as columns."""
+    size = len(centre.origin)
+    covariance, rest = _mean_products(vectors, centre._centred, size, centre.count), np.eye(size)
+    total, variances, axes = float(covariance.trace()), np.empty(0), np.empty((size, 0))
+    while True:
+        values, directions = leading_eigenpairs(covariance, wanted - len(variances))
+        is_sure = values > max(_SHARE_PER_PASS * values.max(initial=0), _LEAST_SHARE * total)
+        variances = np.append(variances, values[is_sure])
+        axes = np.hstack([axes, rest @ directions[:, is_sure]])
+        if len(variances) == wanted or not is_sure.any():
+            return total, variances, axes
+        rest = np.linalg.qr(axes, "complete").Q[:, len(variances) :]
+        remaining = partial(centre._along, rest)
+        covariance = _mean_products(vectors, remaining, rest.shape[1], centre.count)
 
 
 def _vector() -> Column:

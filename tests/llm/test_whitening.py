@@ -81,3 +81,26 @@ def test_tied_variances_are_whitened_and_an_overflowing_deviation_is_null(spark)
     assert fitted.explained == [0.5, 0.5] and fitted.identity_error < 1e-15
     assert set(tuples(table, fitted.deviation())) == {(None,)}
     assert tuples(fitted.apply(frame(spark, SCHEMA, [(1, [0, 0, 9])])), "whitened") == [([0, 0],)]
+
+
+@pytest.mark.parametrize("scale", [10**3, 10**6, 10**9])
+def test_small_components_survive_beside_a_huge_one(spark, scale):
+    # Opposite points along four orthogonal directions that mix all of the first four dimensions.
+    directions = np.kron([[1, 1], [1, -1]], [[1, 1], [1, -1]])
+    lengths = np.array([7 * scale + 1, 5, 3, 2])
+    points = np.pad(lengths[:, None] * directions, [(0, 0), (0, 2)])
+    table = frame(spark, SCHEMA, enumerate((np.vstack([points, -points]) + 11).tolist()))
+    fitted = whitening.fit(table, 6)
+    variances = lengths.astype(float) ** 2
+    assert fitted.explained == pytest.approx(variances / variances.sum(), rel=1e-6, abs=0)
+    assert fitted.identity_error < 1e-5
+    found = np.abs([own for _, own in tuples(fitted.apply(table), "vec_id", "whitened")])
+    assert found == pytest.approx(2 * np.vstack([np.eye(4)] * 2), abs=1e-5)
+
+
+def test_rounding_errors_are_not_taken_for_further_components(spark):
+    rng = np.random.default_rng(0)
+    weights = rng.integers(-99, 99, (200, 3)) * [10**6, 10**3, 1]
+    table = frame(spark, SCHEMA, enumerate((weights @ rng.integers(-9, 9, (3, 48))).tolist()))
+    fitted = whitening.fit(table, 8)
+    assert len(fitted.explained) == 3 and fitted.identity_error < 1e-8
