@@ -99,6 +99,22 @@ def test_the_rows_compared_only_double_when_a_crowd_and_a_heap_do(spark, monkeyp
     assert rows_compared(6_000) < 2.3 * rows_compared(3_000)
 
 
+def test_pairs_at_the_threshold_are_found_among_20_000_pages_on_one_passage(spark, record_property):
+    passage, lengths = numbered("passage", 60), [10 + n % 51 for n in range(20_000)]
+    texts = [f"{passage} {numbered(n, length)}" for n, length in enumerate(lengths)]
+    # Every tenth page has a twin with as many further words as the threshold allows.
+    firsts = range(0, len(lengths), 10)
+    texts += [f"{texts[n]} {numbered(f't{n}', (56 + lengths[n]) * 15 // 85)}" for n in firsts]
+    # These eight have so few words of their own that the passage alone links them.
+    texts += [f"{passage} {numbered(f's{length}', length)}" for length in range(1, 9)]
+    found = NearDuplicates(0.85).components(corpus(spark, enumerate(texts)))
+    roots = [root for _, root in tuples(found, "doc_id", "component_id")]
+    pages, twins, short = roots[: len(lengths)], roots[len(lengths) : -8], roots[-8:]
+    recall = np.mean(np.equal(twins, firsts))
+    record_property("recall", recall)
+    assert recall >= 0.99 and pages == list(range(len(lengths))) and set(short) == {len(texts) - 8}
+
+
 def test_the_trees_reach_their_recall_at_the_threshold():
     texts = [numbered(pair, count).encode() for pair in range(2000) for count in (104, 84)]
     tokens = shingles.signatures(shingles.sketch(pa.array(texts), 5).field("signature"))
