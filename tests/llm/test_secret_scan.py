@@ -6,11 +6,13 @@ import string
 import time
 import uuid
 from collections import Counter
+from hashlib import sha256
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from gleanery.llm.queries import secret_report
 from gleanery.llm.randomness import RandomnessModel, samples_from
 from gleanery.llm.secret_scan import find_secrets, redact
 from tests.llm import plain
@@ -43,6 +45,28 @@ def test_the_rules_find_what_plain_patterns_find(spark, model):
         assert [s for s in spans(row) if s[0] != "random"] == plain.secret_spans(row["text"])
 
 
+def test_the_report_counts_and_digests_secrets_at_the_edges_of_the_rules(spark, tmp_path):
+    cases = [
+        (None, ""),
+        ("", ""),
+        (f"token=abcde AKIA{'Z' * 15} {'f' * 23}", ""),
+        (f"token=abcdef AKIA{'Z' * 16} {'f' * 24}", "assign:6:12,access:13:33,hex:34:58"),
+        ("é🙂\0 'Api_Key' : 'abcdef'", "assign:17:23"),
+        (f"ſecret=abcdef token\t=abcdef akia{'Z' * 16} {'F' * 24}", ""),
+        ("token=secret=abcdef", "assign:6:19"),
+        ("secret=token:abcdef", ""),
+        (f"passwd={HEX}", "assign:7:39,hex:7:39"),
+        (f"token=AKIA{'7' * 24}", "assign:6:34,access:6:34,hex:10:34"),
+    ]
+    docs = corpus(spark, enumerate(text for text, _ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    report = secret_report(spark, str(tmp_path))
+    rows = tuples(report, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
+    for (_, *counts, digest), (_, wanted) in zip(rows, cases, strict=True):
+        assert counts == [wanted.count(kind) for kind in ("assign", "access", "hex")]
+        assert digest == sha256(wanted.encode()).hexdigest()
+
+
 def test_the_models_add_random_strings_that_no_rule_knows(spark, model):
     docs = corpus(spark, [(1, f"é🙂 {KEY} get_user_account_balance passwd={KEY}")])
     (row,) = records(find_secrets(docs, model))
