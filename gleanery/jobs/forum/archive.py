@@ -52,6 +52,8 @@ _POST_COUNTS = ("view_count", "like_count", "dislike_count", "comment_count")
 _NO_KEYWORD = "no_keyword"
 _FOLDER_NAME_CHARACTERS = 48
 _RECORDS_PER_TASK = 200_000
+# Each folder costs a file, however few its records, so this many are worth a core of their own.
+_FOLDERS_PER_CORE = 16
 
 
 class _Load(NamedTuple):
@@ -187,14 +189,16 @@ class Archive:
             name: conform(rows, _SCHEMAS[name] + folder_columns)
             for name, rows in (("comments", comments), ("posts", records))
         }
-        figures = F.count("*").alias("records"), F.min(_second()), F.max(_second())
-        per_day = records.groupBy("check_date").agg(*figures).collect()
-        seconds = [second for day in per_day for second in day[2:]] or [0]
+        sizes = F.count("*").alias("records"), F.count_distinct(*self._folders).alias("folders")
+        span = F.min(_second()).alias("first"), F.max(_second()).alias("last")
+        per_day = records.groupBy("check_date").agg(*sizes, *span).collect()
+        seconds = [second for day in per_day for second in (day.first, day.last)] or [0]
         cores = self._spark.sparkContext.defaultParallelism
         full_tasks = sum(day.records for day in per_day) // _RECORDS_PER_TASK
         days = [day.check_date for day in per_day]
+        shares = max(len(days), sum(day.folders for day in per_day) // _FOLDERS_PER_CORE)
         is_in_span = F.col(_SECOND).between(min(seconds), max(seconds))
-        return _Load(datasets, days, is_in_span, max(min(len(days), cores), full_tasks, 1))
+        return _Load(datasets, days, is_in_span, max(min(shares, cores), full_tasks, 1))
 
     def _read(
         self, name: str, days: Sequence[str] | None = None, wanted: Column | str = "true"

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.jobs.forum.archive import DAILY_FOLDERS, DATE_FOLDERS, Archive
+from gleanery.jobs.forum.archive import DAILY_FOLDERS, DAILY_KEYWORD_FOLDERS, DATE_FOLDERS, Archive
 from gleanery.jobs.forum.consolidate import Consolidation
 from gleanery.jobs.forum.threads import THREAD_SCHEMA
 from gleanery.sources.daily import ChangeFeed, DailyDataset
@@ -101,6 +101,35 @@ def test_an_append_reads_only_its_own_check_times(spark, tmp_path, monkeypatch,
     assert tuples(archive.manifest(), "checked_at", "posts_saved") == [(at(1), 1), (at(20), 1)]
 
 
+@pytest.mark.parametrize("days", [1, 5])
+def test_days_with_many_keyword_folders_take_one_listing_job_per_dataset(spark, tmp_path, days):
+    archive, context = Archive(spark, str(tmp_path), DAILY_KEYWORD_FOLDERS), spark.sparkContext
+    checks = [(at(1440 * day), f"phrase{n}") for day in range(days) for n in range(34)]
+    rows = (thread(n, checked_at=time, keywords=[word]) for n, (time, word) in enumerate(checks))
+    archive.append(threads(spark, *rows))
+    settings, status = spark.conf.getAll, context.statusTracker()
+    for read, datasets, wanted in ((archive.posts, 1, len(checks)), (archive.files, 2, 2 * days)):
+        context.setLocalProperty("spark.jobGroup.id", group := f"{tmp_path}/{read.__name__}")
+        listed = read()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert listed.count() == wanted
+        jobs = status.getJobIdsForGroup(group)
+        assert len(jobs) == datasets
+        for job in jobs:
+            (stage,) = status.getJobInfo(job).stageIds
+            assert status.getStageInfo(stage).numTasks <= context.defaultParallelism
+    assert spark.conf.getAll == settings
+
+
+def test_the_keyword_folders_of_one_day_are_shared_between_tasks(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path), DAILY_KEYWORD_FOLDERS)
+    archive.append(threads(spark, *(thread(n, keywords=[f"phrase{n}"]) for n in range(32))))
+    files = list((tmp_path / "posts").rglob("*.parquet"))
+    assert len(files) == len({path.parent for path in files}) == 32
+    tasks = {path.name.split("-")[1] for path in files}
+    assert len(tasks) == min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_a_layout_starts_with_the_date(spark, tmp_path):
     with pytest.raises(ValueError, match="check_date"):
         Archive(spark, str(tmp_path), ["platform_dir"])
