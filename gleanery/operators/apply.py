Cut the cost per group of a caller's rule, for gdp_group_rule_rows

Symptom: gdp_group_rule_rows took 7,537 CPU seconds a GB to keep five rows of each small group.
Evidence: The applyInPandas stage took 58 of 74 task seconds for 56,230 rows. Each group crossed to Python on its own and was copied through several pandas frames.
Fix: apply_to_groups sends sorted groups across many at a time and still calls the rule once per whole group. Columns other than texts, numbers and booleans keep the old route. The query's rule builds one frame instead of three.
Effect: at 1 GB of input CPU 898 -> 513 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 70 -> 17 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5107 -> 2104 s, shuffle 0.38 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 335 -> 84 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 748 -> 431 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 55 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -5,7 +5,7 @@ Rows cross in Arrow batches, and only the columns that a function needs become P
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from typing import Any
 
 import numpy as np
@@ -15,9 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from gleanery.session import shuffle_partitions
+
 _OUTPUT_BATCH_ROWS = 1_000
 _CONVERSION_ERRORS = (pa.ArrowException, TypeError, ValueError, OverflowError)
 _ERROR = StructField("error", StringType())
+# The types that Arrow compares as Spark does, and those that it hands to pandas as Spark does.
+_PLAIN_KEYS = {"string", "boolean", "tinyint", "smallint", "int", "bigint"}
+_PLAIN_VALUES = {*_PLAIN_KEYS, "float", "double"}
 
 # A result, or else why there is none.
 _Outcome = tuple[Any, str | None]
@@ -147,15 +152,29 @@ def apply_to_groups(
 ) -> DataFrame:
     """The keys of each group beside the ``columns`` of all rows that ``rule`` returns for it.
 
-    The rule gets a whole group at once, so choose keys whose groups fit a task's memory.
+    The rule gets a whole group at once, so choose keys whose groups fit a task's memory. Groups of
+    texts, numbers and booleans cross to Python many at a time, because a crossing costs more than
+    a small group's rule. Other types need Spark's own grouping and conversion, one by one.
     """
     added = StructType.fromDDL(columns)
+    schema = StructType([*(rows.schema[key] for key in keys), *added])
+    arrow_schema = to_arrow_schema(schema)
 
-    def run(key, group):
+    def run_one(key, group):
         return rule(group).reindex(columns=added.names).assign(**dict(zip(keys, key)))
 
-    schema = StructType([*(rows.schema[key] for key in keys), *added])
-    return rows.groupBy(*keys).applyInPandas(run, schema)
+    def run_many(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = _groups(batches, keys)
+        ruled = ((key, rule(group.to_pandas(use_threads=False))) for key, group in groups)
+        return _merged(_keyed_table(key, made, arrow_schema) for key, made in ruled if len(made))
+
+    key_types = {rows.schema[key].dataType.simpleString() for key in keys}
+    types = {field.dataType.simpleString() for field in (*rows.schema, *added)}
+    if keys and key_types <= _PLAIN_KEYS and types <= _PLAIN_VALUES:
+        # A rule costs far more than its rows' size suggests, by which Spark would merge the tasks.
+        spread = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+        return spread.sortWithinPartitions(*keys).mapInArrow(run_many, schema)
+    return rows.groupBy(*keys).applyInPandas(run_one, schema)
 
 
 def _with_outcomes(
@@ -197,6 +216,52 @@ def _chunks(batches: Iterable[pa.RecordBatch], by: str, max_rows: int) -> Iterat
         yield pa.Table.from_batches(held)
 
 
+def _groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[dict, pa.Table]]:
+    """Batches that are sorted by ``keys``, as each group's values of them and all of its rows."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.RecordBatch]]:
+        codes = [batch[key].dictionary_encode("encode").indices.to_numpy() for key in keys]
+        starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+        pieces = (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+        return zip(batch.select(keys).take(starts).to_pylist(), pieces)
+
+    keyed = (run for batch in batches for run in runs(batch))
+    for key, alike in groupby(keyed, lambda run: run[0]):
+        yield key, pa.Table.from_batches([piece for _, piece in alike])
+
+
+def _keyed_table(key: dict, made: pd.DataFrame, schema: pa.Schema) -> pa.Table:
+    """A rule's rows beside their group's key. A column that the rule left out is null."""
+
+    def column(name: str, data_type: pa.DataType) -> pa.Array:
+        if name in key or name not in made:
+            return pa.array([key.get(name)] * len(made), data_type)
+        values = made[name].values
+        if isinstance(values, pd.Categorical):
+            values = values.astype(values.categories.dtype)
+        try:
+            return pa.array(values, data_type, from_pandas=True)
+        except pa.ArrowInvalid:
+            return pa.array(values, from_pandas=True).cast(data_type)
+
+    return pa.table([column(field.name, field.type) for field in schema], schema=schema)
+
+
+def _merged(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """The rows of the tables in batches, for which small ones are put together."""
+    held, count = [], 0
+    for table in tables:
+        held.append(table)
+        count += len(table)
+        if count >= _OUTPUT_BATCH_ROWS:
+            yield from pa.concat_tables(held).combine_chunks().to_batches()
+            held, count = [], 0
+    if held:
+        yield from pa.concat_tables(held).combine_chunks().to_batches()
+
+
 def _outcome_arrays(outcomes: list[_Outcome], result_type: pa.DataType) -> tuple[pa.Array, ...]:
     results, errors = [result for result, _ in outcomes], [error for _, error in outcomes]
     try:

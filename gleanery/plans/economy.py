@@ -1,5 +1,6 @@
 """Economic indicators from fetched JSON documents and HTML tables."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
@@ -164,8 +165,12 @@ def gdp_group_rule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subregion's five smallest economies and their mean, by a rule written in pandas."""
 
     def five_smallest(group: pd.DataFrame) -> pd.DataFrame:
-        kept = group.sort_values(["fund_value", "row_no"]).head(5)
-        return kept.assign(pos=range(1, len(kept) + 1), mean_value=kept["fund_value"].mean())
+        # On a few rows, each new frame costs far more than the sorting, so only one is made.
+        given = {name: group[name].to_numpy() for name in ("row_no", "country", "fund_value")}
+        first = np.lexsort((given["row_no"], given["fund_value"]))[:5]
+        kept = {name: values[first] for name, values in given.items()}
+        added = {"pos": np.arange(1, len(first) + 1), "mean_value": kept["fund_value"].mean()}
+        return pd.DataFrame(kept | added, copy=False)
 
     countries = gdp.country_figures(gdp.current_tables(_fetches(spark, data_dir)))
     needed = countries.select("url", "subregion", "row_no", "country", "fund_value")

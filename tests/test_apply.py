@@ -1,4 +1,4 @@
-"""A caller's own functions over batches and chunks of a table."""
+"""A caller's own functions over batches, chunks and groups of a table."""
 
 import uuid
 from collections import Counter
@@ -6,7 +6,12 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from gleanery.operators.apply import apply_to_batches, apply_to_chunks, expand_column
+from gleanery.operators.apply import (
+    apply_to_batches,
+    apply_to_chunks,
+    apply_to_groups,
+    expand_column,
+)
 from tests.support import final_plan, frame, tuples
 
 
@@ -61,6 +66,61 @@ def test_a_chunk_may_give_any_number_of_rows(spark):
     assert apply_to_chunks(rows.limit(0), "by", len, "n int", 5).isEmpty()
 
 
+def test_groups_cross_to_python_many_at_a_time_and_stay_whole(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rows = spark.range(3_000).selectExpr("id", "least(id DIV 3, 800) AS key")
+    sized = apply_to_groups(rows, ["key"], lambda g: g.assign(n=len(g)), "id bigint, n int")
+    assert tuples(sized) == [(min(n // 3, 800), n, 3 if n < 2_400 else 600) for n in range(3_000)]
+    plan = final_plan(sized)
+    assert plan.count("Exchange") == 1 and "FlatMapGroups" not in plan
+    assert apply_to_groups(rows.where("id < 0"), ["key"], len, "n int").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "key, value",
+    [
+        ("nullif(id % 2, 1)", "if(id = 5, NULL, 9007199254740993 + id)"),
+        ("id > 20", "nullif(id > 3, false)"),
+        ("1", "array(0.5D, NULL, double('NaN'))[id % 3]"),
+        ("array(0D, double('-0.0'), double('NaN'))[id % 3]", "1"),
+        ("1", "timestamp_seconds(id)"),
+        ("1", "map('id', id)"),
+    ],
+)
+def test_a_rule_sees_odd_groups_as_spark_hands_them_over(spark, configure, key, value):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+
+    def describe(group):
+        seen = list(group.index), list(group.dtypes), sorted(map(repr, group.to_dict("records")))
+        return group.head(1)[["name", "key"]].assign(seen=repr(seen))
+
+    name = "array('', NULL, 'a', 'A', 'a ')[id % 5] AS name"
+    rows = spark.range(30).selectExpr(name, f"{key} AS key", f"{value} AS value")
+    rows, keys = rows.union(rows), ["name", "key"]
+    found = apply_to_groups(rows, keys, describe, "seen string")
+    expected = rows.groupBy(*keys).applyInPandas(describe, found.schema)
+    assert tuples(found) == tuples(expected)
+
+
+def test_what_a_rule_returns_for_one_group_does_not_affect_another(spark):
+    returned = [
+        pd.DataFrame({"n": [2**53 + 1], "text": "a", "key": -1, "extra": 0}),
+        pd.DataFrame({"n": [1.0, float("nan")]}),
+        pd.DataFrame(),
+        pd.DataFrame({"text": pd.Categorical(["b"]), "n": ["7"]}),
+        pd.DataFrame({"n": pd.array([None], "Int64"), "text": float("nan")}),
+    ]
+    rows = spark.range(len(returned)).toDF("key")
+    made = apply_to_groups(rows, ["key"], lambda g: returned[g["key"][0]], "n bigint, text string")
+    assert tuples(made) == [
+        (0, 2**53 + 1, "a"),
+        (1, None, None),
+        (1, 1, None),
+        (3, 7, "b"),
+        (4, None, None),
+    ]
+
+
 def test_a_generator_keeps_what_it_yielded_before_it_raised(spark):
     def shares(count):
         return ((6 // (2 - n),) for n in range(count))
