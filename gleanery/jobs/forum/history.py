@@ -22,20 +22,34 @@ from gleanery.sources.tables import conform
 _SLICES_PER_ROW = 5
 
 
-class History:
-    """New events, and the stored states of their posts. Having no position, those come first."""
+def events_per_post(events: DataFrame) -> DataFrame:
+    """Each ``url`` with the ``count`` of its events."""
+    return events.groupBy("url").count()
+
 
-    def __init__(self, events: DataFrame, stored: DataFrame, view_threshold: int):
+class History:
+    """New events, and the stored states of their posts. Having no position, those come first.
+
+    ``counts`` are the ``events_per_post``, for a caller that has them already.
+    """
+
+    def __init__(
+        self,
+        events: DataFrame,
+        stored: DataFrame,
+        view_threshold: int,
+        counts: DataFrame | None = None,
+    ):
         if view_threshold < 0:
             raise ValueError("the view threshold must not be negative")
         self._threshold = view_threshold
         states = stored.withColumn("kind", F.lit(STORED))
         rows = conform(events, EVENT_SCHEMA).union(conform(states, EVENT_SCHEMA))
         limit = _SLICES_PER_ROW * min_slice_rows(events.sparkSession)
-        busy = events.groupBy("url").count().where(F.col("count") > limit).select("url")
+        counts = events_per_post(events) if counts is None else counts
+        busy = materialize(counts.where(F.col("count") > limit).select("url"))
         self._long = None
         if not busy.isEmpty():
-            busy = materialize(busy)
             long, rows = (rows.join(busy, "url", how) for how in ("left_semi", "left_anti"))
             self._long = LongHistories(long, view_threshold, block_size=isqrt(limit))
         event = F.struct(*rows.drop("url").columns)

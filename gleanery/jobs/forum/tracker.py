@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import signed_integer
-from gleanery.jobs.forum.history import History
+from gleanery.jobs.forum.history import History, events_per_post
 from gleanery.jobs.forum.rules import (
     CHANGED,
     EVENT_SCHEMA,
@@ -38,11 +38,13 @@ class Load(NamedTuple):
     """The ``events`` that a feed's input gave. Their ``arrival`` is one of its ``ids``.
 
     Input that gave no event has its id listed too, so that it leaves no gap in the receipts.
+    Whoever knows the ``span`` of the ids saves the tracker one read of the events.
     """
 
     feed: str
     ids: DataFrame
     events: DataFrame
+    span: receipts.Span | None = None
 
 
 class Tracker:
@@ -145,9 +147,13 @@ class Tracker:
         self._table.patch(self.look_up(url).withColumns(given))
 
     def _history(self, loads: Sequence[Load], view_threshold: int) -> History:
-        new = (self._table.unseen(load.events, "arrival", load.feed) for load in loads)
+        new = (self._table.unseen(load.events, "arrival", load.feed, load.span) for load in loads)
         events = reduce(DataFrame.union, (conform(rows, EVENT_SCHEMA) for rows in new))
-        return History(events, self._table.matching(events), view_threshold)
+        counts = events_per_post(events)
+        if self._table.version():
+            # Looking up the stored posts then reads one row per post, not all events again.
+            counts = materialize(counts)
+        return History(events, self._table.matching(counts), view_threshold, counts)
 
 
 def reading_outcomes(threads: DataFrame) -> DataFrame:

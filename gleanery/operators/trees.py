@@ -47,18 +47,19 @@ def reached_from(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Every ``node`` on the ways that lead from ``starts`` along ``links``, the starts included.
 
     ``links`` gives a ``node`` at most one ``next``, and has no cycles. Each pass doubles both the
-    known part of every way and the length of every link.
+    known part of every way and the length of every link, and reads only what the last one stored.
     """
     reached = starts
     while True:
+        progress = Observation()
         further = reached.join(links, "node").select(F.col("next").alias("node"))
+        known = reached.union(further.observe(progress, F.count("*").alias("further")))
         onward = links.select(F.col("node").alias("via"), "next")
         doubled = links.withColumnRenamed("next", "via").join(onward, "via").drop("via")
-        steps = (partial(materialize, rows) for rows in (further, doubled))
-        further, links = side_by_side(links.sparkSession, *steps)
-        if further.isEmpty():
+        steps = (partial(materialize, rows) for rows in (known, doubled))
+        reached, links = side_by_side(links.sparkSession, *steps)
+        if not progress.get["further"]:
             return reached
-        reached = reached.union(further)
 
 
 def _skip_ahead(walking: DataFrame, ancestors: DataFrame, key: str) -> DataFrame:

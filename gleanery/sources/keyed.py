@@ -88,12 +88,14 @@ class KeyedTable:
             stored = stored.where(leading.isin(list(values)))
         return self._by_key(stored, keys, "left_semi")
 
-    def unseen(self, rows: DataFrame, column: str, feed: str) -> DataFrame:
+    def unseen(
+        self, rows: DataFrame, column: str, feed: str, span: receipts.Span | None = None
+    ) -> DataFrame:
         """The rows for whose id in ``column`` there is no receipt of the feed."""
         if not (commits := self._commits()):
             return rows
         issued = self._receipts(commits).where(F.col("feed") == feed)
-        return receipts.without_receipt(rows, column, issued)
+        return receipts.without_receipt(rows, column, issued, span)
 
     def receipts(self) -> DataFrame:
         """Per ``feed``, the intervals from ``first`` to ``last`` of the ids that were taken in."""

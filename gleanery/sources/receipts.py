@@ -12,6 +12,9 @@ from gleanery.sources.scratch import materialize
 
 RECEIPT_SCHEMA = "feed string, first bigint, last bigint"
 
+# The lowest and the highest of some ids; both are ``None`` if there is no id.
+Span = tuple[int | None, int | None]
+
 _ZONE_BITS = 20
 
 
@@ -35,13 +38,15 @@ def merge(receipts: DataFrame) -> DataFrame:
     )
 
 
-def without_receipt(rows: DataFrame, column: str, receipts: DataFrame) -> DataFrame:
+def without_receipt(
+    rows: DataFrame, column: str, receipts: DataFrame, span: Span | None = None
+) -> DataFrame:
     """The rows whose id in ``column`` lies in none of one feed's ``receipts``.
 
     Only receipts in the range of those ids are read. Input that comes in order meets none there,
-    and is returned as it is.
+    and is returned as it is. A ``span`` known to hold all the ids saves reading them for that.
     """
-    low, high = rows.agg(F.min(column), F.max(column)).first()
+    low, high = span or rows.agg(F.min(column), F.max(column)).first()
     near = receipts.where((F.col("last") >= low) & (F.col("first") <= high)).select("first", "last")
     if near.isEmpty():
         return rows

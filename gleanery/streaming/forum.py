@@ -8,7 +8,7 @@ either finds the tracker as it was or finds that it has had its events.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,10 +40,13 @@ def start_tracking(
     tracker, log = Tracker(spark, f"{path}/tracker"), change_log(spark, path)
 
     def track(batch: DataFrame, number: int) -> None:
-        landed = materialize(batch, reader=spark)
+        ids = Observation()
+        observed = batch.observe(ids, F.min("seq").alias("low"), F.max("seq").alias("high"))
+        landed = materialize(observed, reader=spark)
+        span = ids.get["low"], ids.get["high"]
         recent = landed.where(F.coalesce(is_recent(max_age), F.lit(True)))
         events = as_events(recent, "seq", None, by_time=False)
-        loads = [Load(SIGHTING_FEED, landed.select("seq"), events)]
+        loads = [Load(SIGHTING_FEED, landed.select("seq"), events, span)]
         changes = tracker.changes(loads, view_threshold)
         log.write(changes.withColumnsRenamed({"arrival": "seq", "kind": "action"}), number)
         tracker.commit(loads, changes)

@@ -35,6 +35,17 @@ def tuples(rows, *columns):
     return sorted((tuple(row.values()) for row in records(chosen)), key=_sort_key)
 
 
+def counted(rows, accumulator):
+    """The same rows, which add their number to the accumulator whenever they are read."""
+
+    def run(batches):
+        for batch in batches:
+            accumulator.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def stored(data_dir, name):
     """A table's rows as dicts, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -9,9 +9,10 @@ from gleanery.jobs.forum import chains
 from gleanery.jobs.forum.history import History
 from gleanery.jobs.forum.rules import BARE_FAILURE, EVENT_SCHEMA, POST_SCHEMA, READING, SIGHTING
 from gleanery.operators.ordered import MIN_SLICE_ROWS
+from gleanery.operators.trees import reached_from
 from tests import plain_tracker
 from tests.samples import START, at, sighting
-from tests.support import assert_same_rows, final_plan, frame, records
+from tests.support import assert_same_rows, counted, final_plan, frame, records, tuples
 
 
 def seen(n, views, comments=1, keyword="a", status="CHANGED"):
@@ -107,6 +108,26 @@ def test_ordinary_histories_take_one_shuffle_and_no_python(spark):
         assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
+def test_finding_a_pinned_post_reads_the_events_once(spark, tiny_slices, monkeypatch):
+    rows_read, long = spark.sparkContext.accumulator(0), []
+    monkeypatch.setattr(chains.LongHistories, "__init__", lambda *a, **k: long.append(a[1]))
+    events = [{"url": "pinned" if n else "other", "arrival": n} for n in range(40)]
+    rows = counted(frame(spark, EVENT_SCHEMA, events), rows_read)
+    History(rows, frame(spark, POST_SCHEMA, []), 10)
+    assert rows_read.value == len(events)
+    assert tuples(long[0], "url") == [("pinned",)] * 39
+
+
+@pytest.mark.parametrize("starts", [[0, 100, 100, 500, None], [500], []])
+def test_the_nodes_of_a_chain_end_up_in_one_table(spark, starts):
+    links = frame(spark, "node int, next int", [*((n, n + 1) for n in range(20)), (100, 101)])
+    reached = reached_from(frame(spark, "node int", [(n,) for n in starts]), links)
+    ways = {0: range(21), 100: [100, 101]}
+    expected = [{"node": node} for start in starts for node in ways.get(start, [start])]
+    assert_same_rows(records(reached), expected)
+    assert len({file.rpartition("/")[0] for file in reached.inputFiles()}) == 1
+
+
 def test_the_largest_task_stays_flat_when_a_history_grows_tenfold(spark, configure, monkeypatch):
     """Post pages lie between the sightings, and every block brings a new keyword."""
     store, tables = chains.materialize, []

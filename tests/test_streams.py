@@ -20,7 +20,7 @@ from gleanery.streaming import aggregates, community, forum
 from gleanery.streaming.files import Landing, replay_table, start_batches
 from tests import plain_tracker
 from tests.samples import at, feed_item, item, post_page, search_page, sighting, thread, trip
-from tests.support import arrow_table, assert_same_rows, fail_once, frame, records, tuples
+from tests.support import arrow_table, assert_same_rows, counted, fail_once, frame, records, tuples
 
 
 @pytest.fixture
@@ -122,6 +122,30 @@ def test_each_change_is_logged_once(spark, landing, path, monkeypatch, afterward
     assert_same_rows(records(log), plain_tracker.change_log(first + second))
 
 
+def test_a_batch_is_read_only_to_count_to_fold_and_for_receipts(spark, landing, path, monkeypatch):
+    store, rows_read = forum.materialize, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(forum, "materialize", lambda *a, **k: counted(store(*a, **k), rows_read))
+    sightings = [sighting(n, 20 * n, url=f"u{n % 3}") for n in range(12)]
+    land(landing, SIGHTING_SCHEMA, *sightings[:6])
+    land(landing, SIGHTING_SCHEMA, *sightings[6:])
+    forum.start_tracking(spark, landing, path, 10).awaitTermination()
+    assert forum.change_log(spark, path).read().count() == len(sightings)
+    assert rows_read.value == 3 * len(sightings)
+
+
+def test_empty_repeated_and_incomplete_batches_of_sightings(spark, landing, path):
+    first = [sighting(1, 100), sighting(1, 100), sighting(2, url=None), sighting(3, url="")]
+    unusable = [sighting(4, status=None), sighting(5, checked_at=None)]
+    last = [unusable[0], sighting(6, 200), sighting(7, url="", status="FAILED", created_at=None)]
+    for batch in (first, [], unusable, first, last):
+        land(landing, SIGHTING_SCHEMA, *batch)
+    forum.start_tracking(spark, landing, path, 10).awaitTermination()
+    log = forum.change_log(spark, path).read()
+    assert tuples(log, "seq") == [(1,), (3,), (6,), (7,)]
+    assert_same_rows(records(log), plain_tracker.change_log(first + unusable + last))
+    assert tuples(Tracker(spark, f"{path}/tracker").receipts()) == [("sightings", 1, 7)]
+
+
 def test_the_monitor_saves_a_post_once_per_change(spark, landing, path, monkeypatch):
     monitor, checkpoint = ForumMonitor(spark, path), f"{path}/checkpoint"
     land(landing, PAGE_SCHEMA, post_page(1, 7), search_page(2, item(7)), post_page(3, 7))
