@@ -4,14 +4,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from gleanery.llm import chosen_paths, shingles
 from gleanery.llm.chosen_paths import ChosenPaths
 from gleanery.llm.components import connected_components
 from gleanery.llm.near_duplicates import NearDuplicates
+from gleanery.operators.ordered import MIN_SLICE_ROWS
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, corpus, ordinary_rows, prose
-from tests.support import frame, tuples
+from tests.support import arrow_table, final_plan, frame, tuples
+
+SKETCH_SCHEMA = "doc_id long, n_shingles long, signature binary"
 
 
 def edited(text, seed, edits):
@@ -140,6 +145,71 @@ def test_the_recall_holds_in_crowds_whose_nodes_branch_deep(spark):
     assert sum(roots[first] == roots[first + 1] for first in pairs) >= finder.recall * len(pairs)
 
 
+def sketch_rows(*sizes):
+    """Made-up sketches, in groups of these sizes that share a signature."""
+    drawn = [random.Random(n).randbytes(2 * shingles.SIGNATURE_TOKENS) for n in range(len(sizes))]
+    signatures = [signature for signature, size in zip(drawn, sizes) for _ in range(size)]
+    return [(doc_id, 50, signature) for doc_id, signature in enumerate(signatures)]
+
+
+@pytest.fixture
+def stored_plans(monkeypatch, configure):
+    """What the trees store, planned as if no table were small enough to be broadcast or merged."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    store, plans = chosen_paths.store, []
+    monkeypatch.setattr(chosen_paths, "store", lambda rows: plans.append(rows) or store(rows))
+    return plans
+
+
+@pytest.mark.parametrize("slice_rows", [8, 100, 10**6])
+def test_one_shuffle_sizes_nodes_exactly_with_any_probe(spark, configure, stored_plans, slice_rows):
+    configure({MIN_SLICE_ROWS: str(slice_rows)})
+    rows, trees = sketch_rows(1, 1, 2, 8, 9, 400), ChosenPaths(0.85, 0.999, node_size=8)
+    rows.append(rows[0])
+    batches = trees.from_roots(range(3), arrow_table(SKETCH_SCHEMA, rows).to_batches())
+    paths = sorted((path["node"], path["doc_id"]) for b in batches for path in b.to_pylist())
+    sizes = Counter(node for node, _ in paths)
+    small, large = chosen_paths._first_pass(frame(spark, SKETCH_SCHEMA, rows), trees, range(3))
+    assert tuples(small) == [path for path in paths if 1 < sizes[path[0]] <= 8]
+    assert tuples(large) == [path for path in paths if sizes[path[0]] > 8]
+    assert len(stored_plans) == 1 and "SortMergeJoin" not in final_plan(stored_plans[0])
+
+
+def test_a_crowded_node_stays_spread_over_the_tasks(spark, configure, stored_plans):
+    configure({MIN_SLICE_ROWS: "100"})
+    sketches = frame(spark, SKETCH_SCHEMA, sketch_rows(2_000))
+    _, large = chosen_paths._first_pass(sketches, ChosenPaths(0.85, 0.999, 8), range(2))
+    in_a_task = large.groupBy("node", F.input_file_name()).count()
+    assert max(tuples(in_a_task, "count")) < (500,)
+
+
+def test_strays_are_compared_without_the_texts_of_other_groups(spark, monkeypatch):
+    compare, given = NearDuplicates._compare, []
+    monkeypatch.setattr(NearDuplicates, "_compare", lambda *a: given.append(a[2]) or compare(*a))
+    # Twins throughout. The first 20 documents form one large group, and the others small ones.
+    rows = [(n, 6, 0 if n < 20 else n // 2, None) for n in range(400)]
+    members = frame(spark, "doc_id long, n_shingles long, group long, oddness long", rows)
+    texts = [(n, numbered(n // 2, 10).encode()) for n in range(400)]
+    finder = NearDuplicates(0.85, node_size=8)
+    links = finder._confirm(members, frame(spark, "doc_id long, text binary", texts))
+    found = set(tuples(links.where("doc_id != root"), "doc_id", "root"))
+    assert found == {(n + 1, n) for n in range(0, 400, 2)}
+    assert len(given) == 2 and given[1].count() < 40
+
+
+def test_missing_and_repeated_ids_and_empty_texts_beside_a_crowd(spark, tiny_slices):
+    heap, other = prose("heap", 200), prose("other", 200)
+    rows = [(n, edited(heap, n, 1)) for n in range(40)] + [(50, edited(other, 0, 1)), *ODD_ROWS]
+    rows += [rows[0], (3, other), (None, heap), (60, None), (61, "")]
+    roots = assert_as_brute_force(spark, rows, NearDuplicates(0.85, node_size=16))
+    assert [roots[n] for n in (39, 50, 60, 61)] == [0, 0, 60, 61]
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(0).sample(range(60), 60)
     links = [*pairwise(path), *((500, leaf) for leaf in range(100, 130)), (7, 7), (900, 900)]
